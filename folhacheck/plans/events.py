@@ -81,11 +81,15 @@ def latest_fund_base_per_key(events: DataFrame) -> DataFrame:
                        "ClientReceivedDate")
 
 
-def entities_under_head_office(events: DataFrame, root: str) -> DataFrame:
-    """Entity codes whose latest event carries the given employer root."""
+def entities_under_head_office(events: DataFrame, root: str | DataFrame) -> DataFrame:
+    """Entity codes whose latest event carries the given employer root (text,
+    or a frame of roots in column ``Root``)."""
     e = events.select("EntityCode", "ClientReceivedDate", "Id", "LegalEntityDocument")
     latest = latest_per_key(e, ["EntityCode"], ("ClientReceivedDate", "Id"))
-    return latest.filter(F.col("LegalEntityDocument") == F.lit(root)).select("EntityCode").distinct()
+    if isinstance(root, str):
+        return latest.filter(F.col("LegalEntityDocument") == F.lit(root)).select("EntityCode").distinct()
+    return (latest.join(root, latest["LegalEntityDocument"] == root["Root"], "left_semi")
+            .select("EntityCode").distinct())
 
 
 def entity_document_listing(events: DataFrame, year: int, month: int, types: Sequence[int]) -> DataFrame:
@@ -126,10 +130,13 @@ def loans_of_head_office(loans: DataFrame, events: DataFrame, entity_code: str,
                     "EntityCode")
 
 
-def loans_of_entity_list(spark, loans: DataFrame, events: DataFrame, entity_codes: Sequence[str]) -> DataFrame:
-    """Loans joined to the registered establishments of a list of entities, with
-    the number of such loans per establishment."""
-    codes = value_list(spark, entity_codes, "EntityCode")
+def loans_of_entity_list(spark, loans: DataFrame, events: DataFrame,
+                         entity_codes: Sequence[str] | DataFrame) -> DataFrame:
+    """Loans joined to the registered establishments of a list of entities
+    (a list, or a frame with column ``EntityCode``), with the number of such
+    loans per establishment."""
+    codes = (entity_codes.select("EntityCode") if isinstance(entity_codes, DataFrame)
+             else value_list(spark, entity_codes, "EntityCode"))
     est = latest_establishment_entity(events).join(codes, "EntityCode", "left_semi").select("CnpjCno", "EntityCode")
     keyed = loans.withColumn("CnpjCno", pad_left_keep("NumeroInscricaoEstabelecimento", 14))
     j = keyed.join(est, "CnpjCno")

@@ -326,3 +326,40 @@ def reconcile_head_office_fund_bases(loans, events, contents, main_entity: str,
     base = _validation_base(j)
     return j.select(base[0], base[1], F.coalesce("e_EntityCode", "w_EntityCode").alias("EntityCode"), *base[2:],
                     _validation_with_inactivity(j).alias("Validacao"))
+
+
+def reconcile_all_periods(loans, events, contents, out_dir: str, periods_per_job: int = 6) -> DataFrame:
+    """Pay reconciliation of every period present in the loans, in one table
+    partitioned by period.
+
+    Periods are processed in groups; each group is one write job that
+    overwrites only its own period partitions, and is then recorded in a
+    ``_done`` table. A rerun after a stop skips recorded periods, and a
+    group interrupted mid-write is simply written again. Terminations of any
+    period count as earlier-period terminations for every group.
+    """
+    import os
+
+    from pyspark.errors import AnalysisException
+
+    spark = loans.sparkSession
+    results = os.path.join(out_dir, "results")
+    done_path = os.path.join(out_dir, "_done")
+    # One row per month present: a small, bounded list.
+    periods = [(r["Year"], r["Month"]) for r in
+               loans.select("Year", "Month").distinct().orderBy("Year", "Month").collect()]
+    try:
+        done = {(r["Year"], r["Month"]) for r in spark.read.parquet(done_path).collect()}
+    except AnalysisException:
+        done = set()
+    todo = [p for p in periods if p not in done]
+    for i in range(0, len(todo), periods_per_job):
+        group = todo[i:i + periods_per_job]
+        sel = spark.createDataFrame(group, "Year int, Month int")
+        part = loans.join(F.broadcast(sel), ["Year", "Month"], "left_semi")
+        rows = reconcile_declarations(part, events, contents, None, None, None, None, "pay", True)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("RelatedYear", "RelatedMonth").parquet(results))
+        sel.write.mode("append").parquet(done_path)
+    out = spark.read.parquet(results)
+    return out.select(*SIX_STATUS_COLUMNS)
