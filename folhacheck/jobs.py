@@ -256,6 +256,21 @@ def reconcile_head_office_fund_bases(spark, root, main_entity=HEAD_OFFICE, year=
                                                year, month)
 
 
+def reconciliation_status_counts(spark, root):
+    t = _t(spark, root)
+    return Rc.reconciliation_status_counts(t.worker_credit, t.declared_event, t.xml_content)
+
+
+def loans_without_declaration(spark, root, year=YEAR, month=MONTH):
+    t = _t(spark, root)
+    return Rc.loans_without_declaration(t.worker_credit, t.declared_event, t.xml_content, year, month)
+
+
+def declarations_without_loan(spark, root, year=YEAR, month=MONTH):
+    t = _t(spark, root)
+    return Rc.declarations_without_loan(t.worker_credit, t.declared_event, t.xml_content, year, month)
+
+
 def reconcile_all_periods(spark, root, out_dir: str | None = None, periods_per_job: int = 6):
     """Pay reconciliation of every period in the loans, written partitioned by period.
 

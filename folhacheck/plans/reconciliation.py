@@ -363,3 +363,43 @@ def reconcile_all_periods(loans, events, contents, out_dir: str, periods_per_job
         sel.write.mode("append").parquet(done_path)
     out = spark.read.parquet(results)
     return out.select(*SIX_STATUS_COLUMNS)
+
+
+def reconciliation_status_counts(loans, events, contents) -> DataFrame:
+    """Pay reconciliation rows of every period counted per entity, period and
+    status, split into matched, loan-only and declaration-only rows.
+
+    All periods are reconciled in one plan (period is a join key), then
+    counted with a partial aggregation.
+    """
+    r = reconcile_declarations(loans, events, contents, None, None, None, None, "pay", True)
+    loan_only = F.col("EventId").isNull()
+    event_only = F.col("A_Contrato").isNull() & F.col("A_Parcela").isNull()
+    return (r.groupBy("RelatedYear", "RelatedMonth", "EntityCode", "Status")
+            .agg(F.count(F.lit(1)).alias("Rows"),
+                 F.count(F.when(~loan_only & ~event_only, 1)).alias("Matched"),
+                 F.count(F.when(loan_only, 1)).alias("LoanOnly"),
+                 F.count(F.when(event_only & ~loan_only, 1)).alias("EventOnly")))
+
+
+def loans_without_declaration(loans, events, contents, year: int, month: int) -> DataFrame:
+    """Loans of a period with no deduction declared for their enrolment and
+    contract in any pay or fund-base document of the period (status <= 7)."""
+    pay = docs_.shred_pay_deductions(events, contents, year=year, month=month, max_status=7)
+    fgts = docs_.shred_fund_base_credits(events, contents, year=year, month=month, max_status=7)
+    declared = (pay.select("BusinessKey", "Contrato").unionByName(fgts.select("BusinessKey", "Contrato"))
+                .filter(F.col("Contrato").isNotNull() & F.col("BusinessKey").isNotNull()).distinct()
+                .withColumnRenamed("BusinessKey", "Matricula"))
+    period = loans.filter((F.col("Year") == year) & (F.col("Month") == month))
+    return (period.join(declared, ["Matricula", "Contrato"], "left_anti")
+            .select("Id", "MainEntityCode", "Matricula", "Contrato", "ValorParcela"))
+
+
+def declarations_without_loan(loans, events, contents, year: int, month: int) -> DataFrame:
+    """Declared loan deductions of a period (pay documents, status <= 7) that
+    match no loan of the period by enrolment and contract."""
+    pay = docs_.shred_pay_deductions(events, contents, year=year, month=month, max_status=7)
+    held = (loans.filter((F.col("Year") == year) & (F.col("Month") == month))
+            .select(F.col("Matricula").alias("BusinessKey"), "Contrato").distinct())
+    return (pay.join(held, ["BusinessKey", "Contrato"], "left_anti")
+            .select("EventId", "BusinessKey", "Rubrica", "Contrato", "Financeira", "ValorParcela"))

@@ -40,8 +40,7 @@ def raw_schema() -> T.StructType:
 def _convert(c: str, dtype: str) -> Column:
     raw = F.col(c)
     if dtype.startswith("timestamp"):
-        text = F.regexp_replace(F.trim(raw), "T", " ")
-        return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")).cast(dtype)
+        return F.regexp_replace(F.trim(raw), "T", " ").try_cast(dtype)
     if dtype.startswith("decimal"):
         return F.trim(raw).try_cast(dtype)
     if dtype == "string":
@@ -70,7 +69,8 @@ def read_loan_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
 
 
 def batch_name(path: str) -> str:
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:16]
+    """Stable name of the batch a file loads into: the same file always maps to the same batch."""
+    return hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
 def load_loan_file(spark: SparkSession, path: str, table_root: str, quarantine_root: str) -> DataFrame:
