@@ -18,6 +18,11 @@ WITH dedup AS (
 SELECT MainEntityCode, Competencia, Workers1, Workers2, Workers3Plus, Workers, TotalLoans,
        CAST(TotalReleased AS DECIMAL(25,2)) AS TotalReleased, MinReleased, MaxReleased,
        CAST(TotalInstalments AS DECIMAL(25,2)) AS TotalInstalments, MinInstalment, MaxInstalment,
-       CAST(CASE WHEN TotalLoans = 0 THEN 0 ELSE round(CAST(st AS DECIMAL(38,6)) / TotalLoans, 2) END AS DECIMAL(18,2)) AS AvgTerm,
-       CAST(CASE WHEN Workers = 0 THEN 0 ELSE round(CAST(TotalInstalments AS DECIMAL(38,6)) / Workers, 2) END AS DECIMAL(18,2)) AS AvgInstalmentPerWorker
+       -- Averages rounded half up in exact integer arithmetic on hundredths (values are not negative).
+       CAST(CASE WHEN TotalLoans = 0 THEN 0
+                 ELSE CAST((CAST(st AS HUGEINT) * 200 + TotalLoans) // (2 * TotalLoans) AS DECIMAL(38,0)) / 100 END
+            AS DECIMAL(18,2)) AS AvgTerm,
+       CAST(CASE WHEN Workers = 0 THEN 0
+                 ELSE CAST((CAST(TotalInstalments * 100 AS HUGEINT) * 2 + Workers) // (2 * Workers) AS DECIMAL(38,0)) / 100 END
+            AS DECIMAL(18,2)) AS AvgInstalmentPerWorker
 FROM g
