@@ -83,6 +83,21 @@ def parse(content: str | Column, schema: str) -> Column:
     return F.from_xml(c, schema, _OPTIONS)
 
 
+def with_parsed(df: DataFrame, schema: str, content: str = "Content", alias: str = "doc",
+                keep_bad: bool = False) -> DataFrame:
+    """Add the parsed document as ``alias``, keeping only well-formed ones
+    unless ``keep_bad``.
+
+    The parse is produced by a generator over a one-element array, which the
+    optimizer treats as a boundary: filters and projections on the parsed
+    value then reuse it instead of substituting the parse expression (and so
+    parsing the text again) at every reference.
+    """
+    cols = [c for c in df.columns]
+    out = df.select(*cols, F.explode(F.array(parse(content, schema))).alias(alias))
+    return out if keep_bad else out.filter(parsed_ok(F.col(alias)))
+
+
 def parsed_ok(doc: Column) -> Column:
     """True when the parsed document is well formed."""
     return doc.isNotNull() & doc[CORRUPT].isNull()

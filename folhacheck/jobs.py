@@ -312,10 +312,10 @@ def enrich_pay_documents(spark, root, ids: DataFrame | None = None, mode: str =
     targets whose document does not parse."""
     t = _t(spark, root)
     ids = _all_ids(t) if ids is None else ids
-    rewritten, refused = Ed.enrich_plan(spark, t.declared_event, t.xml_content, t.worker_credit, ids, mode)
     out = run_folder(spark, f"enrich_pay_documents_{mode}")
-    written = Ed.write_table(rewritten, os.path.join(out, "rewritten"))
-    Ed.write_table(refused, os.path.join(out, "refused"))
+    result = Ed.write_table(Ed.enrich_plan(spark, t.declared_event, t.xml_content, t.worker_credit, ids, mode),
+                            os.path.join(out, "result"))
+    written = result.filter(F.col("Reason").isNull()).select("ReferenceId", "Content")
     Ed.write_table(Ed.replace_documents(t.xml_content, written), os.path.join(out, "xml_content"))
     return written
 
@@ -346,9 +346,9 @@ def reset_events(spark, root, ids: DataFrame | None = None):
     changed = Ed.write_table(changed, os.path.join(out, "changed"))
     contents = Ed.purge_byproduct_contents(t.xml_content, changed.select("Id"))
     pay_ids = changed.filter(F.col("EventTypeEnum") == 8).select("Id")
-    rewritten, refused = Ed.enrich_plan(spark, new_events, contents, t.worker_credit, pay_ids, "enrich")
-    rewritten = Ed.write_table(rewritten, os.path.join(out, "rewritten"))
-    Ed.write_table(refused, os.path.join(out, "refused"))
+    result = Ed.write_table(Ed.enrich_plan(spark, new_events, contents, t.worker_credit, pay_ids, "enrich"),
+                            os.path.join(out, "enrich_result"))
+    rewritten = result.filter(F.col("Reason").isNull()).select("ReferenceId", "Content")
     Ed.write_table(Ed.replace_documents(contents, rewritten), os.path.join(out, "xml_content"))
     return new_events
 

@@ -31,8 +31,7 @@ def _money(c: Column, precision: int = 15) -> Column:
 
 def _parsed(docs: DataFrame, schema: str, alias: str = "doc") -> DataFrame:
     """Parse once and keep only documents that are well formed."""
-    parsed = docs.withColumn(alias, D.parse("Content", schema))
-    return parsed.filter(D.parsed_ok(F.col(alias)))
+    return D.with_parsed(docs, schema, alias=alias)
 
 
 PAY_ROWS = """

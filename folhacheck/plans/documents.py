@@ -102,7 +102,7 @@ aggregate(coalesce(doc.evtRemun.dmDev, array()), named_struct('items', 0, 'with'
 def deduction_item_counts(events: DataFrame, contents: DataFrame) -> DataFrame:
     """Per pay document: items, items with a deduction, deductions and payments (dmDev)."""
     docs = documents_of(select_events(events, 8), contents, None, ("Id",))
-    p = docs.withColumn("doc", D.parse("Content", D.PAY_SCHEMA)).filter(D.parsed_ok(F.col("doc")))
+    p = D.with_parsed(docs, D.PAY_SCHEMA)
     c = p.select("EventId", F.expr(ITEM_COUNTS).alias("c"),
                  F.size(F.coalesce(F.col("doc.evtRemun.dmDev"), F.array())).alias("Payments"))
     return c.select("EventId", F.col("c.items").cast("int").alias("Items"),
@@ -129,7 +129,7 @@ def find_repeated_deductions(events: DataFrame, contents: DataFrame, any_child:
     """Pay events whose document holds an item with two or more deduction entries."""
     ev = select_events(events, 8)
     docs = documents_of(ev, contents, "descFolha", ("Id", "EntityCode", "RelatedYear", "RelatedMonth"))
-    p = docs.withColumn("doc", D.parse("Content", D.PAY_SCHEMA)).filter(D.parsed_ok(F.col("doc")))
+    p = D.with_parsed(docs, D.PAY_SCHEMA)
     m = p.withColumn("MaxDeductions", F.coalesce(F.expr(_max_deductions_expr(any_child)), F.lit(0)).cast("int"))
     return (m.filter(F.col("MaxDeductions") >= 2)
             .select("EventId", "EntityCode", "RelatedYear", "RelatedMonth", "MaxDeductions").distinct())
@@ -139,7 +139,7 @@ def transfer_terminations(events: DataFrame, contents: DataFrame) -> DataFrame:
     """Accepted terminations whose document records a succession of employment."""
     ev = select_events(events, 25, statuses=[6])
     docs = documents_of(ev, contents, "sucessaoVinc")
-    p = docs.withColumn("doc", D.parse("Content", D.TERMINATION_SCHEMA)).filter(D.parsed_ok(F.col("doc")))
+    p = D.with_parsed(docs, D.TERMINATION_SCHEMA)
     p = p.filter(shred.has_succession(F.col("Content"), F.col("doc")))
     return p.select("EventId", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth",
                     F.col("doc.evtDeslig.infoDeslig.sucessaoVinc.nrInsc").alias("SuccessorInsc")).distinct()
@@ -178,7 +178,7 @@ def pay_items_with_loans(events: DataFrame, contents: DataFrame, loans: DataFram
     (first descFolha of the item), LoanId, Matricula, IfConcessoraCodigo, Contrato.
     """
     docs = documents_of(select_events(events, 8), contents, PAY_TAG, ("Id", "RelatedYear", "RelatedMonth"))
-    p = docs.withColumn("doc", D.parse("Content", D.PAY_SCHEMA)).filter(D.parsed_ok(F.col("doc")))
+    p = D.with_parsed(docs, D.PAY_SCHEMA)
     items = p.select(
         "EventId", period_text("RelatedYear", "RelatedMonth").alias("Competencia"),
         F.explode(F.expr("""

@@ -66,26 +66,27 @@ def _edit_lists(targets: DataFrame, contents: DataFrame, loans: DataFrame) -> Da
 
 
 def enrich_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame, ids: str | DataFrame,
-                mode: str = "enrich") -> tuple[DataFrame, DataFrame]:
-    """(rewritten, refused) for pay-document enrichment of the listed events.
-
-    rewritten: ReferenceId, Content for targets whose document changes (in
-    ``enrich`` mode, those with at least one matching item; in ``reference``
-    mode every target, as the original procedure rewrote them all).
-    refused: ReferenceId, Reason for targets whose document does not parse.
+                mode: str = "enrich") -> DataFrame:
+    """Pay-document enrichment of the listed events: ReferenceId, Content, Reason.
+
+    Rows with a null Reason carry the new text of a target whose document
+    changes (in ``enrich`` mode, targets with at least one matching item; in
+    ``reference`` mode every target, as the original procedure rewrote them
+    all). Rows with a Reason are targets whose document does not parse, with
+    a null Content. Each document is rewritten once; callers write this frame
+    and split it.
     """
     docs = _target_docs(spark, events, contents, ids)
-    checked = docs.withColumn("_ok", D.parsed_ok(D.parse("Content", D.WELLFORMED_SCHEMA)))
-    good = checked.filter("_ok").drop("_ok")
+    checked = D.with_parsed(docs, D.WELLFORMED_SCHEMA, keep_bad=True).withColumn("_ok", D.parsed_ok(F.col("doc")))
+    good = checked.filter("_ok").drop("_ok", "doc")
     edits = _edit_lists(good, contents, loans)
     how = "inner" if mode == "enrich" else "left"
-    j = good.join(edits, "EventId", how)
-    out = j.select(F.col("EventId").alias("ReferenceId"),
-                   docedit.rewrite(F.col("Content"), F.col("edits"), mode).alias("Content"))
-    refused = (checked.filter(~F.col("_ok")).select(F.col("EventId").alias("ReferenceId"))
-               .unionByName(out.filter(F.col("Content").isNull()).select("ReferenceId"))
-               .withColumn("Reason", F.lit("document does not parse")))
-    return out.filter(F.col("Content").isNotNull()), refused
+    out = good.join(edits, "EventId", how).select(
+        F.col("EventId").alias("ReferenceId"), docedit.rewrite(F.col("Content"), F.col("edits"), mode).alias("Content"))
+    bad = checked.filter(~F.col("_ok")).select(F.col("EventId").alias("ReferenceId"),
+                                               F.lit(None).cast("string").alias("Content"))
+    reason = F.when(F.col("Content").isNull(), F.lit("document does not parse"))
+    return out.unionByName(bad).withColumn("Reason", reason)
 
 
 def replace_documents(contents: DataFrame, rewritten: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def termination_event_rows(tdocs: DataFrame) -> DataFrame:
 def transfer_keys(tdocs: DataFrame) -> DataFrame:
     """(RelatedYear, RelatedMonth, BusinessKey) of period terminations that record a transfer."""
     from folhacheck.functions import documents as D
-    p = tdocs.withColumn("doc", D.parse("Content", D.TERMINATION_SCHEMA)).filter(D.parsed_ok(F.col("doc")))
+    p = D.with_parsed(tdocs, D.TERMINATION_SCHEMA)
     p = p.filter(shred.has_succession(F.col("Content"), F.col("doc")))
     return p.select("RelatedYear", "RelatedMonth", "BusinessKey").filter(F.col("BusinessKey").isNotNull()).distinct()
 
