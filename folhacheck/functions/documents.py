@@ -138,16 +138,29 @@ def document_check(content: str | Column) -> tuple[Column, Column]:
     return reason.isNull(), reason
 
 
-def event_documents(events: DataFrame, contents: DataFrame, text_hint: str | None = None) -> DataFrame:
+def looks_incomplete(content: str | Column) -> Column:
+    """True when the text does not end with a closing ``eSocial`` root tag
+    (blank or cut short); only the last characters are inspected."""
+    c = F.col(content) if isinstance(content, str) else content
+    tail = F.substring(F.rtrim(c), -24, 24)
+    return c.isNull() | ~tail.rlike(r"</([A-Za-z_][\w.\-]*:)?eSocial\s*>$")
+
+
+def event_documents(events: DataFrame, contents: DataFrame, text_hint: str | None = None,
+                    or_incomplete: bool = False) -> DataFrame:
     """Event documents (ContentReferenceEnum 0) of the given events.
 
     ``events`` must carry ``Id`` plus whatever event columns the caller needs;
     they are kept and ``Content`` is added. ``text_hint`` is a literal every
     useful document of this kind contains: it is applied to the content table
-    before the join so that only candidate text is shuffled.
+    before the join so that only candidate text is shuffled. With
+    ``or_incomplete`` documents that look cut short are kept as well, since
+    the part they lost may have held the hint; callers use this to report
+    every document that could have mattered but does not parse.
     """
     docs = contents.filter(F.col("ContentReferenceEnum") == 0)
     if text_hint:
-        docs = docs.filter(F.col("Content").contains(text_hint))
+        hinted = F.col("Content").contains(text_hint)
+        docs = docs.filter(hinted | looks_incomplete("Content") if or_incomplete else hinted)
     docs = docs.select(F.col("ReferenceId").alias("Id"), "Content")
     return events.join(docs, "Id")

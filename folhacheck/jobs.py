@@ -206,16 +206,23 @@ def events_to_enrich(spark, root, year=YEAR, month=MONTH):
 
 # ------------------------------------------------------------------ reconciliation
 
-def reconcile_pay_vs_loans(spark, root, year=YEAR, month=MONTH, main_entity="", entity=""):
+def reconcile_pay_vs_loans(spark, root, year=YEAR, month=MONTH, main_entity="", entity="",
+                           out_dir: str | None = None):
+    """Pay reconciliation of one period, written under ``out_dir`` (default: a new
+    run folder) with the declared rows and the documents that do not parse."""
     t = _t(spark, root)
-    return Rc.reconcile_pay_vs_loans(t.worker_credit, t.declared_event, t.xml_content, year, month, main_entity,
-                                     entity)
+    out = out_dir or run_folder(spark, "reconcile_pay_vs_loans")
+    return Rc.reconcile_and_write(t.worker_credit, t.declared_event, t.xml_content, out, year, month, main_entity,
+                                  entity, "pay", True)
 
 
-def reconcile_fund_bases_vs_loans(spark, root, year=YEAR, month=MONTH, main_entity="", entity=""):
+def reconcile_fund_bases_vs_loans(spark, root, year=YEAR, month=MONTH, main_entity="", entity="",
+                                  out_dir: str | None = None):
+    """Fund-base reconciliation of one period, written like ``reconcile_pay_vs_loans``."""
     t = _t(spark, root)
-    return Rc.reconcile_fund_bases_vs_loans(t.worker_credit, t.declared_event, t.xml_content, year, month,
-                                            main_entity, entity)
+    out = out_dir or run_folder(spark, "reconcile_fund_bases_vs_loans")
+    return Rc.reconcile_and_write(t.worker_credit, t.declared_event, t.xml_content, out, year, month, main_entity,
+                                  entity, "fund_base", True)
 
 
 def reconcile_pay_without_transfer(spark, root, year=YEAR, month=MONTH, main_entity="", entity=""):

@@ -29,9 +29,33 @@ def _money(c: Column, precision: int = 15) -> Column:
     return c.try_cast(f"decimal({precision},2)")
 
 
-def _parsed(docs: DataFrame, schema: str, alias: str = "doc") -> DataFrame:
-    """Parse once and keep only documents that are well formed."""
-    return D.with_parsed(docs, schema, alias=alias)
+def _parsed(docs: DataFrame, schema: str, alias: str = "doc", keep_bad: bool = False) -> DataFrame:
+    """Parse once; keep only well-formed documents unless ``keep_bad``."""
+    return D.with_parsed(docs, schema, alias=alias, keep_bad=keep_bad)
+
+
+def _explode_rows(rows: str, keep_bad: bool) -> list[Column]:
+    """The exploded row struct ``r`` and, with ``keep_bad``, a ``ParseError`` column.
+
+    With ``keep_bad`` a document that does not parse yields exactly one row
+    (``r`` null, ``ParseError`` 'blank' or 'malformed') so that it can be set
+    aside with its event id by the caller from the same pass over the text;
+    ``_drop_empty`` then removes the null rows of well-formed documents.
+    """
+    if not keep_bad:
+        return [F.explode(F.expr(rows)).alias("r")]
+    ok = D.parsed_ok(F.col("doc"))
+    blank = F.col("Content").isNull() | (F.trim(F.col("Content")) == "")
+    error = F.when(~ok, F.when(blank, F.lit("blank")).otherwise(F.lit("malformed")))
+    return [error.alias("ParseError"), F.explode_outer(F.when(ok, F.expr(rows))).alias("r")]
+
+
+def _drop_empty(rows: DataFrame, keep_bad: bool) -> DataFrame:
+    return rows.filter(F.col("r").isNotNull() | F.col("ParseError").isNotNull()) if keep_bad else rows
+
+
+def _error_col(keep_bad: bool) -> list[str]:
+    return ["ParseError"] if keep_bad else []
 
 
 PAY_ROWS = """
@@ -46,18 +70,19 @@ flatten(transform(coalesce(doc.evtRemun.dmDev, array()), d ->
 """
 
 
-def pay_deductions(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def pay_deductions(docs: DataFrame, keep: list[str] | None = None, keep_bad: bool = False) -> DataFrame:
     """One row per descFolha of pay documents (evtRemun).
 
     Columns: EventId, Cpf, BusinessKey, CnpjCno, Rubrica, ValorParcela,
-    Financeira, Contrato, Observacao (+ ``keep``). Text is cut to the widths
-    the declarations allow; an empty amount is null.
+    Financeira, Contrato, Observacao (+ ``keep``; + ParseError with
+    ``keep_bad``, see ``_explode_rows``). Text is cut to the widths the
+    declarations allow; an empty amount is null.
     """
     keep = keep or []
-    p = _parsed(docs, D.PAY_SCHEMA)
+    p = _parsed(docs, D.PAY_SCHEMA, keep_bad=keep_bad)
     rows = p.select("EventId", *keep, F.col("doc.evtRemun.ideTrabalhador.cpfTrab").alias("cpf"),
-                    F.explode(F.expr(PAY_ROWS)).alias("r"))
-    return rows.select(
+                    *_explode_rows(PAY_ROWS, keep_bad))
+    return _drop_empty(rows, keep_bad).select(
         "EventId",
         _cut(F.col("cpf"), 11).alias("Cpf"),
         _cut(F.col("r.matricula"), 50).alias("BusinessKey"),
@@ -67,7 +92,7 @@ def pay_deductions(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
         _cut(F.col("r.instFinanc"), 10).alias("Financeira"),
         _cut(F.col("r.nrDoc"), 50).alias("Contrato"),
         _cut(F.col("r.observacao"), 255).alias("Observacao"),
-        *keep,
+        *keep, *_error_col(keep_bad),
     )
 
 
@@ -81,26 +106,28 @@ flatten(transform(coalesce(doc.evtDeslig.infoDeslig.verbasResc.dmDev, array()),
 
 
 def termination_items(docs: DataFrame, rubrics: tuple[str, ...] | None = LOAN_RUBRICS,
-                      keep: list[str] | None = None) -> DataFrame:
+                      keep: list[str] | None = None, keep_bad: bool = False) -> DataFrame:
     """One row per detVerbas of termination documents (evtDeslig).
 
     Only items whose rubric is in ``rubrics`` (all when None). Lender and
     contract come from the item's first descFolha. Transfer is true when the
     document records a succession of employment (sucessaoVinc).
     Columns: EventId, Cpf, BusinessKey, CnpjCno, Rubrica, ValorParcela,
-    Financeira, Contrato, Transfer (+ ``keep``).
+    Financeira, Contrato, Transfer (+ ``keep``; + ParseError with ``keep_bad``).
     """
     keep = keep or []
-    p = _parsed(docs, D.TERMINATION_SCHEMA)
+    p = _parsed(docs, D.TERMINATION_SCHEMA, keep_bad=keep_bad)
     rows = p.select(
         "EventId", *keep,
         F.col("doc.evtDeslig.ideVinculo.cpfTrab").alias("cpf"),
         F.col("doc.evtDeslig.ideVinculo.matricula").alias("mat"),
         has_succession(F.col("Content"), F.col("doc")).alias("Transfer"),
-        F.explode(F.expr(TERMINATION_ROWS)).alias("r"),
+        *_explode_rows(TERMINATION_ROWS, keep_bad),
     )
+    rows = _drop_empty(rows, keep_bad)
     if rubrics is not None:
-        rows = rows.filter(F.col("r.codRubr").isin(list(rubrics)))
+        in_rubrics = F.col("r.codRubr").isin(list(rubrics))
+        rows = rows.filter(in_rubrics | F.col("ParseError").isNotNull() if keep_bad else in_rubrics)
     return rows.select(
         "EventId",
         _cut(F.col("cpf"), 11).alias("Cpf"),
@@ -111,7 +138,7 @@ def termination_items(docs: DataFrame, rubrics: tuple[str, ...] | None = LOAN_RU
         _cut(F.col("r.instFinanc"), 10).alias("Financeira"),
         _cut(F.col("r.nrDoc"), 50).alias("Contrato"),
         "Transfer",
-        *keep,
+        *keep, *_error_col(keep_bad),
     )
 
 
@@ -134,17 +161,17 @@ flatten(transform(coalesce(doc.evtBasesFGTS.infoFGTS.ideEstab, array()), e ->
 """
 
 
-def fund_base_credits(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def fund_base_credits(docs: DataFrame, keep: list[str] | None = None, keep_bad: bool = False) -> DataFrame:
     """One row per eConsignado of fund-base documents (evtBasesFGTS).
 
     Columns: EventId, Cpf, BusinessKey, CnpjCno, Financeira, Contrato,
-    ValorParcela (+ ``keep``).
+    ValorParcela (+ ``keep``; + ParseError with ``keep_bad``).
     """
     keep = keep or []
-    p = _parsed(docs, D.FUND_BASE_SCHEMA)
+    p = _parsed(docs, D.FUND_BASE_SCHEMA, keep_bad=keep_bad)
     rows = p.select("EventId", *keep, F.col("doc.evtBasesFGTS.ideTrabalhador.cpfTrab").alias("cpf"),
-                    F.explode(F.expr(FUND_BASE_ROWS)).alias("r"))
-    return rows.select(
+                    *_explode_rows(FUND_BASE_ROWS, keep_bad))
+    return _drop_empty(rows, keep_bad).select(
         "EventId",
         _cut(F.col("cpf"), 11).alias("Cpf"),
         _cut(F.col("r.matricula"), 50).alias("BusinessKey"),
@@ -152,7 +179,7 @@ def fund_base_credits(docs: DataFrame, keep: list[str] | None = None) -> DataFra
         _cut(F.col("r.instFinanc"), 10).alias("Financeira"),
         _cut(F.col("r.nrContrato"), 50).alias("Contrato"),
         _money(F.col("r.vreConsignado")).alias("ValorParcela"),
-        *keep,
+        *keep, *_error_col(keep_bad),
     )
 
 

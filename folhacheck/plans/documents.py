@@ -39,10 +39,12 @@ def select_events(events: DataFrame, event_type: int, statuses: list[int] | None
     return e
 
 
-def documents_of(events: DataFrame, contents: DataFrame, hint: str | None, cols=EVENT_COLS) -> DataFrame:
-    """Type-0 documents of ``events`` with ``EventId`` and the chosen event columns."""
+def documents_of(events: DataFrame, contents: DataFrame, hint: str | None, cols=EVENT_COLS,
+                 or_incomplete: bool = False) -> DataFrame:
+    """Type-0 documents of ``events`` with ``EventId`` and the chosen event columns
+    (see ``event_documents`` for ``hint`` and ``or_incomplete``)."""
     e = events.select(*cols)
-    return D.event_documents(e, contents, hint).withColumnRenamed("Id", "EventId")
+    return D.event_documents(e, contents, hint, or_incomplete).withColumnRenamed("Id", "EventId")
 
 
 def shred_pay_deductions(events: DataFrame, contents: DataFrame, keep: list[str] | None = None,

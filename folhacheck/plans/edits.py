@@ -23,13 +23,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     """Write a table state as Parquet and return it read back from storage.
 
     Reading back cuts the lineage: later steps and retries start from the
-    written files rather than recomputing the edit.
+    written files rather than recomputing the edit. The frame's own schema is
+    used to read back, so an empty result reads back as an empty table.
     """
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- documents

@@ -12,14 +12,18 @@ a single month is the same plan with the period filter pushed into the scans.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folhacheck.functions import documents as D
 from folhacheck.functions.text import period_index
 from folhacheck.operators import reconcile as R
 from folhacheck.operators import shred
 from folhacheck.operators.keys import latest_per_key, suffix_join
 from folhacheck.plans import documents as docs_
+from folhacheck.plans.edits import write_table
 from folhacheck.plans.events import employer_root, establishments_of_root
 
 SIX_STATUS_COLUMNS = ("EventId", "MainEntityCode", "EntityCode", "RelatedYear", "RelatedMonth", "NomeTrabalhador",
@@ -48,34 +52,42 @@ EVENT_ROW_COLS = ("EventId", "EntityCode", "RelatedYear", "RelatedMonth", "Cpf",
 _KEEP = ["EntityCode", "RelatedYear", "RelatedMonth"]
 
 
-def pay_event_rows(events, contents, w, year, month, statuses=None, max_status=7) -> DataFrame:
+def _row_cols(keep_bad: bool) -> list[str]:
+    return [*EVENT_ROW_COLS, "ParseError"] if keep_bad else list(EVENT_ROW_COLS)
+
+
+def pay_event_rows(events, contents, w, year, month, statuses=None, max_status=7, keep_bad=False) -> DataFrame:
     ev = _for_loan_entities(_period_events(events, 8, year, month, statuses, max_status), w)
-    d = docs_.documents_of(ev, contents, "descFolha")
-    return shred.pay_deductions(d, keep=_KEEP).select(*EVENT_ROW_COLS)
+    d = docs_.documents_of(ev, contents, "descFolha", or_incomplete=keep_bad)
+    return shred.pay_deductions(d, keep=_KEEP, keep_bad=keep_bad).select(*_row_cols(keep_bad))
 
 
-def termination_docs(events, contents, w, year, month, require_tags: bool = True) -> DataFrame:
+def termination_docs(events, contents, w, year, month, require_tags: bool = True,
+                     or_incomplete: bool = False) -> DataFrame:
+    """Accepted termination documents of the period for the loans' entities;
+    with ``require_tags`` only those that can hold a loan item or a transfer
+    (and, with ``or_incomplete``, those cut short)."""
     ev = _for_loan_entities(_period_events(events, 25, year, month, statuses=[6]), w)
     d = docs_.documents_of(ev, contents, None)
     if require_tags:
-        d = d.filter(F.col("Content").contains("<descFolha>") | F.col("Content").contains("<sucessaoVinc>"))
+        tagged = F.col("Content").contains("<descFolha>") | F.col("Content").contains("<sucessaoVinc>")
+        d = d.filter(tagged | D.looks_incomplete("Content") if or_incomplete else tagged)
     return d
 
 
-def termination_event_rows(tdocs: DataFrame) -> DataFrame:
-    return shred.termination_items(tdocs, keep=_KEEP).select(*EVENT_ROW_COLS)
+def termination_event_rows(tdocs: DataFrame, keep_bad: bool = False) -> DataFrame:
+    return shred.termination_items(tdocs, keep=_KEEP, keep_bad=keep_bad).select(*_row_cols(keep_bad))
 
 
 def transfer_keys(tdocs: DataFrame) -> DataFrame:
     """(RelatedYear, RelatedMonth, BusinessKey) of period terminations that record a transfer."""
-    from folhacheck.functions import documents as D
     p = D.with_parsed(tdocs, D.TERMINATION_SCHEMA)
     p = p.filter(shred.has_succession(F.col("Content"), F.col("doc")))
     return p.select("RelatedYear", "RelatedMonth", "BusinessKey").filter(F.col("BusinessKey").isNotNull()).distinct()
 
 
 def fund_base_event_rows(events, contents, w, year, month, statuses=None, max_status=7, latest=True,
-                         entity_scope=True) -> DataFrame:
+                         entity_scope=True, keep_bad=False) -> DataFrame:
     ev = _period_events(events, 47, year, month, statuses, max_status)
     if entity_scope:
         ev = _for_loan_entities(ev, w)
@@ -84,8 +96,8 @@ def fund_base_event_rows(events, contents, w, year, month, statuses=None, max_st
                                       "ClientReceivedDate"),
                             ["BusinessKey", "RelatedYear", "RelatedMonth"], ("ClientReceivedDate", "Id"))
     d = docs_.documents_of(ev, contents, None)
-    rows = shred.fund_base_credits(d, keep=_KEEP)
-    return rows.withColumn("Rubrica", F.lit("")).select(*EVENT_ROW_COLS)
+    rows = shred.fund_base_credits(d, keep=_KEEP, keep_bad=keep_bad)
+    return rows.withColumn("Rubrica", F.lit("")).select(*_row_cols(keep_bad))
 
 
 def _six_status_output(j: DataFrame, entity_from_event: bool, rubric: str, transfer: bool) -> DataFrame:
@@ -122,26 +134,32 @@ def _with_inactivity(w: DataFrame, events: DataFrame) -> DataFrame:
     return w.join(first, "LoanId", "left")
 
 
-def reconcile_declarations(loans, events, contents, year=None, month=None, main_entity=None, entity=None,
-                           source: str = "pay", transfer_status: bool = True) -> DataFrame:
-    """Six-status reconciliation of loans against declared deductions.
+def declaration_inputs(loans, events, contents, year=None, month=None, main_entity=None, entity=None,
+                       source: str = "pay", transfer_status: bool = True, keep_bad: bool = False):
+    """The two sides of a six-status reconciliation: (loan rows, declared rows, termination documents).
 
-    ``source='pay'`` compares with pay-document deductions (status <= 7),
-    ``'fund_base'`` with credits of the latest fund-base document per
-    enrolment; both add loan-rubric items of the period's terminations. With
-    ``transfer_status`` a loan whose enrolment has a period termination that
-    records a transfer is marked so first. ``year``/``month`` None means every
-    period, each reconciled on its own.
+    Declared rows are the deductions of pay documents (``source='pay'``,
+    status <= 7) or the credits of the latest fund-base document per
+    enrolment (``'fund_base'``), plus loan-rubric items of the period's
+    accepted terminations, all for the entities holding loans in the period.
+    With ``keep_bad`` each document that does not parse adds one row with a
+    ``ParseError`` instead of being skipped silently.
     """
     w = R.loan_side(loans, events, year, month, main_entity, entity)
-    tdocs = termination_docs(events, contents, w, year, month, require_tags=transfer_status)
+    tdocs = termination_docs(events, contents, w, year, month, require_tags=transfer_status,
+                             or_incomplete=keep_bad)
     if source == "pay":
-        e_main = pay_event_rows(events, contents, w, year, month)
+        e_main = pay_event_rows(events, contents, w, year, month, keep_bad=keep_bad)
     elif source == "fund_base":
-        e_main = fund_base_event_rows(events, contents, w, year, month)
+        e_main = fund_base_event_rows(events, contents, w, year, month, keep_bad=keep_bad)
     else:
         raise ValueError(f"unknown source: {source}")
-    e = e_main.unionByName(termination_event_rows(tdocs))
+    return w, e_main.unionByName(termination_event_rows(tdocs, keep_bad=keep_bad)), tdocs
+
+
+def reconcile_rows(w: DataFrame, e: DataFrame, tdocs: DataFrame, events: DataFrame, source: str = "pay",
+                   transfer_status: bool = True) -> DataFrame:
+    """Join loan rows ``w`` and declared rows ``e`` and give each row its status."""
     w = _with_inactivity(w, events)
     if transfer_status:
         tk = transfer_keys(tdocs).select(F.col("RelatedYear").alias("Year"), F.col("RelatedMonth").alias("Month"),
@@ -156,6 +174,46 @@ def reconcile_declarations(loans, events, contents, year=None, month=None, main_
     return _six_status_output(j, entity_from_event=False, rubric="loan", transfer=transfer_status)
 
 
+def reconcile_declarations(loans, events, contents, year=None, month=None, main_entity=None, entity=None,
+                           source: str = "pay", transfer_status: bool = True) -> DataFrame:
+    """Six-status reconciliation of loans against declared deductions.
+
+    ``source='pay'`` compares with pay-document deductions (status <= 7),
+    ``'fund_base'`` with credits of the latest fund-base document per
+    enrolment; both add loan-rubric items of the period's terminations. With
+    ``transfer_status`` a loan whose enrolment has a period termination that
+    records a transfer is marked so first. ``year``/``month`` None means every
+    period, each reconciled on its own. Documents that do not parse are
+    skipped; ``reconcile_and_write`` also reports them.
+    """
+    w, e, tdocs = declaration_inputs(loans, events, contents, year, month, main_entity, entity, source,
+                                     transfer_status)
+    return reconcile_rows(w, e, tdocs, events, source, transfer_status)
+
+
+def reconcile_and_write(loans, events, contents, out_dir: str, year=None, month=None, main_entity=None,
+                        entity=None, source: str = "pay", transfer_status: bool = True) -> DataFrame:
+    """Run a six-status reconciliation as a job that leaves three tables in ``out_dir``.
+
+    ``declared_rows``: the shredded declarations, written once so that each
+    document is parsed a single time and a retry restarts from them;
+    ``rejected_documents``: event id, kind, entity, period and reason of every
+    read document that does not parse; ``results``: the reconciliation,
+    partitioned by RelatedYear and RelatedMonth (a rerun replaces only the
+    periods it produces). Returns the results read back.
+    """
+    w, e, tdocs = declaration_inputs(loans, events, contents, year, month, main_entity, entity, source,
+                                     transfer_status, keep_bad=True)
+    e = write_table(e, os.path.join(out_dir, "declared_rows"))
+    bad = F.col("ParseError").isNotNull()
+    write_table(e.filter(bad).select("EventId", "EntityCode", "RelatedYear", "RelatedMonth",
+                                     F.col("ParseError").alias("Reason")).distinct(),
+                os.path.join(out_dir, "rejected_documents"))
+    rows = reconcile_rows(w, e.filter(~bad).drop("ParseError"), tdocs, events, source, transfer_status)
+    out = write_table(rows, os.path.join(out_dir, "results"), partition_by=["RelatedYear", "RelatedMonth"])
+    return out.select(*SIX_STATUS_COLUMNS)
+
+
 def reconcile_pay_vs_loans(loans, events, contents, year, month, main_entity=None, entity=None) -> DataFrame:
     return reconcile_declarations(loans, events, contents, year, month, main_entity, entity, "pay", True)
 
@@ -338,8 +396,6 @@ def reconcile_all_periods(loans, events, contents, out_dir: str, periods_per_job
     group interrupted mid-write is simply written again. Terminations of any
     period count as earlier-period terminations for every group.
     """
-    import os
-
     from pyspark.errors import AnalysisException
 
     spark = loans.sparkSession
