@@ -29,6 +29,8 @@ from folhacheck.plans.events import employer_root, establishments_of_root
 SIX_STATUS_COLUMNS = ("EventId", "MainEntityCode", "EntityCode", "RelatedYear", "RelatedMonth", "NomeTrabalhador",
                       "EmployeeDocument", "BusinessKey", "Rubrica", "A_Financeira", "A_Contrato", "A_Parcela",
                       "E_Financeira", "E_Contrato", "E_Parcela", "DiferencaValor", "Status")
+ALL_PERIODS_COLUMNS = ("EventId", "MainEntityCode", "EntityCode", "RelatedYear", "RelatedMonth", "BusinessKey",
+                       "A_Contrato", "E_Contrato", "A_Parcela", "E_Parcela", "Status")
 THREE_STATUS_COLUMNS = ("EventId", "LoanId", "BusinessKey", "A_Financeira", "E_Financeira", "A_Contrato",
                         "E_Contrato", "A_Parcela", "E_Parcela", "StatusFinanceira", "StatusContrato", "StatusValor")
 
@@ -414,11 +416,12 @@ def reconcile_all_periods(loans, events, contents, out_dir: str, periods_per_job
         sel = spark.createDataFrame(group, "Year int, Month int")
         part = loans.join(F.broadcast(sel), ["Year", "Month"], "left_semi")
         rows = reconcile_declarations(part, events, contents, None, None, None, None, "pay", True)
+        rows = rows.select(*ALL_PERIODS_COLUMNS)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("RelatedYear", "RelatedMonth").parquet(results))
         sel.write.mode("append").parquet(done_path)
     out = spark.read.parquet(results)
-    return out.select(*SIX_STATUS_COLUMNS)
+    return out.select(*ALL_PERIODS_COLUMNS)
 
 
 def reconciliation_status_counts(loans, events, contents) -> DataFrame:

@@ -58,8 +58,8 @@ EVENT_SCHEMA = ("Id long, EventTypeEnum int, EventStatusEnum int, EntityCode str
                 "RelatedYear int, RelatedMonth int, ClientReceivedDate timestamp, LegalEntityDocument string")
 
 
-def loan(i, mat, contract, lender, value, est=EST):
-    return (i, "HQ", 2025, 1, "01/2025", lender, contract, "123", mat, f"Worker {i}", est, "16965",
+def loan(i, mat, contract, lender, value, est=EST, year=2025, month=1):
+    return (i, "HQ", year, month, f"{month:02d}/{year}", lender, contract, "123", mat, f"Worker {i}", est, "16965",
             Decimal(value))
 
 
@@ -77,6 +77,7 @@ def tables(spark):
         loan(10, "M10", "C10", 1, "100.00"),  # its document is malformed
         loan(11, "M11", "C11", 1, "100.00", est="777"),  # establishment not registered: dropped
         loan(12, "M12", "C12", 1, "50.00"),   # declared within one cent
+        loan(13, "M1", "C1", 1, "100.00", year=2024, month=12),  # previous period, declared 1.00
     ], LOAN_SCHEMA)
     ev = [
         (100, 1, 6, "OTHER", EST, None, None, T0 - dt.timedelta(days=30), "12345000"),   # older registration, raw key
@@ -172,3 +173,22 @@ def test_status_counts_add_up(tables):
     loan_rows = 10  # loans of the period with a registered establishment
     assert sum(r.Matched + r.LoanOnly for r in jan) == loan_rows
     assert sum(r.Rows for r in jan) == sum(r.Matched + r.LoanOnly + r.EventOnly for r in jan)
+
+
+def test_all_periods_restart_repeats_no_period(spark, tables):
+    loans, events, contents = tables
+    out = tempfile.mkdtemp(prefix="all-periods-", dir="/tmp")
+    # A first run that stopped after December: only that period was written.
+    first = Rc.reconcile_all_periods(loans.filter("Month = 12"), events, contents, out, periods_per_job=1)
+    assert {(r.RelatedYear, r.RelatedMonth) for r in first.collect()} == {(2024, 12)}
+    full = Rc.reconcile_all_periods(loans, events, contents, out, periods_per_job=1)
+    again = Rc.reconcile_all_periods(loans, events, contents, out, periods_per_job=1)
+    assert tuple(full.columns) == Rc.ALL_PERIODS_COLUMNS
+    for y, m in [(2024, 12), (2025, 1)]:
+        want = Rc.reconcile_pay_vs_loans(loans, events, contents, y, m).select(*Rc.ALL_PERIODS_COLUMNS)
+        got = full.filter(f"RelatedYear = {y} AND RelatedMonth = {m}")
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert full.count() == again.count()
+    dec = full.filter("RelatedYear = 2024").collect()
+    assert [(r.A_Contrato, r.Status) for r in dec] == [("C1", "OK com diferença de valor")]
