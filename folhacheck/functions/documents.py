@@ -23,31 +23,35 @@ _ITEM = f"struct<codRubr:string,vrRubr:string,descFolha:{_DESC_FOLHA}>"
 # Children of remunPerApur that may hold descFolha entries besides itensRemun.
 _REMUN_OTHER_CHILDREN = ("infoAgNocivo", "infoTrabInterm")
 
-PAY_SCHEMA = (
+_PAY_ROOT = (
     "evtRemun struct<ideTrabalhador:struct<cpfTrab:string>,"
     "dmDev:array<struct<infoPerApur:struct<ideEstabLot:array<struct<nrInsc:string,"
     "remunPerApur:array<struct<matricula:string,itensRemun:array<" + _ITEM + ">,"
     + ",".join(f"{c}:array<struct<descFolha:{_DESC_FOLHA}>>" for c in _REMUN_OTHER_CHILDREN)
     + ">>>>>>>>"
-    f", {CORRUPT} string"
 )
+PAY_SCHEMA = f"{_PAY_ROOT}, {CORRUPT} string"
 
-TERMINATION_SCHEMA = (
+_TERMINATION_ROOT = (
     "evtDeslig struct<ideVinculo:struct<cpfTrab:string,matricula:string>,"
     "infoDeslig:struct<sucessaoVinc:struct<tpInsc:string,nrInsc:string>,"
     "verbasResc:struct<dmDev:array<struct<infoPerApur:struct<ideEstabLot:array<struct<nrInsc:string,"
     "detVerbas:array<struct<codRubr:string,vrRubr:string,"
     "descFolha:array<struct<instFinanc:string,nrDoc:string>>>>>>>>>>>>"
-    f", {CORRUPT} string"
 )
+TERMINATION_SCHEMA = f"{_TERMINATION_ROOT}, {CORRUPT} string"
 
-FUND_BASE_SCHEMA = (
+_FUND_BASE_ROOT = (
     "evtBasesFGTS struct<ideTrabalhador:struct<cpfTrab:string>,"
     "infoFGTS:struct<ideEstab:array<struct<nrInsc:string,ideLotacao:array<struct<"
     "infoTrabFGTS:array<struct<matricula:string,"
     "eConsignado:array<struct<instFinanc:string,nrContrato:string,vreConsignado:string>>>>>>>>>>"
-    f", {CORRUPT} string"
 )
+FUND_BASE_SCHEMA = f"{_FUND_BASE_ROOT}, {CORRUPT} string"
+
+# Pay, termination and fund-base documents in one schema: a job that reads
+# several kinds parses each document once, and each fills only its own root.
+DECLARATIONS_SCHEMA = f"{_PAY_ROOT}, {_TERMINATION_ROOT}, {_FUND_BASE_ROOT}, {CORRUPT} string"
 
 TOTALS_SCHEMA = (
     "evtCS struct<ideEvento:struct<indApuracao:string>,"

@@ -231,3 +231,67 @@ def contribution_credits(docs: DataFrame, keep: list[str] | None = None) -> Data
         _money(F.col("r.vrCRSusp"), 18).alias("vrCRSusp"),
         *keep,
     )
+
+
+# One row shape for everything a reconciliation reads from declarations.
+_DECLARED = ("named_struct('Kind', {kind}, 'cpf', {cpf}, 'matricula', {mat}, 'nrInsc', {insc}, 'codRubr', {rubr}, "
+             "'vrRubr', {val}, 'instFinanc', {fin}, 'nrDoc', {doc})")
+
+
+def _declared(kind, cpf, mat, insc, rubr, val, fin, doc) -> str:
+    return _DECLARED.format(kind=f"'{kind}'", cpf=cpf, mat=mat, insc=insc, rubr=rubr, val=val, fin=fin, doc=doc)
+
+
+def _declared_rows_expr(rubrics: tuple[str, ...]) -> str:
+    rub = ", ".join(f"'{r}'" for r in rubrics)
+    pay_cpf = "doc.evtRemun.ideTrabalhador.cpfTrab"
+    term_cpf, term_mat = "doc.evtDeslig.ideVinculo.cpfTrab", "doc.evtDeslig.ideVinculo.matricula"
+    fund_cpf = "doc.evtBasesFGTS.ideTrabalhador.cpfTrab"
+    pay = f"transform({PAY_ROWS}, x -> " + _declared(
+        "deduction", pay_cpf, "x.matricula", "x.nrInsc", "x.codRubr", "x.vrRubr", "x.instFinanc", "x.nrDoc") + ")"
+    term = f"transform(filter({TERMINATION_ROWS}, x -> x.codRubr IN ({rub})), x -> " + _declared(
+        "termination", term_cpf, term_mat, "x.nrInsc", "x.codRubr", "x.vrRubr", "x.instFinanc", "x.nrDoc") + ")"
+    transfer = "array(" + _declared(
+        "transfer", term_cpf, term_mat, "CAST(NULL AS STRING)", "CAST(NULL AS STRING)", "CAST(NULL AS STRING)",
+        "CAST(NULL AS STRING)", "CAST(NULL AS STRING)") + ")"
+    fund = f"transform({FUND_BASE_ROWS}, x -> " + _declared(
+        "deduction", fund_cpf, "x.matricula", "x.nrInsc", "''", "x.vreConsignado", "x.instFinanc",
+        "x.nrContrato") + ")"
+    return (f"concat(IF(EventTypeEnum = 8, {pay}, array()), "
+            f"IF(EventTypeEnum = 25, {term}, array()), "
+            f"IF(EventTypeEnum = 25 AND _transfer, {transfer}, array()), "
+            f"IF(EventTypeEnum = 47, {fund}, array()))")
+
+
+def declaration_rows(docs: DataFrame, keep: list[str] | None = None, keep_bad: bool = False,
+                     rubrics: tuple[str, ...] = LOAN_RUBRICS) -> DataFrame:
+    """Every row a reconciliation reads from declarations, from one parse per document.
+
+    ``docs`` carries EventId, EventTypeEnum and Content. Each document is
+    parsed once with the combined schema and yields, by its event type:
+    8 (pay) one ``deduction`` row per descFolha; 47 (fund base) one
+    ``deduction`` row per eConsignado (Rubrica ''); 25 (termination) one
+    ``termination`` row per detVerbas whose rubric is in ``rubrics`` (lender
+    and contract of its first descFolha) and, when the document records a
+    succession of employment, one ``transfer`` row. With ``keep_bad`` a
+    document that does not parse yields one row with its ``ParseError``.
+
+    Columns: EventId, Kind, Cpf, BusinessKey, CnpjCno, Rubrica, ValorParcela,
+    Financeira, Contrato (+ ``keep``; + ParseError with ``keep_bad``).
+    """
+    keep = keep or []
+    p = _parsed(docs, D.DECLARATIONS_SCHEMA, keep_bad=keep_bad)
+    p = p.withColumn("_transfer", (F.col("EventTypeEnum") == 25) & has_succession(F.col("Content"), F.col("doc")))
+    rows = p.select("EventId", *keep, *_explode_rows(_declared_rows_expr(rubrics), keep_bad))
+    return _drop_empty(rows, keep_bad).select(
+        "EventId",
+        F.col("r.Kind").alias("Kind"),
+        _cut(F.col("r.cpf"), 11).alias("Cpf"),
+        _cut(F.col("r.matricula"), 50).alias("BusinessKey"),
+        _cut(F.col("r.nrInsc"), 14).alias("CnpjCno"),
+        _cut(F.col("r.codRubr"), 10).alias("Rubrica"),
+        _money(F.col("r.vrRubr")).alias("ValorParcela"),
+        _cut(F.col("r.instFinanc"), 10).alias("Financeira"),
+        _cut(F.col("r.nrDoc"), 50).alias("Contrato"),
+        *keep, *_error_col(keep_bad),
+    )

@@ -25,6 +25,7 @@ from folhacheck.operators.keys import latest_per_key, suffix_join
 from folhacheck.plans import documents as docs_
 from folhacheck.plans.edits import write_table
 from folhacheck.plans.events import employer_root, establishments_of_root
+from folhacheck.session import workspace
 
 SIX_STATUS_COLUMNS = ("EventId", "MainEntityCode", "EntityCode", "RelatedYear", "RelatedMonth", "NomeTrabalhador",
                       "EmployeeDocument", "BusinessKey", "Rubrica", "A_Financeira", "A_Contrato", "A_Parcela",
@@ -64,30 +65,6 @@ def pay_event_rows(events, contents, w, year, month, statuses=None, max_status=7
     return shred.pay_deductions(d, keep=_KEEP, keep_bad=keep_bad).select(*_row_cols(keep_bad))
 
 
-def termination_docs(events, contents, w, year, month, require_tags: bool = True,
-                     or_incomplete: bool = False) -> DataFrame:
-    """Accepted termination documents of the period for the loans' entities;
-    with ``require_tags`` only those that can hold a loan item or a transfer
-    (and, with ``or_incomplete``, those cut short)."""
-    ev = _for_loan_entities(_period_events(events, 25, year, month, statuses=[6]), w)
-    d = docs_.documents_of(ev, contents, None)
-    if require_tags:
-        tagged = F.col("Content").contains("<descFolha>") | F.col("Content").contains("<sucessaoVinc>")
-        d = d.filter(tagged | D.looks_incomplete("Content") if or_incomplete else tagged)
-    return d
-
-
-def termination_event_rows(tdocs: DataFrame, keep_bad: bool = False) -> DataFrame:
-    return shred.termination_items(tdocs, keep=_KEEP, keep_bad=keep_bad).select(*_row_cols(keep_bad))
-
-
-def transfer_keys(tdocs: DataFrame) -> DataFrame:
-    """(RelatedYear, RelatedMonth, BusinessKey) of period terminations that record a transfer."""
-    p = D.with_parsed(tdocs, D.TERMINATION_SCHEMA)
-    p = p.filter(shred.has_succession(F.col("Content"), F.col("doc")))
-    return p.select("RelatedYear", "RelatedMonth", "BusinessKey").filter(F.col("BusinessKey").isNotNull()).distinct()
-
-
 def fund_base_event_rows(events, contents, w, year, month, statuses=None, max_status=7, latest=True,
                          entity_scope=True, keep_bad=False) -> DataFrame:
     ev = _period_events(events, 47, year, month, statuses, max_status)
@@ -136,39 +113,87 @@ def _with_inactivity(w: DataFrame, events: DataFrame) -> DataFrame:
     return w.join(first, "LoanId", "left")
 
 
+_HINTS = {8: "descFolha", 47: "eConsignado"}
+
+
+def _declaration_docs(events, contents, w, year, month, source: str, require_tags: bool,
+                      keep_bad: bool) -> DataFrame:
+    """Event documents a six-status reconciliation reads, from one pass over the content table.
+
+    Pay (type 8, status <= 7) or fund-base (type 47, status <= 7, latest per
+    enrolment and period) events of the period, and accepted terminations
+    (type 25) of the period, all for the entities holding loans. A literal
+    test per kind keeps only text that can yield rows (and, with
+    ``keep_bad``, text cut short); the union of those tests is pushed into
+    the scan, so other documents are never shuffled.
+    """
+    main_type = {"pay": 8, "fund_base": 47}[source]
+    main = _for_loan_entities(_period_events(events, main_type, year, month, max_status=7), w)
+    cols = ["Id", "EventTypeEnum", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth"]
+    if source == "fund_base":
+        main = latest_per_key(main.select(*cols, "ClientReceivedDate"),
+                              ["BusinessKey", "RelatedYear", "RelatedMonth"], ("ClientReceivedDate", "Id"))
+    terms = _for_loan_entities(_period_events(events, 25, year, month, statuses=[6]), w)
+    ev = main.select(*cols).unionByName(terms.select(*cols)).withColumnRenamed("BusinessKey", "EventKey")
+
+    content = F.col("Content")
+    incomplete = D.looks_incomplete("Content") if keep_bad else F.lit(False)
+    main_hint = content.contains(_HINTS[main_type])
+    term_hint = (content.contains("<descFolha>") | content.contains("<sucessaoVinc>")) if require_tags else F.lit(True)
+    # Pushed into the scan: what any wanted document contains (a termination
+    # document yields nothing without its evtDeslig element).
+    term_scan = (content.contains("descFolha") | content.contains("sucessaoVinc")) if require_tags \
+        else content.contains("evtDeslig")
+    scan = main_hint | term_scan
+    docs = contents.filter((F.col("ContentReferenceEnum") == 0) & (scan | incomplete if keep_bad else scan))
+    docs = docs.select(F.col("ReferenceId").alias("Id"), "Content")
+    j = ev.join(docs, "Id").withColumnRenamed("Id", "EventId")
+    wanted = F.when(F.col("EventTypeEnum") == 25, term_hint).otherwise(main_hint)
+    return j.filter(wanted | incomplete)
+
+
 def declaration_inputs(loans, events, contents, year=None, month=None, main_entity=None, entity=None,
                        source: str = "pay", transfer_status: bool = True, keep_bad: bool = False):
-    """The two sides of a six-status reconciliation: (loan rows, declared rows, termination documents).
-
-    Declared rows are the deductions of pay documents (``source='pay'``,
-    status <= 7) or the credits of the latest fund-base document per
-    enrolment (``'fund_base'``), plus loan-rubric items of the period's
-    accepted terminations, all for the entities holding loans in the period.
-    With ``keep_bad`` each document that does not parse adds one row with a
-    ``ParseError`` instead of being skipped silently.
+    """The two sides of a six-status reconciliation: (loan rows, declaration rows).
+
+    Declaration rows (``shred.declaration_rows``) hold the deductions of pay
+    documents (``source='pay'``) or the credits of the latest fund-base
+    documents (``'fund_base'``), loan-rubric items of the period's accepted
+    terminations and, with ``transfer_status``, a ``transfer`` row per
+    termination that records a succession of employment, keyed by the
+    event's enrolment. With ``keep_bad`` each document that does not parse
+    adds one row with a ``ParseError`` instead of being skipped silently.
     """
-    w = R.loan_side(loans, events, year, month, main_entity, entity)
-    tdocs = termination_docs(events, contents, w, year, month, require_tags=transfer_status,
-                             or_incomplete=keep_bad)
-    if source == "pay":
-        e_main = pay_event_rows(events, contents, w, year, month, keep_bad=keep_bad)
-    elif source == "fund_base":
-        e_main = fund_base_event_rows(events, contents, w, year, month, keep_bad=keep_bad)
-    else:
+    if source not in ("pay", "fund_base"):
         raise ValueError(f"unknown source: {source}")
-    return w, e_main.unionByName(termination_event_rows(tdocs, keep_bad=keep_bad)), tdocs
+    w = R.loan_side(loans, events, year, month, main_entity, entity)
+    return w, declaration_rows_of(w, events, contents, year, month, source, transfer_status, keep_bad)
 
 
-def reconcile_rows(w: DataFrame, e: DataFrame, tdocs: DataFrame, events: DataFrame, source: str = "pay",
+def declaration_rows_of(w, events, contents, year, month, source: str = "pay", transfer_status: bool = True,
+                        keep_bad: bool = False) -> DataFrame:
+    """Declaration rows for the loan rows ``w`` (see ``declaration_inputs``)."""
+    docs = _declaration_docs(events, contents, w, year, month, source, transfer_status, keep_bad)
+    rows = shred.declaration_rows(docs, keep=_KEEP + ["EventKey"], keep_bad=keep_bad)
+    transfer = F.col("Kind") == "transfer"
+    rows = rows.withColumn("BusinessKey", F.when(transfer, F.col("EventKey")).otherwise(F.col("BusinessKey")))
+    if not transfer_status:
+        rows = rows.filter(~transfer | F.col("Kind").isNull())
+    return rows.drop("EventKey")
+
+
+def reconcile_rows(w: DataFrame, rows: DataFrame, events: DataFrame, source: str = "pay",
                    transfer_status: bool = True) -> DataFrame:
-    """Join loan rows ``w`` and declared rows ``e`` and give each row its status."""
+    """Join loan rows ``w`` with declaration rows (without parse errors) and give each row its status."""
     w = _with_inactivity(w, events)
     if transfer_status:
-        tk = transfer_keys(tdocs).select(F.col("RelatedYear").alias("Year"), F.col("RelatedMonth").alias("Month"),
-                                         "BusinessKey", F.lit(True).alias("Transfer"))
+        tk = (rows.filter(F.col("Kind") == "transfer")
+              .select(F.col("RelatedYear").alias("Year"), F.col("RelatedMonth").alias("Month"), "BusinessKey")
+              .filter(F.col("BusinessKey").isNotNull()).distinct().withColumn("Transfer", F.lit(True)))
         w = w.join(tk, ["Year", "Month", "BusinessKey"], "left")
     else:
         w = w.withColumn("Transfer", F.lit(False))
+    e = rows.filter(F.col("Kind") != "transfer").select(*EVENT_ROW_COLS)
     j = R.full_outer(w, e)
     if source == "pay":
         rubric = "prefer_event" if transfer_status else "event"
@@ -187,31 +212,41 @@ def reconcile_declarations(loans, events, contents, year=None, month=None, main_
     records a transfer is marked so first. ``year``/``month`` None means every
     period, each reconciled on its own. Documents that do not parse are
     skipped; ``reconcile_and_write`` also reports them.
+
+    The loan rows and the declaration rows are each used by several steps, so
+    both are checkpointed (to the session's checkpoint folder) once computed:
+    every document is parsed and the registrations are reduced a single time.
     """
-    w, e, tdocs = declaration_inputs(loans, events, contents, year, month, main_entity, entity, source,
-                                     transfer_status)
-    return reconcile_rows(w, e, tdocs, events, source, transfer_status)
+    if source not in ("pay", "fund_base"):
+        raise ValueError(f"unknown source: {source}")
+    workspace(loans.sparkSession)
+    w = R.loan_side(loans, events, year, month, main_entity, entity).checkpoint()
+    rows = declaration_rows_of(w, events, contents, year, month, source, transfer_status).checkpoint()
+    return reconcile_rows(w, rows, events, source, transfer_status)
 
 
 def reconcile_and_write(loans, events, contents, out_dir: str, year=None, month=None, main_entity=None,
                         entity=None, source: str = "pay", transfer_status: bool = True) -> DataFrame:
     """Run a six-status reconciliation as a job that leaves three tables in ``out_dir``.
 
+    ``loan_rows``: the loans keyed like the declarations, with their entity;
     ``declared_rows``: the shredded declarations, written once so that each
     document is parsed a single time and a retry restarts from them;
-    ``rejected_documents``: event id, kind, entity, period and reason of every
+    ``rejected_documents``: event id, entity, period and reason of every
     read document that does not parse; ``results``: the reconciliation,
     partitioned by RelatedYear and RelatedMonth (a rerun replaces only the
     periods it produces). Returns the results read back.
     """
-    w, e, tdocs = declaration_inputs(loans, events, contents, year, month, main_entity, entity, source,
-                                     transfer_status, keep_bad=True)
-    e = write_table(e, os.path.join(out_dir, "declared_rows"))
+    if source not in ("pay", "fund_base"):
+        raise ValueError(f"unknown source: {source}")
+    w = write_table(R.loan_side(loans, events, year, month, main_entity, entity), os.path.join(out_dir, "loan_rows"))
+    rows = declaration_rows_of(w, events, contents, year, month, source, transfer_status, keep_bad=True)
+    rows = write_table(rows, os.path.join(out_dir, "declared_rows"))
     bad = F.col("ParseError").isNotNull()
-    write_table(e.filter(bad).select("EventId", "EntityCode", "RelatedYear", "RelatedMonth",
-                                     F.col("ParseError").alias("Reason")).distinct(),
+    write_table(rows.filter(bad).select("EventId", "EntityCode", "RelatedYear", "RelatedMonth",
+                                        F.col("ParseError").alias("Reason")).distinct(),
                 os.path.join(out_dir, "rejected_documents"))
-    rows = reconcile_rows(w, e.filter(~bad).drop("ParseError"), tdocs, events, source, transfer_status)
+    rows = reconcile_rows(w, rows.filter(~bad).drop("ParseError"), events, source, transfer_status)
     out = write_table(rows, os.path.join(out_dir, "results"), partition_by=["RelatedYear", "RelatedMonth"])
     return out.select(*SIX_STATUS_COLUMNS)
 
