@@ -39,21 +39,55 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     return _pick(df, keys, order, F.min)
 
 
-def with_group_size_and_sequence(df: DataFrame, keys: Sequence[str], order: str = "Id",
-                                 size_name: str = "GroupSize", seq_name: str = "Seq") -> DataFrame:
-    """Add the group size and a 1-based sequence within each group.
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null (as grouping treats nulls)."""
+    renamed = {k: f"_rk_{i}" for i, k in enumerate(keys)}
+    r = right.select(*[F.col(c).alias(renamed.get(c, c)) for c in right.columns])
+    cond = [left[k].eqNullSafe(r[renamed[k]]) for k in keys]
+    return left.join(r, cond, how).drop(*renamed.values())
+
+
+def with_group_size(df: DataFrame, keys: Sequence[str], size_name: str = "GroupSize") -> DataFrame:
+    """Add the number of rows sharing ``keys`` (nulls form their own groups).
 
-    One window over the group keys gives both columns with one shuffle. The
-    groups here are a worker's loans in a month, which stay small even when
-    an employer is very large.
+    Sizes come from a partially aggregated count (one row per group and task
+    crosses the shuffle) joined back on the keys; a group holding a large
+    share of the rows only makes one side of that join skewed, which adaptive
+    execution splits across tasks.
     """
-    w = Window.partitionBy(*keys)
-    return (df.withColumn(size_name, F.count(F.lit(1)).over(w))
-              .withColumn(seq_name, F.row_number().over(w.orderBy(order))))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(size_name))
+    return _null_safe_join(df, sizes, keys).select(*df.columns, size_name)
 
 
-def with_group_size(df: DataFrame, keys: Sequence[str], size_name: str = "GroupSize") -> DataFrame:
-    return df.withColumn(size_name, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+def with_group_size_and_sequence(df: DataFrame, keys: Sequence[str], order: str = "Id",
+                                 size_name: str = "GroupSize", seq_name: str = "Seq",
+                                 partitions: int | None = None) -> DataFrame:
+    """Add the group size and a 1-based sequence by ``order`` within each group.
+
+    A window over the group keys would put each group in one task, so a group
+    holding a third of all rows would be sorted by a single task. Instead the
+    rows are range-partitioned on (keys, order): a large group spans several
+    consecutive partitions, in order. The partition id is stored with each row
+    (the frame is checkpointed, so the id stays fixed for the two uses below):
+    a window numbers the rows of each (partition, group) piece, which is at
+    most one partition large, and per-piece counts give each piece its offset
+    (a running sum over at most one row per partition of the group) and the
+    group size. Nulls in the keys form their own groups.
+    """
+    from folhacheck.session import workspace
+
+    workspace(df.sparkSession)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *keys, order)
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint()
+    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(order)))
+    pieces = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy(*keys)
+    before = by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (pieces.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .withColumn(size_name, F.sum("_n").over(by_key)))
+    j = _null_safe_join(local, pieces.drop("_n"), ["_pid", *keys])
+    return j.select(*df.columns, F.col(size_name).cast("bigint").alias(size_name),
+                    (F.col("_rn") + F.col("_off")).cast("int").alias(seq_name))
 
 
 def suffix_join(left: DataFrame, left_col: str, right: DataFrame, right_col: str, width: int = 14,

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folhacheck.functions import documents as D
 from folhacheck.functions.text import LOAN_RUBRICS, lender_code
 from folhacheck.operators import docedit
-from folhacheck.operators.keys import id_list, value_list
+from folhacheck.operators.keys import id_list, value_list, with_group_size
 from folhacheck.plans import documents as docs_
 
 
@@ -162,9 +162,9 @@ def set_rubric_for_keys(loans: DataFrame, rubric: str, enrolments: Sequence[str]
 def rubric_assignment_by_multiplicity(loans: DataFrame, default: str = "16965") -> tuple[DataFrame, DataFrame]:
     """(new loan table, changed rows): clear the rubric where an enrolment has
     several loans in a month, set ``default`` where it has exactly one."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("Matricula", "Year", "Month"))
-    new_rub = F.when(n > 1, F.lit(None).cast("string")).otherwise(F.lit(default))
-    staged = loans.withColumn("_old", F.col("Rubrica")).withColumn("Rubrica", new_rub)
+    sized = with_group_size(loans, ["Matricula", "Year", "Month"], "_n")
+    new_rub = F.when(F.col("_n") > 1, F.lit(None).cast("string")).otherwise(F.lit(default))
+    staged = sized.withColumn("_old", F.col("Rubrica")).withColumn("Rubrica", new_rub).drop("_n")
     new = staged.drop("_old")
     changed = staged.filter(~F.col("_old").eqNullSafe(F.col("Rubrica"))).drop("_old")
     return new, changed

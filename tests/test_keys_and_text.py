@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from folhacheck.functions.text import format_ptbr, pad_left_keep
-from folhacheck.operators.keys import first_per_group, id_list, latest_per_key, suffix_join
+from folhacheck.operators.keys import (first_per_group, id_list, latest_per_key, suffix_join, with_group_size,
+                                      with_group_size_and_sequence)
 
 
 def test_latest_per_key_ties_and_null_dates(spark):
@@ -44,3 +45,29 @@ def test_format_ptbr(spark):
     got = [r.t for r in df.select(format_ptbr("v", 2).alias("t")).collect()]
     assert got == ["1.234.567,51", "0,00", "-12,34"]
     assert df.select(format_ptbr(F.lit(1234567), 0).alias("t")).first().t == "1.234.567"
+
+
+def _hot_groups(spark):
+    # One group holds most rows; a null key forms its own group; ids are not in row order.
+    rows = [("hot", 2025, (i * 7919) % 1000) for i in range(600)]
+    rows += [("a", 2025, 5000 + i) for i in range(3)] + [(None, 2025, 7000), (None, 2025, 6999), ("b", None, 8000)]
+    return spark.createDataFrame(rows, "K string, Y int, Id long")
+
+
+def test_group_sequence_splits_a_hot_group_and_matches_brute_force(spark):
+    df = _hot_groups(spark)
+    got = with_group_size_and_sequence(df, ["K", "Y"], "Id", partitions=6).collect()
+    assert len(got) == df.count()
+    by_group = {}
+    for r in df.collect():
+        by_group.setdefault((r.K, r.Y), []).append(r.Id)
+    want = {}
+    for g, ids in by_group.items():
+        for seq, i in enumerate(sorted(ids), 1):
+            want[(g, i)] = (len(ids), seq)
+    assert {((r.K, r.Y), r.Id): (r.GroupSize, r.Seq) for r in got} == want
+
+
+def test_group_size_keeps_null_groups(spark):
+    got = {(r.K, r.Id): r.GroupSize for r in with_group_size(_hot_groups(spark), ["K", "Y"]).collect()}
+    assert got[("hot", 0)] == 600 and got[(None, 7000)] == 2 and got[("b", 8000)] == 1 and got[("a", 5001)] == 3
