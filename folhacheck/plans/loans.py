@@ -89,7 +89,8 @@ def loan_portfolio_summary(loans: DataFrame) -> DataFrame:
          .agg(F.count(F.when(F.col("Loans") == 1, 1)).alias("Workers1"),
               F.count(F.when(F.col("Loans") == 2, 1)).alias("Workers2"),
               F.count(F.when(F.col("Loans") >= 3, 1)).alias("Workers3Plus"),
-              F.countDistinct("Cpf").alias("Workers"),
+              # One row per worker here, so counting rows counts distinct workers.
+              F.count("Cpf").alias("Workers"),
               F.sum("Loans").alias("TotalLoans"),
               F.sum("SumReleased").alias("TotalReleased"),
               F.min("MinReleased").alias("MinReleased"),
