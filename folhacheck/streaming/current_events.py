@@ -3,7 +3,8 @@
 Events arrive as Parquet files in a folder. A Structured Streaming query keeps,
 per (EventTypeEnum, BusinessKey, RelatedYear, RelatedMonth), the greatest
 (ClientReceivedDate, Id) seen so far as aggregation state, so a late row
-replaces an earlier one exactly when it is later. Each micro-batch writes the
+replaces an earlier one exactly when it is later. Whether an event's document
+parses is decided when the current table is read. Each micro-batch writes the
 keys it changed under its batch id (overwriting that batch id on a retry), and
 the current table is the latest version per key over all written batches.
 Restarting from the checkpoint therefore neither loses nor repeats rows.
@@ -29,21 +30,22 @@ EVENT_SCHEMA = ("Id bigint, EventTypeEnum int, EventStatusEnum int, EntityCode s
                 "OriginLegalDocument string, ToAnalyze boolean")
 
 
-def document_validity(contents: DataFrame) -> DataFrame:
-    """Per event id, whether its event document (type 0) parses."""
+def document_validity(contents: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Per event id, whether its event document (type 0) parses; only for
+    ``ids`` (column ``Id``) when given, so only those documents are parsed."""
     docs = contents.filter(F.col("ContentReferenceEnum") == 0)
+    if ids is not None:
+        docs = docs.join(ids.select(F.col("Id").alias("ReferenceId")), "ReferenceId", "left_semi")
     ok = D.parsed_ok(D.parse("Content", D.WELLFORMED_SCHEMA))
     return docs.groupBy(F.col("ReferenceId").alias("Id")).agg(F.max(ok).alias("DocumentValid"))
 
 
-def current_versions_stream(spark: SparkSession, events_dir: str, validity: DataFrame,
-                            files_per_trigger: int = 1) -> DataFrame:
+def current_versions_stream(spark: SparkSession, events_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Streaming frame of the current version per key (update mode)."""
     stream = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(events_dir))
-    ev = stream.filter(F.col("BusinessKey").isNotNull()).join(validity, "Id", "left")
-    best = F.max(F.struct("ClientReceivedDate", "Id", "EventStatusEnum", "DocumentValid")).alias("v")
-    return ev.groupBy(*KEY).agg(best)
+    best = F.max(F.struct("ClientReceivedDate", "Id", "EventStatusEnum")).alias("v")
+    return stream.filter(F.col("BusinessKey").isNotNull()).groupBy(*KEY).agg(best)
 
 
 def run(spark: SparkSession, events_dir: str, contents: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -59,19 +61,26 @@ def run(spark: SparkSession, events_dir: str, contents: DataFrame, out_dir: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.select(*KEY, F.col("v.ClientReceivedDate").alias("ClientReceivedDate"), F.col("v.Id").alias("EventId"),
-                      F.col("v.EventStatusEnum").alias("EventStatusEnum"),
-                      F.col("v.DocumentValid").alias("DocumentValid"))
+                      F.col("v.EventStatusEnum").alias("EventStatusEnum"))
          .write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}")))
 
-    q = (current_versions_stream(spark, events_dir, document_validity(contents))
+    q = (current_versions_stream(spark, events_dir)
          .writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
          .foreachBatch(write_batch))
     q.trigger(availableNow=True).start().awaitTermination()
-    return current_table(spark, out_dir)
+    return current_table(spark, out_dir, contents)
 
 
-def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current version per key over all written micro-batches."""
+def current_table(spark: SparkSession, out_dir: str, contents: DataFrame) -> DataFrame:
+    """Current version per key over all written micro-batches, with whether
+    its event document parses (null when it has none).
+
+    Documents are checked here, when the table is read, and only those of the
+    current versions: a document that arrives after its event is seen, and
+    the stream's micro-batches never re-read the content table.
+    """
     changes = spark.read.parquet(os.path.join(out_dir, "changes")).drop("batch")
     best = latest_per_key(changes, KEY, ("ClientReceivedDate", "EventId"))
-    return best.select(*KEY, "EventId", "EventStatusEnum", "DocumentValid")
+    validity = document_validity(contents, best.select(F.col("EventId").alias("Id")))
+    out = best.join(validity.withColumnRenamed("Id", "EventId"), "EventId", "left")
+    return out.select(*KEY, "EventId", "EventStatusEnum", "DocumentValid")
