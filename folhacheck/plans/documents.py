@@ -22,7 +22,6 @@ EVENT_COLS = ("Id", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth")
 PAY_TAG = "evtRemun"
 TERMINATION_TAG = "evtDeslig"
 FUND_BASE_TAG = "evtBasesFGTS"
-TOTALS_TAG = "evtCS"
 
 
 def select_events(events: DataFrame, event_type: int, statuses: list[int] | None = None,
@@ -69,7 +68,9 @@ def shred_fund_base_credits(events: DataFrame, contents: DataFrame, keep: list[s
 
 
 def _totals_docs(events: DataFrame, contents: DataFrame, **filters) -> DataFrame:
-    return documents_of(select_events(events, 43, **filters), contents, TOTALS_TAG)
+    # No text pre-filter: these shredders are outer, so every document that
+    # parses yields at least one row, even one without the totals element.
+    return documents_of(select_events(events, 43, **filters), contents, None)
 
 
 def shred_contribution_bases(events: DataFrame, contents: DataFrame, **filters) -> DataFrame:
@@ -157,7 +158,7 @@ def contribution_totals_per_entity(events: DataFrame, contents: DataFrame, year:
     equal entries repeated across documents of one entity count once.
     """
     ev = select_events(events, 43, statuses=[6], year=year, month=month)
-    docs = documents_of(ev, contents, TOTALS_TAG, ("Id", "EntityCode"))
+    docs = documents_of(ev, contents, None, ("Id", "EntityCode"))
     credits = shred.contribution_credits(docs, keep=["EntityCode"])
     bases = shred.contribution_bases(docs, keep=["EntityCode"])
     a = (credits.select("EntityCode", "indApuracao", "tpCR", "vrCR", "vrCRSusp").distinct()

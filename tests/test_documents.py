@@ -82,3 +82,12 @@ def test_incomplete_documents_are_recognised(spark):
     df = docs(spark, texts)
     flags = [r.x for r in df.select(D.looks_incomplete("Content").alias("x")).orderBy("EventId").collect()]
     assert flags == [False, False, False, True, True]
+
+
+def test_contribution_shredders_keep_documents_without_totals(spark):
+    # A parseable document without the totals element still gives its one null row.
+    df = docs(spark, [TOTALS_EMPTY, "<eSocial><other/></eSocial>", TRUNCATED])
+    bases = shred.contribution_bases(df).collect()
+    credits = shred.contribution_credits(df).collect()
+    assert sorted(r.EventId for r in bases) == [1, 2] and all(r.vrSalFam is None for r in bases)
+    assert sorted(r.EventId for r in credits) == [1, 2] and all(r.tpCR is None for r in credits)
