@@ -21,7 +21,7 @@ from folhacheck.functions import documents as D
 from folhacheck.functions.text import period_index
 from folhacheck.operators import reconcile as R
 from folhacheck.operators import shred
-from folhacheck.operators.keys import latest_per_key, suffix_join
+from folhacheck.operators.keys import first_per_group, latest_per_key, suffix_join
 from folhacheck.plans import documents as docs_
 from folhacheck.plans.edits import write_table
 from folhacheck.plans.events import employer_root, establishments_of_root
@@ -404,9 +404,11 @@ def reconcile_head_office_fund_bases(loans, events, contents, main_entity: str,
     raw = loans.filter((F.col("Year") == year) & (F.col("Month") == month)).select(
         F.col("Id").alias("LoanId"), "NumeroInscricaoEstabelecimento")
     w1 = w0.join(raw, "LoanId")
-    w = (suffix_join(w1.drop("CnpjCno"), "NumeroInscricaoEstabelecimento", est.withColumnRenamed("CnpjCno", "_est"),
-                     "_est")
-         .dropDuplicates(["LoanId"]).drop("_est", "NumeroInscricaoEstabelecimento"))
+    matched = suffix_join(w1.drop("CnpjCno"), "NumeroInscricaoEstabelecimento",
+                          est.withColumnRenamed("CnpjCno", "_est"), "_est")
+    # A number that is the tail of two keys keeps one loan row: the smallest
+    # (entity, key), so reruns give the same entity.
+    w = first_per_group(matched, ["LoanId"], ("EntityCode", "_est")).drop("_est", "NumeroInscricaoEstabelecimento")
     ev = _period_events(events, 47, year, month, max_status=7)
     ev = ev.join(est.select("EntityCode").distinct(), "EntityCode", "left_semi")
     ev = latest_per_key(ev.select("Id", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth",
