@@ -192,3 +192,50 @@ def test_all_periods_restart_repeats_no_period(spark, tables):
     assert full.count() == again.count()
     dec = full.filter("RelatedYear = 2024").collect()
     assert [(r.A_Contrato, r.Status) for r in dec] == [("C1", "OK com diferença de valor")]
+
+
+def three(df):
+    return {(r.A_Contrato or r.E_Contrato or f"none-{r.BusinessKey}"): (r.StatusFinanceira, r.StatusContrato,
+                                                                      r.StatusValor) for r in df.collect()}
+
+
+def test_three_status_pay(tables):
+    loans, events, contents = tables
+    got = three(Rc.reconcile_three_status_pay(loans, events, contents, 2025, 1))
+    no_aps = ("SEM APS", "SEM APS", "SEM APS")
+    assert got == {
+        "C1": ("OK", "OK", "OK"), "C2": ("OK", "OK", "ABM MAIOR"), "C3": ("OK", "OK", "APS MAIOR"),
+        "C4": ("DIVERGENTE", "OK", "OK"), "C5": no_aps, "C6": no_aps, "C7": no_aps, "C10": no_aps,
+        "none-M8": ("SEM APS", "SEM ABM", "SEM APS"), "C9": ("SEM ABM", "SEM ABM", "SEM ABM"),
+        "C12": ("OK", "OK", "OK"),
+    }
+
+
+def test_entity_scope_inactivity_overrides_all_statuses(spark, tables):
+    loans, events, contents = tables
+    got = three(Rc.reconcile_entity_scope_inactivity(spark, loans, events, contents, "E1", 2025, 1))
+    assert got["C5"] == ("Inativo desde: 11/2024",) * 3
+    assert got["C1"] == ("OK", "OK", "OK") and got["C2"] == ("OK", "OK", "ABM MAIOR")
+    assert got["C6"] == ("SEM APS", "SEM APS", "SEM APS")
+
+
+def test_validation_inactivity_splits_missing_declarations(tables):
+    loans, events, contents = tables
+    rows = Rc.reconcile_validation_inactivity(loans, events, contents).collect()
+    by = {}
+    for r in rows:
+        by.setdefault((r.Year, r.Month, r.A_Contrato or r.E_Contrato), []).append(r.Validacao)
+    assert by[(2025, 1, "C1")] == ["OK"] and by[(2025, 1, "C2")] == ["OK"]
+    assert sorted(by[(2025, 1, "C5")]) == ["Inativo desde: 11-2024", "Inativo desde: 12-2024"]
+    assert by[(2025, 1, "C7")] == ["?????"]
+    assert by[(2025, 1, "C3")] == ["Sem informação do APS"]
+    assert by[(2024, 12, "C1")] == ["Sem informação do APS"]
+
+
+def test_validation_fund_bases_amount_status(tables):
+    loans, events, contents = tables
+    rows = Rc.reconcile_validation_fund_bases(loans, events, contents).collect()
+    c1 = [r for r in rows if (r.Year, r.Month, r.A_Contrato) == (2025, 1, "C1")]
+    assert [(r.Validacao, r.StatusValor, r.E_Parcela) for r in c1] == [("OK", "OK", Decimal("100.00"))]
+    c6 = [r for r in rows if r.A_Contrato == "C6"]
+    assert [(r.Validacao, r.StatusValor) for r in c6] == [("Sem informação do APS", None)]
