@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from folhacheck.functions import documents as D
 from folhacheck.functions.text import period_text
 from folhacheck.operators import shred
+from folhacheck.operators.keys import first_per_group
 
 EVENT_COLS = ("Id", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth")
 
@@ -173,40 +174,69 @@ def contribution_totals_per_entity(events: DataFrame, contents: DataFrame, year:
                     F.coalesce(F.col("FamilyMaternity"), F.lit(0)).cast("decimal(28,2)").alias("FamilyMaternity"))
 
 
+# Every itensRemun of a parsed pay document, in document order, with its
+# worker's enrolment and the lender and contract of its first descFolha.
+PAY_ITEMS = """
+flatten(transform(coalesce(doc.evtRemun.dmDev, array()), d ->
+  flatten(transform(coalesce(d.infoPerApur.ideEstabLot, array()), e ->
+    flatten(transform(coalesce(e.remunPerApur, array()), r ->
+      transform(coalesce(r.itensRemun, array()), i ->
+        named_struct('matricula', r.matricula, 'codRubr', i.codRubr,
+                     'instFinanc', try_element_at(i.descFolha, 1).instFinanc,
+                     'nrDoc', try_element_at(i.descFolha, 1).nrDoc))))))))
+"""
+
+
+def pay_items(frame: DataFrame, items: Column | None = None) -> DataFrame:
+    """One row per pay item of ``frame`` (EventId, RelatedYear, RelatedMonth and
+    a parsed ``doc``, or the ``items`` array built by ``PAY_ITEMS``).
+
+    Columns: EventId, Competencia ('MM/YYYY' of the event), Pos (place of the
+    item in its document), DocMatricula, Rubrica, instFinanc, nrDoc.
+    """
+    arr = F.expr(PAY_ITEMS) if items is None else items
+    x = frame.select("EventId", period_text("RelatedYear", "RelatedMonth").alias("Competencia"),
+                     F.posexplode(arr).alias("Pos", "i"))
+    return x.select("EventId", "Competencia", "Pos", F.col("i.matricula").alias("DocMatricula"),
+                    F.col("i.codRubr").alias("Rubrica"), F.col("i.instFinanc").alias("instFinanc"),
+                    F.col("i.nrDoc").alias("nrDoc"))
+
+
+def match_items_to_loans(items: DataFrame, loans: DataFrame) -> DataFrame:
+    """Pay items joined to the loans with the same enrolment (case ignored),
+    rubric and period text; one row per (item, loan). Adds LoanId, Matricula,
+    IfConcessoraCodigo, Contrato."""
+    keyed = items.withColumn("_mkey", F.upper("DocMatricula"))
+    credit = loans.filter(F.col("Rubrica").isNotNull()).select(
+        F.col("Id").alias("LoanId"), "Matricula", F.upper("Matricula").alias("_mkey"),
+        "Rubrica", "Competencia", "IfConcessoraCodigo", "Contrato")
+    return keyed.join(credit, ["_mkey", "Rubrica", "Competencia"]).drop("_mkey")
+
+
 def pay_items_with_loans(events: DataFrame, contents: DataFrame, loans: DataFrame) -> DataFrame:
     """Pay items (itensRemun) that match a loan by enrolment (case ignored),
     rubric and period text, one row per (event, item, loan).
 
-    Columns: EventId, DocMatricula, Rubrica, Competencia, instFinanc, nrDoc
-    (first descFolha of the item), LoanId, Matricula, IfConcessoraCodigo, Contrato.
+    Columns: EventId, Competencia, Pos, DocMatricula, Rubrica, instFinanc,
+    nrDoc (first descFolha of the item), LoanId, Matricula,
+    IfConcessoraCodigo, Contrato.
     """
     docs = documents_of(select_events(events, 8), contents, PAY_TAG, ("Id", "RelatedYear", "RelatedMonth"))
-    p = D.with_parsed(docs, D.PAY_SCHEMA)
-    items = p.select(
-        "EventId", period_text("RelatedYear", "RelatedMonth").alias("Competencia"),
-        F.explode(F.expr("""
-          flatten(transform(coalesce(doc.evtRemun.dmDev, array()), d ->
-            flatten(transform(coalesce(d.infoPerApur.ideEstabLot, array()), e ->
-              flatten(transform(coalesce(e.remunPerApur, array()), r ->
-                transform(coalesce(r.itensRemun, array()), i ->
-                  named_struct('matricula', r.matricula, 'codRubr', i.codRubr,
-                               'instFinanc', i.descFolha[0].instFinanc, 'nrDoc', i.descFolha[0].nrDoc))))))))
-        """)).alias("i"))
-    items = items.select("EventId", "Competencia", F.col("i.matricula").alias("DocMatricula"),
-                         F.col("i.codRubr").alias("Rubrica"), F.col("i.instFinanc").alias("instFinanc"),
-                         F.col("i.nrDoc").alias("nrDoc"), F.upper(F.col("i.matricula")).alias("_mkey"))
-    credit = loans.filter(F.col("Rubrica").isNotNull()).select(
-        F.col("Id").alias("LoanId"), "Matricula", F.upper("Matricula").alias("_mkey"),
-        "Rubrica", "Competencia", "IfConcessoraCodigo", "Contrato")
-    return items.join(credit, ["_mkey", "Rubrica", "Competencia"]).drop("_mkey")
+    return match_items_to_loans(pay_items(D.with_parsed(docs, D.PAY_SCHEMA)), loans)
 
 
 def events_to_enrich(events: DataFrame, contents: DataFrame, loans: DataFrame, year: int, month: int) -> DataFrame:
-    """Pay events of a period whose deduction items match a loan (so would be enriched)."""
+    """Pay events of a period whose deduction items match a loan (so would be enriched).
+
+    One row per (event, enrolment, rubric, period); when several items of a
+    document match, the lender and contract shown are those of the first in
+    document order.
+    """
     ev = select_events(events, 8, year=year, month=month)
     matched = pay_items_with_loans(ev, contents, loans)
-    return (matched.select("EventId", "Matricula", "Rubrica", "Competencia", "instFinanc", "nrDoc")
-            .dropDuplicates(["EventId", "Matricula", "Rubrica", "Competencia"]))
+    keys = ["EventId", "Matricula", "Rubrica", "Competencia"]
+    first = first_per_group(matched.select(*keys, "Pos", "instFinanc", "nrDoc"), keys, ("Pos",))
+    return first.select(*keys, "instFinanc", "nrDoc")
 
 
 def text_col(c: str) -> Column:

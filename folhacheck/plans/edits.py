@@ -17,6 +17,7 @@ from folhacheck.functions.text import LOAN_RUBRICS, lender_code
 from folhacheck.operators import docedit
 from folhacheck.operators.keys import id_list, value_list, with_group_size
 from folhacheck.plans import documents as docs_
+from folhacheck.session import workspace
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
@@ -47,16 +48,14 @@ def _target_docs(spark, events: DataFrame, contents: DataFrame, ids: str | DataF
     return docs_.documents_of(ev, contents, None, ("Id", "RelatedYear", "RelatedMonth"))
 
 
-def _edit_lists(targets: DataFrame, contents: DataFrame, loans: DataFrame) -> DataFrame:
+def _edit_lists(matched: DataFrame) -> DataFrame:
     """Per event, the credits to write: array of struct(matricula, rubric, lender, contract) by credit Id.
 
-    The list of one document is bounded by its own items times the credits
-    of one worker, so grouping by event stays small per group.
+    ``matched`` holds pay items joined to their loans. The list of one
+    document is bounded by its own items times the credits of one worker,
+    so grouping by event stays small per group.
     """
-    ev = targets.select(F.col("EventId").alias("Id"), "RelatedYear", "RelatedMonth")
-    ev = ev.withColumn("EventTypeEnum", F.lit(8))
-    items = docs_.pay_items_with_loans(ev, contents, loans)
-    items = items.dropDuplicates(["EventId", "LoanId", "Rubrica"]).select(
+    items = matched.dropDuplicates(["EventId", "LoanId", "Rubrica"]).select(
         "EventId", F.struct(F.col("LoanId"), F.upper("DocMatricula").alias("matricula"),
                             F.col("Rubrica").alias("rubric"), lender_code("IfConcessoraCodigo").alias("lender"),
                             F.col("Contrato").alias("contract")).alias("e"))
@@ -74,18 +73,31 @@ def enrich_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame,
     changes (in ``enrich`` mode, targets with at least one matching item; in
     ``reference`` mode every target, as the original procedure rewrote them
     all). Rows with a Reason are targets whose document does not parse, with
-    a null Content. Each document is rewritten once; callers write this frame
-    and split it.
+    a null Content.
+
+    Each target document is parsed once in the JVM: whether it is well
+    formed and its items are checkpointed (small, no text), the edit lists
+    and the report of unreadable targets start from there, and the text is
+    joined again only for the documents being rewritten.
     """
     docs = _target_docs(spark, events, contents, ids)
-    checked = D.with_parsed(docs, D.WELLFORMED_SCHEMA, keep_bad=True).withColumn("_ok", D.parsed_ok(F.col("doc")))
-    good = checked.filter("_ok").drop("_ok", "doc")
-    edits = _edit_lists(good, contents, loans)
+    workspace(spark)
+    ok = D.parsed_ok(F.col("doc"))
+    staged = (D.with_parsed(docs, D.PAY_SCHEMA, keep_bad=True)
+              .select("EventId", "RelatedYear", "RelatedMonth", ok.alias("_ok"),
+                      F.when(ok, F.expr(docs_.PAY_ITEMS)).alias("_items"))
+              .checkpoint())
+    good = staged.filter("_ok")
+    matched = docs_.match_items_to_loans(docs_.pay_items(good, F.col("_items")), loans)
+    edits = _edit_lists(matched)
     how = "inner" if mode == "enrich" else "left"
-    out = good.join(edits, "EventId", how).select(
+    todo = good.select("EventId").distinct().join(edits, "EventId", how)
+    text = contents.filter(F.col("ContentReferenceEnum") == 0).select(F.col("ReferenceId").alias("EventId"),
+                                                                      "Content")
+    out = todo.join(text, "EventId").select(
         F.col("EventId").alias("ReferenceId"), docedit.rewrite(F.col("Content"), F.col("edits"), mode).alias("Content"))
-    bad = checked.filter(~F.col("_ok")).select(F.col("EventId").alias("ReferenceId"),
-                                               F.lit(None).cast("string").alias("Content"))
+    bad = staged.filter(~F.col("_ok")).select(F.col("EventId").alias("ReferenceId"),
+                                              F.lit(None).cast("string").alias("Content"))
     reason = F.when(F.col("Content").isNull(), F.lit("document does not parse"))
     return out.unionByName(bad).withColumn("Reason", reason)
 
