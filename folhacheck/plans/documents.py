@@ -39,6 +39,25 @@ def select_events(events: DataFrame, event_type: int, statuses: list[int] | None
     return e
 
 
+PARTITION_COLUMNS = ("RelatedYear", "RelatedMonth", "EventTypeEnum")
+
+
+def prune_by_partition(contents: DataFrame, event_types, year: int | None = None,
+                       month: int | None = None) -> DataFrame:
+    """Restrict a content table to event types and a period when it carries
+    them as columns (the layout ``ingest_event_documents`` writes, partitioned
+    by period and type), so the scan reads only those partitions; a content
+    table keyed by ReferenceId alone is returned unchanged."""
+    if not set(PARTITION_COLUMNS) <= set(contents.columns):
+        return contents
+    c = contents.filter(F.col("EventTypeEnum").isin(list(event_types)))
+    if year is not None:
+        c = c.filter(F.col("RelatedYear") == year)
+    if month is not None:
+        c = c.filter(F.col("RelatedMonth") == month)
+    return c.drop(*PARTITION_COLUMNS)
+
+
 def documents_of(events: DataFrame, contents: DataFrame, hint: str | None, cols=EVENT_COLS,
                  or_incomplete: bool = False) -> DataFrame:
     """Type-0 documents of ``events`` with ``EventId`` and the chosen event columns

@@ -146,6 +146,7 @@ def _declaration_docs(events, contents, w, year, month, source: str, require_tag
         else content.contains("evtDeslig")
     scan = main_hint | term_scan
     docs = contents.filter((F.col("ContentReferenceEnum") == 0) & (scan | incomplete if keep_bad else scan))
+    docs = docs_.prune_by_partition(docs, [main_type, 25], year, month)
     docs = docs.select(F.col("ReferenceId").alias("Id"), "Content")
     j = ev.join(docs, "Id").withColumnRenamed("Id", "EventId")
     wanted = F.when(F.col("EventTypeEnum") == 25, term_hint).otherwise(main_hint)

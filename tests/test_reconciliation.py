@@ -239,3 +239,21 @@ def test_validation_fund_bases_amount_status(tables):
     assert [(r.Validacao, r.StatusValor, r.E_Parcela) for r in c1] == [("OK", "OK", Decimal("100.00"))]
     c6 = [r for r in rows if r.A_Contrato == "C6"]
     assert [(r.Validacao, r.StatusValor) for r in c6] == [("Sem informação do APS", None)]
+
+
+def test_reconciliation_reads_an_ingested_partitioned_content_table(spark, tables):
+    from folhacheck.sources.event_documents import ingest_event_documents
+
+    loans, events, contents = tables
+    out = tempfile.mkdtemp(prefix="ingested-", dir="/tmp")
+    ingest_event_documents(events, contents, out).count()
+    partitioned = spark.read.parquet(os.path.join(out, "xml_content"))
+    assert {"RelatedYear", "RelatedMonth", "EventTypeEnum"} <= set(partitioned.columns)
+    got = Rc.reconcile_pay_vs_loans(loans, events, partitioned, 2025, 1)
+    # The malformed document is quarantined at ingestion, so it is absent in both.
+    want = Rc.reconcile_pay_vs_loans(loans, events, contents, 2025, 1)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    from folhacheck.operators import reconcile as R
+    docs = Rc._declaration_docs(events, partitioned, R.loan_side(loans, events, 2025, 1), 2025, 1, "pay", True, False)
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(RelatedYear" in plan and "(RelatedMonth" in plan
