@@ -59,38 +59,48 @@ def prune_by_partition(contents: DataFrame, event_types, year: int | None = None
 
 
 def documents_of(events: DataFrame, contents: DataFrame, hint: str | None, cols=EVENT_COLS,
-                 or_incomplete: bool = False) -> DataFrame:
+                 or_incomplete: bool = False, types=None, year: int | None = None,
+                 month: int | None = None) -> DataFrame:
     """Type-0 documents of ``events`` with ``EventId`` and the chosen event columns
-    (see ``event_documents`` for ``hint`` and ``or_incomplete``)."""
+    (see ``event_documents`` for ``hint`` and ``or_incomplete``). ``types``,
+    ``year`` and ``month`` say which event types and period the events can
+    have, so a content table partitioned by them is pruned."""
+    if types is not None:
+        contents = prune_by_partition(contents, types, year, month)
     e = events.select(*cols)
     return D.event_documents(e, contents, hint, or_incomplete).withColumnRenamed("Id", "EventId")
 
 
+def _period(filters: dict) -> dict:
+    return {"year": filters.get("year"), "month": filters.get("month")}
+
+
 def shred_pay_deductions(events: DataFrame, contents: DataFrame, keep: list[str] | None = None,
                          **filters) -> DataFrame:
     """One row per deduction entry of pay documents (type 8)."""
-    docs = documents_of(select_events(events, 8, **filters), contents, "descFolha")
+    docs = documents_of(select_events(events, 8, **filters), contents, "descFolha", types=[8], **_period(filters))
     return shred.pay_deductions(docs, keep)
 
 
 def shred_termination_items(events: DataFrame, contents: DataFrame, keep: list[str] | None = None,
                             **filters) -> DataFrame:
     """One row per loan-rubric severance item of termination documents (type 25)."""
-    docs = documents_of(select_events(events, 25, **filters), contents, "detVerbas")
+    docs = documents_of(select_events(events, 25, **filters), contents, "detVerbas", types=[25], **_period(filters))
     return shred.termination_items(docs, keep=keep)
 
 
 def shred_fund_base_credits(events: DataFrame, contents: DataFrame, keep: list[str] | None = None,
                             **filters) -> DataFrame:
     """One row per declared loan credit of fund-base documents (type 47)."""
-    docs = documents_of(select_events(events, 47, **filters), contents, "eConsignado")
+    docs = documents_of(select_events(events, 47, **filters), contents, "eConsignado", types=[47],
+                        **_period(filters))
     return shred.fund_base_credits(docs, keep)
 
 
 def _totals_docs(events: DataFrame, contents: DataFrame, **filters) -> DataFrame:
     # No text pre-filter: these shredders are outer, so every document that
     # parses yields at least one row, even one without the totals element.
-    return documents_of(select_events(events, 43, **filters), contents, None)
+    return documents_of(select_events(events, 43, **filters), contents, None, types=[43], **_period(filters))
 
 
 def shred_contribution_bases(events: DataFrame, contents: DataFrame, **filters) -> DataFrame:
@@ -105,7 +115,7 @@ def shred_contribution_credits(events: DataFrame, contents: DataFrame, **filters
 
 def namespace_strict_pay_rows(events: DataFrame, contents: DataFrame) -> DataFrame:
     """Pay deductions only from documents whose root has no namespace."""
-    docs = documents_of(select_events(events, 8), contents, "descFolha")
+    docs = documents_of(select_events(events, 8), contents, "descFolha", types=[8])
     docs = docs.filter(~D.root_has_namespace("Content") & (D.root_tag("Content") == "eSocial"))
     rows = shred.pay_deductions(docs)
     return rows.select("EventId", "BusinessKey", "Rubrica", "ValorParcela", "Financeira", "Contrato")
@@ -124,7 +134,7 @@ aggregate(coalesce(doc.evtRemun.dmDev, array()), named_struct('items', 0, 'with'
 
 def deduction_item_counts(events: DataFrame, contents: DataFrame) -> DataFrame:
     """Per pay document: items, items with a deduction, deductions and payments (dmDev)."""
-    docs = documents_of(select_events(events, 8), contents, None, ("Id",))
+    docs = documents_of(select_events(events, 8), contents, None, ("Id",), types=[8])
     p = D.with_parsed(docs, D.PAY_SCHEMA)
     c = p.select("EventId", F.expr(ITEM_COUNTS).alias("c"),
                  F.size(F.coalesce(F.col("doc.evtRemun.dmDev"), F.array())).alias("Payments"))
@@ -151,7 +161,7 @@ array_max(flatten(transform(coalesce(doc.evtRemun.dmDev, array()), d ->
 def find_repeated_deductions(events: DataFrame, contents: DataFrame, any_child: bool = False) -> DataFrame:
     """Pay events whose document holds an item with two or more deduction entries."""
     ev = select_events(events, 8)
-    docs = documents_of(ev, contents, "descFolha", ("Id", "EntityCode", "RelatedYear", "RelatedMonth"))
+    docs = documents_of(ev, contents, "descFolha", ("Id", "EntityCode", "RelatedYear", "RelatedMonth"), types=[8])
     p = D.with_parsed(docs, D.PAY_SCHEMA)
     m = p.withColumn("MaxDeductions", F.coalesce(F.expr(_max_deductions_expr(any_child)), F.lit(0)).cast("int"))
     return (m.filter(F.col("MaxDeductions") >= 2)
@@ -161,7 +171,7 @@ def find_repeated_deductions(events: DataFrame, contents: DataFrame, any_child:
 def transfer_terminations(events: DataFrame, contents: DataFrame) -> DataFrame:
     """Accepted terminations whose document records a succession of employment."""
     ev = select_events(events, 25, statuses=[6])
-    docs = documents_of(ev, contents, "sucessaoVinc")
+    docs = documents_of(ev, contents, "sucessaoVinc", types=[25])
     p = D.with_parsed(docs, D.TERMINATION_SCHEMA)
     p = p.filter(shred.has_succession(F.col("Content"), F.col("doc")))
     return p.select("EventId", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth",
@@ -178,7 +188,7 @@ def contribution_totals_per_entity(events: DataFrame, contents: DataFrame, year:
     equal entries repeated across documents of one entity count once.
     """
     ev = select_events(events, 43, statuses=[6], year=year, month=month)
-    docs = documents_of(ev, contents, None, ("Id", "EntityCode"))
+    docs = documents_of(ev, contents, None, ("Id", "EntityCode"), types=[43], year=year, month=month)
     credits = shred.contribution_credits(docs, keep=["EntityCode"])
     bases = shred.contribution_bases(docs, keep=["EntityCode"])
     a = (credits.select("EntityCode", "indApuracao", "tpCR", "vrCR", "vrCRSusp").distinct()
@@ -240,7 +250,7 @@ def pay_items_with_loans(events: DataFrame, contents: DataFrame, loans: DataFram
     nrDoc (first descFolha of the item), LoanId, Matricula,
     IfConcessoraCodigo, Contrato.
     """
-    docs = documents_of(select_events(events, 8), contents, PAY_TAG, ("Id", "RelatedYear", "RelatedMonth"))
+    docs = documents_of(select_events(events, 8), contents, PAY_TAG, ("Id", "RelatedYear", "RelatedMonth"), types=[8])
     return match_items_to_loans(pay_items(D.with_parsed(docs, D.PAY_SCHEMA)), loans)
 
 

@@ -45,7 +45,7 @@ def _target_docs(spark, events: DataFrame, contents: DataFrame, ids: str | DataF
     """Listed pay events (type 8) still to process (status 0) with their document."""
     ev = events.join(ids_frame(spark, ids), "Id", "left_semi")
     ev = ev.filter((F.col("EventTypeEnum") == 8) & (F.col("EventStatusEnum") == 0))
-    return docs_.documents_of(ev, contents, None, ("Id", "RelatedYear", "RelatedMonth"))
+    return docs_.documents_of(ev, contents, None, ("Id", "RelatedYear", "RelatedMonth"), types=[8])
 
 
 def _edit_lists(matched: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def keep_first_plan(events: DataFrame, contents: DataFrame, any_child: bool = Fa
     """
     targets = docs_.find_repeated_deductions(events, contents, any_child).select("EventId")
     docs = docs_.documents_of(events.join(targets.withColumnRenamed("EventId", "Id"), "Id", "left_semi"),
-                              contents, None, ("Id",))
+                              contents, None, ("Id",), types=[8])
     out = docs.select("EventId", docedit.rewrite(F.col("Content"), docedit.no_edits(), "keep_first").alias("Content"))
     return out.filter(F.col("Content").isNotNull()).select(
         "EventId", "Content", F.lit(0).alias("EventStatusEnum"), F.lit(False).alias("ToAnalyze"))

@@ -61,7 +61,7 @@ def _row_cols(keep_bad: bool) -> list[str]:
 
 def pay_event_rows(events, contents, w, year, month, statuses=None, max_status=7, keep_bad=False) -> DataFrame:
     ev = _for_loan_entities(_period_events(events, 8, year, month, statuses, max_status), w)
-    d = docs_.documents_of(ev, contents, "descFolha", or_incomplete=keep_bad)
+    d = docs_.documents_of(ev, contents, "descFolha", or_incomplete=keep_bad, types=[8], year=year, month=month)
     return shred.pay_deductions(d, keep=_KEEP, keep_bad=keep_bad).select(*_row_cols(keep_bad))
 
 
@@ -74,7 +74,7 @@ def fund_base_event_rows(events, contents, w, year, month, statuses=None, max_st
         ev = latest_per_key(ev.select("Id", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth",
                                       "ClientReceivedDate"),
                             ["BusinessKey", "RelatedYear", "RelatedMonth"], ("ClientReceivedDate", "Id"))
-    d = docs_.documents_of(ev, contents, None)
+    d = docs_.documents_of(ev, contents, None, types=[47], year=year, month=month)
     rows = shred.fund_base_credits(d, keep=_KEEP, keep_bad=keep_bad)
     return rows.withColumn("Rubrica", F.lit("")).select(*_row_cols(keep_bad))
 
@@ -293,7 +293,7 @@ def reconcile_three_status_fund_bases(loans, events, contents, year, month) -> D
     holders = w.select(F.col("Year").alias("RelatedYear"), F.col("Month").alias("RelatedMonth"),
                        "BusinessKey").distinct()
     ev = ev.join(holders, ["RelatedYear", "RelatedMonth", "BusinessKey"], "left_semi")
-    d = docs_.documents_of(ev, contents, None)
+    d = docs_.documents_of(ev, contents, None, types=[47], year=year, month=month)
     e = shred.fund_base_credits(d, keep=_KEEP).withColumn("Rubrica", F.lit("")).select(*EVENT_ROW_COLS)
     return _three_status_output(R.full_outer(w, e))
 
@@ -331,7 +331,7 @@ def reconcile_entity_scope_inactivity(spark, loans, events, contents, entity_cod
              .join(flag, "_j", "left_anti").drop("_j"))
     w = w_head.unionByName(w_own)
     ev = _period_events(scoped_events(spark, loans, events, entity_code), 8, year, month, statuses=[0, 6, 7])
-    d = docs_.documents_of(ev, contents, "descFolha")
+    d = docs_.documents_of(ev, contents, "descFolha", types=[8], year=year, month=month)
     e = shred.pay_deductions(d, keep=_KEEP).select(*EVENT_ROW_COLS)
     terms = docs_.select_events(events, 25, statuses=[6])
     w = w.join(R.earliest_earlier_termination(w, terms), "LoanId", "left")
@@ -417,7 +417,7 @@ def reconcile_head_office_fund_bases(loans, events, contents, main_entity: str,
                         ["BusinessKey", "RelatedYear", "RelatedMonth"], ("ClientReceivedDate", "Id"))
     holders = w.select("BusinessKey").distinct()
     ev = ev.join(holders, "BusinessKey", "left_semi")
-    d = docs_.documents_of(ev, contents, None)
+    d = docs_.documents_of(ev, contents, None, types=[47], year=year, month=month)
     e = shred.fund_base_credits(d, keep=_KEEP).withColumn("Rubrica", F.lit("")).select(*EVENT_ROW_COLS)
     e = e.join(holders, "BusinessKey", "left_semi")
     j = _terminations_of_rows(R.full_outer(w, e), events)

@@ -7,6 +7,7 @@ Every name, number and document below is made up for the test.
 
 import datetime as dt
 import os
+import re
 import tempfile
 from decimal import Decimal
 
@@ -256,4 +257,4 @@ def test_reconciliation_reads_an_ingested_partitioned_content_table(spark, table
     from folhacheck.operators import reconcile as R
     docs = Rc._declaration_docs(events, partitioned, R.loan_side(loans, events, 2025, 1), 2025, 1, "pay", True, False)
     plan = docs._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(RelatedYear" in plan and "(RelatedMonth" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*RelatedMonth", plan)
