@@ -142,9 +142,10 @@ def _declaration_docs(events, contents, w, year, month, source: str, require_tag
     term_hint = (content.contains("<descFolha>") | content.contains("<sucessaoVinc>")) if require_tags else F.lit(True)
     # Pushed into the scan: what any wanted document contains (a termination
     # document yields nothing without its evtDeslig element).
-    term_scan = (content.contains("descFolha") | content.contains("sucessaoVinc")) if require_tags \
-        else content.contains("evtDeslig")
-    scan = main_hint | term_scan
+    literals = [_HINTS[main_type]] + (["descFolha", "sucessaoVinc"] if require_tags else ["evtDeslig"])
+    scan = None
+    for lit in dict.fromkeys(literals):
+        scan = content.contains(lit) if scan is None else scan | content.contains(lit)
     docs = contents.filter((F.col("ContentReferenceEnum") == 0) & (scan | incomplete if keep_bad else scan))
     docs = docs_.prune_by_partition(docs, [main_type, 25], year, month)
     docs = docs.select(F.col("ReferenceId").alias("Id"), "Content")
@@ -307,7 +308,7 @@ def scoped_events(spark, loans: DataFrame, events: DataFrame, entity_code: str)
     head office (it appears as MainEntityCode of some loan), else by EntityCode.
 
     Both branches are planned and the flag frame (at most one row) switches
-    one of them off, so no value is collected to the driver.
+    one of them off, so no value is collected to Spark's driver.
     """
     flag = _head_office_flag(spark, loans, entity_code)
     root = (employer_root(events, entity_code).withColumn("_j", F.lit(1))
