@@ -74,3 +74,40 @@ def test_contribution_totals(spark, sf001):
     got = {(r.EntityCode, r.indApuracao): (r.Contributions, r.FamilyMaternity)
            for r in jobs.contribution_totals_per_entity(spark, sf001).collect()}
     assert got == want and len(got) > 0
+
+
+def declared_rows(root, year, month):
+    """(pay rows, fund-base rows) of the period from documents of events with status <= 7."""
+    pay, fund = [], []
+    for event_type in (8, 47):
+        for ev, doc in documents(root, event_type, statuses=set(range(8)), year=year):
+            if ev["RelatedMonth"] != month:
+                continue
+            if event_type == 8:
+                for est in kids(doc, "evtRemun", "dmDev", "infoPerApur", "ideEstabLot"):
+                    for rem in kids(est, "remunPerApur"):
+                        for item in kids(rem, "itensRemun"):
+                            for d in kids(item, "descFolha"):
+                                pay.append((ev["Id"], text(rem, "matricula", 50), text(item, "codRubr", 10),
+                                            text(d, "nrDoc", 50), text(d, "instFinanc", 10),
+                                            money(text(item, "vrRubr", 10 ** 6))))
+            else:
+                for wk in kids(doc, "evtBasesFGTS", "infoFGTS", "ideEstab", "ideLotacao", "infoTrabFGTS"):
+                    for c in kids(wk, "eConsignado"):
+                        fund.append((text(wk, "matricula", 50), text(c, "nrContrato", 50)))
+    return pay, fund
+
+
+def test_one_sided_rows_of_a_period(spark, sf001):
+    pay, fund = declared_rows(sf001, 2025, 1)
+    loans = [r for r in table(sf001, "worker_credit") if (r["Year"], r["Month"]) == (2025, 1)]
+    declared = {(m, c) for _, m, _, c, _, _ in pay} | set(fund)
+    want_loans = Counter((r["Id"], r["MainEntityCode"], r["Matricula"], r["Contrato"], r["ValorParcela"])
+                         for r in loans if r["Contrato"] is None or (r["Matricula"], r["Contrato"]) not in declared)
+    got_loans = Counter(tuple(r) for r in jobs.loans_without_declaration(spark, sf001).collect())
+    assert got_loans == want_loans and len(want_loans) > 0
+    held = {(r["Matricula"], r["Contrato"]) for r in loans}
+    want_decl = Counter((e, m, rub, c, f, v) for e, m, rub, c, f, v in pay
+                        if m is None or c is None or (m, c) not in held)
+    got_decl = Counter(tuple(r) for r in jobs.declarations_without_loan(spark, sf001).collect())
+    assert got_decl == want_decl and len(want_decl) > 0
