@@ -3,8 +3,9 @@
 Events arrive as Parquet files in a folder. A Structured Streaming query keeps,
 per (EventTypeEnum, BusinessKey, RelatedYear, RelatedMonth), the greatest
 (ClientReceivedDate, Id) seen so far as aggregation state, so a late row
-replaces an earlier one exactly when it is later. Whether an event's document
-parses is decided when the current table is read. Each micro-batch writes the
+replaces an earlier one exactly when it is later. Documents arrive as
+files in another folder; a second query checks each one once, as it
+arrives, and the current table joins those results when it is read. Each micro-batch writes the
 keys it changed under its batch id (overwriting that batch id on a retry), and
 the current table is the latest version per key over all written batches.
 Restarting from the checkpoint therefore neither loses nor repeats rows.
@@ -30,6 +31,9 @@ EVENT_SCHEMA = ("Id bigint, EventTypeEnum int, EventStatusEnum int, EntityCode s
                 "OriginLegalDocument string, ToAnalyze boolean")
 
 
+CONTENT_SCHEMA = "ReferenceId bigint, ContentReferenceEnum int, Content string"
+
+
 def document_validity(contents: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Per event id, whether its event document (type 0) parses; only for
     ``ids`` (column ``Id``) when given, so only those documents are parsed."""
@@ -48,11 +52,27 @@ def current_versions_stream(spark: SparkSession, events_dir: str, files_per_trig
     return stream.filter(F.col("BusinessKey").isNotNull()).groupBy(*KEY).agg(best)
 
 
-def run(spark: SparkSession, events_dir: str, contents: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Process every file now in ``events_dir``, then return the current table.
+def document_checks_stream(spark: SparkSession, documents_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Streaming frame of (ReferenceId, Valid) for each arriving event document.
+
+    Stateless: every document is parsed once, when it arrives, and the result
+    is appended; nothing is kept in memory between micro-batches.
+    """
+    stream = (spark.readStream.schema(CONTENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+              .parquet(documents_dir))
+    ok = D.parsed_ok(D.parse("Content", D.WELLFORMED_SCHEMA))
+    return stream.filter(F.col("ContentReferenceEnum") == 0).select("ReferenceId", ok.alias("Valid"))
+
+
+def run(spark: SparkSession, events_dir: str, documents_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Process every file now in ``events_dir`` and ``documents_dir``, then return the current table.
 
-    Safe to call again after a stop: the checkpoint records which files and
-    state were committed, and batch outputs are keyed by batch id.
+    Two queries run: one keeps the current version per key as state and
+    writes the keys each micro-batch changed under its batch id (overwriting
+    that batch id on a retry); the other checks each arriving document once
+    and appends the result through the file sink, whose log commits each
+    batch exactly once. Safe to call again after a stop: each query's
+    checkpoint records which files and state were committed.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass",
@@ -64,23 +84,28 @@ def run(spark: SparkSession, events_dir: str, contents: DataFrame, out_dir: str,
                       F.col("v.EventStatusEnum").alias("EventStatusEnum"))
          .write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}")))
 
-    q = (current_versions_stream(spark, events_dir)
-         .writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(write_batch))
-    q.trigger(availableNow=True).start().awaitTermination()
-    return current_table(spark, out_dir, contents)
+    versions = (current_versions_stream(spark, events_dir)
+                .writeStream.outputMode("update").option("checkpointLocation", os.path.join(checkpoint_dir, "events"))
+                .foreachBatch(write_batch).trigger(availableNow=True).start())
+    checks = (document_checks_stream(spark, documents_dir)
+              .writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", os.path.join(checkpoint_dir, "documents"))
+              .option("path", os.path.join(out_dir, "document_checks")).trigger(availableNow=True).start())
+    versions.awaitTermination()
+    checks.awaitTermination()
+    return current_table(spark, out_dir)
 
 
-def current_table(spark: SparkSession, out_dir: str, contents: DataFrame) -> DataFrame:
+def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current version per key over all written micro-batches, with whether
-    its event document parses (null when it has none).
+    its event document parses (null when none has arrived).
 
-    Documents are checked here, when the table is read, and only those of the
-    current versions: a document that arrives after its event is seen, and
-    the stream's micro-batches never re-read the content table.
+    The document checks were made as documents arrived, so reading the table
+    joins small results and parses nothing.
     """
     changes = spark.read.parquet(os.path.join(out_dir, "changes")).drop("batch")
     best = latest_per_key(changes, KEY, ("ClientReceivedDate", "EventId"))
-    validity = document_validity(contents, best.select(F.col("EventId").alias("Id")))
-    out = best.join(validity.withColumnRenamed("Id", "EventId"), "EventId", "left")
+    checks = (spark.read.schema("ReferenceId bigint, Valid boolean").parquet(os.path.join(out_dir, "document_checks"))
+              .groupBy(F.col("ReferenceId").alias("EventId")).agg(F.max("Valid").alias("DocumentValid")))
+    out = best.join(checks, "EventId", "left")
     return out.select(*KEY, "EventId", "EventStatusEnum", "DocumentValid")
