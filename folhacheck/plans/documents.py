@@ -267,6 +267,3 @@ def events_to_enrich(events: DataFrame, contents: DataFrame, loans: DataFrame, y
     first = first_per_group(matched.select(*keys, "Pos", "instFinanc", "nrDoc"), keys, ("Pos",))
     return first.select(*keys, "instFinanc", "nrDoc")
 
-
-def text_col(c: str) -> Column:
-    return F.col(c).cast("string")

@@ -55,18 +55,18 @@ EVENT_ROW_COLS = ("EventId", "EntityCode", "RelatedYear", "RelatedMonth", "Cpf",
 _KEEP = ["EntityCode", "RelatedYear", "RelatedMonth"]
 
 
-def _row_cols(keep_bad: bool) -> list[str]:
-    return [*EVENT_ROW_COLS, "ParseError"] if keep_bad else list(EVENT_ROW_COLS)
-
-
-def pay_event_rows(events, contents, w, year, month, statuses=None, max_status=7, keep_bad=False) -> DataFrame:
+def pay_event_rows(events, contents, w, year, month, statuses=None, max_status=7) -> DataFrame:
+    """Deductions of the period's pay documents for the entities holding loans in ``w``."""
     ev = _for_loan_entities(_period_events(events, 8, year, month, statuses, max_status), w)
-    d = docs_.documents_of(ev, contents, "descFolha", or_incomplete=keep_bad, types=[8], year=year, month=month)
-    return shred.pay_deductions(d, keep=_KEEP, keep_bad=keep_bad).select(*_row_cols(keep_bad))
+    d = docs_.documents_of(ev, contents, "descFolha", types=[8], year=year, month=month)
+    return shred.pay_deductions(d, keep=_KEEP).select(*EVENT_ROW_COLS)
 
 
 def fund_base_event_rows(events, contents, w, year, month, statuses=None, max_status=7, latest=True,
-                         entity_scope=True, keep_bad=False) -> DataFrame:
+                         entity_scope=True) -> DataFrame:
+    """Credits of the period's fund-base documents (latest per enrolment and
+    period unless ``latest`` is false), for the entities holding loans in ``w``
+    unless ``entity_scope`` is false."""
     ev = _period_events(events, 47, year, month, statuses, max_status)
     if entity_scope:
         ev = _for_loan_entities(ev, w)
@@ -75,8 +75,8 @@ def fund_base_event_rows(events, contents, w, year, month, statuses=None, max_st
                                       "ClientReceivedDate"),
                             ["BusinessKey", "RelatedYear", "RelatedMonth"], ("ClientReceivedDate", "Id"))
     d = docs_.documents_of(ev, contents, None, types=[47], year=year, month=month)
-    rows = shred.fund_base_credits(d, keep=_KEEP, keep_bad=keep_bad)
-    return rows.withColumn("Rubrica", F.lit("")).select(*_row_cols(keep_bad))
+    rows = shred.fund_base_credits(d, keep=_KEEP)
+    return rows.withColumn("Rubrica", F.lit("")).select(*EVENT_ROW_COLS)
 
 
 def _six_status_output(j: DataFrame, entity_from_event: bool, rubric: str, transfer: bool) -> DataFrame:
