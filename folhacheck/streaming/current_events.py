@@ -96,15 +96,56 @@ def run(spark: SparkSession, events_dir: str, documents_dir: str, out_dir: str,
     return current_table(spark, out_dir)
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame | None]:
+    """(last batch id folded in, snapshot frame) of the newest compaction, or (-1, None)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        snaps = spark.read.parquet(os.path.join(out_dir, "snapshots"))
+    except AnalysisException:
+        return -1, None
+    row = snaps.agg(F.max("upto").alias("u")).first()
+    if row is None or row["u"] is None:
+        return -1, None
+    upto = int(row["u"])
+    return upto, snaps.filter(F.col("upto") == upto).drop("upto")
+
+
+def _current_versions(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame]:
+    """(newest batch id included, latest version per key) from the newest
+    snapshot plus the batches written after it."""
+    upto, snap = _latest_snapshot(spark, out_dir)
+    changes = spark.read.parquet(os.path.join(out_dir, "changes")).filter(F.col("batch") > upto)
+    last = changes.agg(F.max("batch").alias("b")).first()["b"]
+    rows = changes.drop("batch")
+    if snap is not None:
+        rows = snap.unionByName(rows)
+    best = latest_per_key(rows, KEY, ("ClientReceivedDate", "EventId"))
+    return (upto if last is None else int(last)), best
+
+
+def compact(spark: SparkSession, out_dir: str) -> int:
+    """Fold every written micro-batch into a new snapshot of the current versions.
+
+    Reads of the current table then combine the newest snapshot with only the
+    batches written after it (the batch column prunes the rest), so a long
+    running stream does not make each read slower. Returns the last batch id
+    folded in. Nothing is deleted; older snapshots stay readable.
+    """
+    upto, best = _current_versions(spark, out_dir)
+    (best.withColumn("upto", F.lit(upto)).write.mode("overwrite").partitionBy("upto")
+     .option("partitionOverwriteMode", "dynamic").parquet(os.path.join(out_dir, "snapshots")))
+    return upto
+
+
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current version per key over all written micro-batches, with whether
-    its event document parses (null when none has arrived).
+    """Current version per key (newest snapshot plus later micro-batches), with
+    whether its event document parses (null when none has arrived).
 
     The document checks were made as documents arrived, so reading the table
     joins small results and parses nothing.
     """
-    changes = spark.read.parquet(os.path.join(out_dir, "changes")).drop("batch")
-    best = latest_per_key(changes, KEY, ("ClientReceivedDate", "EventId"))
+    _, best = _current_versions(spark, out_dir)
     checks = (spark.read.schema("ReferenceId bigint, Valid boolean").parquet(os.path.join(out_dir, "document_checks"))
               .groupBy(F.col("ReferenceId").alias("EventId")).agg(F.max("Valid").alias("DocumentValid")))
     out = best.join(checks, "EventId", "left")
