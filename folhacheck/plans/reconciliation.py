@@ -151,7 +151,9 @@ def _declaration_docs(events, contents, w, year, month, source: str, require_tag
     docs = docs.select(F.col("ReferenceId").alias("Id"), "Content")
     j = ev.join(docs, "Id").withColumnRenamed("Id", "EventId")
     wanted = F.when(F.col("EventTypeEnum") == 25, term_hint).otherwise(main_hint)
-    return j.filter(wanted | incomplete)
+    # _hinted: the document passes its literal test; the others are read only
+    # to report them when they do not parse, and contribute no rows.
+    return j.filter(wanted | incomplete).withColumn("_hinted", wanted)
 
 
 def declaration_inputs(loans, events, contents, year=None, month=None, main_entity=None, entity=None,
@@ -176,7 +178,10 @@ def declaration_rows_of(w, events, contents, year, month, source: str = "pay", t
                         keep_bad: bool = False) -> DataFrame:
     """Declaration rows for the loan rows ``w`` (see ``declaration_inputs``)."""
     docs = _declaration_docs(events, contents, w, year, month, source, transfer_status, keep_bad)
-    rows = shred.declaration_rows(docs, keep=_KEEP + ["EventKey"], keep_bad=keep_bad)
+    rows = shred.declaration_rows(docs, keep=_KEEP + ["EventKey", "_hinted"], keep_bad=keep_bad)
+    if keep_bad:
+        rows = rows.filter(F.col("_hinted") | F.col("ParseError").isNotNull())
+    rows = rows.drop("_hinted")
     transfer = F.col("Kind") == "transfer"
     rows = rows.withColumn("BusinessKey", F.when(transfer, F.col("EventKey")).otherwise(F.col("BusinessKey")))
     if not transfer_status:

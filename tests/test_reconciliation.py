@@ -258,3 +258,31 @@ def test_reconciliation_reads_an_ingested_partitioned_content_table(spark, table
     docs = Rc._declaration_docs(events, partitioned, R.loan_side(loans, events, 2025, 1), 2025, 1, "pay", True, False)
     plan = docs._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*RelatedMonth", plan)
+
+
+def test_text_read_only_for_reporting_adds_no_rows(spark, tables):
+    """A parseable termination document without the literal tags, admitted only
+    because its closing tag looks unusual, is neither reported nor shredded."""
+    loans, events, contents = tables
+    long_prefix = ('<averyveryverylongprefix:eSocial xmlns:averyveryverylongprefix="http://example.invalid/x">'
+                   "<averyveryverylongprefix:evtDeslig><averyveryverylongprefix:ideVinculo>"
+                   "<averyveryverylongprefix:matricula>M2</averyveryverylongprefix:matricula>"
+                   "</averyveryverylongprefix:ideVinculo><averyveryverylongprefix:infoDeslig>"
+                   "<averyveryverylongprefix:verbasResc><averyveryverylongprefix:dmDev>"
+                   "<averyveryverylongprefix:infoPerApur><averyveryverylongprefix:ideEstabLot>"
+                   "<averyveryverylongprefix:detVerbas><averyveryverylongprefix:codRubr>16965"
+                   "</averyveryverylongprefix:codRubr><averyveryverylongprefix:vrRubr>5.00"
+                   "</averyveryverylongprefix:vrRubr></averyveryverylongprefix:detVerbas>"
+                   "</averyveryverylongprefix:ideEstabLot></averyveryverylongprefix:infoPerApur>"
+                   "</averyveryverylongprefix:dmDev></averyveryverylongprefix:verbasResc>"
+                   "</averyveryverylongprefix:infoDeslig></averyveryverylongprefix:evtDeslig>"
+                   "</averyveryverylongprefix:eSocial>")
+    ev = events.unionByName(spark.createDataFrame(
+        [(304, 25, 6, "E1", "M2", 2025, 1, T0, "12345000")], EVENT_SCHEMA))
+    docs = contents.unionByName(spark.createDataFrame([(304, 0, long_prefix)], contents.schema))
+    out = tempfile.mkdtemp(prefix="reconcile-prefix-", dir="/tmp")
+    res = Rc.reconcile_and_write(loans, ev, docs, out, 2025, 1)
+    want = Rc.reconcile_pay_vs_loans(loans, ev, docs, 2025, 1)
+    assert res.exceptAll(want).count() == 0 and want.exceptAll(res).count() == 0
+    rejected = spark.read.parquet(os.path.join(out, "rejected_documents")).collect()
+    assert [r.EventId for r in rejected] == [210]
