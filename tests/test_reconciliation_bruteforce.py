@@ -218,3 +218,17 @@ def test_reconciliation_of_every_period_equals_brute_force(spark, sf001, source)
     want = Counter(brute_force(sf001, source))
     assert sum(got.values()) == sum(want.values())
     assert got == want, (list((got - want).items())[:5], list((want - got).items())[:5])
+
+
+@pytest.mark.parametrize("source", ["pay", "fund_base"])
+def test_written_job_of_one_period_equals_brute_force(spark, sf001, source):
+    import tempfile
+
+    t = Tables(spark, sf001)
+    out = tempfile.mkdtemp(prefix="bruteforce-job-", dir="/tmp")
+    df = Rc.reconcile_and_write(t.worker_credit, t.declared_event, t.xml_content, out, 2025, 1, source=source)
+    got = Counter(tuple(r) for r in df.select("EventId", "EntityCode", "RelatedYear", "RelatedMonth", "BusinessKey",
+                                              "A_Contrato", "E_Contrato", "A_Parcela", "E_Parcela",
+                                              "Status").collect())
+    want = Counter(r for r in brute_force(sf001, source) if (r[2], r[3]) == (2025, 1))
+    assert got == want and sum(got.values()) > 0
