@@ -350,18 +350,32 @@ VALIDATION_COLUMNS = ("Year", "Month", "BusinessKey", "A_Financeira", "E_Finance
                       "A_Parcela", "E_Parcela")
 
 
-def _validation_join(loans, events, contents, year=None, month=None) -> DataFrame:
-    w = R.loan_side(loans, events, year, month, map_entity=False)
-    e = fund_base_event_rows(events, contents, w, year, month, entity_scope=False)
-    return R.full_outer(w, e)
+def _with_terminations(w: DataFrame, events: DataFrame) -> DataFrame:
+    """Loan rows with each accepted termination (type 25, status 6) of their
+    enrolment: a row per termination, null columns when there is none.
 
-
-def _terminations_of_rows(j: DataFrame, events: DataFrame) -> DataFrame:
-    """Attach each status-6 termination of the loan row's enrolment (a row per termination)."""
+    Attached before the full outer join, so the joined rows need no second
+    shuffle by enrolment; a loan row and the declarations it matches then
+    appear once per termination, and declarations without a loan carry none.
+    """
     t = docs_.select_events(events, 25, statuses=[6]).select(
         F.col("BusinessKey").alias("_tk"), F.col("RelatedYear").alias("TerminationYear"),
         F.col("RelatedMonth").alias("TerminationMonth"))
-    return j.join(t, F.col("w_BusinessKey") == F.col("_tk"), "left").drop("_tk")
+    return w.join(t, w["BusinessKey"] == t["_tk"], "left").drop("_tk")
+
+
+def _joined_with_terminations(w: DataFrame, e: DataFrame, events: DataFrame) -> DataFrame:
+    j = R.full_outer(_with_terminations(w, events), e)
+    return (j.withColumnRenamed("w_TerminationYear", "TerminationYear")
+            .withColumnRenamed("w_TerminationMonth", "TerminationMonth"))
+
+
+def _validation_join(loans, events, contents, year=None, month=None) -> DataFrame:
+    """Loans and latest fund-base credits of every period, full outer joined on
+    enrolment, contract and period, with the loans' terminations attached."""
+    w = R.loan_side(loans, events, year, month, map_entity=False)
+    e = fund_base_event_rows(events, contents, w, year, month, entity_scope=False)
+    return _joined_with_terminations(w, e, events)
 
 
 def _validation_base(j: DataFrame) -> list:
@@ -377,7 +391,7 @@ def _validation_base(j: DataFrame) -> list:
 
 def reconcile_validation_fund_bases(loans, events, contents) -> DataFrame:
     """All periods: one validation status (lender and contract) and an amount status."""
-    j = _terminations_of_rows(_validation_join(loans, events, contents), events)
+    j = _validation_join(loans, events, contents)
     same = (F.col("w_Financeira") == F.col("e_Financeira")) & (F.col("w_Contrato") == F.col("e_Contrato"))
     validacao = (F.when(same, F.lit("OK")).when(F.col("e_EventId").isNull(), F.lit(R.NO_DECLARATION))
                  .otherwise(F.lit("Divergente ABM")))
@@ -400,7 +414,7 @@ def _validation_with_inactivity(j: DataFrame) -> DataFrame:
 
 def reconcile_validation_inactivity(loans, events, contents) -> DataFrame:
     """Validation status where a missing declaration is explained by an earlier termination."""
-    j = _terminations_of_rows(_validation_join(loans, events, contents), events)
+    j = _validation_join(loans, events, contents)
     return j.select(*_validation_base(j), _validation_with_inactivity(j).alias("Validacao"))
 
 
@@ -426,7 +440,7 @@ def reconcile_head_office_fund_bases(loans, events, contents, main_entity: str,
     d = docs_.documents_of(ev, contents, None, types=[47], year=year, month=month)
     e = shred.fund_base_credits(d, keep=_KEEP).withColumn("Rubrica", F.lit("")).select(*EVENT_ROW_COLS)
     e = e.join(holders, "BusinessKey", "left_semi")
-    j = _terminations_of_rows(R.full_outer(w, e), events)
+    j = _joined_with_terminations(w, e, events)
     base = _validation_base(j)
     return j.select(base[0], base[1], F.coalesce("e_EntityCode", "w_EntityCode").alias("EntityCode"), *base[2:],
                     _validation_with_inactivity(j).alias("Validacao"))
