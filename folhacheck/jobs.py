@@ -3,8 +3,10 @@
 
 Parameters that a report is run for (a period, a head office, an enrolment)
 default to the values below and can be passed as keyword arguments. Jobs that
-edit a table write its new state under the session's shared work folder
-(``spark.checkpoint.dir``) and return what they wrote, read back.
+edit a table, the written reconciliations and ingestion write their tables
+under a new folder of the session's shared work folder
+(``spark.checkpoint.dir``) unless given one, and return what they wrote,
+read back.
 """
 
 from __future__ import annotations
