@@ -311,16 +311,11 @@ def user_access_listing(spark, root, fragment="|"):
 
 # ------------------------------------------------------------------ edits
 
-def _all_ids(t: Tables) -> DataFrame:
-    return t.declared_event.select("Id")
-
-
 def enrich_pay_documents(spark, root, ids: DataFrame | None = None, mode: str = "enrich"):
     """Enrich the listed pay events (default: every event, of which the pending
     pay events are the targets); writes the new content table and a report of
     targets whose document does not parse."""
     t = _t(spark, root)
-    ids = _all_ids(t) if ids is None else ids
     out = run_folder(spark, f"enrich_pay_documents_{mode}")
     result = Ed.write_table(Ed.enrich_plan(spark, t.declared_event, t.xml_content, t.worker_credit, ids, mode),
                             os.path.join(out, "result"))
@@ -348,7 +343,6 @@ def keep_first_deduction(spark, root):
 def reset_events(spark, root, ids: DataFrame | None = None):
     """Reset rejected events (default: all listed = every event) for reprocessing."""
     t = _t(spark, root)
-    ids = _all_ids(t) if ids is None else ids
     out = run_folder(spark, "reset_events")
     new_events, changed = Ed.reset_events_plan(spark, t.declared_event, ids)
     new_events = Ed.write_table(new_events, os.path.join(out, "declared_event"))

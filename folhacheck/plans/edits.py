@@ -41,9 +41,14 @@ def ids_frame(spark, ids: str | DataFrame) -> DataFrame:
     return id_list(spark, ids) if isinstance(ids, str) else ids.select("Id").distinct()
 
 
-def _target_docs(spark, events: DataFrame, contents: DataFrame, ids: str | DataFrame) -> DataFrame:
+def listed(spark, events: DataFrame, ids: str | DataFrame | None) -> DataFrame:
+    """The events named by ``ids``; ``None`` means every event (no join at all)."""
+    return events if ids is None else events.join(ids_frame(spark, ids), "Id", "left_semi")
+
+
+def _target_docs(spark, events: DataFrame, contents: DataFrame, ids: str | DataFrame | None) -> DataFrame:
     """Listed pay events (type 8) still to process (status 0) with their document."""
-    ev = events.join(ids_frame(spark, ids), "Id", "left_semi")
+    ev = listed(spark, events, ids)
     ev = ev.filter((F.col("EventTypeEnum") == 8) & (F.col("EventStatusEnum") == 0))
     return docs_.documents_of(ev, contents, None, ("Id", "RelatedYear", "RelatedMonth"), types=[8])
 
@@ -65,7 +70,7 @@ def _edit_lists(matched: DataFrame) -> DataFrame:
         "'lender', x.lender, 'contract', x.contract))").alias("edits"))
 
 
-def enrich_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame, ids: str | DataFrame,
+def enrich_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame, ids: str | DataFrame | None,
                 mode: str = "enrich") -> DataFrame:
     """Pay-document enrichment of the listed events: ReferenceId, Content, Reason.
 
@@ -150,9 +155,10 @@ def reset_status(events: DataFrame, ids: DataFrame, only_status: int | None = No
     return j.select(*cols)
 
 
-def reset_events_plan(spark, events: DataFrame, ids: str | DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new events table, ids of changed events): listed rejected events (status 7) back to pending."""
-    changed = events.join(ids_frame(spark, ids), "Id", "left_semi").filter(F.col("EventStatusEnum") == 7).select("Id", "EventTypeEnum")
+def reset_events_plan(spark, events: DataFrame, ids: str | DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(new events table, ids of changed events): listed (``None``: all) rejected
+    events (status 7) back to pending."""
+    changed = listed(spark, events, ids).filter(F.col("EventStatusEnum") == 7).select("Id", "EventTypeEnum")
     return reset_status(events, changed.select("Id")), changed
 
 
