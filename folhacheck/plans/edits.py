@@ -116,10 +116,16 @@ def replace_documents(contents: DataFrame, rewritten: DataFrame) -> DataFrame:
 
 
 def purge_byproduct_contents(contents: DataFrame, ids: DataFrame) -> DataFrame:
-    """New content table without receipts and returns (type != 0) of the given events (column Id)."""
-    keep_mask = ids.select(F.col("Id").alias("_rid"), F.lit(True).alias("_hit")).distinct()
-    j = contents.join(keep_mask, contents["ReferenceId"] == F.col("_rid"), "left")
-    return j.filter(F.col("_hit").isNull() | (F.col("ContentReferenceEnum") == 0)).select(*contents.columns)
+    """New content table without receipts and returns (type != 0) of the given events (column Id).
+
+    Event documents are never removed, so they pass straight through; only
+    the by-product rows (a small share of the bytes) meet the id set, in an
+    anti join. The document text is therefore never shuffled.
+    """
+    docs = contents.filter(F.col("ContentReferenceEnum") == 0)
+    other = contents.filter(~(F.col("ContentReferenceEnum") == 0) | F.col("ContentReferenceEnum").isNull())
+    gone = ids.select(F.col("Id").alias("ReferenceId")).distinct()
+    return docs.unionByName(other.join(gone, "ReferenceId", "left_anti")).select(*contents.columns)
 
 
 def keep_first_plan(events: DataFrame, contents: DataFrame, any_child: bool = False) -> DataFrame:
