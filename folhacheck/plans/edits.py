@@ -142,12 +142,16 @@ def keep_first_plan(events: DataFrame, contents: DataFrame, any_child: bool = Fa
         "EventId", "Content", F.lit(0).alias("EventStatusEnum"), F.lit(False).alias("ToAnalyze"))
 
 
-def reset_status(events: DataFrame, ids: DataFrame, only_status: int | None = None) -> DataFrame:
-    """New event table: listed events (optionally only those with ``only_status``)
-    back to status 0 with ToAnalyze false; all other rows unchanged."""
-    hit = ids.select(F.col("Id").alias("_rid"), F.lit(True).alias("_hit")).distinct()
-    j = events.join(hit, events["Id"] == F.col("_rid"), "left")
-    change = F.col("_hit").isNotNull()
+def reset_status(events: DataFrame, ids: DataFrame | None, only_status: int | None = None) -> DataFrame:
+    """New event table: listed events (``ids``, column Id; ``None``: every
+    event), optionally only those with ``only_status``, back to status 0 with
+    ToAnalyze false; all other rows unchanged. Without a list the change is a
+    projection, so the event table is not shuffled."""
+    if ids is None:
+        j, change = events, F.lit(True)
+    else:
+        hit = ids.select(F.col("Id").alias("_rid"), F.lit(True).alias("_hit")).distinct()
+        j, change = events.join(hit, events["Id"] == F.col("_rid"), "left"), F.col("_hit").isNotNull()
     if only_status is not None:
         change = change & (F.col("EventStatusEnum") == only_status)
     cols = []
@@ -165,6 +169,8 @@ def reset_events_plan(spark, events: DataFrame, ids: str | DataFrame | None) ->
     """(new events table, ids of changed events): listed (``None``: all) rejected
     events (status 7) back to pending."""
     changed = listed(spark, events, ids).filter(F.col("EventStatusEnum") == 7).select("Id", "EventTypeEnum")
+    if ids is None:
+        return reset_status(events, None, only_status=7), changed
     return reset_status(events, changed.select("Id")), changed
 
 
