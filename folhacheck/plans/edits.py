@@ -109,10 +109,19 @@ def enrich_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame,
 
 def replace_documents(contents: DataFrame, rewritten: DataFrame) -> DataFrame:
     """New content table: event documents (type 0) of rewritten events replaced,
-    every other row unchanged."""
-    new = rewritten.select(F.col("ReferenceId").alias("_rid"), F.col("Content").alias("_new")).distinct()
-    j = contents.join(new, (contents["ReferenceId"] == F.col("_rid")) & (contents["ContentReferenceEnum"] == 0), "left")
-    return j.select("ReferenceId", "ContentReferenceEnum", F.coalesce("_new", "Content").alias("Content"))
+    every other row unchanged.
+
+    By-product rows pass straight through; event documents meet only the set
+    of rewritten ids (small next to the text, so it can be broadcast) in an
+    anti join, and the rewritten rows are appended. No document text is
+    joined.
+    """
+    is_doc = F.col("ContentReferenceEnum") == 0
+    other = contents.filter(~is_doc | F.col("ContentReferenceEnum").isNull())
+    new_ids = rewritten.select("ReferenceId").distinct()
+    kept = contents.filter(is_doc).join(new_ids, "ReferenceId", "left_anti")
+    added = rewritten.select("ReferenceId", F.lit(0).cast("int").alias("ContentReferenceEnum"), "Content")
+    return other.unionByName(kept).unionByName(added.select(*contents.columns))
 
 
 def purge_byproduct_contents(contents: DataFrame, ids: DataFrame) -> DataFrame:

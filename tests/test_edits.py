@@ -91,3 +91,12 @@ def test_replace_payroll_loan_entries(spark):
     assert all(r.id_allowance_object > 1003 for r in rows if r.id_allowance_object not in (1001, 1002))
     hits = {(r.pk, r.id_allowance, r.id_type_payment): r.ExistingId for r in report.collect()}
     assert hits[(100, 1, 11)] == 1000 and hits[(200, 1, 11)] is None and len(hits) == 6
+
+
+def test_replace_documents_keeps_one_row_per_row(spark):
+    # Event 1 has two different event documents stored; each is replaced by its own rewrite.
+    contents = spark.createDataFrame([(1, 0, "a"), (1, 0, "b"), (1, 1, "receipt"), (2, 0, "c"), (2, 0, "c")],
+                                     "ReferenceId long, ContentReferenceEnum int, Content string")
+    rewritten = spark.createDataFrame([(1, "a2"), (1, "b2"), (2, "c2"), (2, "c2")], "ReferenceId long, Content string")
+    got = sorted(tuple(r) for r in Ed.replace_documents(contents, rewritten).collect())
+    assert got == [(1, 0, "a2"), (1, 0, "b2"), (1, 1, "receipt"), (2, 0, "c2"), (2, 0, "c2")]
