@@ -197,8 +197,11 @@ def loans_missing_payroll_entry(loans: DataFrame, employees: DataFrame, entries:
     """
     period = loans.filter((F.col("Year") == year) & (F.col("Month") == month) & F.col("Rubrica").isNotNull())
     emp = employees.select(F.col("matricula").alias("Matricula"), F.col("id_enrollment").alias("pk"))
-    coded = entries.select("pk", "id_allowance").join(allowances.select("id_allowance", F.col("code").alias("Rubrica")),
-                                                      "id_allowance")
+    # Only entries whose rubric some loan of the period carries can cover a
+    # loan; that rubric set is small, so entries are cut down before joining.
+    rubrics = period.select("Rubrica").distinct()
+    codes = allowances.select("id_allowance", F.col("code").alias("Rubrica")).join(rubrics, "Rubrica", "left_semi")
+    coded = entries.select("pk", "id_allowance").join(codes, "id_allowance")
     covered = emp.join(coded, "pk").select("Matricula", "Rubrica").distinct()
     known = emp.select("Matricula").distinct()
     missing = period.join(covered, ["Matricula", "Rubrica"], "left_anti")
