@@ -65,7 +65,7 @@ def pad(s, n):
     return None if s is None else ("0" * n + s)[-n:]
 
 
-def brute_force(root, source="pay"):
+def brute_force(root, source="pay", transfer_status=True):
     loans = table(root, "worker_credit")
     events = table(root, "declared_event")
     docs = defaultdict(list)
@@ -110,7 +110,7 @@ def brute_force(root, source="pay"):
         for content in docs.get(ev["Id"], []) if (pay or fund or term) else []:
             if pay and "descFolha" not in content:
                 continue
-            if term and "<descFolha>" not in content and "<sucessaoVinc>" not in content:
+            if term and transfer_status and "<descFolha>" not in content and "<sucessaoVinc>" not in content:
                 continue
             doc = parse(content)
             if doc is None:
@@ -139,7 +139,8 @@ def brute_force(root, source="pay"):
                 vin = kids(doc, "evtDeslig", "ideVinculo")
                 cpf = text(vin[0], "cpfTrab", 11) if vin else None
                 mat = text(vin[0], "matricula", 50) if vin else None
-                if any(e.tag == "sucessaoVinc" for e in doc.iter()) and ev["BusinessKey"] is not None:
+                succession = any(e.tag == "sucessaoVinc" for e in doc.iter())
+                if transfer_status and succession and ev["BusinessKey"] is not None:
                     transfers.add((ev["RelatedYear"], ev["RelatedMonth"], ev["BusinessKey"]))
                 for est in kids(doc, "evtDeslig", "infoDeslig", "verbasResc", "dmDev", "infoPerApur", "ideEstabLot"):
                     for v in kids(est, "detVerbas"):
@@ -232,3 +233,15 @@ def test_written_job_of_one_period_equals_brute_force(spark, sf001, source):
                                               "Status").collect())
     want = Counter(r for r in brute_force(sf001, source) if (r[2], r[3]) == (2025, 1))
     assert got == want and sum(got.values()) > 0
+
+
+def test_pay_reconciliation_without_transfer_equals_brute_force(spark, sf001):
+    t = Tables(spark, sf001)
+    df = Rc.reconcile_declarations(t.worker_credit, t.declared_event, t.xml_content, source="pay",
+                                   transfer_status=False)
+    got = Counter(tuple(r) for r in df.select("EventId", "EntityCode", "RelatedYear", "RelatedMonth", "BusinessKey",
+                                              "A_Contrato", "E_Contrato", "A_Parcela", "E_Parcela",
+                                              "Status").collect())
+    want = Counter(brute_force(sf001, "pay", transfer_status=False))
+    assert got == want and sum(got.values()) > 0
+    assert "Inativo – Transferência" not in {k[-1] for k in got}
