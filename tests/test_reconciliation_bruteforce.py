@@ -245,3 +245,80 @@ def test_pay_reconciliation_without_transfer_equals_brute_force(spark, sf001):
     want = Counter(brute_force(sf001, "pay", transfer_status=False))
     assert got == want and sum(got.values()) > 0
     assert "Inativo – Transferência" not in {k[-1] for k in got}
+
+
+def validation_brute_force(root):
+    """Rows of the all-period validation reconciliation with the inactivity text."""
+    loans = table(root, "worker_credit")
+    events = table(root, "declared_event")
+    docs = defaultdict(list)
+    for c in table(root, "xml_content"):
+        if c["ContentReferenceEnum"] == 0:
+            docs[c["ReferenceId"]].append(c["Content"])
+
+    def order(e):
+        return (e["ClientReceivedDate"] is not None, e["ClientReceivedDate"] or 0, e["Id"])
+
+    latest = {}
+    for ev in events:
+        if ev["EventTypeEnum"] == 47 and ev["EventStatusEnum"] <= 7:
+            k = (ev["BusinessKey"], ev["RelatedYear"], ev["RelatedMonth"])
+            if k not in latest or order(ev) > order(latest[k]):
+                latest[k] = ev
+    e_rows = []
+    for ev in latest.values():
+        for content in docs.get(ev["Id"], []):
+            doc = parse(content)
+            if doc is None:
+                continue
+            for wk in kids(doc, "evtBasesFGTS", "infoFGTS", "ideEstab", "ideLotacao", "infoTrabFGTS"):
+                for c in kids(wk, "eConsignado"):
+                    e_rows.append(dict(Key=text(wk, "matricula", 50), Con=text(c, "nrContrato", 50),
+                                       Fin=text(c, "instFinanc", 10), Val=money(text(c, "vreConsignado", 10 ** 6)),
+                                       Year=ev["RelatedYear"], Month=ev["RelatedMonth"]))
+    terms = defaultdict(list)
+    for ev in events:
+        if ev["EventTypeEnum"] == 25 and ev["EventStatusEnum"] == 6:
+            terms[ev["BusinessKey"]].append((ev["RelatedYear"], ev["RelatedMonth"]))
+    by_key = defaultdict(list)
+    for i, e in enumerate(e_rows):
+        if e["Key"] is not None and e["Con"] is not None:
+            by_key[(e["Key"], e["Con"], e["Year"], e["Month"])].append(i)
+
+    def status(r, e, ty, tm):
+        if r is not None and e is not None and r["Fin"] == e["Fin"] and r["Contrato"] == e["Con"]:
+            return "OK"
+        if e is not None:
+            return "Divergente ABM"
+        if ty is None:
+            return "Sem informação do APS"
+        if tm is not None and ty * 12 + tm < r["Year"] * 12 + r["Month"]:
+            return f"Inativo desde: {tm:02d}-{ty}"
+        return "?????"
+
+    out, matched = [], set()
+    for r in loans:
+        r = dict(r, Fin=str(r["IfConcessoraCodigo"]).zfill(3))
+        hits = []
+        if r["Matricula"] is not None and r["Contrato"] is not None:
+            hits = by_key.get((r["Matricula"], r["Contrato"], r["Year"], r["Month"]), [])
+        for ty, tm in terms.get(r["Matricula"], []) or [(None, None)]:
+            for i in hits or [None]:
+                e = e_rows[i] if i is not None else None
+                matched.add(i)
+                out.append((r["Year"], r["Month"], (e["Key"] if e else None) or r["Matricula"], r["Fin"],
+                            e["Fin"] if e else None, r["Contrato"], e["Con"] if e else None, r["ValorParcela"],
+                            e["Val"] if e else None, status(r, e, ty, tm)))
+    for i, e in enumerate(e_rows):
+        if i not in matched:
+            out.append((e["Year"], e["Month"], e["Key"], None, e["Fin"], None, e["Con"], None, e["Val"],
+                        status(None, e, None, None)))
+    return out
+
+
+def test_validation_inactivity_equals_brute_force(spark, sf001):
+    t = Tables(spark, sf001)
+    df = Rc.reconcile_validation_inactivity(t.worker_credit, t.declared_event, t.xml_content)
+    got = Counter(tuple(r) for r in df.collect())
+    want = Counter(validation_brute_force(sf001))
+    assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
