@@ -322,3 +322,75 @@ def test_validation_inactivity_equals_brute_force(spark, sf001):
     got = Counter(tuple(r) for r in df.collect())
     want = Counter(validation_brute_force(sf001))
     assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+def three_status_brute_force(root, year, month):
+    loans = table(root, "worker_credit")
+    events = table(root, "declared_event")
+    docs = defaultdict(list)
+    for c in table(root, "xml_content"):
+        if c["ContentReferenceEnum"] == 0:
+            docs[c["ReferenceId"]].append(c["Content"])
+
+    def order(e):
+        return (e["ClientReceivedDate"] is not None, e["ClientReceivedDate"] or 0, e["Id"])
+
+    reg = {}
+    for e in events:
+        if e["EventTypeEnum"] == 1 and e["EventStatusEnum"] == 6 and e["BusinessKey"] is not None:
+            k = pad(e["BusinessKey"], 14)
+            if k not in reg or order(e) > order(reg[k]):
+                reg[k] = e
+    w = [dict(r, Fin=str(r["IfConcessoraCodigo"]).zfill(3)) for r in loans
+         if (r["Year"], r["Month"]) == (year, month) and pad(r["NumeroInscricaoEstabelecimento"], 14) in reg]
+    entities = {reg[pad(r["NumeroInscricaoEstabelecimento"], 14)]["EntityCode"] for r in w}
+    e_rows = []
+    for ev in events:
+        if (ev["EventTypeEnum"] == 8 and ev["EventStatusEnum"] in (0, 6, 7) and ev["EntityCode"] in entities
+                and (ev["RelatedYear"], ev["RelatedMonth"]) == (year, month)):
+            for content in docs.get(ev["Id"], []):
+                doc = parse(content) if "descFolha" in content else None
+                if doc is None:
+                    continue
+                for rem in kids(doc, "evtRemun", "dmDev", "infoPerApur", "ideEstabLot", "remunPerApur"):
+                    for item in kids(rem, "itensRemun"):
+                        for d in kids(item, "descFolha"):
+                            e_rows.append(dict(EventId=ev["Id"], Key=text(rem, "matricula", 50),
+                                               Con=text(d, "nrDoc", 50), Fin=text(d, "instFinanc", 10),
+                                               Val=money(text(item, "vrRubr", 10 ** 6))))
+
+    def side(a, e):
+        return "OK" if a is not None and a == e else "SEM ABM" if a is None else "SEM APS" if e is None \
+            else "DIVERGENTE"
+
+    def value(a, e):
+        if a is not None and e is not None and abs(e - a) <= Decimal("0.01"):
+            return "OK"
+        return "SEM ABM" if a is None else "SEM APS" if e is None else "ABM MAIOR" if a > e else "APS MAIOR"
+
+    by_key = defaultdict(list)
+    for i, e in enumerate(e_rows):
+        if e["Key"] is not None and e["Con"] is not None:
+            by_key[(e["Key"], e["Con"])].append(i)
+    out, matched = [], set()
+    for r in w:
+        hits = by_key.get((r["Matricula"], r["Contrato"]), []) if r["Contrato"] is not None else []
+        for i in hits or [None]:
+            e = e_rows[i] if i is not None else {}
+            matched.add(i)
+            out.append((e.get("EventId"), r["Id"], e.get("Key") or r["Matricula"], r["Fin"], e.get("Fin"),
+                        r["Contrato"], e.get("Con"), r["ValorParcela"], e.get("Val"), side(r["Fin"], e.get("Fin")),
+                        side(r["Contrato"], e.get("Con")), value(r["ValorParcela"], e.get("Val"))))
+    for i, e in enumerate(e_rows):
+        if i not in matched:
+            out.append((e["EventId"], None, e["Key"], None, e["Fin"], None, e["Con"], None, e["Val"],
+                        side(None, e["Fin"]), side(None, e["Con"]), value(None, e["Val"])))
+    return out
+
+
+def test_three_status_pay_equals_brute_force(spark, sf001):
+    t = Tables(spark, sf001)
+    df = Rc.reconcile_three_status_pay(t.worker_credit, t.declared_event, t.xml_content, 2025, 1)
+    got = Counter(tuple(r) for r in df.collect())
+    want = Counter(three_status_brute_force(sf001, 2025, 1))
+    assert got == want and sum(got.values()) > 0, (list((got - want).items())[:3], list((want - got).items())[:3])
