@@ -201,6 +201,10 @@ def contribution_totals_per_entity(spark, root, year=YEAR, month=None):
     return Dc.contribution_totals_per_entity(t.declared_event, t.xml_content, year, month)
 
 
+def duplicate_contents(spark, root):
+    return Dc.duplicate_contents(_t(spark, root).xml_content)
+
+
 def events_to_enrich(spark, root, year=YEAR, month=MONTH):
     t = _t(spark, root)
     return Dc.events_to_enrich(t.declared_event, t.xml_content, t.worker_credit, year, month)

@@ -267,3 +267,15 @@ def events_to_enrich(events: DataFrame, contents: DataFrame, loans: DataFrame, y
     first = first_per_group(matched.select(*keys, "Pos", "instFinanc", "nrDoc"), keys, ("Pos",))
     return first.select(*keys, "instFinanc", "nrDoc")
 
+
+def duplicate_contents(contents: DataFrame) -> DataFrame:
+    """Content rows stored more than once for one event and kind, before a purge
+    or a rewrite: Rows stored and Texts, the number of different texts among them.
+
+    Texts are told apart by a 64-bit hash, so no text crosses the shuffle; the
+    count is partially aggregated per task.
+    """
+    return (contents.groupBy("ReferenceId", "ContentReferenceEnum")
+            .agg(F.count(F.lit(1)).alias("Rows"), F.countDistinct(F.xxhash64("Content")).alias("Texts"))
+            .filter(F.col("Rows") >= 2))
+
