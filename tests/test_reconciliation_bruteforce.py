@@ -394,3 +394,104 @@ def test_three_status_pay_equals_brute_force(spark, sf001):
     got = Counter(tuple(r) for r in df.collect())
     want = Counter(three_status_brute_force(sf001, 2025, 1))
     assert got == want and sum(got.values()) > 0, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+def head_office_brute_force(root, main_entity, year, month):
+    loans = table(root, "worker_credit")
+    events = table(root, "declared_event")
+    docs = defaultdict(list)
+    for c in table(root, "xml_content"):
+        if c["ContentReferenceEnum"] == 0:
+            docs[c["ReferenceId"]].append(c["Content"])
+
+    def order(e):
+        return (e["ClientReceivedDate"] is not None, e["ClientReceivedDate"] or 0, e["Id"])
+
+    own = [e for e in events if e["EntityCode"] == main_entity and e["LegalEntityDocument"] is not None]
+    if not own:
+        return []
+    employer = max(own, key=order)["LegalEntityDocument"]
+    reg = {}
+    for e in events:
+        if e["EventTypeEnum"] == 1 and e["EventStatusEnum"] == 6 and e["BusinessKey"] is not None:
+            k = pad(e["BusinessKey"], 14)
+            if k not in reg or order(e) > order(reg[k]):
+                reg[k] = e
+    est = {k: e["EntityCode"] for k, e in reg.items() if e["LegalEntityDocument"] == employer}
+    w = []
+    for r in loans:
+        n = r["NumeroInscricaoEstabelecimento"]
+        if (r["Year"], r["Month"]) != (year, month) or r["MainEntityCode"] != main_entity or n is None \
+                or not n.strip() or len(n) > 14:
+            continue
+        hits = sorted((ent, k) for k, ent in est.items() if k.endswith(n))
+        if hits:
+            w.append(dict(r, EntityCode=hits[0][0], Fin=str(r["IfConcessoraCodigo"]).zfill(3)))
+    holders = {r["Matricula"] for r in w}
+    entities = set(est.values())
+    latest = {}
+    for ev in events:
+        if (ev["EventTypeEnum"] == 47 and ev["EventStatusEnum"] <= 7 and ev["EntityCode"] in entities
+                and (ev["RelatedYear"], ev["RelatedMonth"]) == (year, month)):
+            k = (ev["BusinessKey"], ev["RelatedYear"], ev["RelatedMonth"])
+            if k not in latest or order(ev) > order(latest[k]):
+                latest[k] = ev
+    e_rows = []
+    for ev in latest.values():
+        if ev["BusinessKey"] not in holders:
+            continue
+        for content in docs.get(ev["Id"], []):
+            doc = parse(content)
+            if doc is None:
+                continue
+            for wk in kids(doc, "evtBasesFGTS", "infoFGTS", "ideEstab", "ideLotacao", "infoTrabFGTS"):
+                for c in kids(wk, "eConsignado"):
+                    key = text(wk, "matricula", 50)
+                    if key in holders:
+                        e_rows.append(dict(Key=key, Con=text(c, "nrContrato", 50), Fin=text(c, "instFinanc", 10),
+                                           Val=money(text(c, "vreConsignado", 10 ** 6)), Entity=ev["EntityCode"],
+                                           Year=year, Month=month))
+    terms = defaultdict(list)
+    for ev in events:
+        if ev["EventTypeEnum"] == 25 and ev["EventStatusEnum"] == 6:
+            terms[ev["BusinessKey"]].append((ev["RelatedYear"], ev["RelatedMonth"]))
+    by_key = defaultdict(list)
+    for i, e in enumerate(e_rows):
+        if e["Con"] is not None:
+            by_key[(e["Key"], e["Con"])].append(i)
+
+    def status(r, e, ty, tm):
+        if r is not None and e is not None and r["Fin"] == e["Fin"] and r["Contrato"] == e["Con"]:
+            return "OK"
+        if e is not None:
+            return "Divergente ABM"
+        if ty is None:
+            return "Sem informação do APS"
+        if tm is not None and ty * 12 + tm < r["Year"] * 12 + r["Month"]:
+            return f"Inativo desde: {tm:02d}-{ty}"
+        return "?????"
+
+    out, matched = [], set()
+    for r in w:
+        hits = by_key.get((r["Matricula"], r["Contrato"]), []) if r["Contrato"] is not None else []
+        for ty, tm in terms.get(r["Matricula"], []) or [(None, None)]:
+            for i in hits or [None]:
+                e = e_rows[i] if i is not None else None
+                matched.add(i)
+                out.append((r["Year"], r["Month"], e["Entity"] if e else r["EntityCode"],
+                            (e["Key"] if e else None) or r["Matricula"], r["Fin"], e["Fin"] if e else None,
+                            r["Contrato"], e["Con"] if e else None, r["ValorParcela"], e["Val"] if e else None,
+                            status(r, e, ty, tm)))
+    for i, e in enumerate(e_rows):
+        if i not in matched:
+            out.append((e["Year"], e["Month"], e["Entity"], e["Key"], None, e["Fin"], None, e["Con"], None,
+                        e["Val"], status(None, e, None, None)))
+    return out
+
+
+def test_head_office_fund_bases_equals_brute_force(spark, sf001):
+    from folhacheck import jobs
+
+    got = Counter(tuple(r) for r in jobs.reconcile_head_office_fund_bases(spark, sf001).collect())
+    want = Counter(head_office_brute_force(sf001, jobs.HEAD_OFFICE, jobs.YEAR, jobs.MONTH))
+    assert got == want and sum(got.values()) > 0, (list((got - want).items())[:3], list((want - got).items())[:3])
