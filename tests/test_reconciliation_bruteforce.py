@@ -495,3 +495,107 @@ def test_head_office_fund_bases_equals_brute_force(spark, sf001):
     got = Counter(tuple(r) for r in jobs.reconcile_head_office_fund_bases(spark, sf001).collect())
     want = Counter(head_office_brute_force(sf001, jobs.HEAD_OFFICE, jobs.YEAR, jobs.MONTH))
     assert got == want and sum(got.values()) > 0, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+def entity_scope_brute_force(root, entity, year, month):
+    loans = table(root, "worker_credit")
+    events = table(root, "declared_event")
+    docs = defaultdict(list)
+    for c in table(root, "xml_content"):
+        if c["ContentReferenceEnum"] == 0:
+            docs[c["ReferenceId"]].append(c["Content"])
+
+    def order(e):
+        return (e["ClientReceivedDate"] is not None, e["ClientReceivedDate"] or 0, e["Id"])
+
+    reg = {}
+    for e in events:
+        if e["EventTypeEnum"] == 1 and e["EventStatusEnum"] == 6 and e["BusinessKey"] is not None:
+            k = pad(e["BusinessKey"], 14)
+            if k not in reg or order(e) > order(reg[k]):
+                reg[k] = e
+    head = any(r["MainEntityCode"] == entity for r in loans)
+    w = []
+    for r in loans:
+        est = reg.get(pad(r["NumeroInscricaoEstabelecimento"], 14))
+        if est is None or (r["Year"], r["Month"]) != (year, month):
+            continue
+        if (head and r["MainEntityCode"] == entity) or (not head and est["EntityCode"] == entity):
+            w.append(dict(r, Fin=str(r["IfConcessoraCodigo"]).zfill(3)))
+    if head:
+        own = [e for e in events if e["EntityCode"] == entity and e["LegalEntityDocument"] is not None]
+        employer = max(own, key=order)["LegalEntityDocument"] if own else None
+        in_scope = [e for e in events if employer is not None and e["LegalEntityDocument"] == employer]
+    else:
+        in_scope = [e for e in events if e["EntityCode"] == entity]
+    e_rows = []
+    for ev in in_scope:
+        if ev["EventTypeEnum"] == 8 and ev["EventStatusEnum"] in (0, 6, 7) \
+                and (ev["RelatedYear"], ev["RelatedMonth"]) == (year, month):
+            for content in docs.get(ev["Id"], []):
+                doc = parse(content) if "descFolha" in content else None
+                if doc is None:
+                    continue
+                for rem in kids(doc, "evtRemun", "dmDev", "infoPerApur", "ideEstabLot", "remunPerApur"):
+                    for item in kids(rem, "itensRemun"):
+                        for d in kids(item, "descFolha"):
+                            e_rows.append(dict(EventId=ev["Id"], Key=text(rem, "matricula", 50),
+                                               Con=text(d, "nrDoc", 50), Fin=text(d, "instFinanc", 10),
+                                               Val=money(text(item, "vrRubr", 10 ** 6))))
+    terms = defaultdict(list)
+    for ev in events:
+        if ev["EventTypeEnum"] == 25 and ev["EventStatusEnum"] == 6 and ev["RelatedYear"] is not None \
+                and ev["RelatedMonth"] is not None:
+            terms[ev["BusinessKey"]].append((ev["RelatedYear"], ev["RelatedMonth"]))
+
+    def side(a, e):
+        return "OK" if a is not None and a == e else "SEM ABM" if a is None else "SEM APS" if e is None \
+            else "DIVERGENTE"
+
+    def value(a, e):
+        if a is not None and e is not None and abs(e - a) <= Decimal("0.01"):
+            return "OK"
+        return "SEM ABM" if a is None else "SEM APS" if e is None else "ABM MAIOR" if a > e else "APS MAIOR"
+
+    by_key = defaultdict(list)
+    for i, e in enumerate(e_rows):
+        if e["Key"] is not None and e["Con"] is not None:
+            by_key[(e["Key"], e["Con"])].append(i)
+    out, matched = [], set()
+    for r in w:
+        before = [t for t in terms.get(r["Matricula"], []) if t[0] * 12 + t[1] < r["Year"] * 12 + r["Month"]]
+        inactive = None
+        if before:
+            y, m = min(before, key=lambda t: t[0] * 12 + t[1])
+            inactive = f"Inativo desde: {m:02d}/{y}"
+        hits = by_key.get((r["Matricula"], r["Contrato"]), []) if r["Contrato"] is not None else []
+        for i in hits or [None]:
+            e = e_rows[i] if i is not None else {}
+            matched.add(i)
+            st = (side(r["Fin"], e.get("Fin")), side(r["Contrato"], e.get("Con")),
+                  value(r["ValorParcela"], e.get("Val")))
+            out.append((e.get("EventId"), r["Id"], e.get("Key") or r["Matricula"], r["Fin"], e.get("Fin"),
+                        r["Contrato"], e.get("Con"), r["ValorParcela"], e.get("Val"),
+                        *((inactive,) * 3 if inactive else st)))
+    for i, e in enumerate(e_rows):
+        if i not in matched:
+            out.append((e["EventId"], None, e["Key"], None, e["Fin"], None, e["Con"], None, e["Val"],
+                        side(None, e["Fin"]), side(None, e["Con"]), value(None, e["Val"])))
+    return out
+
+
+@pytest.mark.parametrize("head_office", [True, False])
+def test_entity_scope_inactivity_equals_brute_force(spark, sf001, head_office):
+    t = Tables(spark, sf001)
+    entity = "10007"
+    if not head_office:
+        # The entity holding the most loans of the period through its establishments without being a head office.
+        from folhacheck.operators import reconcile as R
+
+        heads = {r.MainEntityCode for r in t.worker_credit.select("MainEntityCode").distinct().collect()}
+        held = R.loan_side(t.worker_credit, t.declared_event, 2025, 1).groupBy("EntityCode").count().collect()
+        entity = max((r["count"], r.EntityCode) for r in held if r.EntityCode not in heads)[1]
+    df = Rc.reconcile_entity_scope_inactivity(spark, t.worker_credit, t.declared_event, t.xml_content, entity, 2025, 1)
+    got = Counter(tuple(r) for r in df.collect())
+    want = Counter(entity_scope_brute_force(sf001, entity, 2025, 1))
+    assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
