@@ -247,8 +247,9 @@ def test_pay_reconciliation_without_transfer_equals_brute_force(spark, sf001):
     assert "Inativo – Transferência" not in {k[-1] for k in got}
 
 
-def validation_brute_force(root):
-    """Rows of the all-period validation reconciliation with the inactivity text."""
+def validation_brute_force(root, with_amount=False):
+    """Rows of the all-period validation reconciliation: with the inactivity text,
+    or (``with_amount``) with the termination period, a plain validation and the amount status."""
     loans = table(root, "worker_credit")
     events = table(root, "declared_event")
     docs = defaultdict(list)
@@ -306,16 +307,30 @@ def validation_brute_force(root):
             for i in hits or [None]:
                 e = e_rows[i] if i is not None else None
                 matched.add(i)
-                out.append((r["Year"], r["Month"], (e["Key"] if e else None) or r["Matricula"], r["Fin"],
-                            e["Fin"] if e else None, r["Contrato"], e["Con"] if e else None, r["ValorParcela"],
-                            e["Val"] if e else None, status(r, e, ty, tm)))
+                base = (r["Year"], r["Month"], (e["Key"] if e else None) or r["Matricula"], r["Fin"],
+                        e["Fin"] if e else None, r["Contrato"], e["Con"] if e else None, r["ValorParcela"],
+                        e["Val"] if e else None)
+                out.append(base + ((ty, tm, plain(r, e), amount(r, e)) if with_amount else (status(r, e, ty, tm),)))
     for i, e in enumerate(e_rows):
         if i not in matched:
-            out.append((e["Year"], e["Month"], e["Key"], None, e["Fin"], None, e["Con"], None, e["Val"],
-                        status(None, e, None, None)))
+            base = (e["Year"], e["Month"], e["Key"], None, e["Fin"], None, e["Con"], None, e["Val"])
+            out.append(base + ((None, None, plain(None, e), amount(None, e)) if with_amount
+                               else (status(None, e, None, None),)))
     return out
 
 
+def plain(r, e):
+    if r is not None and e is not None and r["Fin"] == e["Fin"] and r["Contrato"] == e["Con"]:
+        return "OK"
+    return "Sem informação do APS" if e is None else "Divergente ABM"
+
+
+def amount(r, e):
+    if r is None or e is None or r["ValorParcela"] is None or e["Val"] is None:
+        return None
+    return "OK" if abs(e["Val"] - r["ValorParcela"]) <= Decimal("0.01") else "Divergente"
+
+
 def test_validation_inactivity_equals_brute_force(spark, sf001):
     t = Tables(spark, sf001)
     df = Rc.reconcile_validation_inactivity(t.worker_credit, t.declared_event, t.xml_content)
@@ -599,3 +614,26 @@ def test_entity_scope_inactivity_equals_brute_force(spark, sf001, head_office):
     got = Counter(tuple(r) for r in df.collect())
     want = Counter(entity_scope_brute_force(sf001, entity, 2025, 1))
     assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+def test_validation_fund_bases_equals_brute_force(spark, sf001):
+    t = Tables(spark, sf001)
+    df = Rc.reconcile_validation_fund_bases(t.worker_credit, t.declared_event, t.xml_content)
+    got = Counter(tuple(r) for r in df.collect())
+    want = Counter(validation_brute_force(sf001, with_amount=True))
+    assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+def test_status_counts_equal_brute_force(spark, sf001):
+    t = Tables(spark, sf001)
+    got = {tuple(r[:4]): tuple(r[4:]) for r in Rc.reconciliation_status_counts(
+        t.worker_credit, t.declared_event, t.xml_content).collect()}
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for ev, entity, y, m, _, a_con, _, a_val, _, st in brute_force(sf001, "pay"):
+        c = want[(y, m, entity, st)]
+        loan_only, event_only = ev is None, a_con is None and a_val is None and ev is not None
+        c[0] += 1
+        c[1] += not loan_only and not event_only
+        c[2] += loan_only
+        c[3] += event_only
+    assert got == {k: tuple(v) for k, v in want.items()}
