@@ -339,7 +339,7 @@ def test_validation_inactivity_equals_brute_force(spark, sf001):
     assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
 
 
-def three_status_brute_force(root, year, month):
+def three_status_brute_force(root, year, month, source="pay"):
     loans = table(root, "worker_credit")
     events = table(root, "declared_event")
     docs = defaultdict(list)
@@ -360,9 +360,21 @@ def three_status_brute_force(root, year, month):
          if (r["Year"], r["Month"]) == (year, month) and pad(r["NumeroInscricaoEstabelecimento"], 14) in reg]
     entities = {reg[pad(r["NumeroInscricaoEstabelecimento"], 14)]["EntityCode"] for r in w}
     e_rows = []
+    holders = {r["Matricula"] for r in w}
     for ev in events:
-        if (ev["EventTypeEnum"] == 8 and ev["EventStatusEnum"] in (0, 6, 7) and ev["EntityCode"] in entities
-                and (ev["RelatedYear"], ev["RelatedMonth"]) == (year, month)):
+        if (source == "fund_base" and ev["EventTypeEnum"] == 47 and ev["EventStatusEnum"] in (0, 6, 7)
+                and ev["BusinessKey"] in holders and (ev["RelatedYear"], ev["RelatedMonth"]) == (year, month)):
+            for content in docs.get(ev["Id"], []):
+                doc = parse(content)
+                if doc is None:
+                    continue
+                for wk in kids(doc, "evtBasesFGTS", "infoFGTS", "ideEstab", "ideLotacao", "infoTrabFGTS"):
+                    for c in kids(wk, "eConsignado"):
+                        e_rows.append(dict(EventId=ev["Id"], Key=text(wk, "matricula", 50),
+                                           Con=text(c, "nrContrato", 50), Fin=text(c, "instFinanc", 10),
+                                           Val=money(text(c, "vreConsignado", 10 ** 6))))
+        if (source == "pay" and ev["EventTypeEnum"] == 8 and ev["EventStatusEnum"] in (0, 6, 7)
+                and ev["EntityCode"] in entities and (ev["RelatedYear"], ev["RelatedMonth"]) == (year, month)):
             for content in docs.get(ev["Id"], []):
                 doc = parse(content) if "descFolha" in content else None
                 if doc is None:
@@ -637,3 +649,11 @@ def test_status_counts_equal_brute_force(spark, sf001):
         c[2] += loan_only
         c[3] += event_only
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_three_status_fund_bases_equals_brute_force(spark, sf001):
+    t = Tables(spark, sf001)
+    df = Rc.reconcile_three_status_fund_bases(t.worker_credit, t.declared_event, t.xml_content, 2025, 1)
+    got = Counter(tuple(r) for r in df.collect())
+    want = Counter(three_status_brute_force(sf001, 2025, 1, "fund_base"))
+    assert got == want and sum(got.values()) > 0, (list((got - want).items())[:3], list((want - got).items())[:3])
