@@ -1,0 +1,37 @@
+"""The text operators applied to a folder of tables, each with its production parameters.
+
+Every function takes (spark, folder) and returns the operator's full result
+over the whole table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from folhacheck.llm import decontamination, mixing, simhash
+
+#: A word is a run of anything but these six white space characters.
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents by source: weights 5, 2, 1 in turn, 150 % of all words, at most two epochs."""
+    docs = _table(spark, folder, "documents")
+    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"))
+    mixed = mixing.mix(sized, mixing.ranked_weights(docs), share=1.5, max_epochs=2.0)
+    return mixed.withColumn("taken", F.col("size") * F.col("times"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items of which a document holds at least 80 % of the five-word shingles."""
+    return decontamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents: four-word shingles, fingerprints linked at 4 or fewer differing bits."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
