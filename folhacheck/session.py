@@ -35,16 +35,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "folha
 def workspace(spark: SparkSession) -> str:
     """The shared folder for tables jobs write: the session's ``spark.checkpoint.dir``.
 
-    On a cluster this setting names a shared file system folder. Only when it
-    is unset (a local trial or a test) a fresh local folder is made and set.
+    On a cluster this setting must name a folder that every executor shares.
+    Only a ``local`` master, where all tasks run on one machine, gets a fresh
+    folder when it is unset; any other master without the setting is an error.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="folhacheck-"))
         d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="folhacheck-")
-        spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir() or d
     return d
 
 
