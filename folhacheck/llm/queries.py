@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhacheck.llm import decontamination, mixing, simhash
+from folhacheck.llm import decontamination, lines, mixing, secrets, simhash
 
 #: A word is a run of anything but these six white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,3 +35,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, fingerprints linked at 4 or fewer differing bits."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts and verdict of every document by the quality rules on repeated words and lines shared within a source."""
+    return lines.judge(_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents: counts by known format, a digest of those spans, and all spans."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    count = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    known = F.filter("spans", lambda s: s["kind"] != "entropy")
+    return found.select("doc_id", *count, F.sha2(secrets.listed(known), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
