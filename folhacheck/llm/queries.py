@@ -6,10 +6,10 @@ over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhacheck.llm import decontamination, lines, mixing, secrets, simhash
+from folhacheck.llm import decontamination, language, lines, mixing, secrets, simhash
 
 #: A word is a run of anything but these six white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,3 +48,16 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     count = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
     known = F.filter("spans", lambda s: s["kind"] != "entropy")
     return found.select("doc_id", *count, F.sha2(secrets.listed(known), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
+def _part(key: str, parts: int) -> Column:
+    """A fixed split of the documents: the CRC-32 of the id as text, modulo ``parts``."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the three quarters of them that are not held out."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.coalesce(_part("doc_id", 4) == 2, F.lit(False)))
+    filters = language.learn(docs.filter("not held_out"))
+    return (docs.select("doc_id", "held_out", language.guessed(filters, F.col("text")).alias("guess"))
+            .select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"))

@@ -25,3 +25,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def if_small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     """Mark a saved table for a broadcast join, but only when its counted rows are few."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def sample_of(df: DataFrame, key: str, group: str, rows: int, seed: int = 11) -> DataFrame:
+    """About ``rows`` rows of each value of ``group`` (all of them if there are fewer), chosen by a hash of the key.
+
+    The values of ``group`` are class labels: few, and brought to the driver
+    with their counts. Rows without a label are left out.
+    """
+    counts = df.filter(F.col(group).isNotNull()).groupBy(group).count().collect()
+    if not counts:
+        return df.filter(F.lit(False))
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r[0], min(1.0, rows / r["count"]))])
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000)) / 1_000_000
+    return df.filter(F.col(group).isNotNull()).filter(draw < F.element_at(share, F.col(group)))
