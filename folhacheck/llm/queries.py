@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhacheck.llm import decontamination, language, lines, mixing, secrets, simhash
+from folhacheck.llm import decontamination, grading, language, lines, mixing, secrets, simhash, toxicity
 
 #: A word is a run of anything but these six white space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -61,3 +61,28 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     filters = language.learn(docs.filter("not held_out"))
     return (docs.select("doc_id", "held_out", language.guessed(filters, F.col("text")).alias("guess"))
             .select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of the four fifths of them that are not held out."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.coalesce(_part("doc_id", 5) == 0, F.lit(False)))
+    labels = _table(spark, folder, "labels").filter(_part("doc_id", 5) != 0)
+    model = toxicity.learn(docs.filter("not held_out"), labels)
+    return (docs.select("doc_id", "held_out", toxicity.scored(model, F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of each document and whether it is selected.
+
+    The labels give three grades: 0 for poor text, 1 for good text that is
+    toxic, 2 for good text that is not. A document is selected when it more
+    likely than not reaches grade 1. A fifth of the documents is held out.
+    """
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.coalesce(_part("doc_id", 5) == 0, F.lit(False)))
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    ratings = _table(spark, folder, "labels").filter(_part("doc_id", 5) != 0).select("doc_id", grade.alias("grade"))
+    model = grading.learn(docs.filter("not held_out"), ratings, n_grades=3)
+    return (docs.select("doc_id", "held_out", grading.graded(model, F.col("text")).alias("g"))
+            .select("doc_id", "held_out", "g.expected_grade", F.col("g.tails")[0].alias("p_good"), F.col("g.tails")[1].alias("p_best"))
+            .withColumn("selected", F.col("p_good") >= 0.5))
