@@ -1,8 +1,10 @@
 """Prepare a corpus of documents for training a language model, one operator after the other.
 
-``STAGES`` names the steps. Each takes (spark, docs, folder) and returns the
-documents it keeps; ``run`` writes every result to the shared folder and hands
-it on.
+``STAGES`` names the steps in order. Each takes (spark, docs, folder), where
+``folder`` holds the other tables, and returns the documents it keeps with
+their own columns; ``run`` writes every result to the shared folder and hands
+it on. Documents may lack any value: a null text counts as empty, and
+documents without an id are treated as one where a stage goes by ids.
 """
 
 from __future__ import annotations
@@ -10,33 +12,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhacheck.llm import decontamination, mixing, simhash
-from folhacheck.llm.shared import saved
+from folhacheck.llm import decontamination, lines, mixing, secrets, simhash
+from folhacheck.llm.shared import if_small, saved
+
+#: Lists of ids are sent to every task up to this many.
+LISTED = 500_000
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars`` up to date, where the documents have it, after their texts were changed."""
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else docs
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Remove lines that too many documents of a source share; drop depleted, short and repetitive documents."""
+    return _measured(lines.clean(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    keep = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(keep, F.col("doc_id") == F.col("kept"), "left_semi")
+    """Keep one document of each near-duplicate group. Rows are numbered, so repeated and missing ids do no harm."""
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    groups = simhash.near_duplicates(rows, shingle=4, max_bits=4, key="row", text="doc.text")
+    copies = saved(groups.filter("row != component_id").select("row"), "near-copies")
+    return rows.join(if_small(copies, LISTED), "row", "left_anti").select("doc.*")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
     leaks = decontamination.contained_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     leaking = saved(leaks.select(F.col("doc_id").alias("leaking")).distinct(), "leaking-documents")
-    return docs.join(leaking, F.col("doc_id") == F.col("leaking"), "left_anti")
+    return docs.join(if_small(leaking, LISTED), F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace secrets in the texts by a mark; every document stays."""
+    return _measured(docs.withColumn("text", secrets.redacted("text")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target shares."""
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("size"))
+    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
     return mixing.repeated(docs, mixing.mix(sized, mixing.ranked_weights(docs), share=1.5, max_epochs=2.0))
 
 
 STAGES = [
+    ("quality rules", quality_rules),
     ("near duplicates", near_duplicates),
     ("benchmark decontamination", decontaminate),
+    ("secret scan", redact_secrets),
     ("source mixing", mix_sources),
 ]
 

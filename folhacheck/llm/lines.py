@@ -130,8 +130,10 @@ def clean(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str =
     Other columns and lines stay as they are. Documents that share a key are
     kept if one of them is.
     """
-    verdict = (judge(docs, key=key, text=text, host=host, **limits).filter("kept").groupBy(F.col(key).alias("of"))
-               .agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed")))
-    found = docs.select(F.col(key).alias("key"), F.struct("*").alias("doc")).join(verdict, F.col("key").eqNullSafe(F.col("of")))
-    return found.select("doc", _strip(F.col("doc")[text], F.col("removed")).alias("stripped")).select(
+    verdict = (judge(docs, key=key, text=text, host=host, **limits).groupBy(F.col(key).alias("of"))
+               .agg(F.max("kept").alias("kept"), F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed")))
+    changes = saved(verdict.filter(~F.col("kept") | (F.size("removed") > 0)), "line-changes")
+    found = docs.select(F.col(key).alias("key"), F.struct("*").alias("doc")).join(if_small(changes), F.col("key").eqNullSafe(F.col("of")), "left")
+    stays = found.filter(F.coalesce("kept", F.lit(True)))
+    return stays.select("doc", _strip(F.col("doc")[text], F.col("removed")).alias("stripped")).select(
         *[(F.col("stripped") if c == text else F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -9,7 +9,7 @@ documents give the remaining fraction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -19,6 +19,11 @@ from folhacheck.llm.shared import if_small, saved
 DRAW_BITS = 16
 
 
+def word_count(text: str) -> Column:
+    """Words of a text column, parted by the six ASCII white space characters; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+
+
 def fill_targets(sources: DataFrame, total: float, max_epochs: float) -> DataFrame:
     """Add ``target`` to rows of (source, size, weight).
 

@@ -9,10 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhacheck.llm import decontamination, grading, language, lines, mixing, secrets, simhash, toxicity
-
-#: A word is a run of anything but these six white space characters.
-WORD = r"[^\x20\x09-\x0D]+"
+from folhacheck.llm import decontamination, grading, language, lines, mixing, repeats, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,7 +19,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents by source: weights 5, 2, 1 in turn, 150 % of all words, at most two epochs."""
     docs = _table(spark, folder, "documents")
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"))
+    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
     mixed = mixing.mix(sized, mixing.ranked_weights(docs), share=1.5, max_epochs=2.0)
     return mixed.withColumn("taken", F.col("size") * F.col("times"))
 
@@ -86,3 +83,10 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     return (docs.select("doc_id", "held_out", grading.graded(model, F.col("text")).alias("g"))
             .select("doc_id", "held_out", "g.expected_grade", F.col("g.tails")[0].alias("p_good"), F.col("g.tails")[1].alias("p_best"))
             .withColumn("selected", F.col("p_good") >= 0.5))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the bytes of passages of 400 bytes that occur again in any of them."""
+    found = repeats.find_repeats(_table(spark, folder, "documents"), length=400)
+    return (found.select("doc_id", repeats.kept_bytes(F.col("text"), F.col("spans")).alias("k"))
+            .select("doc_id", "k.n_bytes", "k.n_removed", "k.n_spans", F.sha2("k.kept", 256).alias("kept_sha256")))
