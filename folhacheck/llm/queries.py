@@ -88,5 +88,4 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the bytes of passages of 400 bytes that occur again in any of them."""
     found = repeats.find_repeats(_table(spark, folder, "documents"), length=400)
-    return (found.select("doc_id", repeats.kept_bytes(F.col("text"), F.col("spans")).alias("k"))
-            .select("doc_id", "k.n_bytes", "k.n_removed", "k.n_spans", F.sha2("k.kept", 256).alias("kept_sha256")))
+    return found.select("doc_id", repeats.digest(F.col("text"), F.col("spans")).alias("d")).select("doc_id", "d.*")

@@ -15,10 +15,12 @@ hashes of its strings instead, which can be spread over any number of tasks.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +35,17 @@ ANCHOR = 64
 #: A text is read in runs of this many strings, which bounds memory and the length of a region.
 RUN = 1 << 16
 #: Bytes that a suffix array is built over: whole anchors are added until there are this many.
-SHARD = 1_500_000
+SHARD = 1_000_000
 #: An anchor with more bytes than this is too large for a shard.
-HOT = 4_000_000
+HOT = 2_000_000
+#: Texts of a batch are worked on so many at a time.
+ROWS = 500
 #: Tables of two or three numbers in a row are sent to every task up to this many rows.
 NARROW_ROWS = 500_000
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
-REGIONS = T.ArrayType(T.StructType([
-    T.StructField("anchor", T.LongType()), T.StructField("content", T.LongType()), T.StructField("start", T.LongType()),
-    T.StructField("end", T.LongType()), T.StructField("again", T.BooleanType())]))
+REGION = {"anchor": "int64", "content": "int64", "start": "int64", "end": "int64", "again": "bool"}
+REGIONS = T.ArrayType(T.StructType([T.StructField(c, T.BooleanType() if k == "bool" else T.LongType()) for c, k in REGION.items()]))
 
 
 def _substring_hashes(data: np.ndarray) -> np.ndarray:
@@ -63,25 +66,39 @@ def _window_least(h: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(h[:len(h) - (width - done)], h[width - done:])
 
 
-def regions(data: bytes, length: int = LENGTH) -> list[dict]:
-    """The regions of a text: runs of strings with one anchor, with a hash of their bytes.
+def regions(data: bytes, length: int = LENGTH) -> dict[str, np.ndarray]:
+    """The regions of a text as columns: runs of strings with one anchor, with a hash of their bytes.
 
     ``again`` tells that the anchor occurs twice in the region, without which
     no string of it can repeat inside.
     """
-    out = []
+    out: dict[str, list[np.ndarray]] = {name: [np.empty(0, kind)] for name, kind in REGION.items()}
     for at in range(0, len(data) - length + 1, RUN):
         part = data[at:at + RUN + length - 1]
         hashes = _substring_hashes(np.frombuffer(part, np.uint8))
         least = _window_least(hashes, length - ANCHOR + 1)
         starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         ends = np.append(starts[1:], len(least)) + length - 1
-        for a, b, anchor in zip(starts.tolist(), ends.tolist(), least[starts].view(np.int64).tolist()):
-            first = a + int(hashes[a:a + length - ANCHOR + 1].argmin())
-            again = part.find(part[first:first + ANCHOR], first + 1, b) >= 0
-            content = xxhash.xxh64_intdigest(part[a:b]) - (1 << 63)
-            out.append({"anchor": anchor, "content": content, "start": at + a, "end": at + b, "again": again})
-    return out
+        spans = list(zip(starts.tolist(), ends.tolist()))
+        first = [a + int(hashes[a:a + length - ANCHOR + 1].argmin()) for a, _ in spans]
+        out["anchor"].append(least[starts].view(np.int64))
+        out["content"].append(np.array([xxhash.xxh64_intdigest(part[a:b]) for a, b in spans], np.uint64).view(np.int64))
+        out["start"].append(starts + at)
+        out["end"].append(ends + at)
+        out["again"].append(np.array([part.find(part[f:f + ANCHOR], f + 1, b) >= 0 for f, (_, b) in zip(first, spans)], bool))
+    return {name: np.concatenate(parts) for name, parts in out.items()}
+
+
+def _found(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Add the regions of each text, as a list of structs, in place of the text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            rows = batch.slice(at, ROWS)
+            own = [regions(_bytes(t), length) for t in rows["text"].to_pylist()]
+            ends = np.cumsum([0, *(len(r["start"]) for r in own)]).astype(np.int32)
+            columns = [pa.array(np.concatenate([r[name] for r in own])) for name in REGION]
+            held = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(columns, list(REGION)))
+            yield pa.RecordBatch.from_arrays([rows["key"], rows["hash"], held], ["key", "hash", "regions"])
 
 
 def _bytes(text: str | None) -> bytes:
@@ -102,13 +119,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
     they may overlap, in any order, and are null where there are none. Strings
     never cross documents. Null and shorter texts have none.
     """
-    @F.pandas_udf(REGIONS)
-    def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([regions(_bytes(t), length) for t in texts], dtype=object)
-
     # A document is known by its key and text, so that repeated and null keys do no harm.
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
-    table = saved(docs.select("key", "hash", found("text").alias("regions")).filter(F.size("regions") > 0)
+    schema = T.StructType([docs.schema["key"], docs.schema["hash"], T.StructField("regions", REGIONS)])
+    table = saved(docs.mapInArrow(lambda batches: _found(batches, length), schema).filter(F.size("regions") > 0)
                   .withColumn("row", F.monotonically_increasing_id()), "regions")
     rows = table.select("row", F.explode("regions").alias("r")).select("row", "r.*")
 
@@ -147,11 +161,12 @@ def _of_documents(docs: DataFrame, table: DataFrame, found: DataFrame, column: s
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of the wanted regions."""
     for batch in batches:
-        out = []
-        for row, text, wanted in zip(batch["row"], batch["text"], batch["wanted"]):
-            data = _bytes(text)
-            out += [(row, r["anchor"], r["start"], r["hot"], data[r["start"]:r["end"]]) for r in wanted]
-        yield pd.DataFrame(out, columns=["row", "anchor", "start", "hot", "piece"])
+        for at in range(0, len(batch), ROWS):
+            rows, out = batch.iloc[at:at + ROWS], []
+            for row, text, wanted in zip(rows["row"], rows["text"], rows["wanted"]):
+                data = _bytes(text)
+                out += [(row, r["anchor"], r["start"], r["hot"], data[r["start"]:r["end"]]) for r in wanted]
+            yield pd.DataFrame(out, columns=["row", "anchor", "start", "hot", "piece"])
 
 
 def _search(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -212,18 +227,27 @@ def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
-DIGEST = T.StructType([T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [T.StructField("kept", T.BinaryType())])
+DIGEST = T.StructType([T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [T.StructField("kept_sha256", T.StringType())])
 
 
-def kept_bytes(text: Column, spans: Column) -> Column:
-    """Column (n_bytes, n_removed, n_spans, kept): a text without its repeats, as bytes."""
+def digest(text: Column, spans: Column) -> Column:
+    """Column (n_bytes, n_removed, n_spans, kept_sha256): sizes of a text and its repeats, and a hash of the other bytes."""
     @F.pandas_udf(DIGEST)
-    def keep(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    def of(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         out = []
         for t, s in zip(texts, found):
             data, own = _bytes(t), merged(s)
             rest = without(data, own)
-            out.append((len(data), len(data) - len(rest), len(own), rest))
+            out.append((len(data), len(data) - len(rest), len(own), hashlib.sha256(rest).hexdigest()))
         return pd.DataFrame(out, columns=DIGEST.names)
 
-    return keep(text, spans)
+    return of(text, spans)
+
+
+def stripped(text: Column, spans: Column) -> Column:
+    """The text without its repeats; a character that loses some of its bytes is dropped."""
+    @F.pandas_udf(T.StringType())
+    def of(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without(_bytes(t), merged(s)).decode("utf-8", "ignore") for t, s in zip(texts, found)], dtype=object)
+
+    return of(text, spans)
