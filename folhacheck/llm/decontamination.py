@@ -80,23 +80,26 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, w
             own = sketches.filter((F.col("width") == width) & (F.pmod(F.xxhash64("item"), F.lit(blocks)) == block))
             found.append(_search(text, own, width))
     if not found:
-        found = [text.join(sketches, F.lit(False)).select("doc", "item", "n", F.lit(0).alias("n_found"))]
-    return (reduce(DataFrame.unionByName, found)
-            .groupBy("doc", "item").agg(F.max(F.struct((F.col("n_found") / F.col("n")).alias("c"), "n", "n_found")).alias("best"))
-            .select(F.col("doc").alias(doc_key), F.col("item").alias(item_key), F.col("best.n").alias("n_shingles"),
-                    F.col("best.n_found").alias("n_found"), F.col("best.c").alias("containment")))
+        found = [text.join(sketches, F.lit(False)).select("doc", "item", "n", "needed", F.lit(0).alias("n_found"))]
+    best = reduce(DataFrame.unionByName, found).groupBy("doc", "item").agg(
+        F.max(F.struct((F.col("n_found") / F.col("n")).alias("containment"), "n", "n_found", "needed")).alias("best"))
+    return best.filter("best.n_found >= best.needed").select(
+        F.col("doc").alias(doc_key), F.col("item").alias(item_key), F.col("best.n").alias("n_shingles"), "best.n_found", "best.containment")
 
 
 def _search(text: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     """Look up each shingle of the documents among the items' minimum hashes, then count the item's shingles in the text.
 
-    ``sketches`` is a block of bounded size, so it is sent to every task.
+    ``sketches`` is a block of bounded size, so it is sent to every task. The
+    count is compared with ``needed`` only after grouping: as a condition of
+    the join it would take the join out of generated code, and every shingle
+    would then be copied with its whole text.
     """
     index = F.broadcast(sketches.select("item", "n", "needed", "shingles", F.explode("sketch").alias("h")))
-    hits = (text.filter((F.size("w") >= width) & (F.col("p") != ""))
-            .withColumn("i", F.explode(F.sequence(F.lit(0), F.size("w") - width)))
+    starts = F.when(F.size("w") >= width, F.sequence(F.lit(0), F.size("w") - width))
+    hits = (text.select("doc", "p", "w", F.explode(starts).alias("i"))
             .select("doc", "p", _hash(F.col("w"), F.col("i"), width).alias("h"))
             .join(index, "h"))
     padded = F.concat(F.lit(" "), F.col("p"), F.lit(" "))
     there = F.size(F.filter("shingles", lambda s: F.contains(padded, F.concat(F.lit(" "), s, F.lit(" ")))))
-    return hits.select("doc", "item", "n", "needed", there.alias("n_found")).filter("n_found >= needed").select("doc", "item", "n", "n_found")
+    return hits.select("doc", "item", "n", "needed", there.alias("n_found"))
