@@ -75,8 +75,8 @@ _OPTIONS = {
 # Root tag of a document after an optional XML declaration, comments and a
 # document type declaration (whose internal subset is skipped, never expanded).
 _ROOT_TAG = (
-    r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:[^-]|-[^-])*-->\s*)*"
-    r"(?:<!DOCTYPE[^\[>]*(?:\[[^\]]*\])?\s*>\s*)?(?:<!--(?:[^-]|-[^-])*-->\s*)*"
+    r"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?(?><!--.*?-->\s*)*"
+    r"(?:<!DOCTYPE[^\[>]*(?:\[[^\]]*\])?\s*>\s*)?(?><!--.*?-->\s*)*"
     r"<([A-Za-z_][\w.\-]*(?::[A-Za-z_][\w.\-]*)?)([^>]*)>"
 )
 

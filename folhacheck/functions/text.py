@@ -29,8 +29,9 @@ def pad_left_keep(c: str | Column, width: int) -> Column:
 
 
 def lender_code(c: str | Column) -> Column:
-    """Lender code as 3-digit text (e.g. 7 -> '007')."""
-    return F.lpad(col_(c).cast("string"), 3, "0")
+    """Lender code as text of at least 3 digits (7 -> '007'); longer codes stay whole."""
+    s = col_(c).cast("string")
+    return F.when(F.length(s) < 3, F.lpad(s, 3, "0")).otherwise(s)
 
 
 def period_index(year: str | Column, month: str | Column) -> Column:

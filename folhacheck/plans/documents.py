@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folhacheck.functions import documents as D
-from folhacheck.functions.text import period_text
+from folhacheck.functions.text import blank_to_null, period_text
 from folhacheck.operators import shred
 from folhacheck.operators.keys import first_per_group
 
@@ -197,10 +197,9 @@ def contribution_totals_per_entity(events: DataFrame, contents: DataFrame, year:
     b = (bases.groupBy("EntityCode", "indApuracao")
          .agg((F.coalesce(F.sum("vrSalFam"), F.lit(0)) + F.coalesce(F.sum("vrSalMat"), F.lit(0)))
               .alias("FamilyMaternity")))
-    j = a.join(b, ["EntityCode", "indApuracao"], "full")
-    return j.select("EntityCode", "indApuracao",
-                    F.coalesce(F.col("Contributions"), F.lit(0)).cast("decimal(28,2)").alias("Contributions"),
-                    F.coalesce(F.col("FamilyMaternity"), F.lit(0)).cast("decimal(28,2)").alias("FamilyMaternity"))
+    both = a.unionByName(b, allowMissingColumns=True).withColumn("indApuracao", blank_to_null("indApuracao"))
+    return both.groupBy("EntityCode", "indApuracao").agg(  # a grouping, unlike a join, also brings null periods together
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in ("Contributions", "FamilyMaternity")])
 
 
 # Every itensRemun of a parsed pay document, in document order, with its

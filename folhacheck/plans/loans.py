@@ -62,8 +62,14 @@ def approx_instalment_quantiles(loans: DataFrame, accuracy: int = 10000) -> Data
 
 
 def _round2(num, den, precision: int = 18):
-    """num/den rounded half up to 2 places; 0 when den is 0 or null."""
-    q = F.round(num.cast("decimal(38,6)") / den.cast("decimal(20,0)"), 2)
+    """num/den rounded half up to 2 places; 0 when den is 0 or null.
+
+    Computed in whole hundredths, (200 * num + den) div (2 * den), because a
+    decimal quotient is itself rounded and would then be rounded twice.
+    """
+    above = F.abs(num.cast("decimal(24,2)") * 200).cast("decimal(30,0)") + den.cast("decimal(20,0)")
+    below = (den.cast("decimal(20,0)") * 2).cast("decimal(22,0)")
+    q = F.signum(num) * ((above - above % below) / below).cast("decimal(20,0)").cast("decimal(22,2)") / 100
     return F.when(F.coalesce(den, F.lit(0)) == 0, F.lit(0)).otherwise(q).cast(f"decimal({precision},2)")
 
 

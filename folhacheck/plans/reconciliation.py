@@ -139,7 +139,7 @@ def _declaration_docs(events, contents, w, year, month, source: str, require_tag
     content = F.col("Content")
     incomplete = D.looks_incomplete("Content") if keep_bad else F.lit(False)
     main_hint = content.contains(_HINTS[main_type])
-    term_hint = (content.contains("<descFolha>") | content.contains("<sucessaoVinc>")) if require_tags else F.lit(True)
+    term_hint = (content.contains("descFolha") | content.contains("sucessaoVinc")) if require_tags else F.lit(True)
     # Pushed into the scan: what any wanted document contains (a termination
     # document yields nothing without its evtDeslig element).
     literals = [_HINTS[main_type]] + (["descFolha", "sucessaoVinc"] if require_tags else ["evtDeslig"])
@@ -296,7 +296,8 @@ def reconcile_three_status_fund_bases(loans, events, contents, year, month) -> D
     """Three statuses against fund-base credits of enrolments that hold loans."""
     w = R.loan_side(loans, events, year, month)
     ev = _period_events(events, 47, year, month, statuses=[0, 6, 7])
-    holders = w.select(F.col("Year").alias("RelatedYear"), F.col("Month").alias("RelatedMonth"),
+    # Every loan of the period counts here, also one whose establishment is not registered.
+    holders = R.loan_side(loans, events, year, month, map_entity=False).select(F.col("Year").alias("RelatedYear"), F.col("Month").alias("RelatedMonth"),
                        "BusinessKey").distinct()
     ev = ev.join(holders, ["RelatedYear", "RelatedMonth", "BusinessKey"], "left_semi")
     d = docs_.documents_of(ev, contents, None, types=[47], year=year, month=month)

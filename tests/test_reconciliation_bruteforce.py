@@ -360,7 +360,7 @@ def three_status_brute_force(root, year, month, source="pay"):
          if (r["Year"], r["Month"]) == (year, month) and pad(r["NumeroInscricaoEstabelecimento"], 14) in reg]
     entities = {reg[pad(r["NumeroInscricaoEstabelecimento"], 14)]["EntityCode"] for r in w}
     e_rows = []
-    holders = {r["Matricula"] for r in w}
+    holders = {r["Matricula"] for r in loans if (r["Year"], r["Month"]) == (year, month)}
     for ev in events:
         if (source == "fund_base" and ev["EventTypeEnum"] == 47 and ev["EventStatusEnum"] in (0, 6, 7)
                 and ev["BusinessKey"] in holders and (ev["RelatedYear"], ev["RelatedMonth"]) == (year, month)):
