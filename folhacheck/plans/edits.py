@@ -120,8 +120,11 @@ def replace_documents(contents: DataFrame, rewritten: DataFrame) -> DataFrame:
     other = contents.filter(~is_doc | F.col("ContentReferenceEnum").isNull())
     new_ids = rewritten.select("ReferenceId").distinct()
     kept = contents.filter(is_doc).join(new_ids, "ReferenceId", "left_anti")
-    # An event may hold a second document that cannot be read and so was not rewritten: it stays as it is.
-    unread = contents.filter(is_doc).join(new_ids, "ReferenceId", "left_semi").filter(
+    # An event may hold a further document that cannot be read and so was not rewritten: it stays as it is.
+    new = rewritten.groupBy("ReferenceId").agg(F.count("*").alias("_new"))
+    held = contents.filter(is_doc).join(new, "ReferenceId").groupBy("ReferenceId", "_new").agg(F.count("*").alias("_held"))
+    partly = held.filter(F.col("_held") > F.col("_new")).select("ReferenceId")
+    unread = contents.filter(is_doc).join(partly, "ReferenceId", "left_semi").filter(
         docedit.rewrite(F.col("Content"), docedit.no_edits(), "keep_first").isNull())
     added = rewritten.select("ReferenceId", F.lit(0).cast("int").alias("ContentReferenceEnum"), "Content")
     return other.unionByName(kept).unionByName(unread.select(*contents.columns)).unionByName(added.select(*contents.columns))
