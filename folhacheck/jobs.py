@@ -222,6 +222,11 @@ def reconcile_pay_vs_loans(spark, root, year=YEAR, month=MONTH, main_entity="",
                                   entity, "pay", True)
 
 
+def explain_divergent_rows(spark, root, year=YEAR, month=MONTH, main_entity="", entity=""):
+    """Which of lender, contract and amount is missing or differs in each divergent row of the pay reconciliation."""
+    return Rc.explain_divergent_rows(reconcile_pay_vs_loans(spark, root, year, month, main_entity, entity))
+
+
 def reconcile_fund_bases_vs_loans(spark, root, year=YEAR, month=MONTH, main_entity="", entity="",
                                   out_dir: str | None = None):
     """Fund-base reconciliation of one period, written like ``reconcile_pay_vs_loans``."""

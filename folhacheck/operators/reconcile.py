@@ -7,6 +7,8 @@ generated code after the join.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ OK = "OK"
 LOAN_LARGER = "OK com diferença de valor"
 LOAN_SMALLER = "Erro no valor parcela"
 DIVERGENT = "Dados Divergente"
-TOLERANCE = 0.01
+TOLERANCE = Decimal("0.01")
 
 
 def loan_side(loans: DataFrame, events: DataFrame, year: int | None = None, month: int | None = None,

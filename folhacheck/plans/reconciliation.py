@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folhacheck.functions import documents as D
@@ -258,6 +258,29 @@ def reconcile_and_write(loans, events, contents, out_dir: str, year=None, month=
     return out.select(*SIX_STATUS_COLUMNS)
 
 
+def explain_divergent_rows(rows: DataFrame) -> DataFrame:
+    """Rows of a six-status reconciliation that diverge, with the values at fault in ``Detalhe``.
+
+    Values missing on the loan side are named first, then values missing in
+    the declaration, and only where all are present those that differ. Empty
+    text is a value.
+    """
+    names = {"financeira": "Financeira", "contrato": "Contrato", "valor": "Parcela"}
+
+    def named(test) -> Column:
+        return F.concat_ws(", ", *[F.when(test(c), F.lit(name)) for name, c in names.items()])
+
+    loan = named(lambda c: F.col(f"A_{c}").isNull())
+    declared = named(lambda c: F.col(f"E_{c}").isNull())
+    differ = named(lambda c: F.abs(F.col(f"A_{c}") - F.col(f"E_{c}")) > R.TOLERANCE if c == "Parcela" else F.col(f"A_{c}") != F.col(f"E_{c}"))
+    detail = (F.when(loan != "", F.concat(F.lit("Consignado sem ("), loan, F.lit(")")))
+              .when(declared != "", F.concat(F.lit("eSocial sem ("), declared, F.lit(")")))
+              .otherwise(F.concat(F.lit("Divergente ("), differ, F.lit(")"))))
+    return rows.filter(F.col("Status") == R.DIVERGENT).select(
+        "EventId", "EntityCode", "BusinessKey", "A_Financeira", "E_Financeira", "A_Contrato", "E_Contrato", "A_Parcela",
+        "E_Parcela", detail.alias("Detalhe"))
+
+
 def reconcile_pay_vs_loans(loans, events, contents, year, month, main_entity=None, entity=None) -> DataFrame:
     return reconcile_declarations(loans, events, contents, year, month, main_entity, entity, "pay", True)
 
