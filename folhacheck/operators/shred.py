@@ -136,7 +136,7 @@ def termination_items(docs: DataFrame, rubrics: tuple[str, ...] | None = LOAN_RU
         _cut(F.col("r.codRubr"), 10).alias("Rubrica"),
         _money(F.col("r.vrRubr")).alias("ValorParcela"),
         _cut(F.col("r.instFinanc"), 10).alias("Financeira"),
-        _cut(F.col("r.nrDoc"), 50).alias("Contrato"),
+        F.col("r.nrDoc").alias("Contrato"),
         "Transfer",
         *keep, *_error_col(keep_bad),
     )
@@ -177,7 +177,7 @@ def fund_base_credits(docs: DataFrame, keep: list[str] | None = None, keep_bad:
         _cut(F.col("r.matricula"), 50).alias("BusinessKey"),
         _cut(F.col("r.nrInsc"), 14).alias("CnpjCno"),
         _cut(F.col("r.instFinanc"), 10).alias("Financeira"),
-        _cut(F.col("r.nrContrato"), 50).alias("Contrato"),
+        F.col("r.nrContrato").alias("Contrato"),
         _money(F.col("r.vreConsignado")).alias("ValorParcela"),
         *keep, *_error_col(keep_bad),
     )
@@ -292,6 +292,6 @@ def declaration_rows(docs: DataFrame, keep: list[str] | None = None, keep_bad: b
         _cut(F.col("r.codRubr"), 10).alias("Rubrica"),
         _money(F.col("r.vrRubr")).alias("ValorParcela"),
         _cut(F.col("r.instFinanc"), 10).alias("Financeira"),
-        _cut(F.col("r.nrDoc"), 50).alias("Contrato"),
+        F.col("r.nrDoc").alias("Contrato"),
         *keep, *_error_col(keep_bad),
     )
