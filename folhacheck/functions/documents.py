@@ -107,6 +107,20 @@ def parsed_ok(doc: Column) -> Column:
     return doc.isNotNull() & doc[CORRUPT].isNull()
 
 
+def well_formed(content: str | Column) -> Column:
+    """True for text that parses and holds nothing but blanks, comments and instructions after its root element.
+
+    The parser stops at the end of the root, so what follows is checked in the
+    text: the root's first closing tag must be the end (an event document's
+    root does not occur inside itself).
+    """
+    c = F.col(content) if isinstance(content, str) else content
+    plain = F.regexp_replace(c, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", "")
+    closing = F.call_function("instr", plain, F.concat(F.lit("</"), root_tag(c)))
+    end = F.when(closing > 0, F.substr(plain, closing)).otherwise(plain)
+    return parsed_ok(parse(c, WELLFORMED_SCHEMA)) & F.when(closing > 0, end.rlike(r"^</[^<>]*>\s*$")).otherwise(end.rlike(r"/>\s*$"))
+
+
 def root_tag(content: str | Column) -> Column:
     c = F.col(content) if isinstance(content, str) else content
     return F.regexp_extract(c, _ROOT_TAG, 1)
@@ -131,7 +145,7 @@ def document_check(content: str | Column) -> tuple[Column, Column]:
     """
     c = F.col(content) if isinstance(content, str) else content
     blank = c.isNull() | (F.trim(c) == "")
-    ok = parsed_ok(parse(c, WELLFORMED_SCHEMA))
+    ok = F.coalesce(well_formed(c), F.lit(False))
     root_ok = root_local_name(c) == "eSocial"
     reason = (
         F.when(blank, F.lit("blank"))

@@ -21,6 +21,7 @@ from folhacheck.plans import edits as Ed
 from folhacheck.plans import events as Ev
 from folhacheck.plans import listings as Li
 from folhacheck.plans import loans as Lo
+from folhacheck.plans import monthly as Mo
 from folhacheck.plans import reconciliation as Rc
 from folhacheck.session import run_folder
 from folhacheck.sources import event_documents as Se
@@ -47,8 +48,7 @@ def repeated_loan_imports(spark, root):
 
 
 def loan_group_sequence(spark, root):
-    return Lo.loan_group_sequence(_t(spark, root).worker_credit).select(
-        "Id", "Matricula", "Year", "Month", "GroupSize", "Seq")
+    return Lo.loan_group_sequence(_t(spark, root).worker_credit.select("Id", "Matricula", "Year", "Month"))
 
 
 def approx_workers_per_entity_month(spark, root):
@@ -81,6 +81,11 @@ def loan_termination_status(spark, root, rule: str = "chronological"):
     return Lo.loan_termination_status(t.worker_credit, t.declared_event, rule)
 
 
+def period_rule_disagreements(spark, root):
+    t = _t(spark, root)
+    return Lo.period_rule_disagreements(t.worker_credit, t.declared_event)
+
+
 def loans_missing_payroll_entry(spark, root, year=YEAR, month=MONTH):
     t = _t(spark, root)
     return Lo.loans_missing_payroll_entry(t.worker_credit, t.employee, t.allowance_object, t.allowance, year, month)
@@ -201,6 +206,11 @@ def contribution_totals_per_entity(spark, root, year=YEAR, month=None):
     return Dc.contribution_totals_per_entity(t.declared_event, t.xml_content, year, month)
 
 
+def rejection_reasons(spark, root):
+    t = _t(spark, root)
+    return Dc.rejection_reasons(t.declared_event, t.xml_content)
+
+
 def duplicate_contents(spark, root):
     return Dc.duplicate_contents(_t(spark, root).xml_content)
 
@@ -252,9 +262,14 @@ def reconcile_three_status_fund_bases(spark, root, year=YEAR, month=MONTH):
     return Rc.reconcile_three_status_fund_bases(t.worker_credit, t.declared_event, t.xml_content, year, month)
 
 
+def reconcile_fund_bases_three_status_by_entity(spark, root, entity=HEAD_OFFICE, year=YEAR, month=MONTH):
+    t = _t(spark, root)
+    return Rc.reconcile_three_status_fund_bases(t.worker_credit, t.declared_event, t.xml_content, year, month, entity)
+
+
 def reconcile_entity_scope_inactivity(spark, root, entity=HEAD_OFFICE, year=YEAR, month=MONTH):
     t = _t(spark, root)
-    return Rc.reconcile_entity_scope_inactivity(spark, t.worker_credit, t.declared_event, t.xml_content, entity,
+    return Rc.reconcile_entity_scope_inactivity(t.worker_credit, t.declared_event, t.xml_content, entity,
                                                 year, month)
 
 
@@ -289,7 +304,7 @@ def declarations_without_loan(spark, root, year=YEAR, month=MONTH):
     return Rc.declarations_without_loan(t.worker_credit, t.declared_event, t.xml_content, year, month)
 
 
-def reconcile_all_periods(spark, root, out_dir: str | None = None, periods_per_job: int = 6):
+def reconcile_all_periods(spark, root, out_dir: str | None = None, periods_per_job: int = 12):
     """Pay reconciliation of every period in the loans, written partitioned by period.
 
     Periods are written in groups, each group one atomic write job; a rerun
@@ -300,6 +315,25 @@ def reconcile_all_periods(spark, root, out_dir: str | None = None, periods_per_j
     return Rc.reconcile_all_periods(t.worker_credit, t.declared_event, t.xml_content, out, periods_per_job)
 
 
+# ------------------------------------------------------------------ monthly work
+
+def trace_loan_month(spark, root, year=YEAR, month=MONTH):
+    t = _t(spark, root)
+    return Mo.trace_loan_month(t.worker_credit, t.declared_event, t.xml_content, t.allowance_object, t.allowance, t.employee, year, month)
+
+
+def lender_settlement(spark, root):
+    t = _t(spark, root)
+    return Mo.lender_settlement(t.worker_credit, t.declared_event, t.xml_content)
+
+
+def process_loan_month(spark, root, year=YEAR, month=MONTH, out_dir: str | None = None):
+    """Payroll entries, pending pay documents and reconciliation of one month, written under ``out_dir``."""
+    t = _t(spark, root)
+    return Mo.process_loan_month(t.worker_credit, t.declared_event, t.xml_content, t.employee, t.allowance, t.payroll_object,
+                                 t.payment_type, t.allowance_object, out_dir or run_folder(spark, "process_loan_month"), year, month)
+
+
 # ------------------------------------------------------------------ listings
 
 def payroll_entry_listing(spark, root, since="2024-01-01 00:00:00"):
@@ -320,39 +354,49 @@ def user_access_listing(spark, root, fragment="|"):
 
 # ------------------------------------------------------------------ edits
 
-def enrich_pay_documents(spark, root, ids: DataFrame | None = None, mode: str = "enrich"):
+def enrich_pay_documents(spark, root, ids: DataFrame | None = None, mode: str = "enrich", out_dir: str | None = None):
     """Enrich the listed pay events (default: every event, of which the pending
     pay events are the targets); writes the new content table and a report of
     targets whose document does not parse."""
     t = _t(spark, root)
-    out = run_folder(spark, f"enrich_pay_documents_{mode}")
+    out = out_dir or run_folder(spark, f"enrich_pay_documents_{mode}")
     result = Ed.write_table(Ed.enrich_plan(spark, t.declared_event, t.xml_content, t.worker_credit, ids, mode),
                             os.path.join(out, "result"))
     written = result.filter(F.col("Reason").isNull()).select("ReferenceId", "Content")
     Ed.write_table(Ed.replace_documents(t.xml_content, written), os.path.join(out, "xml_content"))
-    return written
+    return Ed.one_per_event(written)
+
 
+def enrich_reference_mode(spark, root, ids: DataFrame | None = None, out_dir: str | None = None):
+    return enrich_pay_documents(spark, root, ids, mode="reference", out_dir=out_dir)
 
-def enrich_reference_mode(spark, root, ids: DataFrame | None = None):
-    return enrich_pay_documents(spark, root, ids, mode="reference")
+
+def warn_deductions_without_credit(spark, root, ids: DataFrame | None = None, out_dir: str | None = None):
+    """Write a warning into pending pay documents at each deduction without a loan; targets are chosen as in ``enrich_pay_documents``."""
+    t = _t(spark, root)
+    out = out_dir or run_folder(spark, "warn_deductions_without_credit")
+    result = Ed.write_table(Ed.warning_plan(spark, t.declared_event, t.xml_content, t.worker_credit, ids), os.path.join(out, "result"))
+    written = result.filter(F.col("Reason").isNull()).select("ReferenceId", "Content")
+    Ed.write_table(Ed.replace_documents(t.xml_content, written), os.path.join(out, "xml_content"))
+    return Ed.one_per_event(written)
 
 
-def keep_first_deduction(spark, root):
+def keep_first_deduction(spark, root, out_dir: str | None = None):
     """Repair documents with repeated deduction entries and reset their events."""
     t = _t(spark, root)
-    out = run_folder(spark, "keep_first_deduction")
+    out = out_dir or run_folder(spark, "keep_first_deduction")
     repaired = Ed.write_table(Ed.keep_first_plan(t.declared_event, t.xml_content), os.path.join(out, "repaired"))
     ids = repaired.select(F.col("EventId").alias("Id"))
     contents = Ed.replace_documents(t.xml_content, repaired.select(F.col("EventId").alias("ReferenceId"), "Content"))
     Ed.write_table(Ed.purge_byproduct_contents(contents, ids), os.path.join(out, "xml_content"))
     Ed.write_table(Ed.reset_status(t.declared_event, ids), os.path.join(out, "declared_event"))
-    return repaired
+    return Ed.one_per_event(repaired, "EventId")
 
 
-def reset_events(spark, root, ids: DataFrame | None = None):
+def reset_events(spark, root, ids: DataFrame | None = None, out_dir: str | None = None):
     """Reset rejected events (default: all listed = every event) for reprocessing."""
     t = _t(spark, root)
-    out = run_folder(spark, "reset_events")
+    out = out_dir or run_folder(spark, "reset_events")
     new_events, changed = Ed.reset_events_plan(spark, t.declared_event, ids)
     new_events = Ed.write_table(new_events, os.path.join(out, "declared_event"))
     changed = Ed.write_table(changed, os.path.join(out, "changed"))
@@ -365,42 +409,42 @@ def reset_events(spark, root, ids: DataFrame | None = None):
     return new_events
 
 
-def purge_byproduct_contents(spark, root, ids: DataFrame | None = None):
+def purge_byproduct_contents(spark, root, ids: DataFrame | None = None, out_dir: str | None = None):
     """Remove receipts and returns of the given events (default: every rejected event)."""
     t = _t(spark, root)
     if ids is None:
         ids = t.declared_event.filter(F.col("EventStatusEnum") == 7).select("Id")
-    out = run_folder(spark, "purge_byproduct_contents")
+    out = out_dir or run_folder(spark, "purge_byproduct_contents")
     return Ed.write_table(Ed.purge_byproduct_contents(t.xml_content, ids), os.path.join(out, "xml_content"))
 
 
-def delete_loan_rows(spark, root, enrolment=ENROLMENT, year=2024, month=1):
+def delete_loan_rows(spark, root, enrolment=ENROLMENT, year=2024, month=1, out_dir: str | None = None):
     t = _t(spark, root)
-    out = run_folder(spark, "delete_loan_rows")
+    out = out_dir or run_folder(spark, "delete_loan_rows")
     new = Ed.write_table(Ed.delete_loan_rows(t.worker_credit, enrolment, year, month), os.path.join(out, "worker_credit"))
     return new.select("Id", "Matricula", "Year", "Month")
 
 
-def set_rubric_for_keys(spark, root, rubric="16966", enrolments=(ENROLMENT,), months=(1, 2, 3), year=2024):
+def set_rubric_for_keys(spark, root, rubric="16966", enrolments=(ENROLMENT,), months=(1, 2, 3), year=2024, out_dir: str | None = None):
     t = _t(spark, root)
-    out = run_folder(spark, "set_rubric_for_keys")
+    out = out_dir or run_folder(spark, "set_rubric_for_keys")
     new = Ed.write_table(Ed.set_rubric_for_keys(t.worker_credit, rubric, enrolments, months, year),
                          os.path.join(out, "worker_credit"))
     return new.select("Id", "Matricula", "Year", "Month", "Rubrica")
 
 
-def rubric_assignment_by_multiplicity(spark, root, default="16965"):
+def rubric_assignment_by_multiplicity(spark, root, default="16965", out_dir: str | None = None):
     t = _t(spark, root)
-    out = run_folder(spark, "rubric_assignment_by_multiplicity")
+    out = out_dir or run_folder(spark, "rubric_assignment_by_multiplicity")
     new, changed = Ed.rubric_assignment_by_multiplicity(t.worker_credit, default)
     new = Ed.write_table(new, os.path.join(out, "worker_credit"))
     Ed.write_table(changed, os.path.join(out, "changed"))
     return new.select("Id", "Matricula", "Year", "Month", "Contrato", "Rubrica")
 
 
-def replace_payroll_loan_entries(spark, root, year=YEAR, month=MONTH):
+def replace_payroll_loan_entries(spark, root, year=YEAR, month=MONTH, out_dir: str | None = None):
     t = _t(spark, root)
-    out = run_folder(spark, "replace_payroll_loan_entries")
+    out = out_dir or run_folder(spark, "replace_payroll_loan_entries")
     new, report = Ed.replace_payroll_loan_entries(t.worker_credit, t.employee, t.allowance, t.payroll_object,
                                                   t.payment_type, t.allowance_object, year, month)
     new = Ed.write_table(new, os.path.join(out, "allowance_object"))
@@ -408,18 +452,34 @@ def replace_payroll_loan_entries(spark, root, year=YEAR, month=MONTH):
     return new
 
 
-def replace_payroll_loan_entries_reference(spark, root, year=YEAR, month=MONTH):
+def replace_payroll_loan_entries_reference(spark, root, year=YEAR, month=MONTH, out_dir: str | None = None):
     t = _t(spark, root)
-    out = run_folder(spark, "replace_payroll_loan_entries_reference")
+    out = out_dir or run_folder(spark, "replace_payroll_loan_entries_reference")
     new = Ed.replace_payroll_loan_entries_reference(t.worker_credit, t.employee, t.allowance, t.payroll_object,
                                                     t.payment_type, t.allowance_object, year, month)
     return Ed.write_table(new, os.path.join(out, "allowance_object"))
 
 
-def revoke_access_links(spark, root, fragment="|", codes=None):
+def _payroll_edit(plan, report: str, spark, root, year, month, out_dir):
+    t = _t(spark, root)
+    out = out_dir or run_folder(spark, plan.__name__)
+    new, rows = plan(t.worker_credit, t.employee, t.allowance, t.payroll_object, t.payment_type, t.allowance_object, year, month)
+    Ed.write_table(rows, os.path.join(out, report))
+    return Ed.write_table(new, os.path.join(out, "allowance_object"))
+
+
+def update_changed_payroll_entries(spark, root, year=YEAR, month=MONTH, out_dir: str | None = None):
+    return _payroll_edit(Ed.update_changed_payroll_entries, "resolved_batch", spark, root, year, month, out_dir)
+
+
+def replace_payroll_entries_keep_unresolved(spark, root, year=YEAR, month=MONTH, out_dir: str | None = None):
+    return _payroll_edit(Ed.replace_payroll_entries_keep_unresolved, "unresolved_batch", spark, root, year, month, out_dir)
+
+
+def revoke_access_links(spark, root, fragment="|", codes=None, out_dir: str | None = None):
     """Defaults: users whose name holds '|', entities of the first half of the entity codes."""
     t = _t(spark, root)
-    out = run_folder(spark, "revoke_access_links")
+    out = out_dir or run_folder(spark, "revoke_access_links")
     codes = list(codes) if codes is not None else ["10007", "12335", "16711", "21289", "25934"]
     new = Ed.revoke_access_links(spark, t.user_entity, t.app_user, t.entity, fragment, codes)
     return Ed.write_table(new, os.path.join(out, "user_entity"))

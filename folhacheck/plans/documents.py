@@ -133,14 +133,18 @@ aggregate(coalesce(doc.evtRemun.dmDev, array()), named_struct('items', 0, 'with'
 
 
 def deduction_item_counts(events: DataFrame, contents: DataFrame) -> DataFrame:
-    """Per pay document: items, items with a deduction, deductions and payments (dmDev)."""
+    """Per pay event: items, items with a deduction, deductions and payments (dmDev) of its document.
+
+    Where an event has several documents, the one with the most items counts.
+    """
     docs = documents_of(select_events(events, 8), contents, None, ("Id",), types=[8])
     p = D.with_parsed(docs, D.PAY_SCHEMA)
     c = p.select("EventId", F.expr(ITEM_COUNTS).alias("c"),
                  F.size(F.coalesce(F.col("doc.evtRemun.dmDev"), F.array())).alias("Payments"))
-    return c.select("EventId", F.col("c.items").cast("int").alias("Items"),
-                    F.col("c.with").cast("int").alias("ItemsWithDeduction"),
-                    F.col("c.desc").cast("int").alias("Deductions"), F.col("Payments").cast("int"))
+    counts = c.select("EventId", F.struct(
+        F.col("c.items").cast("int").alias("Items"), F.col("c.with").cast("int").alias("ItemsWithDeduction"),
+        F.col("c.desc").cast("int").alias("Deductions"), F.col("Payments").cast("int")).alias("n"))
+    return counts.groupBy("EventId").agg(F.max("n").alias("n")).select("EventId", "n.*")
 
 
 def _max_deductions_expr(any_child: bool) -> str:
@@ -165,7 +169,7 @@ def find_repeated_deductions(events: DataFrame, contents: DataFrame, any_child:
     p = D.with_parsed(docs, D.PAY_SCHEMA)
     m = p.withColumn("MaxDeductions", F.coalesce(F.expr(_max_deductions_expr(any_child)), F.lit(0)).cast("int"))
     return (m.filter(F.col("MaxDeductions") >= 2)
-            .select("EventId", "EntityCode", "RelatedYear", "RelatedMonth", "MaxDeductions").distinct())
+            .groupBy("EventId", "EntityCode", "RelatedYear", "RelatedMonth").agg(F.max("MaxDeductions").alias("MaxDeductions")))
 
 
 def transfer_terminations(events: DataFrame, contents: DataFrame) -> DataFrame:
@@ -174,8 +178,13 @@ def transfer_terminations(events: DataFrame, contents: DataFrame) -> DataFrame:
     docs = documents_of(ev, contents, "sucessaoVinc", types=[25])
     p = D.with_parsed(docs, D.TERMINATION_SCHEMA)
     p = p.filter(shred.has_succession(F.col("Content"), F.col("doc")))
+    # The element's usual place, or its text where it stands at another depth.
+    element = F.regexp_extract("Content", r"(?s)<(?:[\w.\-]+:)?sucessaoVinc(?:\s[^>]*)?>(.*?)</(?:[\w.\-]+:)?sucessaoVinc\s*>", 1)
+    number = F.regexp_extract(element, r"<(?:[\w.\-]+:)?nrInsc(?:\s[^>]*)?>([^<]*)<", 1)
+    successor = F.coalesce("doc.evtDeslig.infoDeslig.sucessaoVinc.nrInsc", F.when(number != "", number))
     return p.select("EventId", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth",
-                    F.col("doc.evtDeslig.infoDeslig.sucessaoVinc.nrInsc").alias("SuccessorInsc")).distinct()
+                    successor.alias("SuccessorInsc")).groupBy(
+                        "EventId", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth").agg(F.max("SuccessorInsc").alias("SuccessorInsc"))
 
 
 def contribution_totals_per_entity(events: DataFrame, contents: DataFrame, year: int,
@@ -267,6 +276,26 @@ def events_to_enrich(events: DataFrame, contents: DataFrame, loans: DataFrame, y
     return first.select(*keys, "instFinanc", "nrDoc")
 
 
+def rejection_reasons(events: DataFrame, contents: DataFrame) -> DataFrame:
+    """Per entity, event type, period and rejection code: events that had it, and those still rejected.
+
+    The codes come from the ``ocorrencia`` elements, at any depth, of rejection
+    returns that parse. An event counts once per code; a blank code is null.
+    """
+    returns = contents.filter((F.col("ContentReferenceEnum") == 2) & F.col("Content").contains("ocorrencia"))
+    sound = D.with_parsed(returns.select("ReferenceId", "Content"), D.WELLFORMED_SCHEMA)
+    plain = F.regexp_replace("Content", r"(?s)<!--.*?-->", "")
+    tag = r"(?:[\w.\-]+:)?ocorrencia"
+    found = F.regexp_extract_all(plain, F.lit(rf"(?s)<{tag}(?:\s[^>]*)?(?:/>|(?<!/)>.*?</{tag}\s*>)"), F.lit(0))
+    one = D.with_parsed(sound.select("ReferenceId", F.explode(found).alias("Content")), f"codigo string, descricao string, {D.CORRUPT} string")
+    codes = one.select(F.col("ReferenceId").alias("Id"), blank_to_null(F.trim("doc.codigo")).alias("Codigo"), F.col("doc.descricao").alias("Descricao"))
+    codes = codes.groupBy("Id", "Codigo").agg(F.max("Descricao").alias("Descricao"))
+    group = ["EntityCode", "EventTypeEnum", "RelatedYear", "RelatedMonth"]
+    return (events.select("Id", "EventStatusEnum", *group).join(codes, "Id").groupBy(*group, "Codigo")
+            .agg(F.count(F.lit(1)).alias("Events"), F.count(F.when(F.col("EventStatusEnum") == 7, 1)).alias("StillRejected"),
+                 F.max("Descricao").alias("Descricao")))
+
+
 def duplicate_contents(contents: DataFrame) -> DataFrame:
     """Content rows stored more than once for one event and kind, before a purge
     or a rewrite: Rows stored and Texts, the number of different texts among them.

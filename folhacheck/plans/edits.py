@@ -7,13 +7,14 @@ a new table folder. Applying an edit twice gives the same state as once.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folhacheck.functions import documents as D
-from folhacheck.functions.text import LOAN_RUBRICS, lender_code
+from folhacheck.functions.text import LOAN_RUBRICS, lender_code, period_text
 from folhacheck.operators import docedit
 from folhacheck.operators.keys import id_list, value_list, with_group_size
 from folhacheck.plans import documents as docs_
@@ -34,6 +35,23 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_period(df: DataFrame, path: str, year: int | None, month: int | None, period: Sequence[str]) -> DataFrame:
+    """Write the rows of one period as its partition of a table and return them read back.
+
+    ``period`` names the year and month columns. Only that partition is
+    replaced, even by no rows at all. Without a year and month ``df`` holds
+    every period and becomes the whole table.
+    """
+    if (year is None) != (month is None):
+        raise ValueError("give both year and month, or neither")
+    if year is None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*period).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    folder = os.path.join(path, f"{period[0]}={year}", f"{period[1]}={month}")
+    back = write_table(df.drop(*period), folder)
+    return back.withColumns({period[0]: F.lit(year), period[1]: F.lit(month)}).select(*df.columns)
+
+
 # ---------------------------------------------------------------- documents
 
 def ids_frame(spark, ids: str | DataFrame) -> DataFrame:
@@ -107,6 +125,47 @@ def enrich_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame,
     return out.unionByName(bad).withColumn("Reason", reason)
 
 
+DEDUCTION_ITEMS = """
+flatten(transform(coalesce(doc.evtRemun.dmDev, array()), d ->
+  flatten(transform(coalesce(d.infoPerApur.ideEstabLot, array()), e ->
+    flatten(transform(coalesce(e.remunPerApur, array()), r ->
+      transform(filter(coalesce(r.itensRemun, array()), i -> size(i.descFolha) > 0), i ->
+        named_struct('matricula', upper(coalesce(r.matricula, '')), 'rubric', coalesce(i.codRubr, '')))))))))
+"""
+
+
+def warning_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame, ids: str | DataFrame | None) -> DataFrame:
+    """Pending pay documents with a warning at each loan deduction for which no loan exists.
+
+    Columns as in ``enrich_plan``: ReferenceId, Content and Reason (set, with a
+    null Content, where a target's document does not parse). A deduction has a
+    loan if enrolment (case ignored), rubric and the event's period agree.
+    """
+    workspace(spark)
+    docs = _target_docs(spark, events, contents, ids)
+    ok = D.parsed_ok(F.col("doc"))
+    staged = (D.with_parsed(docs, D.PAY_SCHEMA, keep_bad=True)
+              .select("EventId", period_text("RelatedYear", "RelatedMonth").alias("Competencia"), ok.alias("_ok"),
+                      F.when(ok, F.array_distinct(F.expr(DEDUCTION_ITEMS))).alias("_items")).checkpoint())
+    items = staged.select("EventId", "Competencia", F.explode("_items").alias("i")).select("EventId", "Competencia", "i.*")
+    known = loans.select(F.upper("Matricula").alias("matricula"), F.col("Rubrica").alias("rubric"), "Competencia")
+    none = F.lit(None).cast("string")
+    lacking = (items.join(known, ["matricula", "rubric", "Competencia"], "left_anti").groupBy("EventId")
+               .agg(F.sort_array(F.collect_set(F.struct("matricula", "rubric", none.alias("lender"), none.alias("contract")))).alias("edits")))
+    text = contents.filter(F.col("ContentReferenceEnum") == 0).select(F.col("ReferenceId").alias("EventId"), "Content")
+    out = lacking.join(text, "EventId").select(
+        F.col("EventId").alias("ReferenceId"), docedit.rewrite(F.col("Content"), F.col("edits"), "warn").alias("Content"))
+    bad = staged.filter(~F.col("_ok")).select(F.col("EventId").alias("ReferenceId"), none.alias("Content"))
+    return out.filter(F.col("Content").isNotNull()).unionByName(bad).withColumn(
+        "Reason", F.when(F.col("Content").isNull(), F.lit("document does not parse")))
+
+
+def one_per_event(documents: DataFrame, key: str = "ReferenceId") -> DataFrame:
+    """One row per event: of several rewritten documents, the one whose text sorts last."""
+    others = [c for c in documents.columns if c not in (key, "Content")]
+    return documents.groupBy(key, *others).agg(F.max("Content").alias("Content")).select(*documents.columns)
+
+
 def replace_documents(contents: DataFrame, rewritten: DataFrame) -> DataFrame:
     """New content table: event documents (type 0) of rewritten events replaced,
     every other row unchanged.
@@ -300,6 +359,68 @@ def replace_payroll_loan_entries_reference(loans, employees, allowances, objects
     return kept.select(*cols).unionByName(new.select(*cols))
 
 
+SLOT = ("pk", "id_allowance", "id_object", "id_type_payment")
+
+
+def update_changed_payroll_entries(loans, employees, allowances, objects, payment_types, entries,
+                                   year: int, month: int) -> tuple[DataFrame, DataFrame]:
+    """(new entry table with ``Change``, resolved batch with existing entry ids and amounts).
+
+    A slot is one enrolment, rubric, object and payment type. Amounts of the
+    batch that an entry of their slot already holds are met. The others, in
+    ascending order, replace the amounts of the slot's remaining entries by
+    ascending id, and what is left over becomes new entries. Nothing is
+    deleted, and a second run changes nothing.
+    """
+    slot = list(SLOT)
+    batch = resolved_batch(loans, employees, allowances, objects, payment_types, year, month).distinct()
+    held = entries.select(*slot, "id_allowance_object", F.col("money_2").alias("held"))
+    report = batch.join(held.withColumnsRenamed({"id_allowance_object": "ExistingId", "held": "ExistingAmount"}), slot, "left")
+    inside = held.join(batch.select(*slot).distinct(), slot, "left_semi")
+    same = held.withColumnRenamed("held", "money_2")
+    met = batch.join(same, [*slot, "money_2"]).groupBy(*slot, "money_2").agg(F.min("id_allowance_object").alias("id_allowance_object"))
+
+    def ranked(df: DataFrame, by: str) -> DataFrame:
+        return df.withColumn("rank", F.row_number().over(Window.partitionBy(*slot).orderBy(by)))
+
+    amounts = ranked(batch.join(met, [*slot, "money_2"], "left_anti"), "money_2")
+    free = ranked(inside.join(met, "id_allowance_object", "left_anti"), "id_allowance_object").drop("held")
+    dealt = amounts.join(free, [*slot, "rank"], "left").drop("rank")
+    updates = dealt.filter(F.col("id_allowance_object").isNotNull()).select("id_allowance_object", F.col("money_2").alias("amount"))
+    changed = F.col("amount").isNotNull()
+    kept = (entries.join(updates, "id_allowance_object", "left")
+            .withColumns({"money_2": F.coalesce("amount", "money_2"), "Change": F.when(changed, F.lit("updated"))})
+            .select(*entries.columns, "Change"))
+    new = dealt.filter(F.col("id_allowance_object").isNull()).drop("id_allowance_object")
+    added = _with_new_ids(new, entries, [*slot, "money_2"]).withColumns({"char_1": F.lit("ABM"), "Change": F.lit("inserted")})
+    return kept.unionByName(added, allowMissingColumns=True), report
+
+
+def replace_payroll_entries_keep_unresolved(loans, employees, allowances, objects, payment_types, entries,
+                                            year: int, month: int) -> tuple[DataFrame, DataFrame]:
+    """(new entry table, unresolved batch rows) of a pay-slip replacement that drops no batch row.
+
+    Loan entries of the enrolments in the batch give way to one entry per
+    batch row and employee. A row whose enrolment or rubric is unknown is kept
+    with null ids and its own ``Matricula`` and ``Rubrica``, for later repair.
+    """
+    batch = (loans.filter((F.col("Year") == year) & (F.col("Month") == month) & F.col("Rubrica").isNotNull())
+             .select("Matricula", "Rubrica", F.col("ValorParcela").cast("decimal(8,2)").alias("money_2"), F.lit(1).alias("_j")).distinct())
+    emp = employees.select(F.col("matricula").alias("Matricula"), F.col("id_enrollment").alias("pk"))
+    codes = allowances.select(F.col("code").alias("Rubrica"), "id_allowance")
+    # One row each of two fixed tables; their ids are null if the name is missing.
+    fixed = (objects.filter(F.col("object") == LOAN_OBJECT).agg(F.min("id_object").alias("id_object"), F.lit(1).alias("_j"))
+             .join(payment_types.filter(F.col("object") == "CONTRA_CHEQUE").agg(F.min("id_type_payment").alias("id_type_payment"), F.lit(1).alias("_j")), "_j"))
+    rows = batch.join(emp, "Matricula", "left").join(codes, "Rubrica", "left").join(F.broadcast(fixed), "_j", "left").drop("_j")
+    named = emp.join(batch, "Matricula", "left_semi").select("pk").distinct().withColumn("_scope", F.lit(True))
+    marked = _loan_entry_mask(entries, allowances).join(named, "pk", "left")
+    kept = marked.filter(~(F.col("_loan") & F.col("_scope").isNotNull())).select(*entries.columns)
+    added = _with_new_ids(rows, entries, ["Matricula", "Rubrica", "pk", "money_2"]).withColumn("char_1", F.lit("ABM"))
+    unresolved = rows.filter(F.col("pk").isNull() | F.col("id_allowance").isNull()).select("Matricula", "Rubrica", "money_2", "pk", "id_allowance")
+    new = kept.unionByName(added, allowMissingColumns=True)
+    return new.select(*entries.columns, "Matricula", "Rubrica"), unresolved
+
+
 # ---------------------------------------------------------------- access
 
 def revoke_access_links(spark: SparkSession, links: DataFrame, users: DataFrame, entities: DataFrame,

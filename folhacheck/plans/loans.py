@@ -194,6 +194,26 @@ def loan_termination_status(loans: DataFrame, events: DataFrame, rule: str = "ch
     return j.select("Id", "Matricula", "Year", "Month", "TerminationEventId", label.alias("Label"))
 
 
+def period_rule_disagreements(loans: DataFrame, events: DataFrame) -> DataFrame:
+    """Loans and accepted terminations of their enrolment on which four period rules disagree.
+
+    Each rule says whether the termination period counts as before the loan's:
+    in time order; by the number of month digits followed by the year; by the
+    same digits compared as text; or by year and month apart. Terminations
+    without a year or month are left out.
+    """
+    t = terminations(events).filter(F.col("TermYear").isNotNull() & F.col("TermMonth").isNotNull())
+    j = loans.join(t, loans["Matricula"] == t["TermKey"])
+    digits = [F.concat(F.col(m).cast("string"), F.col(y).cast("string")) for y, m in (("TermYear", "TermMonth"), ("Year", "Month"))]
+    rules = {"Chronological": termination_before("chronological", "TermYear", "TermMonth", "Year", "Month"),
+             "MonthFirstNumber": termination_before("month_first_number", "TermYear", "TermMonth", "Year", "Month"),
+             "MonthFirstText": digits[0] < digits[1],
+             "YearAndMonth": (F.col("Year") >= F.col("TermYear")) & (F.col("Month") > F.col("TermMonth"))}
+    out = j.select("Id", "TerminationEventId", "Matricula", "Year", "Month", F.col("TermYear").alias("TerminationYear"),
+                   F.col("TermMonth").alias("TerminationMonth"), *[rule.alias(name) for name, rule in rules.items()])
+    return out.filter(F.greatest(*rules) != F.least(*rules))
+
+
 def loans_missing_payroll_entry(loans: DataFrame, employees: DataFrame, entries: DataFrame,
                                 allowances: DataFrame, year: int, month: int) -> DataFrame:
     """Loans of a period whose enrolment has no payroll entry for the loan's rubric.

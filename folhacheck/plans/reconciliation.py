@@ -23,7 +23,7 @@ from folhacheck.operators import reconcile as R
 from folhacheck.operators import shred
 from folhacheck.operators.keys import first_per_group, latest_per_key, suffix_join
 from folhacheck.plans import documents as docs_
-from folhacheck.plans.edits import write_table
+from folhacheck.plans.edits import write_period, write_table
 from folhacheck.plans.events import employer_root, establishments_of_root
 from folhacheck.session import workspace
 
@@ -85,7 +85,7 @@ def _six_status_output(j: DataFrame, entity_from_event: bool, rubric: str, trans
     t = F.coalesce(F.col("w_Transfer"), F.lit(False)) if transfer else F.lit(False)
     status = R.six_status(t, has_event, inactive, F.col("w_Financeira"), F.col("e_Financeira"),
                           F.col("w_Contrato"), F.col("e_Contrato"), F.col("w_ValorParcela"), F.col("e_ValorParcela"))
-    entity = (F.coalesce("e_EntityCode", "w_EntityCode") if entity_from_event else F.col("w_EntityCode"))
+    entity = F.coalesce("w_EntityCode", "e_EntityCode") if entity_from_event else F.col("w_EntityCode")
     rub = {"prefer_event": F.coalesce("e_Rubrica", "w_Rubrica"), "loan": F.col("w_Rubrica"),
            "event": F.col("e_Rubrica")}[rubric]
     return j.select(
@@ -107,10 +107,24 @@ def _six_status_output(j: DataFrame, entity_from_event: bool, rubric: str, trans
     )
 
 
-def _with_inactivity(w: DataFrame, events: DataFrame) -> DataFrame:
-    terms = _for_loan_entities(docs_.select_events(events, 25, statuses=[6]), w, by_period=False)
-    first = R.earliest_earlier_termination(w, terms)
-    return w.join(first, "LoanId", "left")
+def _with_each_termination(w: DataFrame, events: DataFrame) -> DataFrame:
+    """Loan rows with the accepted terminations of their enrolment, a row for each.
+
+    Terminations of any period count, if declared by an entity that holds
+    loans in the loan's own period; ``InactiveYear`` and ``InactiveMonth`` name
+    the termination's period where it lies before the loan's, else they are null.
+    """
+    terms = docs_.select_events(events, 25, statuses=[6]).select(
+        F.col("BusinessKey").alias("_tk"), F.col("EntityCode").alias("_te"), F.col("RelatedYear").alias("_ty"),
+        F.col("RelatedMonth").alias("_tm"))
+    scope = w.select(F.col("Year").alias("_sy"), F.col("Month").alias("_sm"), F.col("EntityCode").alias("_se")).distinct()
+    found = (w.select("LoanId", "BusinessKey", "Year", "Month").join(terms, F.col("BusinessKey") == F.col("_tk"))
+             .join(scope, (F.col("Year") == F.col("_sy")) & (F.col("Month") == F.col("_sm")) & (F.col("_te") == F.col("_se")),
+                   "left_semi"))
+    before = period_index("_ty", "_tm") < period_index("Year", "Month")
+    found = found.select("LoanId", F.when(before, F.col("_ty")).alias("InactiveYear"),
+                         F.when(before, F.col("_tm")).alias("InactiveMonth"))
+    return w.join(found, "LoanId", "left")
 
 
 _HINTS = {8: "descFolha", 47: "eConsignado"}
@@ -192,7 +206,7 @@ def declaration_rows_of(w, events, contents, year, month, source: str = "pay", t
 def reconcile_rows(w: DataFrame, rows: DataFrame, events: DataFrame, source: str = "pay",
                    transfer_status: bool = True) -> DataFrame:
     """Join loan rows ``w`` with declaration rows (without parse errors) and give each row its status."""
-    w = _with_inactivity(w, events)
+    w = _with_each_termination(w, events)
     if transfer_status:
         tk = (rows.filter(F.col("Kind") == "transfer")
               .select(F.col("RelatedYear").alias("Year"), F.col("RelatedMonth").alias("Month"), "BusinessKey")
@@ -241,20 +255,22 @@ def reconcile_and_write(loans, events, contents, out_dir: str, year=None, month=
     document is parsed a single time and a retry restarts from them;
     ``rejected_documents``: event id, entity, period and reason of every
     read document that does not parse; ``results``: the reconciliation,
-    partitioned by RelatedYear and RelatedMonth (a rerun replaces only the
-    periods it produces). Returns the results read back.
+    partitioned, like the others, by period. A run of one period replaces
+    just that period in all four tables, also where it yields no rows; a run
+    of every period replaces them whole. Returns the run's results read back.
     """
     if source not in ("pay", "fund_base"):
         raise ValueError(f"unknown source: {source}")
-    w = write_table(R.loan_side(loans, events, year, month, main_entity, entity), os.path.join(out_dir, "loan_rows"))
-    rows = declaration_rows_of(w, events, contents, year, month, source, transfer_status, keep_bad=True)
-    rows = write_table(rows, os.path.join(out_dir, "declared_rows"))
+
+    def written(df: DataFrame, name: str, period=("RelatedYear", "RelatedMonth")) -> DataFrame:
+        return write_period(df, os.path.join(out_dir, name), year, month, period)
+
+    w = written(R.loan_side(loans, events, year, month, main_entity, entity), "loan_rows", ("Year", "Month"))
+    rows = written(declaration_rows_of(w, events, contents, year, month, source, transfer_status, keep_bad=True), "declared_rows")
     bad = F.col("ParseError").isNotNull()
-    write_table(rows.filter(bad).select("EventId", "EntityCode", "RelatedYear", "RelatedMonth",
-                                        F.col("ParseError").alias("Reason")).distinct(),
-                os.path.join(out_dir, "rejected_documents"))
-    rows = reconcile_rows(w, rows.filter(~bad).drop("ParseError"), events, source, transfer_status)
-    out = write_table(rows, os.path.join(out_dir, "results"), partition_by=["RelatedYear", "RelatedMonth"])
+    written(rows.filter(bad).select("EventId", "EntityCode", "RelatedYear", "RelatedMonth",
+                                    F.col("ParseError").alias("Reason")).distinct(), "rejected_documents")
+    out = written(reconcile_rows(w, rows.filter(~bad).drop("ParseError"), events, source, transfer_status), "results")
     return out.select(*SIX_STATUS_COLUMNS)
 
 
@@ -315,52 +331,42 @@ def reconcile_three_status_pay(loans, events, contents, year, month) -> DataFram
     return _three_status_output(R.full_outer(w, e))
 
 
-def reconcile_three_status_fund_bases(loans, events, contents, year, month) -> DataFrame:
-    """Three statuses against fund-base credits of enrolments that hold loans."""
-    w = R.loan_side(loans, events, year, month)
+def reconcile_three_status_fund_bases(loans, events, contents, year, month, entity_code: str | None = None) -> DataFrame:
+    """Three statuses against fund-base credits of enrolments that hold loans.
+
+    With ``entity_code`` only the loans of that head office, or of that
+    entity's establishments, and the credits of their enrolments are compared,
+    whichever entity declared them.
+    """
+    main, own = (None, None) if entity_code is None else (entity_code, None) if _is_head_office(loans, entity_code) else (None, entity_code)
+    w = R.loan_side(loans, events, year, month, main, own)
     ev = _period_events(events, 47, year, month, statuses=[0, 6, 7])
-    # Every loan of the period counts here, also one whose establishment is not registered.
-    holders = R.loan_side(loans, events, year, month, map_entity=False).select(F.col("Year").alias("RelatedYear"), F.col("Month").alias("RelatedMonth"),
-                       "BusinessKey").distinct()
+    # Every loan in scope counts here; only an entity's scope needs its establishment registered.
+    held = w if own else R.loan_side(loans, events, year, month, main, map_entity=False)
+    holders = held.select(F.col("Year").alias("RelatedYear"), F.col("Month").alias("RelatedMonth"), "BusinessKey").distinct()
     ev = ev.join(holders, ["RelatedYear", "RelatedMonth", "BusinessKey"], "left_semi")
     d = docs_.documents_of(ev, contents, None, types=[47], year=year, month=month)
     e = shred.fund_base_credits(d, keep=_KEEP).withColumn("Rubrica", F.lit("")).select(*EVENT_ROW_COLS)
     return _three_status_output(R.full_outer(w, e))
 
 
-def _head_office_flag(spark, loans: DataFrame, entity_code: str) -> DataFrame:
-    return loans.filter(F.col("MainEntityCode") == F.lit(entity_code)).select(F.lit(1).alias("_h")).limit(1)
-
-
-def scoped_events(spark, loans: DataFrame, events: DataFrame, entity_code: str) -> DataFrame:
-    """Events in the scope of an entity: by employer root when the entity is a
-    head office (it appears as MainEntityCode of some loan), else by EntityCode.
-
-    Both branches are planned and the flag frame (at most one row) switches
-    one of them off, so no value is collected to Spark's driver.
-    """
-    flag = _head_office_flag(spark, loans, entity_code)
-    root = (employer_root(events, entity_code).withColumn("_j", F.lit(1))
-            .join(flag.withColumn("_j", F.lit(1)), "_j", "left_semi").drop("_j"))
-    own = (spark.range(1).select(F.lit(entity_code).alias("EntityCode"), F.lit(1).alias("_j"))
-           .join(flag.withColumn("_j", F.lit(1)), "_j", "left_anti").drop("_j"))
-    by_root = events.join(root, events["LegalEntityDocument"] == root["Root"], "left_semi")
-    by_code = events.join(own, "EntityCode", "left_semi")
-    return by_root.unionByName(by_code)
+def _is_head_office(loans: DataFrame, entity_code: str) -> bool:
+    """Whether some loan of any period names the entity as its head office (reads until the first one)."""
+    return not loans.filter(F.col("MainEntityCode") == F.lit(entity_code)).select("MainEntityCode").isEmpty()
 
 
-def reconcile_entity_scope_inactivity(spark, loans, events, contents, entity_code: str, year: int,
+def reconcile_entity_scope_inactivity(loans, events, contents, entity_code: str, year: int,
                                       month: int) -> DataFrame:
     """Three-status pay reconciliation for one entity or head office; an earlier
     termination of the enrolment overrides all three statuses."""
-    flag = _head_office_flag(spark, loans, entity_code).withColumn("_j", F.lit(1))
-    w_all = R.loan_side(loans, events, year, month)
-    w_head = (w_all.filter(F.col("MainEntityCode") == F.lit(entity_code)).withColumn("_j", F.lit(1))
-              .join(flag, "_j", "left_semi").drop("_j"))
-    w_own = (w_all.filter(F.col("EntityCode") == F.lit(entity_code)).withColumn("_j", F.lit(1))
-             .join(flag, "_j", "left_anti").drop("_j"))
-    w = w_head.unionByName(w_own)
-    ev = _period_events(scoped_events(spark, loans, events, entity_code), 8, year, month, statuses=[0, 6, 7])
+    if _is_head_office(loans, entity_code):
+        w = R.loan_side(loans, events, year, month, main_entity=entity_code)
+        root = employer_root(events, entity_code)
+        scoped = events.join(root, events["LegalEntityDocument"] == root["Root"], "left_semi")
+    else:
+        w = R.loan_side(loans, events, year, month, entity=entity_code)
+        scoped = events.filter(F.col("EntityCode") == F.lit(entity_code))
+    ev = _period_events(scoped, 8, year, month, statuses=[0, 6, 7])
     d = docs_.documents_of(ev, contents, "descFolha", types=[8], year=year, month=month)
     e = shred.pay_deductions(d, keep=_KEEP).select(*EVENT_ROW_COLS)
     terms = docs_.select_events(events, 25, statuses=[6])
@@ -398,7 +404,8 @@ def _validation_join(loans, events, contents, year=None, month=None) -> DataFram
     """Loans and latest fund-base credits of every period, full outer joined on
     enrolment, contract and period, with the loans' terminations attached."""
     w = R.loan_side(loans, events, year, month, map_entity=False)
-    e = fund_base_event_rows(events, contents, w, year, month, entity_scope=False)
+    declared = events.filter(F.col("BusinessKey").isNotNull())
+    e = fund_base_event_rows(declared, contents, w, year, month, statuses=[6], max_status=None, entity_scope=False)
     return _joined_with_terminations(w, e, events)
 
 
@@ -419,9 +426,11 @@ def reconcile_validation_fund_bases(loans, events, contents) -> DataFrame:
     same = (F.col("w_Financeira") == F.col("e_Financeira")) & (F.col("w_Contrato") == F.col("e_Contrato"))
     validacao = (F.when(same, F.lit("OK")).when(F.col("e_EventId").isNull(), F.lit(R.NO_DECLARATION))
                  .otherwise(F.lit("Divergente ABM")))
-    valor = (F.when(F.col("w_ValorParcela").isNull() | F.col("e_ValorParcela").isNull(), F.lit(None).cast("string"))
+    valor = (F.when(F.col("w_ValorParcela").isNull(), F.lit("Consignado sem valor"))
+             .when(F.col("e_ValorParcela").isNull(), F.lit("eSocial sem valor"))
              .when(F.abs(F.col("e_ValorParcela") - F.col("w_ValorParcela")) <= R.TOLERANCE, F.lit("OK"))
-             .otherwise(F.lit("Divergente")))
+             .when(F.col("w_ValorParcela") > F.col("e_ValorParcela"), F.lit("Valor maior no consignado"))
+             .otherwise(F.lit("Valor maior no eSocial")))
     return j.select(*_validation_base(j), "TerminationYear", "TerminationMonth", validacao.alias("Validacao"),
                     valor.alias("StatusValor"))
 
@@ -470,7 +479,7 @@ def reconcile_head_office_fund_bases(loans, events, contents, main_entity: str,
                     _validation_with_inactivity(j).alias("Validacao"))
 
 
-def reconcile_all_periods(loans, events, contents, out_dir: str, periods_per_job: int = 6) -> DataFrame:
+def reconcile_all_periods(loans, events, contents, out_dir: str, periods_per_job: int = 12) -> DataFrame:
     """Pay reconciliation of every period present in the loans, in one table
     partitioned by period.
 
@@ -497,7 +506,10 @@ def reconcile_all_periods(loans, events, contents, out_dir: str, periods_per_job
         group = todo[i:i + periods_per_job]
         sel = spark.createDataFrame(group, "Year int, Month int")
         part = loans.join(F.broadcast(sel), ["Year", "Month"], "left_semi")
-        rows = reconcile_declarations(part, events, contents, None, None, None, None, "pay", True)
+        docs = contents
+        if set(docs_.PARTITION_COLUMNS) <= set(contents.columns):  # then only the group's partitions are read
+            docs = contents.filter(period_index("RelatedYear", "RelatedMonth").isin([y * 12 + m for y, m in group]))
+        rows = reconcile_declarations(part, events, docs, None, None, None, None, "pay", True)
         rows = rows.select(*ALL_PERIODS_COLUMNS)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("RelatedYear", "RelatedMonth").parquet(results))

@@ -31,6 +31,8 @@ EVENT_SCHEMA = ("Id bigint, EventTypeEnum int, EventStatusEnum int, EntityCode s
                 "OriginLegalDocument string, ToAnalyze boolean")
 
 
+#: Most files that one micro-batch reads.
+FILES_PER_BATCH = 1000
 CONTENT_SCHEMA = "ReferenceId bigint, ContentReferenceEnum int, Content string"
 
 
@@ -40,11 +42,11 @@ def document_validity(contents: DataFrame, ids: DataFrame | None = None) -> Data
     docs = contents.filter(F.col("ContentReferenceEnum") == 0)
     if ids is not None:
         docs = docs.join(ids.select(F.col("Id").alias("ReferenceId")), "ReferenceId", "left_semi")
-    ok = D.parsed_ok(D.parse("Content", D.WELLFORMED_SCHEMA))
+    ok = D.well_formed("Content")
     return docs.groupBy(F.col("ReferenceId").alias("Id")).agg(F.max(ok).alias("DocumentValid"))
 
 
-def current_versions_stream(spark: SparkSession, events_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def current_versions_stream(spark: SparkSession, events_dir: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming frame of the current version per key (update mode)."""
     stream = (spark.readStream.schema(EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(events_dir))
@@ -52,7 +54,7 @@ def current_versions_stream(spark: SparkSession, events_dir: str, files_per_trig
     return stream.filter(F.col("BusinessKey").isNotNull()).groupBy(*KEY).agg(best)
 
 
-def document_checks_stream(spark: SparkSession, documents_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def document_checks_stream(spark: SparkSession, documents_dir: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming frame of (ReferenceId, Valid) for each arriving event document.
 
     Stateless: every document is parsed once, when it arrives, and the result
@@ -60,11 +62,12 @@ def document_checks_stream(spark: SparkSession, documents_dir: str, files_per_tr
     """
     stream = (spark.readStream.schema(CONTENT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(documents_dir))
-    ok = D.parsed_ok(D.parse("Content", D.WELLFORMED_SCHEMA))
+    ok = D.well_formed("Content")
     return stream.filter(F.col("ContentReferenceEnum") == 0).select("ReferenceId", ok.alias("Valid"))
 
 
-def run(spark: SparkSession, events_dir: str, documents_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def run(spark: SparkSession, events_dir: str, documents_dir: str, out_dir: str, checkpoint_dir: str,
+        files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Process every file now in ``events_dir`` and ``documents_dir``, then return the current table.
 
     Two queries run: one keeps the current version per key as state and
@@ -84,10 +87,10 @@ def run(spark: SparkSession, events_dir: str, documents_dir: str, out_dir: str,
                       F.col("v.EventStatusEnum").alias("EventStatusEnum"))
          .write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}")))
 
-    versions = (current_versions_stream(spark, events_dir)
+    versions = (current_versions_stream(spark, events_dir, files_per_trigger)
                 .writeStream.outputMode("update").option("checkpointLocation", os.path.join(checkpoint_dir, "events"))
                 .foreachBatch(write_batch).trigger(availableNow=True).start())
-    checks = (document_checks_stream(spark, documents_dir)
+    checks = (document_checks_stream(spark, documents_dir, files_per_trigger)
               .writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", os.path.join(checkpoint_dir, "documents"))
               .option("path", os.path.join(out_dir, "document_checks")).trigger(availableNow=True).start())

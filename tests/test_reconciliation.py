@@ -132,10 +132,12 @@ def test_pay_statuses(tables):
     out = Rc.reconcile_pay_vs_loans(loans, events, contents, 2025, 1)
     assert tuple(out.columns) == Rc.SIX_STATUS_COLUMNS
     got = by_contract(out)
-    status = {k: r.Status for k, r in got.items()}
+    # M5 has two earlier terminations, and its loan a row for each.
+    assert sorted(r.Status for r in out.collect() if r.A_Contrato == "C5") == ["Inativo desde: 11/2024", "Inativo desde: 12/2024"]
+    status = {k: r.Status for k, r in got.items() if k != "C5"}
     assert status == {
         "C1": "OK", "C2": "OK com diferença de valor", "C3": "Erro no valor parcela", "C4": "Dados Divergente",
-        "C5": "Inativo desde: 11/2024", "C6": "Sem informação do APS", "C7": "Inativo – Transferência",
+        "C6": "Sem informação do APS", "C7": "Inativo – Transferência",
         "loan-without-contract-M8": "Sem informação do APS", "C10": "Sem informação do APS",
         "C9": "Dados Divergente", "C12": "OK",
     }
@@ -147,11 +149,12 @@ def test_pay_statuses(tables):
 
 def test_fund_base_statuses_use_latest_document(tables):
     loans, events, contents = tables
-    got = by_contract(Rc.reconcile_fund_bases_vs_loans(loans, events, contents, 2025, 1))
+    out = Rc.reconcile_fund_bases_vs_loans(loans, events, contents, 2025, 1)
+    got = by_contract(out)
     assert got["C1"].Status == "OK" and got["C1"].EventId == 402
     assert got["C2"].Status == "OK"
     assert got["C3"].Status == "Sem informação do APS"
-    assert got["C5"].Status == "Inativo desde: 11/2024"
+    assert sorted(r.Status for r in out.collect() if r.A_Contrato == "C5") == ["Inativo desde: 11/2024", "Inativo desde: 12/2024"]
     assert got["C7"].Status == "Inativo – Transferência"
     assert got["C1"].Rubrica == "16965"
 
@@ -171,7 +174,7 @@ def test_status_counts_add_up(tables):
     loans, events, contents = tables
     counts = Rc.reconciliation_status_counts(loans, events, contents).collect()
     jan = [r for r in counts if (r.RelatedYear, r.RelatedMonth) == (2025, 1)]
-    loan_rows = 10  # loans of the period with a registered establishment
+    loan_rows = 11  # 10 loans of the period with a registered establishment, one of them with two terminations
     assert sum(r.Matched + r.LoanOnly for r in jan) == loan_rows
     assert sum(r.Rows for r in jan) == sum(r.Matched + r.LoanOnly + r.EventOnly for r in jan)
 
@@ -214,7 +217,7 @@ def test_three_status_pay(tables):
 
 def test_entity_scope_inactivity_overrides_all_statuses(spark, tables):
     loans, events, contents = tables
-    got = three(Rc.reconcile_entity_scope_inactivity(spark, loans, events, contents, "E1", 2025, 1))
+    got = three(Rc.reconcile_entity_scope_inactivity(loans, events, contents, "E1", 2025, 1))
     assert got["C5"] == ("Inativo desde: 11/2024",) * 3
     assert got["C1"] == ("OK", "OK", "OK") and got["C2"] == ("OK", "OK", "ABM MAIOR")
     assert got["C6"] == ("SEM APS", "SEM APS", "SEM APS")
@@ -239,7 +242,7 @@ def test_validation_fund_bases_amount_status(tables):
     c1 = [r for r in rows if (r.Year, r.Month, r.A_Contrato) == (2025, 1, "C1")]
     assert [(r.Validacao, r.StatusValor, r.E_Parcela) for r in c1] == [("OK", "OK", Decimal("100.00"))]
     c6 = [r for r in rows if r.A_Contrato == "C6"]
-    assert [(r.Validacao, r.StatusValor) for r in c6] == [("Sem informação do APS", None)]
+    assert [(r.Validacao, r.StatusValor) for r in c6] == [("Sem informação do APS", "eSocial sem valor")]
 
 
 def test_reconciliation_reads_an_ingested_partitioned_content_table(spark, tables):

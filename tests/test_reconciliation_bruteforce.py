@@ -88,7 +88,6 @@ def brute_force(root, source="pay", transfer_status=True):
         if est is not None:
             w.append(dict(r, EntityCode=est["EntityCode"], Fin=str(r["IfConcessoraCodigo"]).zfill(3)))
     scope = {(r["Year"], r["Month"], r["EntityCode"]) for r in w}
-    entities = {r["EntityCode"] for r in w}
 
     latest = {}
     for ev in events:
@@ -154,9 +153,8 @@ def brute_force(root, source="pay", transfer_status=True):
 
     terms = defaultdict(list)
     for ev in events:
-        if (ev["EventTypeEnum"] == 25 and ev["EventStatusEnum"] == 6 and ev["EntityCode"] in entities
-                and ev["RelatedYear"] is not None and ev["RelatedMonth"] is not None):
-            terms[ev["BusinessKey"]].append((ev["RelatedYear"], ev["RelatedMonth"]))
+        if ev["EventTypeEnum"] == 25 and ev["EventStatusEnum"] == 6:
+            terms[ev["BusinessKey"]].append((ev["RelatedYear"], ev["RelatedMonth"], ev["EntityCode"]))
 
     by_key = defaultdict(list)
     for i, e in enumerate(e_rows):
@@ -167,16 +165,14 @@ def brute_force(root, source="pay", transfer_status=True):
         hits = []
         if r["Matricula"] is not None and r["Contrato"] is not None:
             hits = by_key.get((r["Matricula"], r["Contrato"], r["Year"], r["Month"]), [])
-        before = [t for t in terms.get(r["Matricula"], []) if t[0] * 12 + t[1] < r["Year"] * 12 + r["Month"]]
-        inactive = None
-        if before:
-            y, m = min(before, key=lambda t: t[0] * 12 + t[1])
-            inactive = f"Inativo desde: {m:02d}/{y}"
+        ended = [t for t in terms.get(r["Matricula"], []) if (r["Year"], r["Month"], t[2]) in scope]
         transfer = (r["Year"], r["Month"], r["Matricula"]) in transfers
         for i in hits or [None]:
             e = e_rows[i] if i is not None else None
             matched_events.add(i)
-            out.append(row(r, e, transfer, inactive, source))
+            for y, m, _ in ended or [(None, None, None)]:
+                earlier = y is not None and m is not None and y * 12 + m < r["Year"] * 12 + r["Month"]
+                out.append(row(r, e, transfer, f"Inativo desde: {m:02d}/{y}" if earlier else None, source))
     for i, e in enumerate(e_rows):
         if i not in matched_events:
             out.append(row(None, e, False, None, source))
@@ -200,7 +196,7 @@ def row(r, e, transfer, inactive, source):
     else:
         status = "Dados Divergente"
     if source == "pay":
-        entity = (e["EntityCode"] if e else None) or (r["EntityCode"] if r else None)
+        entity = (r["EntityCode"] if r else None) or (e["EntityCode"] if e else None)
     else:
         entity = r["EntityCode"] if r else None
     return (e["EventId"] if e else None, entity,
@@ -262,7 +258,7 @@ def validation_brute_force(root, with_amount=False):
 
     latest = {}
     for ev in events:
-        if ev["EventTypeEnum"] == 47 and ev["EventStatusEnum"] <= 7:
+        if ev["EventTypeEnum"] == 47 and ev["EventStatusEnum"] == 6 and ev["BusinessKey"] is not None:
             k = (ev["BusinessKey"], ev["RelatedYear"], ev["RelatedMonth"])
             if k not in latest or order(ev) > order(latest[k]):
                 latest[k] = ev
@@ -326,9 +322,13 @@ def plain(r, e):
 
 
 def amount(r, e):
-    if r is None or e is None or r["ValorParcela"] is None or e["Val"] is None:
-        return None
-    return "OK" if abs(e["Val"] - r["ValorParcela"]) <= Decimal("0.01") else "Divergente"
+    if r is None or r["ValorParcela"] is None:
+        return "Consignado sem valor"
+    if e is None or e["Val"] is None:
+        return "eSocial sem valor"
+    if abs(e["Val"] - r["ValorParcela"]) <= Decimal("0.01"):
+        return "OK"
+    return "Valor maior no consignado" if r["ValorParcela"] > e["Val"] else "Valor maior no eSocial"
 
 
 def test_validation_inactivity_equals_brute_force(spark, sf001):
@@ -622,7 +622,7 @@ def test_entity_scope_inactivity_equals_brute_force(spark, sf001, head_office):
         heads = {r.MainEntityCode for r in t.worker_credit.select("MainEntityCode").distinct().collect()}
         held = R.loan_side(t.worker_credit, t.declared_event, 2025, 1).groupBy("EntityCode").count().collect()
         entity = max((r["count"], r.EntityCode) for r in held if r.EntityCode not in heads)[1]
-    df = Rc.reconcile_entity_scope_inactivity(spark, t.worker_credit, t.declared_event, t.xml_content, entity, 2025, 1)
+    df = Rc.reconcile_entity_scope_inactivity(t.worker_credit, t.declared_event, t.xml_content, entity, 2025, 1)
     got = Counter(tuple(r) for r in df.collect())
     want = Counter(entity_scope_brute_force(sf001, entity, 2025, 1))
     assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
