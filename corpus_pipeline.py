@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folhacheck.llm import decontamination, lines, mixing, secrets, simhash
-from folhacheck.llm.shared import if_small, saved
+from folhacheck.llm.shared import if_small, placed, saved
 
 #: Lists of ids are sent to every task up to this many.
 LISTED = 500_000
@@ -30,8 +30,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group. Rows are numbered, so repeated and missing ids do no harm."""
-    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    """Keep one document of each near-duplicate group. Rows go by their place, so repeated and missing ids do no harm."""
+    rows = placed(docs)
     groups = simhash.near_duplicates(rows, shingle=4, max_bits=4, key="row", text="doc.text")
     copies = saved(groups.filter("row != component_id").select("row"), "near-copies")
     return rows.join(if_small(copies, LISTED), "row", "left_anti").select("doc.*")
@@ -51,8 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target shares."""
-    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
-    return mixing.repeated(docs, mixing.mix(sized, mixing.ranked_weights(docs), share=1.5, max_epochs=2.0))
+    return mixing.repeated(docs, mixing.ranked_weights(docs), mixing.word_count("text"), share=1.5, max_epochs=2.0)
 
 
 STAGES = [

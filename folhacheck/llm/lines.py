@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folhacheck.llm.shared import if_small, saved
+from folhacheck.llm.shared import SMALL_ROWS, if_small, saved
 
 SYMBOLS = "#*$%&|<>"
 #: The six characters that part words.
@@ -56,8 +56,11 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def text_facts(text: str | None) -> tuple:
-    """The values of ``FACTS`` for one whole text; a null text counts as empty."""
+def text_facts(text: str | None, order: list[int | None] | None = None) -> tuple:
+    """The values of ``FACTS`` for one whole text; a null text counts as empty.
+
+    ``order``, if given, receives the hash of each line in turn.
+    """
     text = text or ""
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
@@ -66,6 +69,8 @@ def text_facts(text: str | None) -> tuple:
     lines = repeats = 0
     for line in data.split(b"\n"):
         h = line_hash(line)
+        if order is not None:
+            order.append(h)
         if h is not None:
             lines += 1
             repeats += line in seen
@@ -80,6 +85,18 @@ def _facts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_facts(t) for t in texts], columns=FACTS.names)
 
 
+def _common_lines(facts: DataFrame, min_docs: int, max_share: float) -> DataFrame:
+    """Rows (of, common): hosts and the hashes of their lines above the limit.
+
+    A host has at most (mean lines of a document) / ``max_share`` of them.
+    """
+    lines = facts.select("host", "n_words", "n_lines", F.explode("lines.hash").alias("hash"))
+    hosts = saved(facts.groupBy("host").agg(F.count("*").alias("docs")), "hosts").select(F.col("host").alias("of"), "docs")
+    counted = lines.distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
+    return saved(counted.filter(F.col("n") > min_docs).join(if_small(hosts), F.col("host").eqNullSafe(F.col("of")))
+                 .filter(F.col("n") > max_share * F.col("docs")).select("of", F.col("hash").alias("common")), "common-lines")
+
+
 def judge(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, depleted: float = 0.5, min_words: int = 50,
           key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """One row per document with its facts and verdict.
@@ -98,10 +115,7 @@ def judge(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, deplete
                   .select(F.monotonically_increasing_id().alias("row"), "key", "host", "f.*"), "text-facts")
     lines = facts.select("row", "host", "n_words", "n_lines", F.explode("lines").alias("line")).select(
         "row", "host", "n_words", "n_lines", "line.*")
-    hosts = saved(facts.groupBy("host").agg(F.count("*").alias("docs")), "hosts").select(F.col("host").alias("of"), "docs")
-    counted = lines.select("host", "hash", "n_words", "n_lines").distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
-    common = saved(counted.filter(F.col("n") > min_docs).join(if_small(hosts), F.col("host").eqNullSafe(F.col("of")))
-                   .filter(F.col("n") > max_share * F.col("docs")).select("of", F.col("hash").alias("common")), "common-lines")
+    common = _common_lines(facts, min_docs, max_share)
     removed = (lines.join(if_small(common), F.col("host").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("common")))
                .groupBy("row").agg(F.collect_set("hash").alias("removed"), F.sum("words").alias("removed_words")))
     repeats = 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
@@ -113,27 +127,34 @@ def judge(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, deplete
     return out.withColumn("kept", kept).drop("row").withColumnRenamed("key", key)
 
 
-@F.pandas_udf(T.StringType())
-def _strip(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    def strip(text: str | None, hashes: np.ndarray | None) -> str | None:
-        if text is None or hashes is None or not len(hashes):
-            return text
-        gone = set(hashes.tolist())
-        return "\n".join(x for x in text.split("\n") if line_hash(x.encode("utf-8", "surrogatepass")) not in gone)
-
-    return pd.Series([strip(t, h) for t, h in zip(texts, removed)], dtype=object)
+@F.pandas_udf(T.StructType([*FACTS, T.StructField("order", T.ArrayType(T.LongType()))]))
+def _facts_in_order(texts: pd.Series) -> pd.DataFrame:
+    orders: list[list[int | None]] = [[] for _ in texts]
+    rows = [(*text_facts(t, order), order) for t, order in zip(texts, orders)]
+    return pd.DataFrame(rows, columns=[*FACTS.names, "order"])
 
 
-def clean(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", **limits: float) -> DataFrame:
+def clean(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, depleted: float = 0.5, min_words: int = 50,
+          text: str = "text", host: str = "source") -> DataFrame:
     """The documents that ``judge`` keeps, without their lines above the limit.
 
-    Other columns and lines stay as they are. Documents that share a key are
-    kept if one of them is.
+    Other columns and lines stay as they are. Only the hosts' common lines are
+    joined to the documents, so texts are read twice but not shuffled. Each row
+    is judged by itself, whatever its other columns hold.
     """
-    verdict = (judge(docs, key=key, text=text, host=host, **limits).groupBy(F.col(key).alias("of"))
-               .agg(F.max("kept").alias("kept"), F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed")))
-    changes = saved(verdict.filter(~F.col("kept") | (F.size("removed") > 0)), "line-changes")
-    found = docs.select(F.col(key).alias("key"), F.struct("*").alias("doc")).join(if_small(changes), F.col("key").eqNullSafe(F.col("of")), "left")
-    stays = found.filter(F.coalesce("kept", F.lit(True)))
-    return stays.select("doc", _strip(F.col("doc")[text], F.col("removed")).alias("stripped")).select(
-        *[(F.col("stripped") if c == text else F.col("doc")[c]).alias(c) for c in docs.columns])
+    facts = saved(docs.select(F.col(host).alias("host"), _facts(F.col(text)).alias("f")).select("host", "f.n_words", "f.n_lines", "f.lines"), "line-facts")
+    common = _common_lines(facts, min_docs, max_share)
+    by_host = common.groupBy("of").agg(F.collect_list("common").alias("common"))
+    by_host = F.broadcast(by_host) if common.count() <= SMALL_ROWS else by_host
+    found = docs.select(F.struct("*").alias("doc"), F.col(host).alias("host"), _facts_in_order(F.col(text)).alias("f")).join(
+        by_host, F.col("host").eqNullSafe(F.col("of")), "left")
+    found = found.withColumn("removed", F.array_intersect(F.coalesce("common", F.array().cast("array<long>")), "f.lines.hash"))
+    words = F.aggregate(F.filter("f.lines", lambda x: F.array_contains("removed", x["hash"])), F.lit(0).cast("long"), lambda n, x: n + x["words"])
+    failed = (F.col("f.n_words") < min_words) | (100 * F.col("f.n_repeat_words") > 50 * F.col("f.n_words"))
+    # One expression, which Spark can't split and push below the join, where it would read the texts once more.
+    stays = found.filter(F.when(failed, False).otherwise(words <= depleted * F.col("f.n_words")))
+    # Lines without a word have no hash and stay.
+    lines = F.filter(F.split(F.col("doc")[text], "\n", -1),
+                     lambda x, i: ~F.coalesce(F.array_contains("removed", F.get("f.order", i)), F.lit(False)))
+    stripped = F.when(F.size("removed") > 0, F.array_join(lines, "\n")).otherwise(F.col("doc")[text])
+    return stays.select(*[(stripped if c == text else F.col("doc")[c]).alias(c) for c in docs.columns])

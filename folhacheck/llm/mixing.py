@@ -63,9 +63,18 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: flo
     size best fits the remaining gap is then switched. Rows with one key are
     drawn alike; rows without a key are drawn as one. A null size counts as 0.
     """
-    rows = saved(docs.select(
-        F.col(key).alias("key"), F.col(source).alias("source"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 64 - DRAW_BITS).alias("draw")), "mixing-sizes")
+    rows = saved(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
+                             F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"), _draw(seed, key)), "mixing-sizes")
+    drawn = _times(rows, *_plan(rows, weights, share, max_epochs))
+    return drawn.select(F.col("key").alias(key), F.col("source").alias(source), F.col("size").alias(size), "source_size", "target", "times")
+
+
+def _draw(seed: int, key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 64 - DRAW_BITS).alias("draw")
+
+
+def _plan(rows: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> tuple[DataFrame, list[DataFrame]]:
+    """A row per source that says which draws it takes, and the documents to switch after that, at most one of each source a turn."""
     bins = saved(rows.groupBy("source", "draw").agg(F.sum("size").alias("size")), "mixing-draws")
     sizes = bins.groupBy("source").agg(F.sum("size").alias("size"))
     named = weights.select(F.col("source").alias("weighted"), "weight")
@@ -84,34 +93,48 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: flo
     cut = saved(cut.select("of", "source_size", "target", "whole", F.coalesce("last.draw", F.lit(-1)).alias("last"),
                            (F.col("rest") - F.coalesce("last.after", F.lit(0))).alias("gap")), "mixing-plan")
 
-    drawn = rows.join(if_small(cut), F.col("source").eqNullSafe(F.col("of"))).withColumn("extra", F.col("draw") <= F.col("last"))
+    switches: list[DataFrame] = []
     for _ in range(2):
-        drawn = _switch_best_fit(drawn)
-    return drawn.select(F.col("key").alias(key), F.col("source").alias(source), F.col("size").alias(size), "source_size", "target",
-                        (F.col("whole") + F.col("extra").cast("int")).cast("int").alias("times"))
+        switches.append(_best_fit(_taken(rows, cut, switches)))
+    return cut, switches
+
+
+def _taken(rows: DataFrame, cut: DataFrame, switches: list[DataFrame]) -> DataFrame:
+    """Add the plan of its source to each row, and ``extra``: whether it gives a repetition beyond the whole ones."""
+    drawn = rows.join(if_small(cut), F.col("source").eqNullSafe(F.col("of"))).withColumn("extra", F.col("draw") <= F.col("last"))
+    for best in switches:
+        here = F.col("key").eqNullSafe(F.col("switched")) & F.col("switched").isNotNull()
+        drawn = (drawn.join(if_small(best), F.col("of").eqNullSafe(F.col("fits")), "left")
+                 .withColumn("extra", F.col("extra") != here)
+                 .withColumn("gap", F.col("gap") - F.signum("gap") * F.coalesce(F.col("by"), F.lit(0)))
+                 .drop("fits", "switched", "by"))
+    return drawn
+
 
+def _times(rows: DataFrame, cut: DataFrame, switches: list[DataFrame]) -> DataFrame:
+    return _taken(rows, cut, switches).withColumn("times", (F.col("whole") + F.col("extra").cast("int")).cast("int"))
 
-def _switch_best_fit(drawn: DataFrame) -> DataFrame:
-    """In each source, add or take back the one document that brings its words nearest to the target."""
+
+def _best_fit(drawn: DataFrame) -> DataFrame:
+    """In each source, the one document that, added or taken back, brings its words nearest to the target."""
     misfit = F.abs(F.col("size") - F.abs("gap"))
-    best = saved(
+    return saved(
         drawn.filter((F.col("extra") == (F.col("gap") < 0)) & (misfit < F.abs("gap")) & F.col("key").isNotNull())
         .groupBy("of").agg(F.min(F.struct(misfit.alias("misfit"), "draw", "key", "size")).alias("best"))
         .select(F.col("of").alias("fits"), F.col("best.key").alias("switched"), F.col("best.size").alias("by")), "mixing-switched")
-    here = F.col("key").eqNullSafe(F.col("switched")) & F.col("switched").isNotNull()
-    return (drawn.join(if_small(best), F.col("of").eqNullSafe(F.col("fits")), "left")
-            .withColumn("extra", F.col("extra") != here)
-            .withColumn("gap", F.col("gap") - F.signum("gap") * F.coalesce(F.col("by"), F.lit(0)))
-            .drop("fits", "switched", "by"))
-
-
-def repeated(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents of a mix, each as often as ``mixed`` says; columns stay as they are."""
-    times = mixed.filter("times > 0").groupBy(F.col(key).alias("of")).agg(F.max("times").alias("times"))
-    return (docs.select(F.col(key).alias("key"), F.struct("*").alias("doc"))
-            .join(times, F.col("key").eqNullSafe(F.col("of")))
-            .select("doc", F.explode(F.sequence(F.lit(1), F.col("times"))))
-            .select("doc.*"))
+
+
+def repeated(docs: DataFrame, weights: DataFrame, size: Column, share: float = 1.5, max_epochs: float = 2.0, seed: int = 7,
+             key: str = "doc_id", source: str = "source") -> DataFrame:
+    """The documents of the mix that ``mix`` describes, each as often as it enters; columns stay as they are.
+
+    Only the plan of the sources is joined to the documents, so texts are not shuffled.
+    """
+    sizes = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.cast("long").alias("size"), _draw(seed, key))
+    plan = _plan(saved(sizes, "mixing-sizes"), weights, share, max_epochs)
+    rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("key"), F.col(source).alias("source"), _draw(seed, key))
+    taken = _times(rows, *plan).filter("times > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")
 
 
 def ranked_weights(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), source: str = "source") -> DataFrame:

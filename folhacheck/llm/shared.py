@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def placed(df: DataFrame) -> DataFrame:
+    """Rows (row, doc): each row of a table with a key of its own, also where ids repeat or are missing.
+
+    The key is the row's file (its hash) and place there, which stay the same
+    however often the table is read. A table that isn't read from files is
+    written first.
+    """
+    try:
+        key = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+        return df.select(key.alias("row"), F.struct("*").alias("doc"))
+    except AnalysisException:
+        return placed(saved(df, "placed-rows"))
+
+
 def if_small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     """Mark a saved table for a broadcast join, but only when its counted rows are few."""
     return F.broadcast(df) if df.count() <= rows else df

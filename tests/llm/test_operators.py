@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from folhacheck.llm.shared import placed
 from folhacheck.llm import (components, decontamination, grading, language, lines, mixing, repeats, secrets, simhash, suffixes, tokens,
                             toxicity)
 
@@ -66,7 +67,25 @@ def test_mix_meets_targets(docs, spark):
     for s in target:
         largest = max(r.size for r in rows if r.source == s)
         assert target[s] <= 2 * size[s] + 1e-6 and abs(taken[s] - target[s]) <= largest / 2 + 1
-    assert mixing.repeated(docs, mixing.mix(sized, mixing.ranked_weights(docs))).columns == docs.columns
+    mixed = mixing.repeated(docs, mixing.ranked_weights(docs), mixing.word_count("text"))
+    assert mixed.columns == docs.columns
+    assert Counter(r.doc_id for r in mixed.collect()) == +Counter({r.doc_id: r.times for r in rows})
+
+
+def test_cleaning_follows_the_verdicts(docs):
+    limits = {"min_docs": 2, "max_share": 0.0}
+    verdict = {r.doc_id: r for r in lines.judge(docs, **limits).collect()}
+    cleaned = lines.clean(docs, **limits)
+    kept = {r.doc_id: r.text for r in cleaned.collect()}
+    assert cleaned.columns == docs.columns and set(kept) == {i for i, r in verdict.items() if r.kept}
+    assert all(lines.line_hash(x.encode()) not in verdict[i].removed for i, t in kept.items() for x in t.split("\n"))
+
+
+def test_rows_have_a_key_of_their_own(spark):
+    df = spark.createDataFrame([(1, "a")] * 3 + [(None, None)], "doc_id long, text string")
+    rows = placed(df)
+    assert rows.select("row").distinct().count() == 4 and rows.select("doc.*").columns == df.columns
+    assert rows.join(rows.select("row"), "row", "left_anti").count() == 0
 
 
 def test_contained_items_equal_brute_force(spark, docs, texts):
