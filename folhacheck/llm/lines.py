@@ -5,8 +5,10 @@ hold a line are counted. Lines above the host's limit (menus, notices,
 banners) are removed, and a document that loses more than a set share of its
 words that way is rejected as depleted.
 
-Copies of one document must not make its lines look like boilerplate, so
-documents of a host with the same numbers of words and of lines count as one.
+Copies of one document must not make its lines look like boilerplate. So equal
+texts of a host count as one, and a line whose texts are mostly near copies of
+each other stays: those have few different sketches (least hashes of four-word
+windows), while different pages under one banner have many.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +29,12 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\f\r"
 #: Digits count as equal in a normalised line, so that dates and page numbers don't tell lines apart.
 DIGITS = bytes.maketrans(b"123456789", b"000000000")
+#: Texts with fewer different sketches than this share of their number are mostly near copies of each other.
+NEAR_COPIES = 0.3
 
 LINE = T.StructType([T.StructField("hash", T.LongType()), T.StructField("words", T.IntegerType())])
 FACTS = T.StructType([T.StructField(c, T.LongType()) for c in (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")] + [T.StructField("lines", T.ArrayType(LINE))])
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "sketch")] + [T.StructField("lines", T.ArrayType(LINE))])
 
 
 def line_hash(line: bytes) -> int | None:
@@ -56,6 +60,18 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
+def sketch(words: list[bytes]) -> int:
+    """The least hash of a four-word window; a few changed words seldom change it. A shorter list is one window."""
+    known = {w: xxhash.xxh64_intdigest(w) for w in set(words)}
+    ids = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    if len(ids) < 4:
+        ids = np.pad(ids, (0, 4 - len(ids)))
+    h = ids[:-3]
+    for shift in (1, 2, 3):
+        h = (h ^ h >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + ids[shift:len(ids) - 3 + shift]
+    return int(((h ^ h >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)).min()) - (1 << 63)
+
+
 def text_facts(text: str | None, order: list[int | None] | None = None) -> tuple:
     """The values of ``FACTS`` for one whole text; a null text counts as empty.
 
@@ -77,7 +93,7 @@ def text_facts(text: str | None, order: list[int | None] | None = None) -> tuple
             seen.add(line)
             held[h] += len(line.split())
     return (len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)), repeats, repeated_words(words),
-            lines, [{"hash": h, "words": n} for h, n in held.items()])
+            lines, sketch(words), [{"hash": h, "words": n} for h, n in held.items()])
 
 
 @F.pandas_udf(FACTS)
@@ -85,25 +101,35 @@ def _facts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_facts(t) for t in texts], columns=FACTS.names)
 
 
+def _whole(text: str) -> Column:
+    """The hash that tells the texts of a host apart; a null text counts as empty."""
+    return F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("whole")
+
+
 def _common_lines(facts: DataFrame, min_docs: int, max_share: float) -> DataFrame:
     """Rows (of, common): hosts and the hashes of their lines above the limit.
 
-    A host has at most (mean lines of a document) / ``max_share`` of them.
+    A host has at most (mean lines of a distinct text) / ``max_share`` of them.
     """
-    lines = facts.select("host", "n_words", "n_lines", F.explode("lines.hash").alias("hash"))
-    hosts = saved(facts.groupBy("host").agg(F.count("*").alias("docs")), "hosts").select(F.col("host").alias("of"), "docs")
-    counted = lines.distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
+    lines = facts.select("host", "whole", "sketch", F.explode("lines.hash").alias("hash"))
+    texts = facts.select("host", "whole").distinct()
+    hosts = saved(texts.groupBy("host").agg(F.count("*").alias("docs")), "hosts").select(F.col("host").alias("of"), "docs")
+    counted = (lines.distinct().groupBy("host", "hash", "sketch").agg(F.count("*").alias("n"))
+               .groupBy("host", "hash").agg(F.sum("n").alias("n"), F.count("*").alias("sketches")))
+    least = F.greatest(F.lit(min_docs), max_share * F.col("docs"))
+    different = (F.col("sketches") > least) | (F.col("sketches") >= NEAR_COPIES * F.col("n"))
     return saved(counted.filter(F.col("n") > min_docs).join(if_small(hosts), F.col("host").eqNullSafe(F.col("of")))
-                 .filter(F.col("n") > max_share * F.col("docs")).select("of", F.col("hash").alias("common")), "common-lines")
+                 .filter((F.col("n") > least) & different).select("of", F.col("hash").alias("common")), "common-lines")
 
 
 def judge(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, depleted: float = 0.5, min_words: int = 50,
           key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """One row per document with its facts and verdict.
 
-    A line is above the limit when more than ``min_docs`` distinct documents
-    and more than ``max_share`` of all documents of its host hold it. Columns:
-    ``key``, the facts (without ``lines``), ``removed`` (hashes of lines above
+    A line is above the limit when more than ``min_docs`` distinct texts and
+    more than ``max_share`` of all distinct texts of its host hold it, unless
+    those are mostly near copies of each other. Columns:
+    ``key``, the facts (without ``sketch`` and ``lines``), ``removed`` (hashes of lines above
     the limit), ``removed_words``, ``base_failed`` (under ``min_words`` words,
     or over half of them in repeated windows) and ``kept`` (false if
     ``base_failed`` or if over ``depleted`` of the words are removed).
@@ -111,15 +137,15 @@ def judge(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, deplete
     Null texts have no words and fail. Documents without a host form one host.
     Each row is judged by itself, also when keys repeat or are null.
     """
-    facts = saved(docs.select(F.col(key).alias("key"), F.col(host).alias("host"), _facts(F.col(text)).alias("f"))
-                  .select(F.monotonically_increasing_id().alias("row"), "key", "host", "f.*"), "text-facts")
+    facts = saved(docs.select(F.col(key).alias("key"), F.col(host).alias("host"), _whole(text), _facts(F.col(text)).alias("f"))
+                  .select(F.monotonically_increasing_id().alias("row"), "key", "host", "whole", "f.*"), "text-facts")
     lines = facts.select("row", "host", "n_words", "n_lines", F.explode("lines").alias("line")).select(
         "row", "host", "n_words", "n_lines", "line.*")
     common = _common_lines(facts, min_docs, max_share)
     removed = (lines.join(if_small(common), F.col("host").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("common")))
                .groupBy("row").agg(F.collect_set("hash").alias("removed"), F.sum("words").alias("removed_words")))
     repeats = 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
-    out = facts.drop("lines", "host").join(removed, "row", "left").withColumns({
+    out = facts.drop("lines", "host", "whole", "sketch").join(removed, "row", "left").withColumns({
         "removed_words": F.coalesce("removed_words", F.lit(0)),
         "removed": F.coalesce("removed", F.array().cast("array<long>")),
         "base_failed": (F.col("n_words") < min_words) | repeats})
@@ -142,7 +168,7 @@ def clean(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, deplete
     joined to the documents, so texts are read twice but not shuffled. Each row
     is judged by itself, whatever its other columns hold.
     """
-    facts = saved(docs.select(F.col(host).alias("host"), _facts(F.col(text)).alias("f")).select("host", "f.n_words", "f.n_lines", "f.lines"), "line-facts")
+    facts = saved(docs.select(F.col(host).alias("host"), _whole(text), _facts(F.col(text)).alias("f")).select("host", "whole", "f.sketch", "f.lines"), "line-facts")
     common = _common_lines(facts, min_docs, max_share)
     by_host = common.groupBy("of").agg(F.collect_list("common").alias("common"))
     by_host = F.broadcast(by_host) if common.count() <= SMALL_ROWS else by_host

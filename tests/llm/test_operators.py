@@ -137,6 +137,23 @@ def test_shared_lines_are_removed_but_not_copies(spark):
     assert len(cleaned) == 100 and cleaned[3] == page(3, 9) and cleaned[100] == page(1000, 8)
 
 
+def test_shared_lines_of_equally_long_pages_are_removed(spark):
+    # Made-up host: every page has the same numbers of words and lines.
+    word = lambda i, k: "".join("abcdefghij"[int(c)] for c in f"{i}{k:02}")
+    rows = [(i, "Accept our cookies now\n" + " ".join(word(i, k) for k in range(60)), "h", "") for i in range(100, 140)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert all(r.kept and r.removed_words == 4 for r in lines.judge(docs).collect())
+    assert {r.text for r in lines.clean(docs).collect()} == {t.split("\n")[1] for _, t, _, _ in rows}
+
+
+def test_lines_of_near_copies_stay(spark):
+    # Made-up host: 60 versions of one page of two lines, each with another word changed.
+    words = ["".join(random.Random(k).choices("abcdefgh", k=6)) for k in range(200)]
+    rows = [(i, " ".join(words[:100]) + "\n" + " ".join([*words[100:100 + i], "changed", *words[101 + i:]]), "h", "") for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert all(r.kept and r.removed_words == 0 for r in lines.judge(docs).collect())
+
+
 def test_secret_spans():
     # Every credential here is made up for the test.
     key, blob = "AKIA" + "Q7" * 8, "q9Zt4Lw8Xv2Kp6Rm1Bn5Yc3Hd7"
