@@ -4,8 +4,9 @@ Beside assignments of passwords and tokens, access key ids and long
 hexadecimal strings, every long run of key-like characters is a candidate. A
 window slides over it, the counts of the window's characters are kept up to
 date step by step, and their Shannon entropy is compared with the limit of the
-run's character class. An allow-list drops candidates that are known to be
-harmless.
+run's character class. Names and paths are often joined to a secret, so the
+stretches of one class in a run are candidates of their own. An allow-list
+drops candidates that are known to be harmless.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ FORMATS = (
 SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
 KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Character classes: pattern of the whole run, window length, least entropy in bits per character.
+#: Stretches of one class in a run: hexadecimal digits; letters and digits without joining characters.
+STRETCHES = (re.compile(r"[0-9A-Fa-f]{20,}"), re.compile(r"[A-Za-z0-9]{20,}"))
+#: Character classes: pattern of the whole candidate, window length, least entropy in bits per character.
 CLASSES = (
     (re.compile(r"(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+"), 20, 2.9),
     (re.compile(r"(?=.*[0-9])(?=.*[A-Za-z]).*"), 20, 3.8),
 )
-#: Harmless runs: UUIDs, dates and times, paths and hyphenated words without digits inside words, placeholders.
+#: A word that marks its stretch of a run as made up, with the characters that join it to the next stretch.
+PLACEHOLDER = re.compile(r"(?i)(?:example|placeholder|xxxx|0000000|1234567)[A-Za-z0-9]*[-_/=+]*")
+#: Harmless candidates: UUIDs, dates and times, paths and hyphenated words without digits inside words, placeholders.
 ALLOWED = (
     re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),
     re.compile(r"(?i).*(example|placeholder|xxxx|0000000|1234567).*"),
@@ -67,6 +72,30 @@ def random_spans(run: str, window: int, least: float) -> list[tuple[int, int]]:
     return spans
 
 
+def candidates(run: str) -> set[tuple[int, int]]:
+    """Where the parts of a run lie that are judged by themselves: the run, its stretches, and what follows each placeholder."""
+    parts = {(0, len(run))} | {m.span() for stretch in STRETCHES for m in stretch.finditer(run)}
+    marks = [m.span() for m in PLACEHOLDER.finditer(run)]
+    return parts | {(end, start) for (_, end), (start, _) in zip(marks, [*marks[1:], (len(run), 0)])}
+
+
+def random_parts(run: str) -> list[tuple[int, int]]:
+    """Where a run looks random: the windows of all its candidates that reach the limit of their class, touching ones merged."""
+    spans: list[tuple[int, int]] = []
+    for start, end in candidates(run):
+        part = run[start:end]
+        if not any(a.fullmatch(part) for a in ALLOWED):
+            limits = next(((window, least) for whole, window, least in CLASSES if whole.fullmatch(part)), None)
+            spans += [(start + a, start + b) for a, b in random_spans(part, *limits)] if limits else []
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if merged and a <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
+        else:
+            merged.append((a, b))
+    return merged
+
+
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in a whole text, by start, then kind; code points, end exclusive.
 
@@ -79,13 +108,8 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
              if len(m[group]) >= least]
     spans = list(known)
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        if not any(a.fullmatch(run) for a in ALLOWED):
-            for whole, window, least in CLASSES:
-                if whole.fullmatch(run):
-                    found = [(m.start() + a, m.start() + b) for a, b in random_spans(run, window, least)]
-                    spans += [("entropy", a, b) for a, b in found if not any(x <= a and b <= y for _, x, y in known)]
-                    break
+        found = [(m.start() + a, m.start() + b) for a, b in random_parts(m[0])]
+        spans += [("entropy", a, b) for a, b in found if not any(x <= a and b <= y for _, x, y in known)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -165,6 +165,15 @@ def test_secret_spans():
     assert secrets.redact_text(text).count("[secret]") == 4
 
 
+def test_secrets_joined_to_names_are_found_whole():
+    # Every credential here is made up for the test.
+    key, blob = "9F86D081884C7D659A2F", "q9Zt/4Lw8Xv2+Kp6Rm1Bn5Yc3Hd7"
+    for text, secret in [(f"KEY={key}", key), (f"id/{key.lower()}", key.lower()), (f"signing_key={key}B07E", key + "B07E"),
+                         (f"example/{key}", key), (f"my-example={blob}", blob)]:
+        assert any(a <= text.index(secret) and b == len(text) for _, a, b in secrets.secret_spans(text)), text
+    assert secrets.secret_spans("bPxRfiCY/K7MDENG/wJalrXUtnFEMIEXAMPLEKEY id/example-of-a-long-path") == []
+
+
 def test_fuzzy_lexicon_finds_one_edit():
     fuzzy = toxicity.FuzzyLexicon({"grumble": 2.0, "oaf": 1.0}, {"crumble"})
     assert [fuzzy.find(w) for w in ("grumble", "grmble", "grumbble", "grumbla", "oaf", "oat", "crumble", "other")] == [
