@@ -3,8 +3,8 @@
 ``STAGES`` names the steps in order. Each takes (spark, docs, folder), where
 ``folder`` holds the other tables, and returns the documents it keeps with
 their own columns; ``run`` writes every result to the shared folder and hands
-it on. Documents may lack any value: a null text counts as empty, and
-documents without an id are treated as one where a stage goes by ids.
+it on. Documents may lack any value: a null text counts as empty, and each
+document is treated by itself, also where ids repeat or are missing.
 """
 
 from __future__ import annotations
@@ -38,10 +38,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    leaks = decontamination.contained_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaking = saved(leaks.select(F.col("doc_id").alias("leaking")).distinct(), "leaking-documents")
-    return docs.join(if_small(leaking, LISTED), F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    """Drop the documents that contain a benchmark item. Rows go by their place, as for near duplicates."""
+    rows = placed(docs)
+    leaks = decontamination.contained_items(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), doc_key="row", doc_text="doc.text")
+    leaking = saved(leaks.select("row").distinct(), "leaking-documents")
+    return rows.join(if_small(leaking, LISTED), "row", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

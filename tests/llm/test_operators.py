@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from folhacheck.llm.shared import placed
 from folhacheck.llm import (components, decontamination, grading, language, lines, mixing, repeats, secrets, simhash, suffixes, tokens,
                             toxicity)
@@ -106,6 +107,15 @@ def test_contained_items_equal_brute_force(spark, docs, texts):
     assert decontamination.contained_items(docs, spark.createDataFrame([], "item_id int, text string")).count() == 0
 
 
+def test_decontamination_keeps_clean_documents_without_an_id(spark, tmp_path):
+    item = "one two three four five six seven"
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"so {item} eight"), (None, "clean"), (None, None), (4, f"{item} nine"), (4, "clean too")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[1], rows[2], rows[4]])
+
+
 def test_repeats_equal_brute_force(docs, texts):
     data = [(t or "").encode() for t in texts]
     counts = Counter(x[i:i + 100] for x in data for i in range(len(x) - 99))
