@@ -19,8 +19,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents by source: weights 5, 2, 1 in turn, 150 % of all words, at most two epochs."""
     docs = _table(spark, folder, "documents")
-    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"))
-    mixed = mixing.mix(sized, mixing.ranked_weights(docs), share=1.5, max_epochs=2.0)
+    sized = docs.select("doc_id", "source", "text", mixing.word_count("text").alias("size"))
+    mixed = mixing.mix(sized, mixing.ranked_weights(docs), share=1.5, max_epochs=2.0, text="text")
     return mixed.withColumn("taken", F.col("size") * F.col("times"))
 
 

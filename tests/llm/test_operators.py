@@ -73,6 +73,19 @@ def test_mix_meets_targets(docs, spark):
     assert Counter(r.doc_id for r in mixed.collect()) == +Counter({r.doc_id: r.times for r in rows})
 
 
+def test_mix_draws_documents_without_an_id_one_by_one(spark):
+    rows = [(None, f"word {'more ' * (i % 5)}", "a", "") for i in range(60)] + [(7, "one and the same", "b", "")] * 60 + [(i, "x y z", "c", "") for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS)
+    weights = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 9.0)], "source string, weight double")
+    sized = docs.select("*", mixing.word_count("text").alias("size"))
+    mixed = mixing.mix(sized, weights, share=0.5, text="text").collect()
+    target = {r.source: r.target for r in mixed}
+    again = mixing.repeated(docs, weights, mixing.word_count("text"), share=0.5).collect()
+    for s in "abc":
+        for taken in (sum(r.size * r.times for r in mixed if r.source == s), sum(len(r.text.split()) for r in again if r.source == s)):
+            assert abs(taken - target[s]) <= 3, s
+
+
 def test_cleaning_follows_the_verdicts(docs):
     limits = {"min_docs": 2, "max_share": 0.0}
     verdict = {r.doc_id: r for r in lines.judge(docs, **limits).collect()}
