@@ -1,5 +1,5 @@
 """Operators that prepare text for training language models.
 
-Each module holds one operator; ``queries`` applies them to a folder of
+Each module holds one operator; ``jobs`` applies them to a folder of
 tables. Nothing outside this package imports it.
 """

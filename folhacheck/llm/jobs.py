@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folhacheck.llm import decontamination, grading, language, lines, mixing, repeats, secrets, simhash, toxicity
+from folhacheck.llm import curves, decontamination, divergence, grading, language, lines, mixing, negatives, repeats, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +89,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the bytes of passages of 400 bytes that occur again in any of them."""
     found = repeats.find_repeats(_table(spark, folder, "documents"), length=400)
     return found.select("doc_id", repeats.digest(F.col("text"), F.col("spans")).alias("d")).select("doc_id", "d.*")
+
+
+def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into 40 shards of equally many rows, each a run of the curve over language, source and size."""
+    cut = curves.shards(_table(spark, folder, "documents"), n=40)
+    return cut.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabularies of each language's sources lie apart, and the 50 terms most typical of each source."""
+    return divergence.source_divergence(_table(spark, folder, "documents"), min_docs=30, top=50)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of the five nearest positives of every fiftieth vector.
+
+    Every seventh label is moved on by one, so that rows with a wrong label are among them.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").withColumn("label", moved)
+    return negatives.hard_negatives(vectors, anchors=F.col("vec_id") % 50 == 0)
