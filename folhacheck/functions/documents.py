@@ -20,15 +20,11 @@ CORRUPT = "_corrupt_record"
 
 _DESC_FOLHA = "array<struct<tpDesc:string,instFinanc:string,nrDoc:string,cnpjDescFolha:string,observacao:string>>"
 _ITEM = f"struct<codRubr:string,vrRubr:string,descFolha:{_DESC_FOLHA}>"
-# Children of remunPerApur that may hold descFolha entries besides itensRemun.
-_REMUN_OTHER_CHILDREN = ("infoAgNocivo", "infoTrabInterm")
 
 _PAY_ROOT = (
     "evtRemun struct<ideTrabalhador:struct<cpfTrab:string>,"
     "dmDev:array<struct<infoPerApur:struct<ideEstabLot:array<struct<nrInsc:string,"
-    "remunPerApur:array<struct<matricula:string,itensRemun:array<" + _ITEM + ">,"
-    + ",".join(f"{c}:array<struct<descFolha:{_DESC_FOLHA}>>" for c in _REMUN_OTHER_CHILDREN)
-    + ">>>>>>>>"
+    "remunPerApur:array<struct<matricula:string,itensRemun:array<" + _ITEM + ">>>>>>>>>"
 )
 PAY_SCHEMA = f"{_PAY_ROOT}, {CORRUPT} string"
 
@@ -88,17 +84,23 @@ def parse(content: str | Column, schema: str) -> Column:
 
 
 def with_parsed(df: DataFrame, schema: str, content: str = "Content", alias: str = "doc",
-                keep_bad: bool = False) -> DataFrame:
+                keep_bad: bool = False, strict: str | None = None) -> DataFrame:
     """Add the parsed document as ``alias``, keeping only well-formed ones
-    unless ``keep_bad``.
+    unless ``keep_bad``. Text after the root element makes a document malformed.
+
+    ``strict`` names the column that identifies a document: the job then stops
+    at a malformed one and says which it is.
 
     The parse is produced by a generator over a one-element array, which the
     optimizer treats as a boundary: filters and projections on the parsed
     value then reuse it instead of substituting the parse expression (and so
     parsing the text again) at every reference.
     """
-    cols = [c for c in df.columns]
-    out = df.select(*cols, F.explode(F.array(parse(content, schema))).alias(alias))
+    whole = F.when(ends_with_root(content), F.col(content)).otherwise("<")  # a lone bracket is malformed
+    out = df.select("*", F.explode(F.array(parse(whole, schema))).alias(alias))
+    if strict:
+        stop = F.raise_error(F.concat(F.lit("malformed document: "), F.col(strict).cast("string")))
+        return out.withColumn(alias, F.when(parsed_ok(F.col(alias)), F.col(alias)).otherwise(stop))
     return out if keep_bad else out.filter(parsed_ok(F.col(alias)))
 
 
@@ -107,18 +109,70 @@ def parsed_ok(doc: Column) -> Column:
     return doc.isNotNull() & doc[CORRUPT].isNull()
 
 
+# What a document holds beside elements and their text; a name in there is no element.
+_ASIDE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[[^\]]*\])?\s*>"
+_ATTRIBUTES = r"""(?:\s(?:[^<>"'/]|/(?!>)|"[^"]*"|'[^']*')*+)?"""
+
+
+def ends_with_root(content: str | Column) -> Column:
+    """True for text with nothing but blanks, comments and instructions after its root element.
+
+    The parser stops at the end of the root, so this is read from the text: the
+    root's first closing tag must be the end (an event document's root does not
+    occur inside itself). Only text that fails this is searched without its
+    comments and character data. Text without a root tag is left to the parser.
+    """
+    c = F.col(content) if isinstance(content, str) else content
+    root = root_tag(c)
+
+    def closed(text: Column) -> Column:
+        at = F.call_function("instr", text, F.concat(F.lit("</"), root))
+        return F.when(at > 0, F.substr(text, at).rlike(r"^</[^<>]*>\s*$"))
+
+    plain = F.regexp_replace(c, f"(?s){_ASIDE}", "")
+    return F.when(root == "", True).when(closed(c), True).otherwise(F.coalesce(closed(plain), plain.rlike(r"/>\s*$")))
+
+
 def well_formed(content: str | Column) -> Column:
-    """True for text that parses and holds nothing but blanks, comments and instructions after its root element.
+    """True for text that parses and ends with its root element."""
+    c = F.col(content) if isinstance(content, str) else content
+    return parsed_ok(parse(c, WELLFORMED_SCHEMA)) & ends_with_root(c)
+
 
-    The parser stops at the end of the root, so what follows is checked in the
-    text: the root's first closing tag must be the end (an event document's
-    root does not occur inside itself).
+def elements_named(content: str | Column, name: str) -> Column:
+    """The elements of a well-formed document with a local name, at any depth, each as its own text.
+
+    Names in comments, character data and instructions are no elements. Of
+    elements within each other, only the outermost is returned.
+    """
+    c = F.col(content) if isinstance(content, str) else content
+    tag = rf"(?:[\w.\-]+:)?{name}"
+    body = rf"(?:[^<]++|{_ASIDE}|<(?!/{tag}\s*>))*+"
+    found = F.regexp_extract_all(c, F.lit(rf"(?s){_ASIDE}|<{tag}{_ATTRIBUTES}(?:/>|>{body}</{tag}\s*>)"), F.lit(0))
+    return F.when(c.contains(name), F.filter(found, lambda x: ~x.rlike("^<[!?]"))).otherwise(F.array().cast("array<string>"))
+
+
+def most_within_a_child(content: str | Column, parent: str, name: str) -> Column:
+    """The largest number of elements ``name`` directly within one child, whatever it is called, of an element ``parent``.
+
+    The document's tags are read in order, so no schema is needed. The state
+    holds the current depth, the depth of the open ``parent`` (0 outside of
+    one), the number found in its current child, and the largest so far.
     """
     c = F.col(content) if isinstance(content, str) else content
-    plain = F.regexp_replace(c, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", "")
-    closing = F.call_function("instr", plain, F.concat(F.lit("</"), root_tag(c)))
-    end = F.when(closing > 0, F.substr(plain, closing)).otherwise(plain)
-    return parsed_ok(parse(c, WELLFORMED_SCHEMA)) & F.when(closing > 0, end.rlike(r"^</[^<>]*>\s*$")).otherwise(end.rlike(r"/>\s*$"))
+    tags = F.regexp_extract_all(F.regexp_replace(c, f"(?s){_ASIDE}", ""), F.lit(rf"</?[\w.\-:]+{_ATTRIBUTES}/?>"), F.lit(0))
+
+    def step(s: Column, tag: Column) -> Column:
+        closing, level, called = tag.startswith("</"), s["depth"] + 1, F.regexp_extract(tag, r"([\w.\-]+)(?=[\s/>])", 1)
+        n = F.when(level == s["parent"] + 1, 0).when((level == s["parent"] + 2) & (called == name), s["n"] + 1).otherwise(s["n"])
+        inside = s["parent"] > 0
+        within = F.when(inside & ~closing, n).otherwise(s["n"])
+        stays = F.when(closing, F.when(s["depth"] == s["parent"], 0).otherwise(s["parent"])).when(~inside & (called == parent) & ~tag.endswith("/>"), level)
+        return F.struct(F.when(closing, s["depth"] - 1).when(tag.endswith("/>"), s["depth"]).otherwise(level).alias("depth"),
+                        stays.when(F.lit(True), s["parent"]).alias("parent"), within.alias("n"), F.greatest(s["most"], within).alias("most"))
+
+    start = F.struct(*[F.lit(0).alias(k) for k in ("depth", "parent", "n", "most")])
+    return F.aggregate(tags, start, step)["most"]
 
 
 def root_tag(content: str | Column) -> Column:
@@ -156,29 +210,16 @@ def document_check(content: str | Column) -> tuple[Column, Column]:
     return reason.isNull(), reason
 
 
-def looks_incomplete(content: str | Column) -> Column:
-    """True when the text does not end with a closing ``eSocial`` root tag
-    (blank or cut short); only the last characters are inspected."""
-    c = F.col(content) if isinstance(content, str) else content
-    tail = F.substring(F.rtrim(c), -24, 24)
-    return c.isNull() | ~tail.rlike(r"</([A-Za-z_][\w.\-]*:)?eSocial\s*>$")
-
-
-def event_documents(events: DataFrame, contents: DataFrame, text_hint: str | None = None,
-                    or_incomplete: bool = False) -> DataFrame:
+def event_documents(events: DataFrame, contents: DataFrame, text_hint: str | None = None) -> DataFrame:
     """Event documents (ContentReferenceEnum 0) of the given events.
 
     ``events`` must carry ``Id`` plus whatever event columns the caller needs;
     they are kept and ``Content`` is added. ``text_hint`` is a literal every
     useful document of this kind contains: it is applied to the content table
-    before the join so that only candidate text is shuffled. With
-    ``or_incomplete`` documents that look cut short are kept as well, since
-    the part they lost may have held the hint; callers use this to report
-    every document that could have mattered but does not parse.
+    before the join so that only candidate text is shuffled.
     """
     docs = contents.filter(F.col("ContentReferenceEnum") == 0)
     if text_hint:
-        hinted = F.col("Content").contains(text_hint)
-        docs = docs.filter(hinted | looks_incomplete("Content") if or_incomplete else hinted)
+        docs = docs.filter(F.col("Content").contains(text_hint))
     docs = docs.select(F.col("ReferenceId").alias("Id"), "Content")
     return events.join(docs, "Id")

@@ -156,19 +156,19 @@ def events_from_id_list(spark, root, ids_text: str):
 
 # ------------------------------------------------------------------ documents
 
-def shred_pay_deductions(spark, root):
+def shred_pay_deductions(spark, root, strict: bool = False):
     t = _t(spark, root)
-    return Dc.shred_pay_deductions(t.declared_event, t.xml_content)
+    return Dc.shred_pay_deductions(t.declared_event, t.xml_content, strict=strict)
 
 
-def shred_termination_items(spark, root):
+def shred_termination_items(spark, root, strict: bool = False):
     t = _t(spark, root)
-    return Dc.shred_termination_items(t.declared_event, t.xml_content)
+    return Dc.shred_termination_items(t.declared_event, t.xml_content, strict=strict)
 
 
-def shred_fund_base_credits(spark, root):
+def shred_fund_base_credits(spark, root, strict: bool = False):
     t = _t(spark, root)
-    return Dc.shred_fund_base_credits(t.declared_event, t.xml_content)
+    return Dc.shred_fund_base_credits(t.declared_event, t.xml_content, strict=strict)
 
 
 def shred_contribution_bases(spark, root):

@@ -29,9 +29,9 @@ def _money(c: Column, precision: int = 15) -> Column:
     return c.try_cast(f"decimal({precision},2)")
 
 
-def _parsed(docs: DataFrame, schema: str, alias: str = "doc", keep_bad: bool = False) -> DataFrame:
-    """Parse once; keep only well-formed documents unless ``keep_bad``."""
-    return D.with_parsed(docs, schema, alias=alias, keep_bad=keep_bad)
+def _parsed(docs: DataFrame, schema: str, keep_bad: bool = False, strict: bool = False) -> DataFrame:
+    """Parse once; keep only well-formed documents unless ``keep_bad``. With ``strict``, the first other one stops the job, which names its event."""
+    return D.with_parsed(docs, schema, keep_bad=keep_bad, strict="EventId" if strict else None)
 
 
 def _explode_rows(rows: str, keep_bad: bool) -> list[Column]:
@@ -70,7 +70,7 @@ flatten(transform(coalesce(doc.evtRemun.dmDev, array()), d ->
 """
 
 
-def pay_deductions(docs: DataFrame, keep: list[str] | None = None, keep_bad: bool = False) -> DataFrame:
+def pay_deductions(docs: DataFrame, keep: list[str] | None = None, keep_bad: bool = False, strict: bool = False) -> DataFrame:
     """One row per descFolha of pay documents (evtRemun).
 
     Columns: EventId, Cpf, BusinessKey, CnpjCno, Rubrica, ValorParcela,
@@ -79,7 +79,7 @@ def pay_deductions(docs: DataFrame, keep: list[str] | None = None, keep_bad: boo
     declarations allow; an empty amount is null.
     """
     keep = keep or []
-    p = _parsed(docs, D.PAY_SCHEMA, keep_bad=keep_bad)
+    p = _parsed(docs, D.PAY_SCHEMA, keep_bad, strict)
     rows = p.select("EventId", *keep, F.col("doc.evtRemun.ideTrabalhador.cpfTrab").alias("cpf"),
                     *_explode_rows(PAY_ROWS, keep_bad))
     return _drop_empty(rows, keep_bad).select(
@@ -106,7 +106,7 @@ flatten(transform(coalesce(doc.evtDeslig.infoDeslig.verbasResc.dmDev, array()),
 
 
 def termination_items(docs: DataFrame, rubrics: tuple[str, ...] | None = LOAN_RUBRICS,
-                      keep: list[str] | None = None, keep_bad: bool = False) -> DataFrame:
+                      keep: list[str] | None = None, keep_bad: bool = False, strict: bool = False) -> DataFrame:
     """One row per detVerbas of termination documents (evtDeslig).
 
     Only items whose rubric is in ``rubrics`` (all when None). Lender and
@@ -116,12 +116,12 @@ def termination_items(docs: DataFrame, rubrics: tuple[str, ...] | None = LOAN_RU
     Financeira, Contrato, Transfer (+ ``keep``; + ParseError with ``keep_bad``).
     """
     keep = keep or []
-    p = _parsed(docs, D.TERMINATION_SCHEMA, keep_bad=keep_bad)
+    p = _parsed(docs, D.TERMINATION_SCHEMA, keep_bad, strict)
     rows = p.select(
         "EventId", *keep,
         F.col("doc.evtDeslig.ideVinculo.cpfTrab").alias("cpf"),
         F.col("doc.evtDeslig.ideVinculo.matricula").alias("mat"),
-        has_succession(F.col("Content"), F.col("doc")).alias("Transfer"),
+        has_succession(F.col("Content")).alias("Transfer"),
         *_explode_rows(TERMINATION_ROWS, keep_bad),
     )
     rows = _drop_empty(rows, keep_bad)
@@ -130,25 +130,21 @@ def termination_items(docs: DataFrame, rubrics: tuple[str, ...] | None = LOAN_RU
         rows = rows.filter(in_rubrics | F.col("ParseError").isNotNull() if keep_bad else in_rubrics)
     return rows.select(
         "EventId",
-        _cut(F.col("cpf"), 11).alias("Cpf"),
-        _cut(F.col("mat"), 50).alias("BusinessKey"),
-        _cut(F.col("r.nrInsc"), 14).alias("CnpjCno"),
-        _cut(F.col("r.codRubr"), 10).alias("Rubrica"),
+        F.col("cpf").alias("Cpf"),
+        F.col("mat").alias("BusinessKey"),
+        F.col("r.nrInsc").alias("CnpjCno"),
+        F.col("r.codRubr").alias("Rubrica"),
         _money(F.col("r.vrRubr")).alias("ValorParcela"),
-        _cut(F.col("r.instFinanc"), 10).alias("Financeira"),
+        F.col("r.instFinanc").alias("Financeira"),
         F.col("r.nrDoc").alias("Contrato"),
         "Transfer",
         *keep, *_error_col(keep_bad),
     )
 
 
-def has_succession(content: Column, doc: Column) -> Column:
-    """Document holds a sucessaoVinc element at any depth.
-
-    The modelled path covers the usual place; the tag test covers any other
-    depth (any prefix). Only called on documents that parsed.
-    """
-    return doc["evtDeslig"]["infoDeslig"]["sucessaoVinc"].isNotNull() | content.rlike(r"<([A-Za-z_][\w.\-]*:)?sucessaoVinc[\s/>]")
+def has_succession(content: Column) -> Column:
+    """A well-formed document holds a sucessaoVinc element at any depth."""
+    return F.size(D.elements_named(content, "sucessaoVinc")) > 0
 
 
 FUND_BASE_ROWS = """
@@ -161,22 +157,22 @@ flatten(transform(coalesce(doc.evtBasesFGTS.infoFGTS.ideEstab, array()), e ->
 """
 
 
-def fund_base_credits(docs: DataFrame, keep: list[str] | None = None, keep_bad: bool = False) -> DataFrame:
+def fund_base_credits(docs: DataFrame, keep: list[str] | None = None, keep_bad: bool = False, strict: bool = False) -> DataFrame:
     """One row per eConsignado of fund-base documents (evtBasesFGTS).
 
     Columns: EventId, Cpf, BusinessKey, CnpjCno, Financeira, Contrato,
     ValorParcela (+ ``keep``; + ParseError with ``keep_bad``).
     """
     keep = keep or []
-    p = _parsed(docs, D.FUND_BASE_SCHEMA, keep_bad=keep_bad)
+    p = _parsed(docs, D.FUND_BASE_SCHEMA, keep_bad, strict)
     rows = p.select("EventId", *keep, F.col("doc.evtBasesFGTS.ideTrabalhador.cpfTrab").alias("cpf"),
                     *_explode_rows(FUND_BASE_ROWS, keep_bad))
     return _drop_empty(rows, keep_bad).select(
         "EventId",
-        _cut(F.col("cpf"), 11).alias("Cpf"),
-        _cut(F.col("r.matricula"), 50).alias("BusinessKey"),
-        _cut(F.col("r.nrInsc"), 14).alias("CnpjCno"),
-        _cut(F.col("r.instFinanc"), 10).alias("Financeira"),
+        F.col("cpf").alias("Cpf"),
+        F.col("r.matricula").alias("BusinessKey"),
+        F.col("r.nrInsc").alias("CnpjCno"),
+        F.col("r.instFinanc").alias("Financeira"),
         F.col("r.nrContrato").alias("Contrato"),
         _money(F.col("r.vreConsignado")).alias("ValorParcela"),
         *keep, *_error_col(keep_bad),
@@ -248,7 +244,8 @@ def _declared_rows_expr(rubrics: tuple[str, ...]) -> str:
     term_cpf, term_mat = "doc.evtDeslig.ideVinculo.cpfTrab", "doc.evtDeslig.ideVinculo.matricula"
     fund_cpf = "doc.evtBasesFGTS.ideTrabalhador.cpfTrab"
     pay = f"transform({PAY_ROWS}, x -> " + _declared(
-        "deduction", pay_cpf, "x.matricula", "x.nrInsc", "x.codRubr", "x.vrRubr", "x.instFinanc", "x.nrDoc") + ")"
+        "deduction", *[f"left({value}, {width})" for value, width in (
+            (pay_cpf, 11), ("x.matricula", 50), ("x.nrInsc", 14), ("x.codRubr", 10))], "x.vrRubr", "left(x.instFinanc, 10)", "left(x.nrDoc, 50)") + ")"
     term = f"transform(filter({TERMINATION_ROWS}, x -> x.codRubr IN ({rub})), x -> " + _declared(
         "termination", term_cpf, term_mat, "x.nrInsc", "x.codRubr", "x.vrRubr", "x.instFinanc", "x.nrDoc") + ")"
     transfer = "array(" + _declared(
@@ -274,24 +271,25 @@ def declaration_rows(docs: DataFrame, keep: list[str] | None = None, keep_bad: b
     ``termination`` row per detVerbas whose rubric is in ``rubrics`` (lender
     and contract of its first descFolha) and, when the document records a
     succession of employment, one ``transfer`` row. With ``keep_bad`` a
-    document that does not parse yields one row with its ``ParseError``.
+    document that does not parse yields one row with its ``ParseError``. Texts of
+    pay documents are cut to the widths that ``pay_deductions`` gives them.
 
     Columns: EventId, Kind, Cpf, BusinessKey, CnpjCno, Rubrica, ValorParcela,
     Financeira, Contrato (+ ``keep``; + ParseError with ``keep_bad``).
     """
     keep = keep or []
-    p = _parsed(docs, D.DECLARATIONS_SCHEMA, keep_bad=keep_bad)
-    p = p.withColumn("_transfer", (F.col("EventTypeEnum") == 25) & has_succession(F.col("Content"), F.col("doc")))
+    p = _parsed(docs, D.DECLARATIONS_SCHEMA, keep_bad)
+    p = p.withColumn("_transfer", (F.col("EventTypeEnum") == 25) & has_succession(F.col("Content")))
     rows = p.select("EventId", *keep, *_explode_rows(_declared_rows_expr(rubrics), keep_bad))
     return _drop_empty(rows, keep_bad).select(
         "EventId",
         F.col("r.Kind").alias("Kind"),
-        _cut(F.col("r.cpf"), 11).alias("Cpf"),
-        _cut(F.col("r.matricula"), 50).alias("BusinessKey"),
-        _cut(F.col("r.nrInsc"), 14).alias("CnpjCno"),
-        _cut(F.col("r.codRubr"), 10).alias("Rubrica"),
+        F.col("r.cpf").alias("Cpf"),
+        F.col("r.matricula").alias("BusinessKey"),
+        F.col("r.nrInsc").alias("CnpjCno"),
+        F.col("r.codRubr").alias("Rubrica"),
         _money(F.col("r.vrRubr")).alias("ValorParcela"),
-        _cut(F.col("r.instFinanc"), 10).alias("Financeira"),
+        F.col("r.instFinanc").alias("Financeira"),
         F.col("r.nrDoc").alias("Contrato"),
         *keep, *_error_col(keep_bad),
     )

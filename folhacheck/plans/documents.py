@@ -59,42 +59,45 @@ def prune_by_partition(contents: DataFrame, event_types, year: int | None = None
 
 
 def documents_of(events: DataFrame, contents: DataFrame, hint: str | None, cols=EVENT_COLS,
-                 or_incomplete: bool = False, types=None, year: int | None = None,
-                 month: int | None = None) -> DataFrame:
+                 types=None, year: int | None = None, month: int | None = None) -> DataFrame:
     """Type-0 documents of ``events`` with ``EventId`` and the chosen event columns
-    (see ``event_documents`` for ``hint`` and ``or_incomplete``). ``types``,
+    (see ``event_documents`` for ``hint``). ``types``,
     ``year`` and ``month`` say which event types and period the events can
     have, so a content table partitioned by them is pruned."""
     if types is not None:
         contents = prune_by_partition(contents, types, year, month)
     e = events.select(*cols)
-    return D.event_documents(e, contents, hint, or_incomplete).withColumnRenamed("Id", "EventId")
+    return D.event_documents(e, contents, hint).withColumnRenamed("Id", "EventId")
 
 
 def _period(filters: dict) -> dict:
     return {"year": filters.get("year"), "month": filters.get("month")}
 
 
-def shred_pay_deductions(events: DataFrame, contents: DataFrame, keep: list[str] | None = None,
+def shred_pay_deductions(events: DataFrame, contents: DataFrame, keep: list[str] | None = None, strict: bool = False,
                          **filters) -> DataFrame:
-    """One row per deduction entry of pay documents (type 8)."""
-    docs = documents_of(select_events(events, 8, **filters), contents, "descFolha", types=[8], **_period(filters))
-    return shred.pay_deductions(docs, keep)
+    """One row per deduction entry of pay documents (type 8).
+
+    With ``strict`` every document is read, and the job stops at the first that
+    does not parse, naming its event; else such documents are left out.
+    """
+    docs = documents_of(select_events(events, 8, **filters), contents, None if strict else "descFolha", types=[8], **_period(filters))
+    return shred.pay_deductions(docs, keep, strict=strict)
 
 
-def shred_termination_items(events: DataFrame, contents: DataFrame, keep: list[str] | None = None,
+def shred_termination_items(events: DataFrame, contents: DataFrame, keep: list[str] | None = None, strict: bool = False,
                             **filters) -> DataFrame:
-    """One row per loan-rubric severance item of termination documents (type 25)."""
-    docs = documents_of(select_events(events, 25, **filters), contents, "detVerbas", types=[25], **_period(filters))
-    return shred.termination_items(docs, keep=keep)
+    """One row per loan-rubric severance item of termination documents (type 25); ``strict`` as for pay deductions."""
+    docs = documents_of(select_events(events, 25, **filters), contents, None if strict else "detVerbas", types=[25], **_period(filters))
+    return shred.termination_items(docs, keep=keep, strict=strict)
 
 
-def shred_fund_base_credits(events: DataFrame, contents: DataFrame, keep: list[str] | None = None,
+def shred_fund_base_credits(events: DataFrame, contents: DataFrame, keep: list[str] | None = None, strict: bool = False,
                             **filters) -> DataFrame:
-    """One row per declared loan credit of fund-base documents (type 47)."""
-    docs = documents_of(select_events(events, 47, **filters), contents, "eConsignado", types=[47],
+    """One row per declared loan credit of fund-base documents (type 47); ``strict`` as for pay deductions."""
+    docs = documents_of(select_events(events, 47, **filters), contents, None if strict else "eConsignado", types=[47],
                         **_period(filters))
-    return shred.fund_base_credits(docs, keep)
+    return shred.fund_base_credits(docs, keep, strict=strict)
 
 
 def _totals_docs(events: DataFrame, contents: DataFrame, **filters) -> DataFrame:
@@ -147,27 +150,26 @@ def deduction_item_counts(events: DataFrame, contents: DataFrame) -> DataFrame:
     return counts.groupBy("EventId").agg(F.max("n").alias("n")).select("EventId", "n.*")
 
 
-def _max_deductions_expr(any_child: bool) -> str:
-    children = ["r.itensRemun"]
-    if any_child:
-        children += [f"r.{c}" for c in ("infoAgNocivo", "infoTrabInterm")]
-    per_child = " , ".join(
-        f"array_max(transform(coalesce({c}, array()), i -> size(coalesce(i.descFolha, array()))))"
-        for c in children)
-    inner = f"greatest({per_child}, 0)" if len(children) > 1 else f"coalesce({per_child}, 0)"
-    return f"""
+# The most deductions in one item of a parsed pay document.
+MAX_DEDUCTIONS = """
 array_max(flatten(transform(coalesce(doc.evtRemun.dmDev, array()), d ->
   flatten(transform(coalesce(d.infoPerApur.ideEstabLot, array()), e ->
-    transform(coalesce(e.remunPerApur, array()), r -> {inner}))))))
+    flatten(transform(coalesce(e.remunPerApur, array()), r ->
+      transform(coalesce(r.itensRemun, array()), i -> size(coalesce(i.descFolha, array()))))))))))
 """
 
 
 def find_repeated_deductions(events: DataFrame, contents: DataFrame, any_child: bool = False) -> DataFrame:
-    """Pay events whose document holds an item with two or more deduction entries."""
+    """Pay events whose document holds an item with two or more deduction entries.
+
+    Items are the ``itensRemun`` of a worker's pay, or with ``any_child`` all of its
+    direct children, whatever their names.
+    """
     ev = select_events(events, 8)
     docs = documents_of(ev, contents, "descFolha", ("Id", "EntityCode", "RelatedYear", "RelatedMonth"), types=[8])
-    p = D.with_parsed(docs, D.PAY_SCHEMA)
-    m = p.withColumn("MaxDeductions", F.coalesce(F.expr(_max_deductions_expr(any_child)), F.lit(0)).cast("int"))
+    p = D.with_parsed(docs, D.WELLFORMED_SCHEMA if any_child else D.PAY_SCHEMA)
+    most = D.most_within_a_child("Content", "remunPerApur", "descFolha") if any_child else F.expr(MAX_DEDUCTIONS)
+    m = p.withColumn("MaxDeductions", most.cast("int"))
     return (m.filter(F.col("MaxDeductions") >= 2)
             .groupBy("EventId", "EntityCode", "RelatedYear", "RelatedMonth").agg(F.max("MaxDeductions").alias("MaxDeductions")))
 
@@ -176,39 +178,46 @@ def transfer_terminations(events: DataFrame, contents: DataFrame) -> DataFrame:
     """Accepted terminations whose document records a succession of employment."""
     ev = select_events(events, 25, statuses=[6])
     docs = documents_of(ev, contents, "sucessaoVinc", types=[25])
-    p = D.with_parsed(docs, D.TERMINATION_SCHEMA)
-    p = p.filter(shred.has_succession(F.col("Content"), F.col("doc")))
-    # The element's usual place, or its text where it stands at another depth.
-    element = F.regexp_extract("Content", r"(?s)<(?:[\w.\-]+:)?sucessaoVinc(?:\s[^>]*)?>(.*?)</(?:[\w.\-]+:)?sucessaoVinc\s*>", 1)
-    number = F.regexp_extract(element, r"<(?:[\w.\-]+:)?nrInsc(?:\s[^>]*)?>([^<]*)<", 1)
-    successor = F.coalesce("doc.evtDeslig.infoDeslig.sucessaoVinc.nrInsc", F.when(number != "", number))
-    return p.select("EventId", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth",
-                    successor.alias("SuccessorInsc")).groupBy(
+    found = D.with_parsed(docs, D.WELLFORMED_SCHEMA).withColumn("element", F.get(D.elements_named("Content", "sucessaoVinc"), F.lit(0)))
+    successor = blank_to_null(D.parse("element", f"nrInsc string, {D.CORRUPT} string")["nrInsc"])
+    return found.filter("element is not null").select("EventId", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth",
+                                                      successor.alias("SuccessorInsc")).groupBy(
                         "EventId", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth").agg(F.max("SuccessorInsc").alias("SuccessorInsc"))
 
 
+# Contribution entries and bases of a parsed totals document, and one row of neither, so that every document counts.
+TOTALS_ROWS = f"""
+concat(array(named_struct('base', true, 'tpCR', '', 'vrCR', '', 'vrCRSusp', '', 'vrSalFam', '', 'vrSalMat', '')),
+  transform(coalesce(doc.evtCS.infoCS.infoCRContrib, array()), c ->
+    named_struct('base', false, 'tpCR', c.tpCR, 'vrCR', c.vrCR, 'vrCRSusp', c.vrCRSusp, 'vrSalFam', '', 'vrSalMat', '')),
+  transform({shred.BASES_ROWS}, b ->
+    named_struct('base', true, 'tpCR', '', 'vrCR', '', 'vrCRSusp', '', 'vrSalFam', b.vrSalFam, 'vrSalMat', b.vrSalMat)))
+"""
+
+
 def contribution_totals_per_entity(events: DataFrame, contents: DataFrame, year: int,
                                    month: int | None = None) -> DataFrame:
     """Social-security totals per entity and kind of period: contributions plus
     suspended amounts, and family plus maternity pay.
 
-    Each document is parsed once and shredded twice. Contribution entries are
-    made distinct per entity first, as the totals report always did, so that
-    equal entries repeated across documents of one entity count once.
+    Each document is read and parsed once. Contribution entries are made
+    distinct per entity first, as the totals report always did, so that equal
+    entries repeated across documents of one entity count once. Blank elements
+    count as absent.
     """
     ev = select_events(events, 43, statuses=[6], year=year, month=month)
     docs = documents_of(ev, contents, None, ("Id", "EntityCode"), types=[43], year=year, month=month)
-    credits = shred.contribution_credits(docs, keep=["EntityCode"])
-    bases = shred.contribution_bases(docs, keep=["EntityCode"])
-    a = (credits.select("EntityCode", "indApuracao", "tpCR", "vrCR", "vrCRSusp").distinct()
-         .groupBy("EntityCode", "indApuracao")
-         .agg((F.coalesce(F.sum("vrCR"), F.lit(0)) + F.coalesce(F.sum("vrCRSusp"), F.lit(0))).alias("Contributions")))
-    b = (bases.groupBy("EntityCode", "indApuracao")
-         .agg((F.coalesce(F.sum("vrSalFam"), F.lit(0)) + F.coalesce(F.sum("vrSalMat"), F.lit(0)))
-              .alias("FamilyMaternity")))
-    both = a.unionByName(b, allowMissingColumns=True).withColumn("indApuracao", blank_to_null("indApuracao"))
-    return both.groupBy("EntityCode", "indApuracao").agg(  # a grouping, unlike a join, also brings null periods together
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in ("Contributions", "FamilyMaternity")])
+    rows = D.with_parsed(docs, D.TOTALS_SCHEMA).select(
+        "EntityCode", blank_to_null("doc.evtCS.ideEvento.indApuracao").alias("indApuracao"), F.explode(F.expr(TOTALS_ROWS)).alias("r"))
+    amounts = ("vrCR", "vrCRSusp", "vrSalFam", "vrSalMat")
+    rows = rows.select("EntityCode", "indApuracao", "r.base", blank_to_null("r.tpCR").alias("tpCR"),
+                       *[F.col(f"r.{c}").try_cast("decimal(18,2)").alias(c) for c in amounts])
+    distinct = rows.groupBy("EntityCode", "indApuracao", "base", "tpCR", "vrCR", "vrCRSusp").agg(
+        F.sum("vrSalFam").alias("vrSalFam"), F.sum("vrSalMat").alias("vrSalMat"))
+    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in amounts}
+    return distinct.groupBy("EntityCode", "indApuracao").agg(
+        (total["vrCR"] + total["vrCRSusp"]).cast("decimal(28,2)").alias("Contributions"),
+        (total["vrSalFam"] + total["vrSalMat"]).cast("decimal(28,2)").alias("FamilyMaternity"))
 
 
 # Every itensRemun of a parsed pay document, in document order, with its
@@ -284,9 +293,7 @@ def rejection_reasons(events: DataFrame, contents: DataFrame) -> DataFrame:
     """
     returns = contents.filter((F.col("ContentReferenceEnum") == 2) & F.col("Content").contains("ocorrencia"))
     sound = D.with_parsed(returns.select("ReferenceId", "Content"), D.WELLFORMED_SCHEMA)
-    plain = F.regexp_replace("Content", r"(?s)<!--.*?-->", "")
-    tag = r"(?:[\w.\-]+:)?ocorrencia"
-    found = F.regexp_extract_all(plain, F.lit(rf"(?s)<{tag}(?:\s[^>]*)?(?:/>|(?<!/)>.*?</{tag}\s*>)"), F.lit(0))
+    found = D.elements_named("Content", "ocorrencia")
     one = D.with_parsed(sound.select("ReferenceId", F.explode(found).alias("Content")), f"codigo string, descricao string, {D.CORRUPT} string")
     codes = one.select(F.col("ReferenceId").alias("Id"), blank_to_null(F.trim("doc.codigo")).alias("Codigo"), F.col("doc.descricao").alias("Descricao"))
     codes = codes.groupBy("Id", "Codigo").agg(F.max("Descricao").alias("Descricao"))

@@ -171,11 +171,20 @@ def terminations(events: DataFrame) -> DataFrame:
 
 
 def termination_before(rule: str, term_year, term_month, year, month):
-    """Whether a termination period counts as before the loan's period."""
+    """Whether a termination period counts as before the loan's period, given the four columns' names.
+
+    Rules: ``chronological``; ``month_first_number`` (month digits followed by the
+    year, as a number); ``month_first_text`` (the same digits as text);
+    ``year_and_month`` (each compared by itself); ``none`` (always).
+    """
     if rule == "chronological":
         return period_index(term_year, term_month) < period_index(year, month)
     if rule == "month_first_number":
         return month_first_number(term_year, term_month) < month_first_number(year, month)
+    if rule == "month_first_text":
+        return F.concat(*[F.col(c).cast("string") for c in (term_month, term_year)]) < F.concat(*[F.col(c).cast("string") for c in (month, year)])
+    if rule == "year_and_month":
+        return (F.col(year) >= F.col(term_year)) & (F.col(month) > F.col(term_month))
     if rule == "none":
         return F.lit(True)
     raise ValueError(f"unknown period rule: {rule}")
@@ -189,7 +198,7 @@ def loan_termination_status(loans: DataFrame, events: DataFrame, rule: str = "ch
     t = terminations(events)
     j = loans.join(t, loans["Matricula"] == t["TermKey"], "left")
     holds = F.col("TerminationEventId").isNotNull() & termination_before(
-        rule, F.col("TermYear"), F.col("TermMonth"), F.col("Year"), F.col("Month"))
+        rule, "TermYear", "TermMonth", "Year", "Month")
     label = F.when(holds, inactive_since("TermYear", "TermMonth")).otherwise(F.lit(None).cast("string"))
     return j.select("Id", "Matricula", "Year", "Month", "TerminationEventId", label.alias("Label"))
 
@@ -204,11 +213,9 @@ def period_rule_disagreements(loans: DataFrame, events: DataFrame) -> DataFrame:
     """
     t = terminations(events).filter(F.col("TermYear").isNotNull() & F.col("TermMonth").isNotNull())
     j = loans.join(t, loans["Matricula"] == t["TermKey"])
-    digits = [F.concat(F.col(m).cast("string"), F.col(y).cast("string")) for y, m in (("TermYear", "TermMonth"), ("Year", "Month"))]
-    rules = {"Chronological": termination_before("chronological", "TermYear", "TermMonth", "Year", "Month"),
-             "MonthFirstNumber": termination_before("month_first_number", "TermYear", "TermMonth", "Year", "Month"),
-             "MonthFirstText": digits[0] < digits[1],
-             "YearAndMonth": (F.col("Year") >= F.col("TermYear")) & (F.col("Month") > F.col("TermMonth"))}
+    names = {"Chronological": "chronological", "MonthFirstNumber": "month_first_number", "MonthFirstText": "month_first_text",
+             "YearAndMonth": "year_and_month"}
+    rules = {name: termination_before(rule, "TermYear", "TermMonth", "Year", "Month") for name, rule in names.items()}
     out = j.select("Id", "TerminationEventId", "Matricula", "Year", "Month", F.col("TermYear").alias("TerminationYear"),
                    F.col("TermMonth").alias("TerminationMonth"), *[rule.alias(name) for name, rule in rules.items()])
     return out.filter(F.greatest(*rules) != F.least(*rules))

@@ -137,9 +137,10 @@ def _declaration_docs(events, contents, w, year, month, source: str, require_tag
     Pay (type 8, status <= 7) or fund-base (type 47, status <= 7, latest per
     enrolment and period) events of the period, and accepted terminations
     (type 25) of the period, all for the entities holding loans. A literal
-    test per kind keeps only text that can yield rows (and, with
-    ``keep_bad``, text cut short); the union of those tests is pushed into
-    the scan, so other documents are never shuffled.
+    test per kind keeps only text that can yield rows; the union of those tests
+    is pushed into the scan, so other documents are never shuffled. With
+    ``keep_bad`` every document is kept, since the damaged part of a text may
+    have held the literal.
     """
     main_type = {"pay": 8, "fund_base": 47}[source]
     main = _for_loan_entities(_period_events(events, main_type, year, month, max_status=7), w)
@@ -151,7 +152,6 @@ def _declaration_docs(events, contents, w, year, month, source: str, require_tag
     ev = main.select(*cols).unionByName(terms.select(*cols)).withColumnRenamed("BusinessKey", "EventKey")
 
     content = F.col("Content")
-    incomplete = D.looks_incomplete("Content") if keep_bad else F.lit(False)
     main_hint = content.contains(_HINTS[main_type])
     term_hint = (content.contains("descFolha") | content.contains("sucessaoVinc")) if require_tags else F.lit(True)
     # Pushed into the scan: what any wanted document contains (a termination
@@ -160,14 +160,15 @@ def _declaration_docs(events, contents, w, year, month, source: str, require_tag
     scan = None
     for lit in dict.fromkeys(literals):
         scan = content.contains(lit) if scan is None else scan | content.contains(lit)
-    docs = contents.filter((F.col("ContentReferenceEnum") == 0) & (scan | incomplete if keep_bad else scan))
+    docs = contents.filter(F.col("ContentReferenceEnum") == 0)
+    docs = docs if keep_bad else docs.filter(scan)
     docs = docs_.prune_by_partition(docs, [main_type, 25], year, month)
     docs = docs.select(F.col("ReferenceId").alias("Id"), "Content")
     j = ev.join(docs, "Id").withColumnRenamed("Id", "EventId")
     wanted = F.when(F.col("EventTypeEnum") == 25, term_hint).otherwise(main_hint)
     # _hinted: the document passes its literal test; the others are read only
     # to report them when they do not parse, and contribute no rows.
-    return j.filter(wanted | incomplete).withColumn("_hinted", wanted)
+    return (j if keep_bad else j.filter(wanted)).withColumn("_hinted", wanted)
 
 
 def declaration_inputs(loans, events, contents, year=None, month=None, main_entity=None, entity=None,

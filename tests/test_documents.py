@@ -77,13 +77,6 @@ def test_wellformedness_agrees_with_python_parser(spark, sf001):
         assert bool(r.ok) == (rewrite_text(r.Content, None, "keep_first") is not None), r.Content[:120]
 
 
-def test_incomplete_documents_are_recognised(spark):
-    texts = [PAY, PAY_PREFIXED, PAY + "\n  ", TRUNCATED, "   "]
-    df = docs(spark, texts)
-    flags = [r.x for r in df.select(D.looks_incomplete("Content").alias("x")).orderBy("EventId").collect()]
-    assert flags == [False, False, False, True, True]
-
-
 def test_contribution_shredders_keep_documents_without_totals(spark):
     # A parseable document without the totals element still gives its one null row.
     df = docs(spark, [TOTALS_EMPTY, "<eSocial><other/></eSocial>", TRUNCATED])
