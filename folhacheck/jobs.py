@@ -356,14 +356,15 @@ def user_access_listing(spark, root, fragment="|"):
 
 def enrich_pay_documents(spark, root, ids: DataFrame | None = None, mode: str = "enrich", out_dir: str | None = None):
     """Enrich the listed pay events (default: every event, of which the pending
-    pay events are the targets); writes the new content table and a report of
-    targets whose document does not parse."""
+    pay events are the targets); writes the new content table (only its files
+    with a changed row, see ``table_state``) and a report of targets whose
+    document does not parse."""
     t = _t(spark, root)
     out = out_dir or run_folder(spark, f"enrich_pay_documents_{mode}")
     result = Ed.write_table(Ed.enrich_plan(spark, t.declared_event, t.xml_content, t.worker_credit, ids, mode),
                             os.path.join(out, "result"))
-    written = result.filter(F.col("Reason").isNull()).select("ReferenceId", "Content")
-    Ed.write_table(Ed.replace_documents(t.xml_content, written), os.path.join(out, "xml_content"))
+    written = result.filter(F.col("Reason").isNull())
+    Ed.write_contents(t.xml_content, os.path.join(out, "xml_content"), written)
     return Ed.one_per_event(written)
 
 
@@ -376,8 +377,8 @@ def warn_deductions_without_credit(spark, root, ids: DataFrame | None = None, ou
     t = _t(spark, root)
     out = out_dir or run_folder(spark, "warn_deductions_without_credit")
     result = Ed.write_table(Ed.warning_plan(spark, t.declared_event, t.xml_content, t.worker_credit, ids), os.path.join(out, "result"))
-    written = result.filter(F.col("Reason").isNull()).select("ReferenceId", "Content")
-    Ed.write_table(Ed.replace_documents(t.xml_content, written), os.path.join(out, "xml_content"))
+    written = result.filter(F.col("Reason").isNull())
+    Ed.write_contents(t.xml_content, os.path.join(out, "xml_content"), written)
     return Ed.one_per_event(written)
 
 
@@ -387,8 +388,7 @@ def keep_first_deduction(spark, root, out_dir: str | None = None):
     out = out_dir or run_folder(spark, "keep_first_deduction")
     repaired = Ed.write_table(Ed.keep_first_plan(t.declared_event, t.xml_content), os.path.join(out, "repaired"))
     ids = repaired.select(F.col("EventId").alias("Id"))
-    contents = Ed.replace_documents(t.xml_content, repaired.select(F.col("EventId").alias("ReferenceId"), "Content"))
-    Ed.write_table(Ed.purge_byproduct_contents(contents, ids), os.path.join(out, "xml_content"))
+    Ed.write_contents(t.xml_content, os.path.join(out, "xml_content"), repaired.withColumnRenamed("EventId", "ReferenceId"), purged=ids)
     Ed.write_table(Ed.reset_status(t.declared_event, ids), os.path.join(out, "declared_event"))
     return Ed.one_per_event(repaired, "EventId")
 
@@ -400,12 +400,10 @@ def reset_events(spark, root, ids: DataFrame | None = None, out_dir: str | None
     new_events, changed = Ed.reset_events_plan(spark, t.declared_event, ids)
     new_events = Ed.write_table(new_events, os.path.join(out, "declared_event"))
     changed = Ed.write_table(changed, os.path.join(out, "changed"))
-    contents = Ed.purge_byproduct_contents(t.xml_content, changed.select("Id"))
     pay_ids = changed.filter(F.col("EventTypeEnum") == 8).select("Id")
-    result = Ed.write_table(Ed.enrich_plan(spark, new_events, contents, t.worker_credit, pay_ids, "enrich"),
+    result = Ed.write_table(Ed.enrich_plan(spark, new_events, t.xml_content, t.worker_credit, pay_ids, "enrich"),
                             os.path.join(out, "enrich_result"))
-    rewritten = result.filter(F.col("Reason").isNull()).select("ReferenceId", "Content")
-    Ed.write_table(Ed.replace_documents(contents, rewritten), os.path.join(out, "xml_content"))
+    Ed.write_contents(t.xml_content, os.path.join(out, "xml_content"), result.filter(F.col("Reason").isNull()), purged=changed)
     return new_events
 
 
@@ -415,7 +413,7 @@ def purge_byproduct_contents(spark, root, ids: DataFrame | None = None, out_dir:
     if ids is None:
         ids = t.declared_event.filter(F.col("EventStatusEnum") == 7).select("Id")
     out = out_dir or run_folder(spark, "purge_byproduct_contents")
-    return Ed.write_table(Ed.purge_byproduct_contents(t.xml_content, ids), os.path.join(out, "xml_content"))
+    return Ed.write_contents(t.xml_content, os.path.join(out, "xml_content"), purged=ids)
 
 
 def delete_loan_rows(spark, root, enrolment=ENROLMENT, year=2024, month=1, out_dir: str | None = None):
@@ -443,13 +441,7 @@ def rubric_assignment_by_multiplicity(spark, root, default="16965", out_dir: str
 
 
 def replace_payroll_loan_entries(spark, root, year=YEAR, month=MONTH, out_dir: str | None = None):
-    t = _t(spark, root)
-    out = out_dir or run_folder(spark, "replace_payroll_loan_entries")
-    new, report = Ed.replace_payroll_loan_entries(t.worker_credit, t.employee, t.allowance, t.payroll_object,
-                                                  t.payment_type, t.allowance_object, year, month)
-    new = Ed.write_table(new, os.path.join(out, "allowance_object"))
-    Ed.write_table(report, os.path.join(out, "resolved_batch"))
-    return new
+    return _payroll_edit(Ed.replace_payroll_loan_entries, "resolved_batch", spark, root, year, month, out_dir)
 
 
 def replace_payroll_loan_entries_reference(spark, root, year=YEAR, month=MONTH, out_dir: str | None = None):
@@ -461,10 +453,12 @@ def replace_payroll_loan_entries_reference(spark, root, year=YEAR, month=MONTH,
 
 
 def _payroll_edit(plan, report: str, spark, root, year, month, out_dir):
+    """Write the new entry table, a report of the batch, and the instalments that no entry can hold."""
     t = _t(spark, root)
     out = out_dir or run_folder(spark, plan.__name__)
     new, rows = plan(t.worker_credit, t.employee, t.allowance, t.payroll_object, t.payment_type, t.allowance_object, year, month)
     Ed.write_table(rows, os.path.join(out, report))
+    Ed.write_table(Ed.oversized_instalments(t.worker_credit, year, month), os.path.join(out, "set_aside"))
     return Ed.write_table(new, os.path.join(out, "allowance_object"))
 
 

@@ -159,18 +159,21 @@ array_max(flatten(transform(coalesce(doc.evtRemun.dmDev, array()), d ->
 """
 
 
+def repeated_deduction_documents(events: DataFrame, contents: DataFrame, any_child: bool = False) -> DataFrame:
+    """The pay documents with an item of two or more deduction entries, with their event's columns and ``MaxDeductions``."""
+    docs = documents_of(select_events(events, 8), contents, "descFolha", ("Id", "EntityCode", "RelatedYear", "RelatedMonth"), types=[8])
+    p = D.with_parsed(docs, D.WELLFORMED_SCHEMA if any_child else D.PAY_SCHEMA)
+    most = D.most_within_a_child("Content", "remunPerApur", "descFolha") if any_child else F.expr(MAX_DEDUCTIONS)
+    return p.withColumn("MaxDeductions", most.cast("int")).drop("doc").filter(F.col("MaxDeductions") >= 2)
+
+
 def find_repeated_deductions(events: DataFrame, contents: DataFrame, any_child: bool = False) -> DataFrame:
     """Pay events whose document holds an item with two or more deduction entries.
 
     Items are the ``itensRemun`` of a worker's pay, or with ``any_child`` all of its
     direct children, whatever their names.
     """
-    ev = select_events(events, 8)
-    docs = documents_of(ev, contents, "descFolha", ("Id", "EntityCode", "RelatedYear", "RelatedMonth"), types=[8])
-    p = D.with_parsed(docs, D.WELLFORMED_SCHEMA if any_child else D.PAY_SCHEMA)
-    most = D.most_within_a_child("Content", "remunPerApur", "descFolha") if any_child else F.expr(MAX_DEDUCTIONS)
-    m = p.withColumn("MaxDeductions", most.cast("int"))
-    return (m.filter(F.col("MaxDeductions") >= 2)
+    return (repeated_deduction_documents(events, contents, any_child)
             .groupBy("EventId", "EntityCode", "RelatedYear", "RelatedMonth").agg(F.max("MaxDeductions").alias("MaxDeductions")))
 
 

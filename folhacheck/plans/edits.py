@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folhacheck.functions import documents as D
@@ -18,7 +19,8 @@ from folhacheck.functions.text import LOAN_RUBRICS, lender_code, period_text
 from folhacheck.operators import docedit
 from folhacheck.operators.keys import id_list, value_list, with_group_size
 from folhacheck.plans import documents as docs_
-from folhacheck.session import workspace
+from folhacheck.session import run_folder
+from folhacheck.sources.table_state import write_state
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
@@ -90,7 +92,7 @@ def _edit_lists(matched: DataFrame) -> DataFrame:
 
 def enrich_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame, ids: str | DataFrame | None,
                 mode: str = "enrich") -> DataFrame:
-    """Pay-document enrichment of the listed events: ReferenceId, Content, Reason.
+    """Pay-document enrichment of the listed events: ReferenceId, Content, Old, Reason.
 
     Rows with a null Reason carry the new text of a target whose document
     changes (in ``enrich`` mode, targets with at least one matching item; in
@@ -98,31 +100,32 @@ def enrich_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame,
     all). Rows with a Reason are targets whose document does not parse, with
     a null Content.
 
-    Each target document is parsed once in the JVM: whether it is well
-    formed and its items are checkpointed (small, no text), the edit lists
-    and the report of unreadable targets start from there, and the text is
-    joined again only for the documents being rewritten.
+    ``Old`` is a hash of the text that the new one replaces. The content table is
+    read once: the targets' texts are parsed as they are read and written with
+    their items, and every later step starts from there.
     """
     docs = _target_docs(spark, events, contents, ids)
-    workspace(spark)
-    ok = D.parsed_ok(F.col("doc"))
-    staged = (D.with_parsed(docs, D.PAY_SCHEMA, keep_bad=True)
-              .select("EventId", "RelatedYear", "RelatedMonth", ok.alias("_ok"),
-                      F.when(ok, F.expr(docs_.PAY_ITEMS)).alias("_items"))
-              .checkpoint())
+    staged = _parsed_targets(docs, F.expr(docs_.PAY_ITEMS))
     good = staged.filter("_ok")
     matched = docs_.match_items_to_loans(docs_.pay_items(good, F.col("_items")), loans)
-    edits = _edit_lists(matched)
     how = "inner" if mode == "enrich" else "left"
-    todo = good.select("EventId").distinct().join(edits, "EventId", how)
-    text = contents.filter(F.col("ContentReferenceEnum") == 0).select(F.col("ReferenceId").alias("EventId"),
-                                                                      "Content")
-    out = todo.join(text, "EventId").select(
-        F.col("EventId").alias("ReferenceId"), docedit.rewrite(F.col("Content"), F.col("edits"), mode).alias("Content"))
-    bad = staged.filter(~F.col("_ok")).select(F.col("EventId").alias("ReferenceId"),
-                                              F.lit(None).cast("string").alias("Content"))
-    reason = F.when(F.col("Content").isNull(), F.lit("document does not parse"))
-    return out.unionByName(bad).withColumn("Reason", reason)
+    return _rewritten(staged, good.join(_edit_lists(matched), "EventId", how), mode)
+
+
+def _parsed_targets(docs: DataFrame, items: Column) -> DataFrame:
+    """The target documents with ``_ok`` (well formed) and ``_items`` (read from the parsed document), written once."""
+    ok = D.parsed_ok(F.col("doc"))
+    parsed = D.with_parsed(docs, D.PAY_SCHEMA, keep_bad=True).select(
+        "EventId", "RelatedYear", "RelatedMonth", "Content", ok.alias("_ok"), F.when(ok, items).alias("_items"))
+    return write_table(parsed, run_folder(docs.sparkSession, "edit-targets"))
+
+
+def _rewritten(staged: DataFrame, todo: DataFrame, mode: str) -> DataFrame:
+    """Rows (ReferenceId, Content, Old, Reason): the new texts of ``todo``, and the targets that do not parse."""
+    name = F.col("EventId").alias("ReferenceId")
+    out = todo.select(name, docedit.rewrite(F.col("Content"), F.col("edits"), mode).alias("Content"), text_hash("Content").alias("Old"))
+    bad = staged.filter(~F.col("_ok")).select(name, F.lit(None).cast("string").alias("Content"), text_hash("Content").alias("Old"))
+    return out.unionByName(bad).withColumn("Reason", F.when(F.col("Content").isNull(), F.lit("document does not parse")))
 
 
 DEDUCTION_ITEMS = """
@@ -137,83 +140,82 @@ flatten(transform(coalesce(doc.evtRemun.dmDev, array()), d ->
 def warning_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame, ids: str | DataFrame | None) -> DataFrame:
     """Pending pay documents with a warning at each loan deduction for which no loan exists.
 
-    Columns as in ``enrich_plan``: ReferenceId, Content and Reason (set, with a
-    null Content, where a target's document does not parse). A deduction has a
+    Columns as in ``enrich_plan``; Reason is set, with a null Content, where a
+    target's document does not parse. A deduction has a
     loan if enrolment (case ignored), rubric and the event's period agree.
     """
-    workspace(spark)
-    docs = _target_docs(spark, events, contents, ids)
-    ok = D.parsed_ok(F.col("doc"))
-    staged = (D.with_parsed(docs, D.PAY_SCHEMA, keep_bad=True)
-              .select("EventId", period_text("RelatedYear", "RelatedMonth").alias("Competencia"), ok.alias("_ok"),
-                      F.when(ok, F.array_distinct(F.expr(DEDUCTION_ITEMS))).alias("_items")).checkpoint())
-    items = staged.select("EventId", "Competencia", F.explode("_items").alias("i")).select("EventId", "Competencia", "i.*")
+    staged = _parsed_targets(_target_docs(spark, events, contents, ids), F.array_distinct(F.expr(DEDUCTION_ITEMS)))
+    items = staged.select("EventId", period_text("RelatedYear", "RelatedMonth").alias("Competencia"), F.explode("_items").alias("i")).select(
+        "EventId", "Competencia", "i.*")
     known = loans.select(F.upper("Matricula").alias("matricula"), F.col("Rubrica").alias("rubric"), "Competencia")
     none = F.lit(None).cast("string")
     lacking = (items.join(known, ["matricula", "rubric", "Competencia"], "left_anti").groupBy("EventId")
                .agg(F.sort_array(F.collect_set(F.struct("matricula", "rubric", none.alias("lender"), none.alias("contract")))).alias("edits")))
-    text = contents.filter(F.col("ContentReferenceEnum") == 0).select(F.col("ReferenceId").alias("EventId"), "Content")
-    out = lacking.join(text, "EventId").select(
-        F.col("EventId").alias("ReferenceId"), docedit.rewrite(F.col("Content"), F.col("edits"), "warn").alias("Content"))
-    bad = staged.filter(~F.col("_ok")).select(F.col("EventId").alias("ReferenceId"), none.alias("Content"))
-    return out.filter(F.col("Content").isNotNull()).unionByName(bad).withColumn(
-        "Reason", F.when(F.col("Content").isNull(), F.lit("document does not parse")))
+    return _rewritten(staged, staged.filter("_ok").join(lacking, "EventId"), "warn")
 
 
 def one_per_event(documents: DataFrame, key: str = "ReferenceId") -> DataFrame:
     """One row per event: of several rewritten documents, the one whose text sorts last."""
-    others = [c for c in documents.columns if c not in (key, "Content")]
-    return documents.groupBy(key, *others).agg(F.max("Content").alias("Content")).select(*documents.columns)
+    others = [c for c in documents.columns if c not in (key, "Content", "Old", "Reason")]
+    return documents.groupBy(key, *others).agg(F.max("Content").alias("Content")).select(
+        *[c for c in documents.columns if c not in ("Old", "Reason")])
+
 
+def text_hash(content: str) -> Column:
+    """What tells several documents of one event apart."""
+    return F.xxhash64(content)
 
-def replace_documents(contents: DataFrame, rewritten: DataFrame) -> DataFrame:
-    """New content table: event documents (type 0) of rewritten events replaced,
-    every other row unchanged.
 
-    By-product rows pass straight through; event documents meet only the set
-    of rewritten ids (small next to the text, so it can be broadcast) in an
-    anti join, and the rewritten rows are appended. No document text is
-    joined.
+def edited_contents(contents: DataFrame, rewritten: DataFrame | None = None, purged: DataFrame | None = None) -> DataFrame:
+    """New content table: event documents (type 0) with their new texts, and by-products of some events removed.
+
+    ``rewritten`` holds ReferenceId, Content and ``Old``, the ``text_hash`` of the
+    document that gives way, so another document of the same event stays.
+    ``purged`` (column Id) names the events whose receipts and returns go. All
+    other rows are unchanged. The table is read once and meets only a list of
+    keys, in one anti join.
     """
-    is_doc = F.col("ContentReferenceEnum") == 0
-    other = contents.filter(~is_doc | F.col("ContentReferenceEnum").isNull())
-    new_ids = rewritten.select("ReferenceId").distinct()
-    kept = contents.filter(is_doc).join(new_ids, "ReferenceId", "left_anti")
-    # An event may hold a further document that cannot be read and so was not rewritten: it stays as it is.
-    new = rewritten.groupBy("ReferenceId").agg(F.count("*").alias("_new"))
-    held = contents.filter(is_doc).join(new, "ReferenceId").groupBy("ReferenceId", "_new").agg(F.count("*").alias("_held"))
-    partly = held.filter(F.col("_held") > F.col("_new")).select("ReferenceId")
-    unread = contents.filter(is_doc).join(partly, "ReferenceId", "left_semi").filter(
-        docedit.rewrite(F.col("Content"), docedit.no_edits(), "keep_first").isNull())
-    added = rewritten.select("ReferenceId", F.lit(0).cast("int").alias("ContentReferenceEnum"), "Content")
-    return other.unionByName(kept).unionByName(unread.select(*contents.columns)).unionByName(added.select(*contents.columns))
-
-
-def purge_byproduct_contents(contents: DataFrame, ids: DataFrame) -> DataFrame:
-    """New content table without receipts and returns (type != 0) of the given events (column Id).
-
-    Event documents are never removed, so they pass straight through; only
-    the by-product rows (a small share of the bytes) meet the id set, in an
-    anti join. The document text is therefore never shuffled.
+    is_doc = F.coalesce(F.col("ContentReferenceEnum") == 0, F.lit(False))
+    keyed = contents.withColumns({"_doc": is_doc, "_old": F.when(is_doc, text_hash("Content")).otherwise(0)})
+    gone = []
+    if rewritten is not None:
+        gone.append(rewritten.select("ReferenceId", F.lit(True).alias("_doc"), F.col("Old").alias("_old")))
+    if purged is not None:
+        gone.append(purged.select(F.col("Id").alias("ReferenceId"), F.lit(False).alias("_doc"), F.lit(0).cast("long").alias("_old")))
+    for keys in [reduce(DataFrame.unionByName, gone)] if gone else []:
+        keyed = keyed.join(keys.distinct(), ["ReferenceId", "_doc", "_old"], "left_anti")
+    kept = keyed.select(*contents.columns)
+    if rewritten is None:
+        return kept
+    return kept.unionByName(rewritten.select("ReferenceId", F.lit(0).cast("int").alias("ContentReferenceEnum"), "Content").select(*contents.columns))
+
+
+def write_contents(contents: DataFrame, path: str, rewritten: DataFrame | None = None, purged: DataFrame | None = None) -> DataFrame:
+    """Write the content table of ``edited_contents`` as a table state (see ``table_state``), rewriting only files with a changed row.
+
+    Finding those files reads the ids and kinds of all rows, but no text.
     """
-    docs = contents.filter(F.col("ContentReferenceEnum") == 0)
-    other = contents.filter(~(F.col("ContentReferenceEnum") == 0) | F.col("ContentReferenceEnum").isNull())
-    gone = ids.select(F.col("Id").alias("ReferenceId")).distinct()
-    return docs.unionByName(other.join(gone, "ReferenceId", "left_anti")).select(*contents.columns)
+    def touched(rows: DataFrame) -> DataFrame:
+        is_doc = F.coalesce(F.col("ContentReferenceEnum") == 0, F.lit(False))
+        hits = []
+        if rewritten is not None:
+            hits.append(rows.filter(is_doc).join(rewritten.select("ReferenceId").distinct(), "ReferenceId", "left_semi").select("_file"))
+        if purged is not None:
+            hits.append(rows.filter(~is_doc).join(purged.select(F.col("Id").alias("ReferenceId")).distinct(), "ReferenceId", "left_semi").select("_file"))
+        return reduce(DataFrame.unionByName, hits)
+
+    return write_state(contents, path, touched, lambda rows: edited_contents(rows, rewritten, purged))
 
 
-def keep_first_plan(events: DataFrame, contents: DataFrame, any_child: bool = False) -> DataFrame:
+def keep_first_plan(events: DataFrame, contents: DataFrame) -> DataFrame:
     """Repaired documents of events with repeated deduction entries.
 
     Columns: EventId, Content (only the first descFolha of each item kept),
-    EventStatusEnum 0, ToAnalyze false.
+    Old (as in ``edited_contents``), EventStatusEnum 0, ToAnalyze false.
     """
-    targets = docs_.find_repeated_deductions(events, contents, any_child).select("EventId")
-    docs = docs_.documents_of(events.join(targets.withColumnRenamed("EventId", "Id"), "Id", "left_semi"),
-                              contents, None, ("Id",), types=[8])
-    out = docs.select("EventId", docedit.rewrite(F.col("Content"), docedit.no_edits(), "keep_first").alias("Content"))
-    return out.filter(F.col("Content").isNotNull()).select(
-        "EventId", "Content", F.lit(0).alias("EventStatusEnum"), F.lit(False).alias("ToAnalyze"))
+    docs = docs_.repeated_deduction_documents(events, contents)
+    out = docs.select("EventId", docedit.rewrite(F.col("Content"), docedit.no_edits(), "keep_first").alias("Content"), text_hash("Content").alias("Old"))
+    return out.filter(F.col("Content").isNotNull()).withColumns({"EventStatusEnum": F.lit(0), "ToAnalyze": F.lit(False)})
 
 
 def reset_status(events: DataFrame, ids: DataFrame | None, only_status: int | None = None) -> DataFrame:
@@ -280,6 +282,23 @@ LOAN_OBJECT = "ENROLLMENT_EMPLOYEE"
 LOAN_PAYMENT_TYPES = ("RESCISAO", "CONTRA_CHEQUE")
 
 
+#: Payroll entries hold amounts below a million.
+ENTRY_AMOUNT = "decimal(8,2)"
+
+
+def instalment_batch(loans: DataFrame, year: int, month: int) -> DataFrame:
+    """The distinct (Matricula, Rubrica, money_2) of a period's loans with a rubric, as far as an entry can hold their amount."""
+    period = loans.filter((F.col("Year") == year) & (F.col("Month") == month) & F.col("Rubrica").isNotNull())
+    return period.select("Matricula", "Rubrica", F.col("ValorParcela").try_cast(ENTRY_AMOUNT).alias("money_2")).filter("money_2 is not null").distinct()
+
+
+def oversized_instalments(loans: DataFrame, year: int, month: int) -> DataFrame:
+    """Loans of a period that ``instalment_batch`` leaves out, with the reason."""
+    large = F.col("ValorParcela").try_cast(ENTRY_AMOUNT).isNull()
+    return loans.filter((F.col("Year") == year) & (F.col("Month") == month) & F.col("Rubrica").isNotNull() & large).select(
+        "Id", "Matricula", "Rubrica", "ValorParcela", F.lit("amount too large for a payroll entry").alias("Reason"))
+
+
 def resolved_batch(loans: DataFrame, employees: DataFrame, allowances: DataFrame, objects: DataFrame,
                    payment_types: DataFrame, year: int, month: int) -> DataFrame:
     """Batch rows of a period resolved to payroll ids, one per payment type.
@@ -287,8 +306,7 @@ def resolved_batch(loans: DataFrame, employees: DataFrame, allowances: DataFrame
     Columns: pk, id_allowance, id_object, id_type_payment, money_2. Rows that
     do not resolve (unknown enrolment or rubric) are dropped.
     """
-    batch = (loans.filter((F.col("Year") == year) & (F.col("Month") == month) & F.col("Rubrica").isNotNull())
-             .select("Matricula", "Rubrica", "ValorParcela").distinct())
+    batch = instalment_batch(loans, year, month)
     emp = employees.select(F.col("matricula").alias("Matricula"), F.col("id_enrollment").alias("pk"))
     alw = allowances.select(F.col("code").alias("Rubrica"), "id_allowance")
     obj = objects.filter(F.col("object") == LOAN_OBJECT).select("id_object")
@@ -300,13 +318,13 @@ def resolved_batch(loans: DataFrame, employees: DataFrame, allowances: DataFrame
     one = F.lit(1).alias("_j")
     r = (r.select("*", one).join(F.broadcast(obj.select("*", one)), "_j")
          .join(F.broadcast(pts.select("*", one)), "_j").drop("_j"))
-    return r.select("pk", "id_allowance", "id_object", "id_type_payment",
-                    F.col("ValorParcela").cast("decimal(8,2)").alias("money_2"))
+    return r.select("pk", "id_allowance", "id_object", "id_type_payment", "money_2")
 
 
 def _loan_entry_mask(entries: DataFrame, allowances: DataFrame) -> DataFrame:
-    codes = allowances.select("id_allowance", F.col("code").isin(list(LOAN_RUBRICS)).alias("_loan"))
-    return entries.join(F.broadcast(codes), "id_allowance", "left").withColumn("_loan", F.coalesce("_loan", F.lit(False)))
+    """Entries with ``_loan``: whether their rubric is one of the loan rubrics, the only ones that are joined."""
+    codes = allowances.filter(F.col("code").isin(list(LOAN_RUBRICS))).select("id_allowance", F.lit(True).alias("_loan")).distinct()
+    return entries.join(codes, "id_allowance", "left").withColumn("_loan", F.coalesce("_loan", F.lit(False)))
 
 
 def _with_new_ids(df: DataFrame, entries: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -404,8 +422,7 @@ def replace_payroll_entries_keep_unresolved(loans, employees, allowances, object
     batch row and employee. A row whose enrolment or rubric is unknown is kept
     with null ids and its own ``Matricula`` and ``Rubrica``, for later repair.
     """
-    batch = (loans.filter((F.col("Year") == year) & (F.col("Month") == month) & F.col("Rubrica").isNotNull())
-             .select("Matricula", "Rubrica", F.col("ValorParcela").cast("decimal(8,2)").alias("money_2"), F.lit(1).alias("_j")).distinct())
+    batch = instalment_batch(loans, year, month).withColumn("_j", F.lit(1))
     emp = employees.select(F.col("matricula").alias("Matricula"), F.col("id_enrollment").alias("pk"))
     codes = allowances.select(F.col("code").alias("Rubrica"), "id_allowance")
     # One row each of two fixed tables; their ids are null if the name is missing.

@@ -56,7 +56,7 @@ def test_reset_only_listed_rejected_events(spark):
     assert new.select(*keep).exceptAll(ev.select(*keep)).count() == 0
     contents = spark.createDataFrame([(1, 0, "doc"), (1, 1, "receipt"), (1, 1, "receipt"), (2, 1, "receipt"),
                                       (3, 2, "return")], "ReferenceId long, ContentReferenceEnum int, Content string")
-    left = Ed.purge_byproduct_contents(contents, changed.select("Id"))
+    left = Ed.edited_contents(contents, purged=changed.select("Id"))
     assert sorted(tuple(r) for r in left.collect()) == [(1, 0, "doc"), (2, 1, "receipt")]
 
 
@@ -64,7 +64,8 @@ def test_replace_payroll_loan_entries(spark):
     loans = spark.createDataFrame(
         [("M1", 2025, 1, "16965", Decimal("10.00")), ("M1", 2025, 1, "16966", Decimal("20.00")),
          ("M2", 2025, 1, "16965", Decimal("30.00")), ("M3", 2025, 1, "16965", Decimal("40.00")),
-         ("M1", 2024, 12, "16965", Decimal("99.00")), ("M2", 2025, 1, None, Decimal("1.00"))],
+         ("M1", 2024, 12, "16965", Decimal("99.00")), ("M2", 2025, 1, None, Decimal("1.00")),
+         ("M1", 2025, 1, "16965", Decimal("1000000.00"))],  # more than an entry can hold
         "Matricula string, Year int, Month int, Rubrica string, ValorParcela decimal(15,2)")
     employees = spark.createDataFrame([(100, "M1"), (200, "M2")], "id_enrollment long, matricula string")
     allowances = spark.createDataFrame([(1, "16965"), (2, "16966"), (3, "500")], "id_allowance int, code string")
@@ -91,12 +92,14 @@ def test_replace_payroll_loan_entries(spark):
     assert all(r.id_allowance_object > 1003 for r in rows if r.id_allowance_object not in (1001, 1002))
     hits = {(r.pk, r.id_allowance, r.id_type_payment): r.ExistingId for r in report.collect()}
     assert hits[(100, 1, 11)] == 1000 and hits[(200, 1, 11)] is None and len(hits) == 6
+    aside = Ed.oversized_instalments(loans.selectExpr("*", "1 as Id"), 2025, 1).collect()
+    assert [(r.Matricula, r.ValorParcela) for r in aside] == [("M1", Decimal("1000000.00"))]
 
 
-def test_replace_documents_keeps_one_row_per_row(spark):
+def test_rewritten_documents_keep_one_row_per_row(spark):
     # Event 1 has two different event documents stored; each is replaced by its own rewrite.
     contents = spark.createDataFrame([(1, 0, "a"), (1, 0, "b"), (1, 1, "receipt"), (2, 0, "c"), (2, 0, "c")],
                                      "ReferenceId long, ContentReferenceEnum int, Content string")
-    rewritten = spark.createDataFrame([(1, "a2"), (1, "b2"), (2, "c2"), (2, "c2")], "ReferenceId long, Content string")
-    got = sorted(tuple(r) for r in Ed.replace_documents(contents, rewritten).collect())
+    rewritten = spark.createDataFrame([(1, "a", "a2"), (1, "b", "b2"), (2, "c", "c2"), (2, "c", "c2")], "ReferenceId long, was string, Content string")
+    got = sorted(tuple(r) for r in Ed.edited_contents(contents, rewritten.withColumn("Old", Ed.text_hash("was"))).collect())
     assert got == [(1, 0, "a2"), (1, 0, "b2"), (1, 1, "receipt"), (2, 0, "c2"), (2, 0, "c2")]

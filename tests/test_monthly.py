@@ -10,6 +10,7 @@ from folhacheck.functions import documents as D
 from folhacheck.operators.docedit import rewrite_text
 from folhacheck.plans import edits, monthly
 from folhacheck.plans.reconciliation import reconcile_and_write
+from folhacheck.sources.table_state import read_state
 from folhacheck.sources.tables import Tables
 
 from .test_reconciliation_bruteforce import kids, money, parse, table, text
@@ -131,7 +132,7 @@ def test_month_run_twice_gives_the_same_rows(spark, sf001, tmp_path):
                                           t.payment_type, entries, str(tmp_path / name), 2025, 1)
 
     once = run(t.xml_content, t.allowance_object, "once")
-    twice = run(*[spark.read.parquet(str(tmp_path / "once" / n)) for n in ("xml_content", "allowance_object")], "twice")
+    twice = run(read_state(spark, str(tmp_path / "once" / "xml_content")), spark.read.parquet(str(tmp_path / "once" / "allowance_object")), "twice")
     assert Counter(once.collect()) == Counter(twice.collect()) and once.count() > 0
 
 

@@ -36,6 +36,6 @@ def test_unreadable_document_of_a_rewritten_event_stays(spark):
     # Made-up contents: event 1 has a good and a deliberately broken document.
     contents = spark.createDataFrame([(1, 0, "<eSocial><a/></eSocial>"), (1, 0, "<eSocial><a>"), (1, 1, "receipt"), (2, 0, "<eSocial/>")],
                                      "ReferenceId long, ContentReferenceEnum int, Content string")
-    new = spark.createDataFrame([(1, "<eSocial><new/></eSocial>")], "ReferenceId long, Content string")
-    got = sorted(tuple(r) for r in edits.replace_documents(contents, new).collect())
+    new = spark.createDataFrame([(1, "<eSocial><a/></eSocial>", "<eSocial><new/></eSocial>")], "ReferenceId long, was string, Content string")
+    got = sorted(tuple(r) for r in edits.edited_contents(contents, new.withColumn("Old", edits.text_hash("was"))).collect())
     assert got == [(1, 0, "<eSocial><a>"), (1, 0, "<eSocial><new/></eSocial>"), (1, 1, "receipt"), (2, 0, "<eSocial/>")]
