@@ -9,7 +9,8 @@ then holds at least one of them, however long it is, so the search misses
 nothing; every hit is verified on the texts themselves.
 
 Only DataFrame functions are used. The shingles of a document are hashed and
-looked up in one pass over its text, without shuffling them.
+looked up in one pass over its text, without shuffling them. A second pass
+verifies each pair of a document and an item once, however often it was hit.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folhacheck.llm.shared import saved
+from folhacheck.llm.shared import if_small, placed, saved
 
 #: Items are searched in blocks of at most this many bytes of shingles, which bounds what a task is sent.
 BLOCK_BYTES = 32_000_000
@@ -73,7 +74,7 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, w
     sketches = saved(item_sketches(items, threshold, words, item_key, item_text), "benchmark-sketches")
     size = F.sum(F.length(F.array_join("shingles", " ")) + 16 * F.size("sketch"))
     widths = [(r["width"], max(1, -(-r["bytes"] // BLOCK_BYTES))) for r in sketches.groupBy("width").agg(size.alias("bytes")).collect()]
-    text = docs.select(F.col(doc_key).alias("doc"), plain(F.col(doc_text)).alias("p")).select("doc", "p", F.split("p", " ").alias("w"))
+    text = _rows(docs, doc_key, doc_text)
     found = []
     for width, blocks in widths:
         for block in range(blocks):
@@ -87,19 +88,22 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, w
         F.col("doc").alias(doc_key), F.col("item").alias(item_key), F.col("best.n").alias("n_shingles"), "best.n_found", "best.containment")
 
 
+def _rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Rows (row, doc, p): a key of each row's own, the document's key and its plain text."""
+    return placed(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))).select("row", F.col("doc.key").alias("doc"), plain(F.col("doc.text")).alias("p"))
+
+
 def _search(text: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    """Look up each shingle of the documents among the items' minimum hashes, then count the item's shingles in the text.
+    """Look up each shingle of the documents among the items' minimum hashes, then count the items' shingles in the texts found.
 
-    ``sketches`` is a block of bounded size, so it is sent to every task. The
-    count is compared with ``needed`` only after grouping: as a condition of
-    the join it would take the join out of generated code, and every shingle
-    would then be copied with its whole text.
+    ``sketches`` is a block of bounded size, so it is sent to every task.
     """
-    index = F.broadcast(sketches.select("item", "n", "needed", "shingles", F.explode("sketch").alias("h")))
+    index = F.broadcast(sketches.select("item", F.explode("sketch").alias("h")))
+    words = text.select("row", F.split("p", " ").alias("w"))
     starts = F.when(F.size("w") >= width, F.sequence(F.lit(0), F.size("w") - width))
-    hits = (text.select("doc", "p", "w", F.explode(starts).alias("i"))
-            .select("doc", "p", _hash(F.col("w"), F.col("i"), width).alias("h"))
-            .join(index, "h"))
+    hits = words.select("row", "w", F.explode(starts).alias("i")).select("row", _hash(F.col("w"), F.col("i"), width).alias("h")).join(index, "h")
+    pairs = saved(hits.select("row", "item").distinct(), "benchmark-hits")
     padded = F.concat(F.lit(" "), F.col("p"), F.lit(" "))
     there = F.size(F.filter("shingles", lambda s: F.contains(padded, F.concat(F.lit(" "), s, F.lit(" ")))))
-    return hits.select("doc", "item", "n", "needed", there.alias("n_found"))
+    return (text.join(if_small(pairs), "row").join(F.broadcast(sketches.select("item", "n", "needed", "shingles")), "item")
+            .select("doc", "item", "n", "needed", there.alias("n_found")))

@@ -89,7 +89,7 @@ def learn(docs: DataFrame, ratings: DataFrame, n_grades: int, key: str = "doc_id
 
     About ``sample`` documents of each grade are used, the bound on what is
     joined and brought to the driver (as hashed features). Null grades are
-    ignored. Without rated documents an error is raised.
+    ignored. Without rated documents every text is equally likely to have any grade.
     """
     chosen = saved(sample_of(ratings.select(F.col(key).alias("of"), F.col(grade).cast("int").alias("grade")).distinct(), "of", "grade", sample), "ratings")
 
@@ -102,7 +102,8 @@ def learn(docs: DataFrame, ratings: DataFrame, n_grades: int, key: str = "doc_id
             .select("key", "text", "grade").mapInPandas(measure, "key string, at array<int>, value array<float>, grade int")
             .toPandas().sort_values("key"))
     if rows.empty:
-        raise ValueError("no rated documents to learn from")
+        reached = np.arange(1, n_grades) / n_grades
+        return OrdinalModel(np.zeros((1 << BITS) + VARIETY), np.log(reached / (1 - reached)))
     return fit(list(rows["at"]), list(rows["value"]), rows["grade"].to_numpy(np.int64), n_grades)
 
 

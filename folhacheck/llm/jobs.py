@@ -21,7 +21,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     sized = docs.select("doc_id", "source", "text", mixing.word_count("text").alias("size"))
     mixed = mixing.mix(sized, mixing.ranked_weights(docs), share=1.5, max_epochs=2.0, text="text")
-    return mixed.withColumn("taken", F.col("size") * F.col("times"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source", "times")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,9 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Facts and verdict of every document by the quality rules on repeated words and lines shared within a source."""
-    return lines.judge(_table(spark, folder, "documents"))
+    facts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    judged = lines.judge(_table(spark, folder, "documents"))
+    return judged.select(*facts, *[c for c in judged.columns if c not in facts])
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:

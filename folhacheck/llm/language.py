@@ -25,6 +25,8 @@ from folhacheck.llm.shared import sample_of
 
 N = 4
 HASHES = 3
+#: Languages in one mask.
+WIDTH = 64
 UNKNOWN = "und"
 GUESS = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
 
@@ -41,10 +43,10 @@ def word_grams(text: str) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``table[i]`` tells for bit position ``i`` which languages have it set: bit ``l`` for ``languages[l]``."""
+    """``tables[0][i]`` tells for bit position ``i`` which languages have it set: bit ``l`` for ``languages[l]``. Each table holds ``WIDTH`` languages."""
 
     languages: list[str]
-    table: np.ndarray
+    tables: list[np.ndarray]
     false_rate: np.ndarray
 
     @staticmethod
@@ -55,27 +57,30 @@ class LanguageFilters:
 
     @classmethod
     def build(cls, grams: dict[str, np.ndarray], bits: int = 19) -> LanguageFilters:
-        """Filters of 2^``bits`` positions for up to 64 languages, the first being the answer where nothing decides."""
-        if len(grams) > 64:
-            raise ValueError("at most 64 languages fit in a mask")
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(grams))
-        table = np.zeros(1 << bits, kind)
-        for bit, own in enumerate(grams.values()):
-            for at in cls.positions(own, bits):
-                table[at] |= kind(1 << bit)
-        fill = np.array([(table >> kind(b) & kind(1)).mean() for b in range(len(grams))])
-        return cls(list(grams), table, fill**HASHES)
+        """Filters of 2^``bits`` positions for each language, the first being the answer where nothing decides."""
+        tables, rates, every = [], [], list(grams.values())
+        for first in range(0, len(every), WIDTH):
+            part = every[first:first + WIDTH]
+            kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(part))
+            table = np.zeros(1 << bits, kind)
+            for bit, own in enumerate(part):
+                for at in cls.positions(own, bits):
+                    table[at] |= kind(1 << bit)
+            tables.append(table)
+            rates += [(table >> kind(b) & kind(1)).mean() ** HASHES for b in range(len(part))]
+        return cls(list(grams), tables, np.array(rates))
 
     def guess(self, text: str | None) -> tuple[str, float]:
-        """Language and score (its part of all languages' shares) of a whole text; ``und`` and 0 if it has no letter."""
-        if not text or not any(map(str.isalpha, text)):
+        """Language and score (its part of all languages' shares) of a whole text; ``und`` and 0 if it has no letter, or no language is known."""
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        bits, n = len(self.table).bit_length() - 1, 0
+        bits, n = len(self.tables[0]).bit_length() - 1, 0
         hits = np.zeros(len(self.languages))
         for grams in word_grams(text):
-            masks = np.bitwise_and.reduce([self.table[at] for at in self.positions(grams, bits)])
+            places = list(self.positions(grams, bits))
+            masks = [np.bitwise_and.reduce([table[at] for at in places]) for table in self.tables]
             n += len(grams)
-            hits += [np.count_nonzero(masks & self.table.dtype.type(1 << b)) for b in range(len(self.languages))]
+            hits += [np.count_nonzero(masks[b // WIDTH] & masks[b // WIDTH].dtype.type(1 << b % WIDTH)) for b in range(len(self.languages))]
         share = np.clip((hits - n * self.false_rate) / (1 - self.false_rate), 0, None)
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum()) if share.sum() else 0.0
@@ -87,7 +92,7 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
 
     Uses about ``sample`` documents of each language and the ``grams`` most
     frequent n-grams of each, so what reaches the driver is bounded. Null
-    labels and texts are ignored. Without any labelled text an error is raised.
+    labels and texts are ignored. Without any labelled text no language is known.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,8 +106,6 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counts.withColumn("rank", rank).filter(F.col("rank") <= grams).select("lang", "gram", "n").toPandas()
-    if top.empty:
-        raise ValueError("no labelled text to learn languages from")
     order = top.groupby("lang")["n"].sum().sort_index().sort_values(ascending=False, kind="stable").index
     return LanguageFilters.build({own: top.loc[top["lang"] == own, "gram"].to_numpy().view(np.uint64) for own in order})
 

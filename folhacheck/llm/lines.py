@@ -8,13 +8,13 @@ words that way is rejected as depleted.
 Copies of one document must not make its lines look like boilerplate. So equal
 texts of a host count as one, and a line whose texts are mostly near copies of
 each other stays: those have few different sketches (least hashes of four-word
-windows), while different pages under one banner have many.
+windows), while different pages under one banner have many. The sketch is taken
+from the lines that few texts share, so that a long banner can't supply it. Only
+a text with hardly any such line is sketched whole.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -31,10 +31,12 @@ BLANKS = " \t\n\x0b\f\r"
 DIGITS = bytes.maketrans(b"123456789", b"000000000")
 #: Texts with fewer different sketches than this share of their number are mostly near copies of each other.
 NEAR_COPIES = 0.3
+#: A text is sketched by its own lines if these hold at least this share of its words.
+OWN_SHARE = 0.25
 
-LINE = T.StructType([T.StructField("hash", T.LongType()), T.StructField("words", T.IntegerType())])
+LINE = T.StructType([T.StructField("hash", T.LongType()), T.StructField("words", T.IntegerType()), T.StructField("least", T.LongType())])
 FACTS = T.StructType([T.StructField(c, T.LongType()) for c in (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "sketch")] + [T.StructField("lines", T.ArrayType(LINE))])
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")] + [T.StructField("lines", T.ArrayType(LINE))])
 
 
 def line_hash(line: bytes) -> int | None:
@@ -60,16 +62,17 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def sketch(words: list[bytes]) -> int:
-    """The least hash of a four-word window; a few changed words seldom change it. A shorter list is one window."""
+def least_windows(words: list[bytes], sizes: list[int]) -> list[int]:
+    """For lines of ``sizes`` words each, the least hash of the four-word windows that begin in them. A few changed words seldom change it."""
+    if not sizes:
+        return []
     known = {w: xxhash.xxh64_intdigest(w) for w in set(words)}
-    ids = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    if len(ids) < 4:
-        ids = np.pad(ids, (0, 4 - len(ids)))
+    ids = np.pad(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), (0, 3))
     h = ids[:-3]
     for shift in (1, 2, 3):
-        h = (h ^ h >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + ids[shift:len(ids) - 3 + shift]
-    return int(((h ^ h >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)).min()) - (1 << 63)
+        h = (h ^ h >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + ids[shift:len(words) + shift]
+    h = (h ^ h >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (np.minimum.reduceat(h, np.cumsum([0, *sizes[:-1]])) ^ np.uint64(1 << 63)).view(np.int64).tolist()
 
 
 def text_facts(text: str | None, order: list[int | None] | None = None) -> tuple:
@@ -81,19 +84,24 @@ def text_facts(text: str | None, order: list[int | None] | None = None) -> tuple
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
     seen: set[bytes] = set()
-    held: Counter[int] = Counter()
-    lines = repeats = 0
+    hashes: list[int] = []
+    sizes: list[int] = []
+    repeats = 0
     for line in data.split(b"\n"):
         h = line_hash(line)
         if order is not None:
             order.append(h)
         if h is not None:
-            lines += 1
             repeats += line in seen
             seen.add(line)
-            held[h] += len(line.split())
+            hashes.append(h)
+            sizes.append(len(line.split()))
+    held: dict[int, tuple[int, int]] = {}
+    for h, n, least in zip(hashes, sizes, least_windows(words, sizes)):
+        before = held.get(h, (0, least))
+        held[h] = before[0] + n, min(before[1], least)
     return (len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)), repeats, repeated_words(words),
-            lines, sketch(words), [{"hash": h, "words": n} for h, n in held.items()])
+            len(hashes), [{"hash": h, "words": n, "least": least} for h, (n, least) in held.items()])
 
 
 @F.pandas_udf(FACTS)
@@ -111,15 +119,25 @@ def _common_lines(facts: DataFrame, min_docs: int, max_share: float) -> DataFram
 
     A host has at most (mean lines of a distinct text) / ``max_share`` of them.
     """
-    lines = facts.select("host", "whole", "sketch", F.explode("lines.hash").alias("hash"))
+    lines = facts.select("host", "whole", F.explode("lines").alias("line")).select("host", "whole", "line.*")
     texts = facts.select("host", "whole").distinct()
     hosts = saved(texts.groupBy("host").agg(F.count("*").alias("docs")), "hosts").select(F.col("host").alias("of"), "docs")
-    counted = (lines.distinct().groupBy("host", "hash", "sketch").agg(F.count("*").alias("n"))
-               .groupBy("host", "hash").agg(F.sum("n").alias("n"), F.count("*").alias("sketches")))
-    least = F.greatest(F.lit(min_docs), max_share * F.col("docs"))
-    different = (F.col("sketches") > least) | (F.col("sketches") >= NEAR_COPIES * F.col("n"))
-    return saved(counted.filter(F.col("n") > min_docs).join(if_small(hosts), F.col("host").eqNullSafe(F.col("of")))
-                 .filter((F.col("n") > least) & different).select("of", F.col("hash").alias("common")), "common-lines")
+    counted = lines.select("host", "whole", "hash").distinct().groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > min_docs)
+    limit = F.greatest(F.lit(min_docs), max_share * F.col("docs"))
+    shared = saved(counted.join(if_small(hosts), F.col("host").eqNullSafe(F.col("of"))).withColumn("limit", limit).filter("n > limit").select(
+        "of", F.col("hash").alias("common"), "n", "limit"), "shared-lines")
+
+    # One row for each text, which a task forms before anything is shuffled, as a text's lines lie side by side.
+    found = lines.join(if_small(shared.select("of", "common")), F.col("host").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("common")), "left")
+    own = F.col("common").isNull()
+    sketched = found.groupBy("host", "whole").agg(
+        F.collect_set("common").alias("common"), F.sum("words").alias("words"), F.sum(F.when(own, F.col("words"))).alias("own_words"),
+        F.min("least").alias("least"), F.min(F.when(own, F.col("least"))).alias("own_least")).filter(F.size("common") > 0)
+    sketch = F.when(F.col("own_words") >= OWN_SHARE * F.col("words"), F.col("own_least")).otherwise(F.col("least"))
+    different = (sketched.select("host", F.explode("common").alias("hash"), sketch.alias("sketch")).distinct()
+                 .groupBy("host", "hash").agg(F.count("*").alias("sketches")))
+    return saved(different.join(if_small(shared), F.col("host").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("common")))
+                 .filter((F.col("sketches") > F.col("limit")) | (F.col("sketches") >= NEAR_COPIES * F.col("n"))).select("of", "common"), "common-lines")
 
 
 def judge(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, depleted: float = 0.5, min_words: int = 50,
@@ -129,7 +147,7 @@ def judge(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, deplete
     A line is above the limit when more than ``min_docs`` distinct texts and
     more than ``max_share`` of all distinct texts of its host hold it, unless
     those are mostly near copies of each other. Columns:
-    ``key``, the facts (without ``sketch`` and ``lines``), ``removed`` (hashes of lines above
+    ``key``, the facts (without ``lines``), ``removed`` (hashes of lines above
     the limit), ``removed_words``, ``base_failed`` (under ``min_words`` words,
     or over half of them in repeated windows) and ``kept`` (false if
     ``base_failed`` or if over ``depleted`` of the words are removed).
@@ -145,7 +163,7 @@ def judge(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, deplete
     removed = (lines.join(if_small(common), F.col("host").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("common")))
                .groupBy("row").agg(F.collect_set("hash").alias("removed"), F.sum("words").alias("removed_words")))
     repeats = 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
-    out = facts.drop("lines", "host", "whole", "sketch").join(removed, "row", "left").withColumns({
+    out = facts.drop("lines", "host", "whole").join(removed, "row", "left").withColumns({
         "removed_words": F.coalesce("removed_words", F.lit(0)),
         "removed": F.coalesce("removed", F.array().cast("array<long>")),
         "base_failed": (F.col("n_words") < min_words) | repeats})
@@ -168,7 +186,7 @@ def clean(docs: DataFrame, min_docs: int = 20, max_share: float = 0.001, deplete
     joined to the documents, so texts are read twice but not shuffled. Each row
     is judged by itself, whatever its other columns hold.
     """
-    facts = saved(docs.select(F.col(host).alias("host"), _whole(text), _facts(F.col(text)).alias("f")).select("host", "whole", "f.sketch", "f.lines"), "line-facts")
+    facts = saved(docs.select(F.col(host).alias("host"), _whole(text), _facts(F.col(text)).alias("f")).select("host", "whole", "f.lines"), "line-facts")
     common = _common_lines(facts, min_docs, max_share)
     by_host = common.groupBy("of").agg(F.collect_list("common").alias("common"))
     by_host = F.broadcast(by_host) if common.count() <= SMALL_ROWS else by_host

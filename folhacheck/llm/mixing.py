@@ -155,10 +155,13 @@ def repeated(docs: DataFrame, weights: DataFrame, size: Column, share: float = 1
 
     Only the plan of the sources is joined to the documents, so texts are not shuffled.
     """
-    docs = placed(docs).select("row", "doc", "doc.*")
-    order = [F.col(source).alias("source"), _draw(seed, key, F.col(text)), _place(F.col("row"))]
+    at = "placed"
+    while at in docs.columns:  # a name that the documents don't use
+        at += "_"
+    docs = placed(docs).select(F.struct("row", "doc").alias(at), "doc.*")
+    order = [F.col(source).alias("source"), _draw(seed, key, F.col(text)), _place(F.col(f"{at}.row"))]
     plan = _plan(saved(docs.select(F.coalesce(size, F.lit(0)).cast("long").alias("size"), *order), "mixing-sizes"), weights, share, max_epochs)
-    taken = _times(docs.select("doc", *order), *plan).filter("times > 0")
+    taken = _times(docs.select(f"{at}.doc", *order), *plan).filter("times > 0")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")
 
 

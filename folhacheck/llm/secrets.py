@@ -12,6 +12,8 @@ drops candidates that are known to be harmless.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from itertools import accumulate
 from math import log2
 
 import pandas as pd
@@ -107,9 +109,14 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     known = [(kind, *m.span()) for kind, pattern, group, least in FORMATS for m in pattern.finditer(text)
              if len(m[group]) >= least]
     spans = list(known)
+    known.sort(key=lambda s: s[1])
+    starts, reach = [s[1] for s in known], list(accumulate((s[2] for s in known), max))
     for m in CANDIDATE.finditer(text):
-        found = [(m.start() + a, m.start() + b) for a, b in random_parts(m[0])]
-        spans += [("entropy", a, b) for a, b in found if not any(x <= a and b <= y for _, x, y in known)]
+        for a, b in random_parts(m[0]):
+            a, b = m.start() + a, m.start() + b
+            before = bisect_right(starts, a)  # known spans that begin no later; one of them covers this if the furthest does
+            if not before or reach[before - 1] < b:
+                spans.append(("entropy", a, b))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -1,10 +1,12 @@
 """Text operators against brute force on small made-up rows: nulls, empty texts, ties, repeated rows, empty tables."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from folhacheck.llm.shared import placed
@@ -230,3 +232,64 @@ def test_token_files_round_trip(spark, tmp_path, block):
     for r in tokens.document_lengths(spark, str(tmp_path), 9, block_tokens=block).collect():
         got[r.file.rsplit("/", 1)[1]][r.position] = r.n_tokens
     assert got == {"a.bin": {0: 2, 1: 0, 2: 7, 3: 1}, "b.bin": {0: 1, 1: 1}}
+
+
+def test_long_notices_on_different_pages_are_removed(spark):
+    # Made-up hosts: 60 different pages of 60 words each under one notice of 80 words, in one line or in four.
+    word = lambda rng: "".join(rng.choices("abcdefghij", k=7))
+    rows, notices = [], {}
+    for host in range(20):
+        rng = random.Random(host)
+        notice = [word(rng) for _ in range(80)]
+        cut = 80 if host % 2 else 20
+        notices[f"h{host}"] = [" ".join(notice[i:i + cut]) for i in range(0, 80, cut)]
+        rows += [(host * 100 + i, "\n".join([*notices[f"h{host}"], *(" ".join(word(rng) for _ in range(20)) for _ in range(3))]), f"h{host}", "") for i in range(60)]
+    got = lines.judge(spark.createDataFrame(rows, DOCS), depleted=0.8).collect()
+    assert all(r.removed_words == 80 for r in got)
+    # Near copies of a page of many lines, each with another line changed.
+    page = [" ".join(word(random.Random(i)) for _ in range(1)) + " " + " ".join("".join(random.Random((i, k).__hash__()).choices("klmnop", k=6)) for k in range(12)) for i in range(12)]
+    near = [(i, "\n".join([*page[:i % 12], f"changed {word(random.Random(i))} " + page[i % 12], *page[i % 12 + 1:]]), "h", "") for i in range(60)]
+    assert all(r.removed_words == 0 for r in lines.judge(spark.createDataFrame(near, DOCS)).collect())
+
+
+def test_tables_without_documents(spark, tmp_path):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, grade int")
+    assert language.learn(none).guess("some text") == ("und", 0.0)
+    assert grading.learn(none, none, n_grades=4).tails("some text").round(9).tolist() == [0.75, 0.5, 0.25]
+    none.select(F.col("doc_id").alias("item_id"), "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, none, str(tmp_path))
+        assert kept.collect() == [] and kept.columns == none.columns
+
+
+def test_more_than_sixty_four_languages():
+    # Made-up languages with letters of their own.
+    grams = lambda i: np.concatenate(list(language.word_grams(" ".join(chr(0x4E00 + 40 * i + k % 37) * 2 + chr(0x4E00 + 40 * i + k % 23) for k in range(60)))))
+    filters = language.LanguageFilters.build({f"l{i}": grams(i) for i in range(130)})
+    for i in (0, 63, 64, 129):
+        assert filters.guess(" ".join(chr(0x4E00 + 40 * i + k % 37) * 2 + chr(0x4E00 + 40 * i + k % 23) for k in range(30)))[0] == f"l{i}"
+
+
+def test_long_texts_full_of_keys_and_quotes(spark):
+    # Made-up hashes and a made-up benchmark item.
+    rng = random.Random(6)
+    keys = "\n".join("".join(rng.choices("0123456789abcdef", k=40)) for _ in range(40_000))
+    began = time.monotonic()
+    assert len(secrets.secret_spans(keys)) == 40_000
+    assert time.monotonic() - began < 60
+    item = " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40))
+    docs = spark.createDataFrame([(1, f"{item} and then ".replace(" and ", f" {rng.random()} ") * 4000), (2, "clean")], "doc_id long, text string")
+    found = decontamination.contained_items(docs, spark.createDataFrame([(5, item)], "item_id int, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.containment) for r in found] == [(1, 5, 1.0)] and time.monotonic() - began < 120
+
+
+def test_stages_keep_columns_with_clashing_names(spark, tmp_path):
+    names = ["row", "doc", "size", "times", "key", "of", "placed", "common", "host"]
+    spark.createDataFrame([(1, "one two three four five six seven")], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rng = random.Random(1)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(30)]
+    docs = spark.createDataFrame([(i, t, "s", *map(str, range(len(names)))) for i, t in enumerate(texts)], ["doc_id", "text", "source", *names])
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        assert {tuple(r)[3:] for r in kept.collect()} == {tuple(map(str, range(len(names))))}, name
