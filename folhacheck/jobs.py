@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folhacheck.plans import closing as Cl
 from folhacheck.plans import documents as Dc
 from folhacheck.plans import edits as Ed
 from folhacheck.plans import events as Ev
@@ -479,6 +480,41 @@ def revoke_access_links(spark, root, fragment="|", codes=None, out_dir: str | No
     return Ed.write_table(new, os.path.join(out, "user_entity"))
 
 
+# ------------------------------------------------------------------ month end
+
+def resubmit_rejected_month(spark, root, year=YEAR, month=MONTH, strict: bool = False, out_dir: str | None = None):
+    """Make a month's rejected pay events ready to be sent again."""
+    t = _t(spark, root)
+    out = out_dir or run_folder(spark, "resubmit_rejected_month")
+    return Mo.resubmit_rejected_month(t.worker_credit, t.declared_event, t.xml_content, out, year, month, strict)
+
+
+def month_closing_check(spark, root, year=YEAR, month=MONTH, out_dir: str | None = None):
+    """Whether each entity's payroll month can be closed; writes the list of missing enrolments."""
+    t = _t(spark, root)
+    out = out_dir or run_folder(spark, "month_closing_check")
+    missing = Ed.write_table(Cl.missing_workers(t.declared_event, year, month), os.path.join(out, "missing_workers"))
+    return Cl.month_closing_check(t.declared_event, missing, year, month)
+
+
+def loan_month_changes(spark, root, year=YEAR, month=MONTH):
+    return Cl.loan_month_changes(_t(spark, root).worker_credit, year, month)
+
+
+def instalment_forecast(spark, root, year=YEAR, month=MONTH, out_dir: str | None = None):
+    """Instalments still due after a month; writes the running loans, and those set aside because their end is unknown."""
+    t = _t(spark, root)
+    out = out_dir or run_folder(spark, "instalment_forecast")
+    running = Ed.write_table(Cl.running_loans(t.worker_credit, t.declared_event, year, month), os.path.join(out, "running_loans"))
+    Ed.write_table(running.filter(F.col("last").isNull()), os.path.join(out, "set_aside"))
+    return Cl.instalment_forecast(running, year, month)
+
+
+def respelled_declarations(spark, root, year=YEAR, month=MONTH):
+    t = _t(spark, root)
+    return Cl.respelled_declarations(t.worker_credit, t.declared_event, t.xml_content, year, month)
+
+
 # ------------------------------------------------------------------ sources
 
 def ingest_event_documents(spark, root):

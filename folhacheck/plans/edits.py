@@ -73,7 +73,7 @@ def _target_docs(spark, events: DataFrame, contents: DataFrame, ids: str | DataF
     return docs_.documents_of(ev, contents, None, ("Id", "RelatedYear", "RelatedMonth"), types=[8])
 
 
-def _edit_lists(matched: DataFrame) -> DataFrame:
+def edit_lists(matched: DataFrame) -> DataFrame:
     """Per event, the credits to write: array of struct(matricula, rubric, lender, contract) by credit Id.
 
     ``matched`` holds pay items joined to their loans. The list of one
@@ -109,7 +109,7 @@ def enrich_plan(spark, events: DataFrame, contents: DataFrame, loans: DataFrame,
     good = staged.filter("_ok")
     matched = docs_.match_items_to_loans(docs_.pay_items(good, F.col("_items")), loans)
     how = "inner" if mode == "enrich" else "left"
-    return _rewritten(staged, good.join(_edit_lists(matched), "EventId", how), mode)
+    return _rewritten(staged, good.join(edit_lists(matched), "EventId", how), mode)
 
 
 def _parsed_targets(docs: DataFrame, items: Column) -> DataFrame:
