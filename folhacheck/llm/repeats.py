@@ -25,7 +25,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from folhacheck.llm.shared import if_small, saved
 from folhacheck.llm.suffixes import repeated_starts
@@ -38,6 +37,8 @@ RUN = 1 << 16
 SHARD = 1_000_000
 #: An anchor with more bytes than this is too large for a shard.
 HOT = 2_000_000
+#: Lists of regions or spans are sent to every task up to this many entries, of 40 bytes at most.
+LISTED = 2_000_000
 #: Texts of a batch are worked on so many at a time.
 ROWS = 500
 #: Tables of two or three numbers in a row are sent to every task up to this many rows.
@@ -126,13 +127,11 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
                   .withColumn("row", F.monotonically_increasing_id()), "regions")
     rows = table.select("row", F.explode("regions").alias("r")).select("row", "r.*")
 
-    anchor = Window.partitionBy("anchor")
-    contents = (rows.groupBy("anchor", "content")
-                .agg(F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start", "end")).alias("r"))
-                .select("*", F.count("*").over(anchor).alias("kinds"), F.min("n").over(anchor).alias("least"),
-                        F.sum(F.col("r.end") - F.col("r.start")).over(anchor).alias("bytes"))
-                .filter((F.col("n") > 1) | (F.col("least") == 1) & ((F.col("kinds") > 1) | F.col("again"))))
-    contents = saved(contents, "region-contents")
+    # An anchor's regions are summed up in each task first, so a frequent anchor needs no task of its own.
+    kinds = saved(rows.groupBy("anchor", "content").agg(
+        F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct("row", "start", "end")).alias("r")), "region-kinds")
+    anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least"), F.sum(F.col("r.end") - F.col("r.start")).alias("bytes"))
+    contents = saved(kinds.join(anchors, "anchor").filter((F.col("n") > 1) | (F.col("least") == 1) & ((F.col("kinds") > 1) | F.col("again"))), "region-contents")
     copied = saved(contents.filter("n > 1").select("anchor", "content"), "copied-regions")
     whole = rows.join(if_small(copied, NARROW_ROWS), ["anchor", "content"]).select("row", "start", "end")
 
@@ -151,10 +150,11 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
 
 
 def _of_documents(docs: DataFrame, table: DataFrame, found: DataFrame, column: str, how: str) -> DataFrame:
-    """Join what was found by row to the documents' texts; the texts are shuffled only if it was found in many."""
+    """Join lists found by row to the documents' texts; the texts are shuffled only if the lists hold more than ``LISTED`` entries together."""
     named = saved(table.select("row", F.col("key").alias("of"), F.col("hash").alias("with")).join(found, "row"), column)
     named = named.dropDuplicates(["of", "with"]) if how == "left" else named
-    return docs.join(if_small(named), F.col("key").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("with")), how).select(
+    few = (named.agg(F.sum(F.size(column))).first()[0] or 0) <= LISTED
+    return docs.join(F.broadcast(named) if few else named, F.col("key").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("with")), how).select(
         "key", "text", "row", column)
 
 

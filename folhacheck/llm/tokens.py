@@ -67,9 +67,10 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, dtype: st
     blocks = saved(parts.repartition("path", "start").mapInPandas(scan, BLOCK), "token-blocks")
 
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    placed = blocks.withColumns({
-        "position": F.coalesce(F.sum("n_ends").over(before), F.lit(0)),
-        "since": F.coalesce(F.last("last_end", ignorenulls=True).over(before), F.lit(-1))}).filter("n_ends > 0")
+    # The running pass sees a few numbers a block; the lengths join it afterwards, so those of one large file stay spread out.
+    passed = blocks.select("file", "start", F.coalesce(F.sum("n_ends").over(before), F.lit(0)).alias("position"),
+                           F.coalesce(F.last("last_end", ignorenulls=True).over(before), F.lit(-1)).alias("since"))
+    placed = blocks.filter("n_ends > 0").join(passed, ["file", "start"])
     lengths = F.concat(F.array(F.col("first_end") - F.col("since") - 1), F.col("lengths"))
     ended = placed.select("file", "position", F.posexplode(lengths).alias("i", "n_tokens")).select(
         "file", (F.col("position") + F.col("i")).alias("position"), "n_tokens")
