@@ -58,7 +58,7 @@ def fit(ats: list[np.ndarray], values: list[np.ndarray], grades: np.ndarray, n_g
         rate: float = 0.1, decay: float = 1e-4) -> OrdinalModel:
     """Maximum likelihood by Adam over all rows; gaps between thresholds are kept positive through their logarithm."""
     row = np.repeat(np.arange(len(ats)), [len(a) for a in ats])
-    at, value = np.concatenate(ats), np.concatenate(values)
+    at, value = np.concatenate(ats).astype(np.int64), np.concatenate(values)  # empty lists have no type of their own
     size = (1 << BITS) + VARIETY
     above = np.array([(grades > k).mean() for k in range(n_grades - 1)]).clip(1e-3, 1 - 1e-3)
     first = np.log(1 / above - 1)

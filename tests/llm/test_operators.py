@@ -256,6 +256,8 @@ def test_tables_without_documents(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, grade int")
     assert language.learn(none).guess("some text") == ("und", 0.0)
     assert grading.learn(none, none, n_grades=4).tails("some text").round(9).tolist() == [0.75, 0.5, 0.25]
+    rated = spark.createDataFrame([(1, "good words", 1), (2, None, 1), (3, "", 0), (4, "bad 123", 0)], "doc_id long, text string, grade int")
+    assert 0 < grading.learn(rated, rated, n_grades=2).tails(None)[0] < 1
     none.select(F.col("doc_id").alias("item_id"), "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:
         kept = stage(spark, none, str(tmp_path))
