@@ -129,8 +129,11 @@ def ends_with_root(content: str | Column) -> Column:
         at = F.call_function("instr", text, F.concat(F.lit("</"), root))
         return F.when(at > 0, F.substr(text, at).rlike(r"^</[^<>]*>\s*$"))
 
+    # The usual document is recognised without a regular expression.
+    usual = (c.startswith("<eSocial") & ~F.substring_index(c, ">", 1).endswith("/")
+             & (F.call_function("instr", c, F.lit("</eSocial>")) == F.length(c) - len("/eSocial>")))
     plain = F.regexp_replace(c, f"(?s){_ASIDE}", "")
-    return F.when(root == "", True).when(closed(c), True).otherwise(F.coalesce(closed(plain), plain.rlike(r"/>\s*$")))
+    return F.when(usual, True).when(root == "", True).when(closed(c), True).otherwise(F.coalesce(closed(plain), plain.rlike(r"/>\s*$")))
 
 
 def well_formed(content: str | Column) -> Column:
