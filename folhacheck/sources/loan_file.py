@@ -1,7 +1,7 @@
 """Loading of loan exports (JSON arrays of row objects) into the loan table.
 
-The file is read with an explicit all-text schema, so a value of the wrong
-type never fails the read; each field is then converted with ``try_cast`` and
+A file is split among tasks (see ``json_array``), and its objects are parsed with
+an explicit all-text schema, so a value of the wrong type never fails the read; each field is then converted with ``try_cast`` and
 rows whose required fields are missing or do not convert go to a quarantine
 with their text and a reason. The loaded rows are written under a batch
 folder named from the input path, so loading the same file again replaces
@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from folhacheck.sources.json_array import array_objects
+
 LOAN_COLUMNS = {
     "Id": "bigint", "MainEntityCode": "string", "Year": "int", "Month": "int", "Competencia": "string",
     "IfConcessoraCodigo": "int", "IfConcessoraDescricao": "string", "Contrato": "string", "Cpf": "string",
@@ -52,20 +54,23 @@ def read_loan_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
     """(loaded rows, quarantined rows) of a loan export.
 
     Quarantine columns: Text (the object as read, or the malformed text) and Reason.
+    The checked rows are kept in the session's checkpoint folder, so each object is
+    parsed once however often the two results are used.
     """
-    raw = (spark.read.schema(raw_schema()).option("multiLine", "true").option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", RAW).json(path))
+    # The parse is produced by a generator, which the optimizer doesn't repeat for every field.
+    parsed = F.from_json(F.when(F.col("whole"), F.col("text")), raw_schema(), {"columnNameOfCorruptRecord": RAW})
+    raw = array_objects(spark, path).select("text", "whole", F.explode(F.array(parsed)).alias("o")).select("text", "whole", "o.*")
     conv = raw.select(*[_convert(c, t).alias(c) for c, t in LOAN_COLUMNS.items()],
-                      *[F.col(c).alias(f"_s_{c}") for c in REQUIRED], F.col(RAW))
-    reason = F.when(F.col(RAW).isNotNull(), F.lit("malformed object"))
+                      *[F.col(c).alias(f"_s_{c}") for c in REQUIRED], F.col("text").alias("Text"),
+                      (~F.col("whole") | F.col(RAW).isNotNull()).alias("_bad"))
+    reason = F.when(F.col("_bad"), F.lit("malformed object"))
     for c in REQUIRED:
         reason = reason.when(F.col(f"_s_{c}").isNull() | (F.trim(F.col(f"_s_{c}")) == ""), F.lit(f"missing {c}"))
         reason = reason.when(F.col(c).isNull(), F.lit(f"bad {c}"))
-    staged = conv.withColumn("Reason", reason)
-    text = F.coalesce(F.col(RAW), F.to_json(F.struct(*[F.col(c).cast("string") for c in LOAN_COLUMNS])))
-    loaded = staged.filter(F.col("Reason").isNull()).select(*LOAN_COLUMNS)
-    quarantined = staged.filter(F.col("Reason").isNotNull()).select(text.alias("Text"), "Reason")
-    return loaded, quarantined
+    reason = reason.otherwise(F.lit(None))
+    text = F.when(reason.isNotNull(), F.col("Text"))
+    staged = conv.select(*LOAN_COLUMNS, text.alias("Text"), reason.alias("Reason")).checkpoint()
+    return staged.filter(F.col("Reason").isNull()).select(*LOAN_COLUMNS), staged.filter(F.col("Reason").isNotNull()).select("Text", "Reason")
 
 
 def batch_name(path: str) -> str:
@@ -78,6 +83,7 @@ def load_loan_file(spark: SparkSession, path: str, table_root: str, quarantine_r
     loaded, quarantined = read_loan_file(spark, path)
     batch = batch_name(path)
     target = os.path.join(table_root, f"batch={batch}")
-    loaded.write.mode("overwrite").partitionBy("Year", "Month").parquet(target)
+    # Rebalancing brings a period's rows together, so that it gets few files.
+    loaded.hint("rebalance", "Year", "Month").write.mode("overwrite").partitionBy("Year", "Month").parquet(target)
     quarantined.write.mode("overwrite").parquet(os.path.join(quarantine_root, f"batch={batch}"))
     return spark.read.parquet(target)
