@@ -224,13 +224,13 @@ def events_to_enrich(spark, root, year=YEAR, month=MONTH):
 # ------------------------------------------------------------------ reconciliation
 
 def reconcile_pay_vs_loans(spark, root, year=YEAR, month=MONTH, main_entity="", entity="",
-                           out_dir: str | None = None):
+                           out_dir: str | None = None, collation: str | None = None):
     """Pay reconciliation of one period, written under ``out_dir`` (default: a new
     run folder) with the declared rows and the documents that do not parse."""
     t = _t(spark, root)
     out = out_dir or run_folder(spark, "reconcile_pay_vs_loans")
     return Rc.reconcile_and_write(t.worker_credit, t.declared_event, t.xml_content, out, year, month, main_entity,
-                                  entity, "pay", True)
+                                  entity, "pay", True, collation)
 
 
 def explain_divergent_rows(spark, root, year=YEAR, month=MONTH, main_entity="", entity=""):
@@ -239,12 +239,12 @@ def explain_divergent_rows(spark, root, year=YEAR, month=MONTH, main_entity="",
 
 
 def reconcile_fund_bases_vs_loans(spark, root, year=YEAR, month=MONTH, main_entity="", entity="",
-                                  out_dir: str | None = None):
+                                  out_dir: str | None = None, collation: str | None = None):
     """Fund-base reconciliation of one period, written like ``reconcile_pay_vs_loans``."""
     t = _t(spark, root)
     out = out_dir or run_folder(spark, "reconcile_fund_bases_vs_loans")
     return Rc.reconcile_and_write(t.worker_credit, t.declared_event, t.xml_content, out, year, month, main_entity,
-                                  entity, "fund_base", True)
+                                  entity, "fund_base", True, collation)
 
 
 def reconcile_pay_without_transfer(spark, root, year=YEAR, month=MONTH, main_entity="", entity=""):

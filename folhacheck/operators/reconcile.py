@@ -54,7 +54,7 @@ def loan_side(loans: DataFrame, events: DataFrame, year: int | None = None, mont
     return w
 
 
-def join_keys(df: DataFrame, key: str, contract: str, tag: str, uid: Column) -> DataFrame:
+def join_keys(df: DataFrame, key: str, contract: str, tag: str, uid: Column, collation: str | None = None) -> DataFrame:
     """Add ``_k1``/``_k2`` join keys that never match when key or contract is null.
 
     A null key would otherwise send every such row of a full outer join to
@@ -62,16 +62,23 @@ def join_keys(df: DataFrame, key: str, contract: str, tag: str, uid: Column) ->
     """
     missing = F.col(key).isNull() | F.col(contract).isNull()
     marker = F.concat(F.lit(f"\u0000{tag}"), uid.cast("string"))
+    marker = F.collate(marker, collation) if collation else marker
     return (df.withColumn("_k1", F.when(missing, marker).otherwise(F.col(key)))
               .withColumn("_k2", F.when(missing, marker).otherwise(F.col(contract))))
 
 
-def full_outer(w: DataFrame, e: DataFrame, by_period: bool = True) -> DataFrame:
+def compared_as(df: DataFrame, collation: str | None) -> DataFrame:
+    """Compare enrolments and contracts by a collation, such as ``UTF8_LCASE_RTRIM``, which ignores case and blanks at the end."""
+    keys = [c for c in ("BusinessKey", "Contrato", "A_Contrato", "E_Contrato") if c in df.columns]
+    return df.withColumns({c: F.collate(c, collation) for c in keys}) if collation else df
+
+
+def full_outer(w: DataFrame, e: DataFrame, by_period: bool = True, collation: str | None = None) -> DataFrame:
     """Full outer join of loan rows (prefixed ``w_``) and event rows (``e_``) on
-    enrolment and contract (and period when ``by_period``)."""
-    w = join_keys(w, "BusinessKey", "Contrato", "w", F.col("LoanId"))
+    enrolment and contract (and period when ``by_period``); ``collation`` is the one these have by ``compared_as``."""
+    w = join_keys(w, "BusinessKey", "Contrato", "w", F.col("LoanId"), collation)
     e = join_keys(e, "BusinessKey", "Contrato", "e",
-                  F.concat_ws("-", F.col("EventId").cast("string"), F.xxhash64(*e.columns).cast("string")))
+                  F.concat_ws("-", F.col("EventId").cast("string"), F.xxhash64(*e.columns).cast("string")), collation)
     wp = w.select([F.col(c).alias(f"w_{c}") for c in w.columns])
     ep = e.select([F.col(c).alias(f"e_{c}") for c in e.columns])
     cond = (F.col("w__k1") == F.col("e__k1")) & (F.col("w__k2") == F.col("e__k2"))

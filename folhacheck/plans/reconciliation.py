@@ -127,11 +127,13 @@ def _with_each_termination(w: DataFrame, events: DataFrame) -> DataFrame:
     return w.join(found, "LoanId", "left")
 
 
+#: The collation of ordinary text: equal bytes only.
+EXACT = "UTF8_BINARY"
 _HINTS = {8: "descFolha", 47: "eConsignado"}
 
 
 def _declaration_docs(events, contents, w, year, month, source: str, require_tags: bool,
-                      keep_bad: bool) -> DataFrame:
+                      keep_bad: bool, collation: str | None = None) -> DataFrame:
     """Event documents a six-status reconciliation reads, from one pass over the content table.
 
     Pay (type 8, status <= 7) or fund-base (type 47, status <= 7, latest per
@@ -146,8 +148,9 @@ def _declaration_docs(events, contents, w, year, month, source: str, require_tag
     main = _for_loan_entities(_period_events(events, main_type, year, month, max_status=7), w)
     cols = ["Id", "EventTypeEnum", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth"]
     if source == "fund_base":
-        main = latest_per_key(main.select(*cols, "ClientReceivedDate"),
+        main = latest_per_key(R.compared_as(main.select(*cols, "ClientReceivedDate"), collation),
                               ["BusinessKey", "RelatedYear", "RelatedMonth"], ("ClientReceivedDate", "Id"))
+        main = R.compared_as(main, collation and EXACT)
     terms = _for_loan_entities(_period_events(events, 25, year, month, statuses=[6]), w)
     ev = main.select(*cols).unionByName(terms.select(*cols)).withColumnRenamed("BusinessKey", "EventKey")
 
@@ -190,9 +193,9 @@ def declaration_inputs(loans, events, contents, year=None, month=None, main_enti
 
 
 def declaration_rows_of(w, events, contents, year, month, source: str = "pay", transfer_status: bool = True,
-                        keep_bad: bool = False) -> DataFrame:
+                        keep_bad: bool = False, collation: str | None = None) -> DataFrame:
     """Declaration rows for the loan rows ``w`` (see ``declaration_inputs``)."""
-    docs = _declaration_docs(events, contents, w, year, month, source, transfer_status, keep_bad)
+    docs = _declaration_docs(events, contents, w, year, month, source, transfer_status, keep_bad, collation)
     rows = shred.declaration_rows(docs, keep=_KEEP + ["EventKey", "_hinted"], keep_bad=keep_bad)
     if keep_bad:
         rows = rows.filter(F.col("_hinted") | F.col("ParseError").isNotNull())
@@ -205,8 +208,13 @@ def declaration_rows_of(w, events, contents, year, month, source: str = "pay", t
 
 
 def reconcile_rows(w: DataFrame, rows: DataFrame, events: DataFrame, source: str = "pay",
-                   transfer_status: bool = True) -> DataFrame:
-    """Join loan rows ``w`` with declaration rows (without parse errors) and give each row its status."""
+                   transfer_status: bool = True, collation: str | None = None) -> DataFrame:
+    """Join loan rows ``w`` with declaration rows (without parse errors) and give each row its status.
+
+    ``collation`` decides which enrolments and contracts are equal, in joins and
+    statuses alike; the result's texts are ordinary ones again.
+    """
+    w, rows, events = (R.compared_as(df, collation) for df in (w, rows, events))
     w = _with_each_termination(w, events)
     if transfer_status:
         tk = (rows.filter(F.col("Kind") == "transfer")
@@ -216,15 +224,14 @@ def reconcile_rows(w: DataFrame, rows: DataFrame, events: DataFrame, source: str
     else:
         w = w.withColumn("Transfer", F.lit(False))
     e = rows.filter(F.col("Kind") != "transfer").select(*EVENT_ROW_COLS)
-    j = R.full_outer(w, e)
-    if source == "pay":
-        rubric = "prefer_event" if transfer_status else "event"
-        return _six_status_output(j, entity_from_event=True, rubric=rubric, transfer=transfer_status)
-    return _six_status_output(j, entity_from_event=False, rubric="loan", transfer=transfer_status)
+    j = R.full_outer(w, e, collation=collation)
+    rubric = "loan" if source != "pay" else "prefer_event" if transfer_status else "event"
+    out = _six_status_output(j, entity_from_event=source == "pay", rubric=rubric, transfer=transfer_status)
+    return R.compared_as(out, collation and EXACT)
 
 
 def reconcile_declarations(loans, events, contents, year=None, month=None, main_entity=None, entity=None,
-                           source: str = "pay", transfer_status: bool = True) -> DataFrame:
+                           source: str = "pay", transfer_status: bool = True, collation: str | None = None) -> DataFrame:
     """Six-status reconciliation of loans against declared deductions.
 
     ``source='pay'`` compares with pay-document deductions (status <= 7),
@@ -233,7 +240,8 @@ def reconcile_declarations(loans, events, contents, year=None, month=None, main_
     ``transfer_status`` a loan whose enrolment has a period termination that
     records a transfer is marked so first. ``year``/``month`` None means every
     period, each reconciled on its own. Documents that do not parse are
-    skipped; ``reconcile_and_write`` also reports them.
+    skipped; ``reconcile_and_write`` also reports them. Enrolments and contracts
+    must be equal as written, unless a ``collation`` is given (see ``reconcile_rows``).
 
     The loan rows and the declaration rows are each used by several steps, so
     both are checkpointed (to the session's checkpoint folder) once computed:
@@ -243,12 +251,12 @@ def reconcile_declarations(loans, events, contents, year=None, month=None, main_
         raise ValueError(f"unknown source: {source}")
     workspace(loans.sparkSession)
     w = R.loan_side(loans, events, year, month, main_entity, entity).checkpoint()
-    rows = declaration_rows_of(w, events, contents, year, month, source, transfer_status).checkpoint()
-    return reconcile_rows(w, rows, events, source, transfer_status)
+    rows = declaration_rows_of(w, events, contents, year, month, source, transfer_status, collation=collation).checkpoint()
+    return reconcile_rows(w, rows, events, source, transfer_status, collation)
 
 
 def reconcile_and_write(loans, events, contents, out_dir: str, year=None, month=None, main_entity=None,
-                        entity=None, source: str = "pay", transfer_status: bool = True) -> DataFrame:
+                        entity=None, source: str = "pay", transfer_status: bool = True, collation: str | None = None) -> DataFrame:
     """Run a six-status reconciliation as a job that leaves three tables in ``out_dir``.
 
     ``loan_rows``: the loans keyed like the declarations, with their entity;
@@ -259,6 +267,7 @@ def reconcile_and_write(loans, events, contents, out_dir: str, year=None, month=
     partitioned, like the others, by period. A run of one period replaces
     just that period in all four tables, also where it yields no rows; a run
     of every period replaces them whole. Returns the run's results read back.
+    ``collation`` is that of ``reconcile_declarations``.
     """
     if source not in ("pay", "fund_base"):
         raise ValueError(f"unknown source: {source}")
@@ -267,11 +276,11 @@ def reconcile_and_write(loans, events, contents, out_dir: str, year=None, month=
         return write_period(df, os.path.join(out_dir, name), year, month, period)
 
     w = written(R.loan_side(loans, events, year, month, main_entity, entity), "loan_rows", ("Year", "Month"))
-    rows = written(declaration_rows_of(w, events, contents, year, month, source, transfer_status, keep_bad=True), "declared_rows")
+    rows = written(declaration_rows_of(w, events, contents, year, month, source, transfer_status, True, collation), "declared_rows")
     bad = F.col("ParseError").isNotNull()
     written(rows.filter(bad).select("EventId", "EntityCode", "RelatedYear", "RelatedMonth",
                                     F.col("ParseError").alias("Reason")).distinct(), "rejected_documents")
-    out = written(reconcile_rows(w, rows.filter(~bad).drop("ParseError"), events, source, transfer_status), "results")
+    out = written(reconcile_rows(w, rows.filter(~bad).drop("ParseError"), events, source, transfer_status, collation), "results")
     return out.select(*SIX_STATUS_COLUMNS)
 
 
