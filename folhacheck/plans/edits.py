@@ -187,7 +187,11 @@ def edited_contents(contents: DataFrame, rewritten: DataFrame | None = None, pur
     kept = keyed.select(*contents.columns)
     if rewritten is None:
         return kept
-    return kept.unionByName(rewritten.select("ReferenceId", F.lit(0).cast("int").alias("ContentReferenceEnum"), "Content").select(*contents.columns))
+    others = [c for c in contents.columns if c not in ("ReferenceId", "ContentReferenceEnum", "Content")]
+    if others:  # such as the period of a partitioned table: taken from the document that gives way
+        before = contents.filter(is_doc).select("ReferenceId", text_hash("Content").alias("Old"), *others).distinct()
+        rewritten = rewritten.join(before, ["ReferenceId", "Old"])
+    return kept.unionByName(rewritten.select("ReferenceId", F.lit(0).cast("int").alias("ContentReferenceEnum"), "Content", *others).select(*contents.columns))
 
 
 def write_contents(contents: DataFrame, path: str, rewritten: DataFrame | None = None, purged: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Access to the project's tables stored as Parquet under one folder.
+"""Access to the project's tables, stored as Parquet under one folder or in a database of the catalog.
 
 Each table is read lazily with ``spark.read.parquet``; Catalyst prunes columns
 and pushes filters into the scan, so jobs select from the full tables and let
@@ -17,8 +17,12 @@ TABLES = (
 )
 
 
+#: Before the name of a database that is given in place of a folder.
+CATALOG = "catalog:"
+
+
 class Tables:
-    """Lazy handle on the tables of one folder: ``Tables(spark, path).worker_credit``."""
+    """Lazy handle on the tables of one folder, or of a database: ``Tables(spark, "catalog:payroll").worker_credit``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -28,6 +32,8 @@ class Tables:
         return os.path.join(self.root, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
+        if self.root.startswith(CATALOG):
+            return self.spark.table(f"`{self.root.removeprefix(CATALOG)}`.{name}")
         return self.spark.read.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
