@@ -36,3 +36,21 @@ def rows_of(df):
 def sql_rows(con, sql, columns):
     cur = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql}) q")
     return sorted((tuple(norm(v) for v in r) for r in cur.fetchall()), key=key)
+
+
+def shuffled_bytes(df):
+    """Rows of a query whose joins are not broadcast unless it says so, and the bytes that its shuffles wrote."""
+    conf, plain = df.sparkSession.conf, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    kept = {k: conf.get(k) for k in plain}
+
+    def written(node):
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(i)) for i in range(node.children().size()))
+
+    try:
+        for k, v in plain.items():
+            conf.set(k, v)
+        return df.collect(), written(df._jdf.queryExecution().executedPlan())
+    finally:
+        for k, v in kept.items():
+            conf.set(k, v)

@@ -8,6 +8,7 @@ from decimal import Decimal
 from folhacheck.plans import edits as Ed
 from folhacheck.sources.tables import Tables
 
+from .helpers import shuffled_bytes
 from .test_reconciliation_bruteforce import parse
 
 
@@ -103,3 +104,24 @@ def test_rewritten_documents_keep_one_row_per_row(spark):
     rewritten = spark.createDataFrame([(1, "a", "a2"), (1, "b", "b2"), (2, "c", "c2"), (2, "c", "c2")], "ReferenceId long, was string, Content string")
     got = sorted(tuple(r) for r in Ed.edited_contents(contents, rewritten.withColumn("Old", Ed.text_hash("was"))).collect())
     assert got == [(1, 0, "a2"), (1, 0, "b2"), (1, 1, "receipt"), (2, 0, "c2"), (2, 0, "c2")]
+
+
+def _long_documents(spark):
+    """Event documents and receipts of 500 events, 2 MB of text in all."""
+    return spark.range(500).selectExpr("id as ReferenceId", "explode(array(0, 1)) as ContentReferenceEnum", "repeat('text', 500) as Content")
+
+
+def test_texts_of_other_events_are_not_shuffled(spark):
+    contents = _long_documents(spark)
+    events = spark.range(500).selectExpr("id as Id", "8 as EventTypeEnum", "if(id % 100 = 0, 0, 6) as EventStatusEnum", "2025 as RelatedYear", "1 as RelatedMonth")
+    rows, size = shuffled_bytes(Ed._target_docs(spark, events, contents, None))
+    assert sorted(r.EventId for r in rows) == [0, 100, 200, 300, 400] and size < 200_000
+    new = spark.range(0, 500, 100).selectExpr("id as ReferenceId", "'new' as Content", "xxhash64(repeat('text', 500)) as Old")
+    rows, size = shuffled_bytes(Ed.edited_contents(contents, new))
+    assert len(rows) == 1000 and sum(r.Content == "new" for r in rows) == 5 and size < 200_000
+
+
+def test_purge_shuffles_only_what_goes(spark):
+    gone = spark.range(0, 500, 100).withColumnRenamed("id", "Id")
+    rows, size = shuffled_bytes(Ed.edited_contents(_long_documents(spark), purged=gone))
+    assert len(rows) == 995 and sum(r.ContentReferenceEnum for r in rows) == 495 and size < 200_000

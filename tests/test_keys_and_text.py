@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from folhacheck.functions.text import format_ptbr, pad_left_keep
-from folhacheck.operators.keys import (first_per_group, id_list, latest_per_key, suffix_join, with_group_size,
+from folhacheck.operators.keys import (first_per_group, id_list, latest_per_key, suffix_join, with_group_size, with_near,
                                       with_group_size_and_sequence)
 
 
@@ -28,6 +28,14 @@ def test_id_list_ignores_blanks_repeats_and_words(spark):
     assert ids == [5, 7, 12]
 
 
+def test_near_rows_include_every_match_of_any_integer_type(spark):
+    rows = spark.range(-5000, 5000).selectExpr("nullif(id, 0) as a", "id % 7 = 0 as b")
+    keys = spark.range(-500, 500).selectExpr("cast(id * 10 as int) as a", "true as b").union(spark.sql("select cast(null as int), true"))
+    near = with_near(rows, keys, ["a", "b"])
+    assert near.count() == 10000 and near.filter("b and a % 10 = 0 and not _near").isEmpty()
+    assert near.filter("_near").count() < 200
+
+
 def test_suffix_join(spark):
     left = spark.createDataFrame([(1, "242"), (2, " "), (3, "9")], "Id int, N string")
     right = spark.createDataFrame([("58439969000242",), ("00000000000009",)], "K string")
