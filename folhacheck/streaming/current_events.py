@@ -120,6 +120,8 @@ def _current_versions(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame
     upto, snap = _latest_snapshot(spark, out_dir)
     changes = spark.read.parquet(os.path.join(out_dir, "changes")).filter(F.col("batch") > upto)
     last = changes.agg(F.max("batch").alias("b")).first()["b"]
+    if snap is not None and last is None:  # a snapshot has one version per key
+        return upto, snap
     rows = changes.drop("batch")
     if snap is not None:
         rows = snap.unionByName(rows)

@@ -43,3 +43,5 @@ def test_stream_keeps_latest_version_across_restart_and_compaction(spark):
     again = {r.BusinessKey: (r.EventId, r.EventStatusEnum, r.DocumentValid)
              for r in S.current_table(spark, out).collect()}
     assert again == second
+    # Right after a compaction the snapshot is the answer, so versions are not compared again.
+    assert "max(struct(ClientReceivedDate" not in S.current_table(spark, out)._jdf.queryExecution().executedPlan().toString()
