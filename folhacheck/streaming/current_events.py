@@ -18,6 +18,7 @@ state on executor disk rather than in memory.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,17 @@ def run(spark: SparkSession, events_dir: str, documents_dir: str, out_dir: str,
     return current_table(spark, out_dir)
 
 
+def _newest(table: DataFrame, column: str, after: int = -1) -> int | None:
+    """The greatest number above ``after`` that a partition with rows has in ``column``.
+
+    Read from the names of the files, so no partition is scanned for it; only
+    the newest ones are opened, to pass over those without rows.
+    """
+    found = {int(m[1]) for f in table.inputFiles() if (m := re.match(rf".*/{column}=(\d+)/", f))}
+    newest_first = sorted((n for n in found if n > after), reverse=True)
+    return next((n for n in newest_first if not table.filter(F.col(column) == n).isEmpty()), None)
+
+
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame | None]:
     """(last batch id folded in, snapshot frame) of the newest compaction, or (-1, None)."""
     from pyspark.errors import AnalysisException
@@ -107,10 +119,9 @@ def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame
         snaps = spark.read.parquet(os.path.join(out_dir, "snapshots"))
     except AnalysisException:
         return -1, None
-    row = snaps.agg(F.max("upto").alias("u")).first()
-    if row is None or row["u"] is None:
+    upto = _newest(snaps, "upto")
+    if upto is None:
         return -1, None
-    upto = int(row["u"])
     return upto, snaps.filter(F.col("upto") == upto).drop("upto")
 
 
@@ -118,15 +129,15 @@ def _current_versions(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame
     """(newest batch id included, latest version per key) from the newest
     snapshot plus the batches written after it."""
     upto, snap = _latest_snapshot(spark, out_dir)
-    changes = spark.read.parquet(os.path.join(out_dir, "changes")).filter(F.col("batch") > upto)
-    last = changes.agg(F.max("batch").alias("b")).first()["b"]
+    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
+    last = _newest(changes, "batch", upto)
     if snap is not None and last is None:  # a snapshot has one version per key
         return upto, snap
-    rows = changes.drop("batch")
+    rows = changes.filter(F.col("batch") > upto).drop("batch")
     if snap is not None:
         rows = snap.unionByName(rows)
     best = latest_per_key(rows, KEY, ("ClientReceivedDate", "EventId"))
-    return (upto if last is None else int(last)), best
+    return (upto if last is None else last), best
 
 
 def compact(spark: SparkSession, out_dir: str) -> int:

@@ -45,3 +45,26 @@ def test_stream_keeps_latest_version_across_restart_and_compaction(spark):
     assert again == second
     # Right after a compaction the snapshot is the answer, so versions are not compared again.
     assert "max(struct(ClientReceivedDate" not in S.current_table(spark, out)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_finding_the_newest_snapshot_scans_no_older_one(spark, tmp_path):
+    out = str(tmp_path / "out")
+    checked = spark.createDataFrame([(1, True)], "ReferenceId long, Valid boolean")
+    drop(spark, checked, out, "document_checks")
+
+    def write(batch, rows):
+        full = [(8, k, 2025, 1, T, i, 6) for i, k in rows]
+        drop(spark, spark.createDataFrame(full, "EventTypeEnum int, BusinessKey string, RelatedYear int, RelatedMonth int, ClientReceivedDate timestamp_ntz, "
+                                                "EventId long, EventStatusEnum int"), os.path.join(out, "changes"), f"batch={batch}")
+
+    current = lambda: {(r.BusinessKey, r.EventId, r.DocumentValid) for r in S.current_table(spark, out).collect()}
+    write(0, [(1, "A")])
+    assert S.compact(spark, out) == 0
+    write(1, [(2, "B")])
+    write(2, [])
+    assert current() == {("A", 1, True), ("B", 2, None)}
+    assert S.compact(spark, out) == 1  # a batch without rows is passed over
+    # A damaged file, made up for the test, in the older snapshot.
+    (tmp_path / "out" / "snapshots" / "upto=0" / "part-99999.parquet").write_text("damaged")
+    assert current() == {("A", 1, True), ("B", 2, None)}
+    assert S.compact(spark, out) == 1
