resubmit_rejected_month: read events and document texts fewer times

Symptom: The job worked out the month's rejected events twice, sent the texts of all event documents through a shuffle, and searched the new content table for documents that it had just written.
Evidence: resubmit_rejected_month scanned the event table five times and the content table six times, and nearly all of its shuffle was texts of events that were not rejected.
Fix: The rejected events are written once; texts of most other events are left out before the join; one scan instead of two finds the files to change; the texts to return come from the documents already read, edited the same way.
Effect: at 1 GB of input CPU 580 -> 391 s, shuffle 1.92 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 412 -> 69 MB; at 6 GB of input CPU 2152 -> 1680 s, shuffle 11.51 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 11.02 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 386 -> 336 MB; with hot keys, at 1 GB of input CPU 696 -> 502 s, shuffle 1.92 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.84 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 412 -> 69 MB.

@@ -207,17 +207,14 @@ def write_contents(contents: DataFrame, path: str, rewritten: DataFrame | None =
     """
     def touched(rows: DataFrame) -> DataFrame:
         is_doc = F.coalesce(F.col("ContentReferenceEnum") == 0, F.lit(False))
-
-        def hit(some: DataFrame, ids: DataFrame) -> DataFrame:
-            near = with_near(some, ids, ["ReferenceId"]).filter("_near")
-            return near.join(ids.distinct(), "ReferenceId", "left_semi").select("_file")
-
         hits = []
         if rewritten is not None:
-            hits.append(hit(rows.filter(is_doc), rewritten.select("ReferenceId")))
+            hits.append(rewritten.select("ReferenceId", F.lit(True).alias("_doc")))
         if purged is not None:
-            hits.append(hit(rows.filter(~is_doc), purged.select(F.col("Id").alias("ReferenceId"))))
-        return reduce(DataFrame.unionByName, hits)
+            hits.append(purged.select(F.col("Id").alias("ReferenceId"), F.lit(False).alias("_doc")))
+        keys, key = reduce(DataFrame.unionByName, hits), ["ReferenceId", "_doc"]
+        near = with_near(rows.withColumn("_doc", is_doc), keys, key).filter("_near")
+        return near.join(keys.distinct(), key, "left_semi").select("_file")
 
     return write_state(contents, path, touched, lambda rows: edited_contents(rows, rewritten, purged))
 

@@ -62,6 +62,11 @@ def test_resubmitted_month(spark, sf001, tmp_path):
     plain = lambda df: sorted((r.ReferenceId, r.ContentReferenceEnum, r.Content) for r in df.collect() if r.ReferenceId not in sent)
     assert plain(state) == plain(t.xml_content)
     assert state.filter(F.col("ReferenceId").isin(list(sent)) & (F.col("ContentReferenceEnum") != 0)).count() == 0
+    readable = defaultdict(list)
+    for r in state.filter("ContentReferenceEnum = 0").collect():
+        if r.ReferenceId in sent and parse(r.Content) is not None:
+            readable[r.ReferenceId].append(r.Content)
+    assert {i: max(texts) for i, texts in readable.items()} == {i: rows[i].Content for i in sent}
     again = monthly.resubmit_rejected_month(t.worker_credit, now, state, str(tmp_path / "two"), 2025, 1)
     assert {r.Action for r in again.collect()} <= {"superseded", "unreadable"}
 
