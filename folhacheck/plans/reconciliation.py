reconcile_validation_fund_bases: shuffle only texts that name a credit

Symptom: The report sent the text of every event document through a shuffle, although only fund-base documents with loan credits give rows.
Evidence: In reconcile_validation_fund_bases, the shuffle of the content table made up 134 of 185 MB shuffled.
Fix: Texts that do not name a credit element, in upper or lower case as the parser takes it, are left out as the table is read.
Effect: at 1 GB of input CPU 756 -> 570 s, shuffle 2.38 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 390 -> 260 MB; at 6 GB of input CPU 2804 -> 2160 s, shuffle 14.30 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 357 -> 369 MB; with hot keys, at 1 GB of input CPU 600 -> 641 s, shuffle 2.38 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 390 -> 260 MB.

@@ -74,7 +74,9 @@ def fund_base_event_rows(events, contents, w, year, month, statuses=None, max_st
         ev = latest_per_key(ev.select("Id", "EntityCode", "BusinessKey", "RelatedYear", "RelatedMonth",
                                       "ClientReceivedDate"),
                             ["BusinessKey", "RelatedYear", "RelatedMonth"], ("ClientReceivedDate", "Id"))
-    d = docs_.documents_of(ev, contents, None, types=[47], year=year, month=month)
+    # Only texts that name a credit are joined; the parser takes element names in any case.
+    named = contents.filter(F.lower("Content").contains("econsignado"))
+    d = docs_.documents_of(ev, named, None, types=[47], year=year, month=month)
     rows = shred.fund_base_credits(d, keep=_KEEP)
     return rows.withColumn("Rubrica", F.lit("")).select(*EVENT_ROW_COLS)
 

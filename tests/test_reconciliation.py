@@ -12,9 +12,12 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from folhacheck.plans import reconciliation as Rc
 
+from .helpers import rows_of, shuffled_bytes
+
 T0 = dt.datetime(2025, 2, 5, 10, 0, 0)
 EST = "12345000199"          # establishment number as the loans store it (no leading zeros)
 EST_PADDED = "000" + EST     # as registration events store it
@@ -245,6 +248,17 @@ def test_validation_fund_bases_amount_status(tables):
     assert [(r.Validacao, r.StatusValor) for r in c6] == [("Sem informação do APS", "eSocial sem valor")]
 
 
+def test_validation_fund_bases_shuffles_only_texts_with_credits(spark, tables):
+    loans, events, contents = tables
+    want = rows_of(Rc.reconcile_validation_fund_bases(loans, events, contents))
+    long = spark.createDataFrame([(1000 + i, 0, f"<eSocial>{'x' * 100_000}</eSocial>") for i in range(5)] + [(1, 0, None)], contents.schema)
+    rows, shuffled = shuffled_bytes(Rc.reconcile_validation_fund_bases(loans, events, contents.union(long)))
+    assert len(rows) == len(want) and shuffled < 100_000
+    # Element names count in any case.
+    upper = contents.withColumn("Content", F.replace("Content", F.lit("eConsignado"), F.lit("ECONSIGNADO")))
+    assert rows_of(Rc.reconcile_validation_fund_bases(loans, events, upper)) == want
+
+
 def test_reconciliation_reads_an_ingested_partitioned_content_table(spark, tables):
     from folhacheck.sources.event_documents import ingest_event_documents
 
